@@ -45,11 +45,11 @@ def with_history(examples: DataFrame, label: str, prior_rows: Mapping[str, int],
 def learn_and_score(examples: DataFrame, key: str, label: str, commit: Commit) -> DataFrame:
     """Fit on the rows that say `is_training` and score the others; save the model, the scores and their quality.
 
-    Every other column is a feature.
+    Every other column is a feature. The scores come from the model as saved, which is what gets served.
     """
     features = [column for column in examples.columns if column not in (key, label, "is_training")]
-    model = fit(examples.where("is_training"), features, label)
-    model.save(commit.new_path("model"))
+    fit(examples.where("is_training"), features, label).save(commit.new_path("model"))
+    model = PipelineModel.load(commit.new_path("model"))
     scores = commit.replace("scores", score(model, examples.where("NOT is_training")).select(key, label, "probability"))
     commit.replace("quality", quality(scores, label))
     return scores

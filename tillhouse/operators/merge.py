@@ -34,9 +34,9 @@ def upsert(current: DataFrame, changes: DataFrame, keys: Sequence[str], now: dat
     inserted and updated rows as `updated_at`.
     """
     settable = [column for column in changes.columns if column not in keys]
-    values = f"struct({', '.join(settable)})"
+    is_same = " AND ".join(f"_change.{column} <=> {column}" for column in settable)
     paired = current.selectExpr("*", "true AS _stored").join(
-        changes.selectExpr(*keys, f"{values} AS _change"), list(keys), "full"
+        changes.selectExpr(*keys, f"struct({', '.join(settable)}) AS _change"), list(keys), "full"
     )
     merged = paired.selectExpr(
         *(
@@ -44,8 +44,8 @@ def upsert(current: DataFrame, changes: DataFrame, keys: Sequence[str], now: dat
             for column in current.columns
         ),
         f"""CASE WHEN _stored IS NULL THEN 'inserted'
-                 WHEN _change != {values} THEN 'updated'
-                 ELSE 'unchanged' END AS action""",
+                 WHEN _change IS NULL OR {is_same} THEN 'unchanged'
+                 ELSE 'updated' END AS action""",
     )
     if now is None:
         return merged

@@ -5,8 +5,7 @@ from functools import cache
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.folders import Folder
 
@@ -47,7 +46,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def materialize_with(rows: DataFrame, label: str, measure: str) -> tuple[DataFrame, Any]:
-    """Materialize `rows` and take one aggregate of them in the same pass, such as a loop's stop test."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, F.expr(f"{measure} AS value")), label)
-    return stored, observation.get["value"]
+    """Materialize `rows` and take one SQL aggregate of them, such as a loop's stop test."""
+    stored = materialize(rows, label)
+    # An Observation would save this scan, but in Spark 4.1 it leaves the session unusable for Spark ML.
+    return stored, stored.selectExpr(measure).collect()[0][0]
