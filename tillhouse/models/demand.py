@@ -10,6 +10,9 @@ from tillhouse.sources.scratch import materialize_with
 from tillhouse.sources.shop import Source, open_shop
 from tillhouse.sources.store import open_store
 
+# The shop's level of demand is its mean over this many periods, as far as it has traded.
+LEVEL_PERIODS = 3
+
 
 def demand_forecast(
     spark: SparkSession,
@@ -22,7 +25,7 @@ def demand_forecast(
     """Forecast each product's units in the `days` from `cutoff`, next to the units sold then and just before.
 
     Most products sell too rarely for one period to say much, while the shop's total is steady.
-    So the last period's total is shared out by each product's whole history, in which a sale
+    So the shop's recent level is shared out by each product's whole history, in which a sale
     counts half after `half_life_days`. The table `forecast_error` compares the forecast with
     simply repeating the last period.
     """
@@ -36,15 +39,17 @@ def demand_forecast(
         .agg(
             F.expr(f"sum(if(age BETWEEN 1 AND {days}, quantity, 0)) AS previous_units"),
             F.expr(f"sum(if(-age BETWEEN 0 AND {days - 1}, quantity, 0)) AS actual_units"),
+            F.expr(f"sum(if(age BETWEEN 1 AND {LEVEL_PERIODS * days}, quantity, 0)) AS recent_units"),
+            F.expr("max(age) AS days_traded"),
             F.expr(f"sum(quantity * pow(0.5, age / {half_life_days})) FILTER (WHERE age > 0) AS history"),
         )
         .where("history IS NOT NULL")
     )
-    demand, scale = materialize_with(demand, "demand", "try_divide(sum(previous_units), sum(history))")
+    level = f"sum(recent_units) * {days} / least(max(days_traded), {LEVEL_PERIODS * days})"
+    demand, scale = materialize_with(demand, "demand", f"coalesce(try_divide({level}, sum(history)), 0)")
+    shares = demand.selectExpr("product_id", "previous_units", "actual_units", f"history * {scale}D AS forecast_units")
     with open_store(spark, target).commit("forecast") as commit:
-        forecasts = commit.replace(
-            "forecasts", demand.selectExpr("* EXCEPT (history)", f"history * {scale or 0.0}D AS forecast_units")
-        )
+        forecasts = commit.replace("forecasts", shares)
         errors = forecasts.selectExpr(
             "count(*) AS n_products",
             "sum(actual_units) AS actual_units",

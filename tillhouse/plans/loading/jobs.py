@@ -17,7 +17,7 @@ from tillhouse.sources import schema
 from tillhouse.sources.documents import read_documents, write_documents
 from tillhouse.sources.dumps import read_dump
 from tillhouse.sources.scratch import materialize, materialize_with
-from tillhouse.sources.shop import Source, open_shop
+from tillhouse.sources.shop import Source, laid_out, open_shop
 from tillhouse.sources.store import Store, no_rows, open_store
 
 _NEW_USERS = """user_id bigint, row_id bigint, address_id bigint, email string, password_hash string,
@@ -47,7 +47,7 @@ def shop_initial_load(spark: SparkSession, source: Source, target: str | None =
             table, read = tables[name], shop.table(name)
             checked = with_refusal(read.distinct() if table.redelivered else read, table)
             refused = commit.replace(f"quarantine/{name}", checked.where("refusal IS NOT NULL"))
-            loaded = commit.append(name, checked.where("refusal IS NULL").drop("refusal"))
+            loaded = commit.append(name, laid_out(checked.where("refusal IS NULL").drop("refusal"), name))
             counted = {"n_read": read, "n_refused": refused, "n_loaded": loaded}
             return union_all(rows.selectExpr(f"1L AS {count}") for count, rows in counted.items())
 

@@ -1,5 +1,8 @@
 """The acceptance report of a load."""
 
+from collections.abc import Mapping
+from types import MappingProxyType
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,19 +11,14 @@ from tillhouse.operators.rules import fail_on_rows
 from tillhouse.sources.shop import Source, open_shop
 from tillhouse.sources.store import open_store
 
-# The least that a complete load holds.
-MIN_USERS, MIN_PRODUCTS, MIN_ORDERS, MIN_EVENTS = 1_000, 5_000, 100_000, 500_000
+# The least numbers of rows that a complete load holds.
+MINIMUMS = MappingProxyType({"users": 1_000, "products": 5_000, "orders": 100_000, "events": 500_000})
 
 
-def check_volumes(
-    spark: SparkSession,
-    source: Source,
-    min_users: int = MIN_USERS,
-    min_products: int = MIN_PRODUCTS,
-    min_orders: int = MIN_ORDERS,
-    min_events: int = MIN_EVENTS,
-) -> DataFrame:
+def check_volumes(spark: SparkSession, source: Source, minimums: Mapping[str, int] = MINIMUMS) -> DataFrame:
     """The numbers of users, products, orders and distinct events, each against its minimum."""
+    if unknown := minimums.keys() - MINIMUMS.keys():
+        raise ValueError(f"Minimums can be set for {', '.join(MINIMUMS)}, not for {', '.join(unknown)}")
     shop = open_shop(spark, source)
     tables = {
         "users": shop.users,
@@ -28,9 +26,9 @@ def check_volumes(
         "orders": shop.orders,
         "events": shop.events.select("event_id").distinct(),
     }
-    minimums = zip(tables, (min_users, min_products, min_orders, min_events), strict=True)
-    minimum = f"CASE table_name {' '.join(f'WHEN {name!r} THEN {int(least)}L' for name, least in minimums)} END"
-    return count_rows(tables, "table_name").selectExpr("*", f"{minimum} AS minimum", f"n_rows >= {minimum} AS ok")
+    cases = " ".join(f"WHEN '{name}' THEN {int(least)}L" for name, least in {**MINIMUMS, **minimums}.items())
+    volumes = count_rows(tables, "table_name").selectExpr("*", f"CASE table_name {cases} END AS minimum")
+    return volumes.selectExpr("*", "n_rows >= minimum AS ok")
 
 
 def cart_status_counts(spark: SparkSession, source: Source) -> DataFrame:
@@ -43,10 +41,12 @@ def event_time_range(spark: SparkSession, source: Source) -> DataFrame:
     return open_shop(spark, source).events.selectExpr("min(created_at) AS min_ts", "max(created_at) AS max_ts")
 
 
-def shop_validation_run(spark: SparkSession, source: Source, target: str | None = None, **minimums: int) -> DataFrame:
+def shop_validation_run(
+    spark: SparkSession, source: Source, target: str | None = None, minimums: Mapping[str, int] = MINIMUMS
+) -> DataFrame:
     """Store and return the whole report of orphans, volumes, cart statuses and event times, whatever it finds.
 
-    `minimums` are those of `check_volumes`.
+    `minimums` may set the least numbers of users, products, orders and events. `validate_load` also fails.
     """
     shop = open_shop(spark, source)
     stray_events = shop.events.where("session_id IS NOT NULL").join(shop.sessions, "session_id", "anti")
@@ -57,7 +57,7 @@ def shop_validation_run(spark: SparkSession, source: Source, target: str | None
     report = union_all(
         [
             count_rows(orphans, "check_name", "observed").selectExpr("*", "observed = 0 AS ok"),
-            check_volumes(spark, shop, **minimums).selectExpr("table_name AS check_name", "n_rows AS observed", "ok"),
+            check_volumes(spark, shop, minimums).selectExpr("table_name AS check_name", "n_rows AS observed", "ok"),
             cart_status_counts(spark, shop).selectExpr(
                 "coalesce('carts:' || status, 'carts_without_status') AS check_name", "n_carts AS observed", "true AS ok"
             ),
@@ -70,17 +70,9 @@ def shop_validation_run(spark: SparkSession, source: Source, target: str | None
 
 
 def validate_load(
-    spark: SparkSession,
-    source: Source,
-    target: str | None = None,
-    min_users: int = MIN_USERS,
-    min_products: int = MIN_PRODUCTS,
-    min_orders: int = MIN_ORDERS,
-    min_events: int = MIN_EVENTS,
+    spark: SparkSession, source: Source, target: str | None = None, minimums: Mapping[str, int] = MINIMUMS
 ) -> DataFrame:
     """The gate after a load: store the validation report, then fail if any of its checks is not ok."""
-    report = shop_validation_run(
-        spark, source, target, min_users=min_users, min_products=min_products, min_orders=min_orders, min_events=min_events
-    )
+    report = shop_validation_run(spark, source, target, minimums)
     fail_on_rows(report.where("NOT ok").select("check_name", "observed"), "The load is not valid")
     return report

@@ -13,6 +13,13 @@ from tillhouse.sources.store import Store, no_rows
 BATCH_BYTES_SETTING = "spark.tillhouse.batchBytes"
 DEFAULT_BATCH_BYTES = 8 * 2**30
 
+# The columns that queries most often filter each table by.
+FILE_ORDER = {
+    schema.EVENTS.name: ("event_type", "user_id"),
+    schema.ORDERS.name: ("user_id",),
+    schema.CARTS.name: ("created_at",),
+}
+
 
 def _table_property(table: schema.Table) -> property:
     return property(lambda shop: shop.table(table.name), doc=f"The {table.name} table.")
@@ -66,6 +73,11 @@ def stream_table(spark: SparkSession, folder: str | PathLike, name: str) -> Data
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
+def laid_out(rows: DataFrame, name: str) -> DataFrame:
+    """Sort each file of a warehouse table, so that Parquet's statistics do the work of the database's indexes."""
+    return rows.sortWithinPartitions(*FILE_ORDER[name]) if name in FILE_ORDER else rows
+
+
 def open_shop(spark: SparkSession, source: Source) -> Shop:
     """The shop in a folder of exports, or in a warehouse that one of the loading jobs wrote."""
     if isinstance(source, Shop):
