@@ -1,7 +1,7 @@
 """Helpers to build small shops, and to compare results with SQL."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from decimal import Decimal
@@ -26,8 +26,15 @@ def at(text: str) -> datetime:
 
 
 @cache
-def _arrow_schema(name: str) -> pa.Schema:
-    return to_arrow_schema(StructType.fromDDL(TABLES[name].ddl))
+def _arrow_schema(ddl: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(ddl))
+
+
+def frame(rows: Iterable[tuple], ddl: str) -> DataFrame:
+    """A DataFrame from tuples, handed over through Arrow so that reading it needs no Python worker."""
+    schema = _arrow_schema(ddl)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    return SparkSession.active().createDataFrame(table)
 
 
 def add_file(folder: Path, name: str, rows: list[dict] | pa.Table) -> None:
@@ -36,7 +43,7 @@ def add_file(folder: Path, name: str, rows: list[dict] | pa.Table) -> None:
     if not isinstance(rows, pa.Table):
         fillers = {f.name: f.allowed[0] if f.allowed else _FILLERS[f.type] for f in table.fields if f.required}
         filled = [fillers | {table.key: number} | row for number, row in enumerate(rows, 1)]
-        rows = pa.Table.from_pylist(filled, _arrow_schema(name))
+        rows = pa.Table.from_pylist(filled, _arrow_schema(table.ddl))
     export = folder / f"{name}.parquet"
     export.mkdir(parents=True, exist_ok=True)
     pq.write_table(rows, export / f"part-{len(list(export.iterdir())):03d}.parquet")

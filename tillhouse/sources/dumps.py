@@ -15,6 +15,7 @@ ROWS_PER_FILE = 1_000_000
 _FORMAT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": False,

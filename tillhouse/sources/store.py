@@ -76,10 +76,11 @@ class Store:
     ) -> DataFrame:
         """A table that was written with `upsert`: the newest row of each key, or only of those that match `among`."""
         columns = schema if isinstance(schema, str) else schema.toDDL()
-        rows = self.read_or_empty(table, f"{columns}, commit_number bigint")
+        rows = self.read_or_empty(table, f"{columns}, commit_number bigint, is_deleted boolean")
         if among is not None:
             rows = rows.join(among, among.columns, "semi").select(*rows.columns)
-        return (_newest_per_key(rows, keys) if len(self.paths(table)) > 1 else rows).drop("commit_number")
+        newest = _newest_per_key(rows, keys) if len(self.paths(table)) > 1 else rows
+        return newest.where("NOT is_deleted").drop("commit_number", "is_deleted")
 
     @contextmanager
     def commit(self, label: str = "run") -> Iterator["Commit"]:
@@ -113,12 +114,15 @@ class Commit:
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         return self._write(table, rows, ADDS, "parquet")
 
-    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert or overwrite one row per key, at the cost of the changed rows alone.
+    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], covering: DataFrame | None = None) -> None:
+        """Insert or overwrite one row per key, and delete those of the `covering` keys that have none.
 
-        Changes are appended and resolved on reading. Now and then the table is rewritten, so
-        that a reader never has more than `MAX_UPSERT_PARTS` parts to resolve.
+        This costs the changed rows alone: they are appended, and resolved on reading. Now and
+        then the table is rewritten, so that it never has more than `MAX_UPSERT_PARTS` parts.
         """
+        rows = rows.selectExpr("*", "false AS is_deleted")
+        if covering is not None:
+            rows = rows.join(covering, list(keys), "full").fillna(True, "is_deleted")
         rows = rows.selectExpr("*", f"{self.number}L AS commit_number")
         if len(self.store.paths(table)) < MAX_UPSERT_PARTS:
             self.append(table, rows)

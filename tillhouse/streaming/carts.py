@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import carts
+from tillhouse.operators.relational import join_summary
 from tillhouse.sources.schema import EVENTS
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.shop import open_shop, stream_table
 from tillhouse.sources.store import Commit, open_store
 from tillhouse.streaming.runner import run_stream, stored_near
 
-JOURNAL, OPEN_CARTS, CLOSED_CARTS = "cart_events", "open_carts", "closed_carts"
+JOURNAL, CLOCK, OPEN_CARTS, CLOSED_CARTS = "cart_events", "cart_clock", "open_carts", "closed_carts"
 
 _OPEN_CARTS = "session_id bigint"
 _CLOSED_CARTS = """cart_id bigint, user_id bigint, status string, skus array<string>, quantities array<bigint>,
@@ -40,17 +42,21 @@ def stream_carts(
     def hand_over(commit: Commit, closing: DataFrame, arrived: DataFrame | None = None) -> None:
         history = stored_near(store, JOURNAL, activity.schema, closing, "session_id")
         history = history if arrived is None else history.unionByName(arrived)
-        lines = carts.replay(history.join(closing, "session_id", "semi"), sessions).lines
-        commit.upsert(CLOSED_CARTS, _closed_carts(lines), ["cart_id"])
+        history = materialize(join_summary(history, closing, ["session_id"], "semi"), "closing-carts")
+        # A late checkout from before a cart's first add means that there never was a cart.
+        maybe_stored = history.where("event_type = 'cart_add'").selectExpr("session_id AS cart_id").distinct()
+        commit.upsert(CLOSED_CARTS, _closed_carts(carts.replay(history, sessions).lines), ["cart_id"], covering=maybe_stored)
 
     def hold(batch: DataFrame, commit: Commit) -> None:
         arrived = commit.append(JOURNAL, batch)
+        times = store.read_or_empty(CLOCK, "created_at timestamp").unionByName(arrived.select("created_at"))
+        clock = commit.replace(CLOCK, times.selectExpr("max(created_at) AS created_at"))
         held = (
             arrived.unionByName(store.read_or_empty(OPEN_CARTS, _OPEN_CARTS), allowMissingColumns=True)
             .groupBy("session_id")
             .agg(F.expr("bool_or(event_type = 'checkout') AS has_checkout"))
             .join(sessions, "session_id")
-            .withColumn("now", arrived.agg(F.max("created_at")).scalar())
+            .withColumn("now", clock.scalar())
             .selectExpr("session_id", "coalesce(has_checkout OR expires_at <= now, false) AS is_closing")
         )
         hand_over(commit, held.where("is_closing"), arrived)
