@@ -12,7 +12,8 @@ from random import Random
 
 from tests.support import at
 
-BROKEN_JSON = (None, "", "null", "[]", '[{"qty":1}]', '"text"', "7", "{}", '{"qty":', "{'qty':1}", '{"qty":1} x', "{}{}")
+NOT_OBJECTS = ("", "null", "[]", '[{"qty":1}]', '"text"', "7")
+BROKEN_JSON = (None, "{}", *NOT_OBJECTS, '{"qty":', "{'qty':1}", '{"qty":1} x', "{}{}")
 MOMENTS = (
     "2025-02-23T00:00:00",
     "2025-03-09T02:30:00",
@@ -59,7 +60,8 @@ class _Dice(Random):
         """An object in which members go missing or null, or something that is no object."""
         if self.random() < 0.1:
             return self.choice(BROKEN_JSON)
-        kept = {name: None if self.random() < 0.04 else value for name, value in members.items() if self.random() > 0.08}
+        present = {name: value for name, value in members.items() if self.random() > 0.08}
+        kept = {name: None if self.random() < 0.04 else value for name, value in present.items()}
         return json.dumps(kept, ensure_ascii=self.random() < 0.5, indent=self.pick(None, 1))
 
     def redelivered(self, rows: list[dict]) -> list[dict]:
@@ -104,7 +106,7 @@ def _catalogue(dice: _Dice) -> dict[str, list[dict]]:
     products = [
         {
             "category": dice.pick("Fashion", "Home"),
-            "name": dice.pick("Big HEADPHONES", "Earbuds", "Dress", "dress", "Vase", "Lamp", "Émail", "𝒳" * 255, "x" * 256),
+            "name": dice.pick("Big HEADPHONES", "Earbuds", "Dress", "dress", "Vase", "Émail", "𝒳" * 255, "x" * 256),
             "brand": dice.text(),
             "status": "active" if number < 12 else dice.pick(None, "active", "Active", "draft"),
         }
@@ -182,7 +184,9 @@ def _sales(dice: _Dice) -> dict[str, list[dict]]:
         }
         for _ in range(120)
     ]
-    lines = [{"order_id": dice.hot(120), "sku": dice.sku(), "quantity": dice.pick(-1, 0, 1, 1, 2, 9)} for _ in range(600)]
+    lines = [
+        {"order_id": dice.hot(120), "sku": dice.sku(), "quantity": dice.pick(-1, 0, 1, 1, 2, 9)} for _ in range(600)
+    ]
     payments = [
         {
             "order_id": dice.hot(120),

@@ -30,7 +30,8 @@ def event(session_id, event_type, sku=None, **metadata):
 
 @pytest.fixture
 def shop(shop_of):
-    details = {"tax_rate": 0.08, "shipping_option": "standard", "pay_delay_minutes": 5, "handling_days": 2, "transit_days": 3}
+    details = {"tax_rate": 0.08, "shipping_option": "standard", "pay_delay_minutes": 5}
+    details |= {"handling_days": 2, "transit_days": 3}
     return shop_of(
         shop_users=[{"address": {"city": "Northam"}}],
         shop_sessions=[{"expires_at": at("2025-01-30T13:00")}] * 6,
@@ -72,13 +73,15 @@ def test_replay_matches_playing_the_events_one_by_one(visits):
         for event_type, sku, qty, time in actions:
             log.append((len(log), None, session_id, None, event_type, sku, json.dumps({"qty": qty}), time))
         cart = {}
-        for event_type, sku, qty, _ in sorted((action for action in actions if action[3]), key=lambda action: action[3]):
+        dated = [action for action in actions if action[3]]
+        for event_type, sku, qty, _ in sorted(dated, key=lambda action: action[3]):
             if event_type == "checkout":
                 break
             cart[sku] = cart.get(sku, 0) + qty if event_type == "cart_add" else 0
         expected += [(session_id, sku, qty) for sku, qty in cart.items() if sku and qty > 0]
 
-    sessions = frame([(id_, 1, None) for id_ in range(len(visits))], "session_id bigint, user_id bigint, expires_at timestamp")
+    known = [(session_id, 1, None) for session_id in range(len(visits))]
+    sessions = frame(known, "session_id bigint, user_id bigint, expires_at timestamp")
     lines = carts.replay(carts.cart_activity(frame(log[::-1] + log[::3], EVENTS.ddl)), sessions).lines
     assert sorted_rows(carts.final_lines(lines), "cart_id", "sku", "quantity") == sorted(expected)
 
@@ -86,7 +89,8 @@ def test_replay_matches_playing_the_events_one_by_one(visits):
 @pytest.mark.parametrize("small_stock", [0, 6, stock.SMALL_STOCK])
 def test_allocation_matches_serving_the_queue_one_by_one(small_stock):
     dice = Random(small_stock)
-    queues = {f"random{n}": (dice.randint(-1, 90), dice.choices([1, 1, 2, 3, 8, 30, 70], k=dice.randint(1, 30))) for n in range(80)}
+    sizes = [1, 1, 2, 3, 8, 30, 70]
+    queues = {f"random{n}": (dice.randint(-1, 90), dice.choices(sizes, k=dice.randint(1, 30))) for n in range(80)}
     queues["skips a line"] = (3, [2, 2, 1])
     queues["no stock record"] = (None, [1])
     queues["always just too much"] = (300, [size for rest in range(300, 0, -1) for size in (1, rest)])

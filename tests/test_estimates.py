@@ -29,7 +29,7 @@ def test_product_viewers(spark, shop):
 
 
 def test_active_users(spark, shop, target):
-    query = """WITH active AS (SELECT DISTINCT created_at::DATE AS day, user_id FROM event_log WHERE user_id IS NOT NULL)
+    query = """WITH active AS (SELECT DISTINCT created_at::DATE AS day, user_id FROM event_log WHERE user_id NOTNULL)
                SELECT ends.day, count(DISTINCT user_id) FILTER (active.day = ends.day),
                       count(DISTINCT user_id) FILTER (active.day > ends.day - 7), count(DISTINCT user_id)
                FROM (SELECT DISTINCT day FROM active) ends JOIN active ON active.day BETWEEN ends.day - 29 AND ends.day
@@ -42,7 +42,8 @@ def test_active_users(spark, shop, target):
 
 
 def test_order_value_quantiles(spark, shop):
-    query = "SELECT date_trunc('month', order_date)::DATE, shipping_option, total_amount FROM shop_orders WHERE order_date NOTNULL"
+    query = """SELECT date_trunc('month', order_date)::DATE, shipping_option, total_amount
+               FROM shop_orders WHERE order_date IS NOT NULL"""
     amounts = defaultdict(list)
     for month, option, amount in rows_of(run_sql(shop, query)):
         amounts[month, option].append(amount)
@@ -70,7 +71,8 @@ def test_top_search_terms(spark, shop):
 
 
 def test_top_search_terms_with_a_tail_far_longer_than_the_sketch(spark):
-    searches = spark.range(0, 400_000, 1, 4).selectExpr("id", "string(if(id % 2 = 0, int(sqrt(id % 10000)), -id)) AS term")
+    term = "string(if(id % 2 = 0, int(sqrt(id % 10000)), -id))"
+    searches = spark.range(0, 400_000, 1, 4).selectExpr("id", f"{term} AS term")
     log = searches.selectExpr("id AS event_id", "'search' AS event_type", "to_json(struct(term)) AS metadata_json")
     found = dict(rows_of(estimates.approx_top_search_terms(spark, Shop.of(spark, event_log=log))))
     assert found

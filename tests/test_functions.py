@@ -18,9 +18,13 @@ def evaluate(column, texts):
 def test_members_are_read_as_text():
     cases = {
         "{}": {},
+        '{"a":"x:y, é}"}': {"a": "x:y, é}"},
+        '{"a":""}': {"a": ""},
+        '{"a_1":120}': {"a_1": "120"},
         ' {"a" : "caf\\u00e9 \\"x\\""}\n': {"a": 'café "x"'},
         '{"a":null,"b":true,"c":-12}': {"a": None, "b": "true", "c": "-12"},
-        '{"a":1.50,"b":1e3,"c":0.0001,"d":123456789.125}': {"a": "1.50", "b": "1e3", "c": "0.0001", "d": "123456789.125"},
+        '{"a":1.50,"b":1e3}': {"a": "1.50", "b": "1e3"},
+        '{"c":0.0001,"d":123456789.125}': {"c": "0.0001", "d": "123456789.125"},
         '{"a": {"z": [1, 2], "b": "x y"}, "b": 2.50}': {"a": '{"z":[1,2],"b":"x y"}', "b": "2.50"},
         '{"a":"ratio \\":1.50\\\\","b":0.10}': {"a": 'ratio ":1.50\\', "b": "0.10"},
         '{"a":"' + "long \\n 1.5 " * 50_000 + '","b":1.0}': {"a": "long \n 1.5 " * 50_000, "b": "1.0"},
@@ -30,7 +34,7 @@ def test_members_are_read_as_text():
 
 def test_anything_but_one_object_has_no_members():
     texts = [None, "", "null", "7", '"a"', "[]", '[{"a":1}]', '{"a":1', "{'a':1}", '{"a":NaN}', '{"a":01.5}']
-    texts += ['{"a":1} x', '{"a":1}}', '{"a":1}]', '{"a":1}{"b":2}', '{"a":1},{"b":2}']
+    texts += ['{"a":01}', '{"a":"raw\ttab"}', '{"a":1} x', '{"a":1}}', '{"a":1}]', '{"a":1}{"b":2}', '{"a":1},{"b":2}']
     assert evaluate(members("text"), texts) == [None] * len(texts)
 
 
@@ -46,9 +50,10 @@ def test_filters_do_not_parse_again(spark):
 
 
 def test_numbers_from_text():
-    integers = {"7": 7, "-7": -7, "007": 7, "2147483647": 2**31 - 1, "2147483648": None, "2.0": None, " 2": None, "2\n": None}
+    integers = {"7": 7, "-7": -7, "007": 7, "2147483647": 2**31 - 1} | dict.fromkeys(["2147483648", "2.0", " 2", "2\n"])
     assert evaluate(as_integer("text"), integers) == list(integers.values())
-    amounts = {"1.005": Decimal("1.01"), "-1.005": Decimal("-1.01"), "1e2": 100, "99999999.995": None, "NaN": None, "": None}
+    amounts = {"1.005": Decimal("1.01"), "-1.005": Decimal("-1.01"), "1e2": 100}
+    amounts |= dict.fromkeys(["99999999.995", "NaN", ""])
     assert evaluate(as_decimal("text", "decimal(10,2)"), amounts) == list(amounts.values())
 
 
@@ -61,7 +66,8 @@ def test_calendar_fields_ignore_the_session_zone(spark, zone):
     moments = [at("2025-03-09T02:30:00.75"), at("1969-12-31T23:59:59.5"), None]
     with settings(spark, {"spark.sql.session.timeZone": zone}):
         times = frame([(moment,) for moment in moments], "t timestamp")
-        assert rows_of(times.select(utc_date("t"), utc_month("t"), utc_hour("t"), iso_text("t"), plus_seconds("t", 86400))) == [
+        fields = times.select(utc_date("t"), utc_month("t"), utc_hour("t"), iso_text("t"), plus_seconds("t", 86400))
+        assert rows_of(fields) == [
             (date(2025, 3, 9), date(2025, 3, 1), 2, "2025-03-09T02:30:00", at("2025-03-10T02:30:00.75")),
             (date(1969, 12, 31), date(1969, 12, 1), 23, "1969-12-31T23:59:59", at("1970-01-01T23:59:59.5")),
             (None,) * 5,

@@ -7,10 +7,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import add_file, assert_same, at, rows_of, settings, sorted_rows
+from tests.support import add_file, assert_same, at, frame, rows_of, settings, sorted_rows
 from tillhouse import Store, open_shop
+from tillhouse.operators.folding import fold_database
 from tillhouse.plans.graph.projection import graph_customer_merge
 from tillhouse.plans.loading import jobs
+from tillhouse.sources.database import DATABASE_TABLES
 from tillhouse.sources.dumps import write_dump
 
 
@@ -39,11 +41,29 @@ def test_first_load_quarantines_guards_and_resets(spark, shop_of, target):
     assert_same(open_shop(spark, target).users, open_shop(spark, shop).users)
 
 
+def test_normalizing_and_folding_again_gives_the_exports(spark, messy_shop, target):
+    jobs.normalized_export(spark, messy_shop, target)
+    store, shop = Store(spark, target), open_shop(spark, messy_shop)
+    stored = {name: store.read(name) for name in DATABASE_TABLES}
+    for name, table in DATABASE_TABLES.items():
+        assert sorted(stored[name].dtypes) == sorted(frame([], table.ddl).dtypes)
+    ids = sorted_rows(stored["cart_items"], "cart_item_id")
+    assert ids == [(number + 1,) for number in range(len(ids))]
+
+    folded = fold_database(stored)
+    for name in ("shop_users", "products", "product_variants", "order_items", "payment_transactions"):
+        assert_same(folded[name], shop.table(name))
+    for name, column in (("carts", "cart_items"), ("shop_orders", "shipments")):
+        flat = f"* EXCEPT ({column})", f"inline_outer({column})"
+        assert_same(folded[name].selectExpr(*flat), shop.table(name).selectExpr(*flat))
+
+
 def test_a_dump_round_trip_changes_no_value(spark, shop_of, tmp_path):
     pieces = ["", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "é名", "\0"]
-    texts = ["".join(parts) for parts in product(pieces, repeat=3)] + ["007", "null", "\\N", "﻿", "x" * 50_000]
+    texts = ["".join(parts) for parts in product(pieces, repeat=3)] + ["007", "null", "\\N", "\ufeff", "x" * 50_000]
     rows = [{"ship_street": text, "shipping_option": text, "ship_zip": text} for text in texts]
-    rows += [{"order_date": at("2025-11-02T05:30:00.000123"), "paid_at": at("1969-12-31"), "tax_amount": Decimal("-0.10")}]
+    rows += [{"order_date": at("2025-11-02T05:30:00.000123"), "paid_at": at("1969-12-31")}]
+    rows += [{"tax_amount": Decimal("-0.10")}]
     orders = open_shop(spark, shop_of(shop_orders=rows)).orders.drop("shipments")
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         write_dump(orders, tmp_path / "dump")
@@ -101,7 +121,9 @@ def test_conformed_rows_are_stored_and_refused_ones_keep_their_text(spark, shop_
     assert rows_of(store.read("quarantine/variant_rows"), "row_json", "error") == [('{"sku": "B"}', "bad_product_id")]
 
 
-@pytest.mark.parametrize(("job", "table"), [(jobs.variant_upsert, "product_variants"), (graph_customer_merge, "Customer")])
+@pytest.mark.parametrize(
+    ("job", "table"), [(jobs.variant_upsert, "product_variants"), (graph_customer_merge, "Customer")]
+)
 def test_applying_changes_again_leaves_the_stored_table_alone(spark, messy_shop, target, job, table):
     first = job(spark, messy_shop, target)
     assert sorted_rows(first.select("action").distinct()) == [("inserted",), ("unchanged",), ("updated",)]

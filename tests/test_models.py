@@ -109,7 +109,8 @@ def test_segments_are_tight_and_follow_from_what_was_saved(spark, large_shop, ta
 
 
 def test_segments_of_odd_rows(spark, odd_shop):
-    query = """SELECT user_id, greatest(DATE '2025-09-30' - max(order_date)::DATE, 0), count(*), greatest(sum(total_amount), 0)
+    query = """SELECT user_id, greatest(DATE '2025-09-30' - max(order_date)::DATE, 0), count(*),
+                      greatest(sum(total_amount), 0)
                FROM shop_orders WHERE order_date IS NOT NULL GROUP BY user_id"""
     assert [row[:4] for row in sorted_rows(customer_segments(spark, odd_shop))] == sorted_rows(run_sql(odd_shop, query))
 
@@ -130,7 +131,8 @@ def test_the_forecast_beats_repeating_the_last_period_without_seeing_the_next(sp
     shop = open_shop(spark, large_shop)
     earlier = shop.orders.where("order_date < '2025-09-03'")
     blind = Shop.of(spark, shop_orders=earlier, order_items=shop.order_items, product_variants=shop.variants)
-    assert np.allclose(demand_forecast(spark, blind).toPandas().sort_values("product_id").forecast_units, forecasts.forecast_units)
+    blind_forecasts = demand_forecast(spark, blind).toPandas().sort_values("product_id")
+    assert np.allclose(blind_forecasts.forecast_units, forecasts.forecast_units)
 
 
 def test_forecasts_of_odd_rows(spark, odd_shop):
@@ -166,7 +168,8 @@ def test_recommendations_beat_the_best_sellers(spark, small_shop):
     best_sellers = [product for product, _ in Counter(p for met in earlier.values() for p in met).most_common()]
     hits = sum(bool(later[user] & lists[user]) for user in earlier)
     plain_hits = sum(
-        bool(later[user].intersection(islice((p for p in best_sellers if p not in met), 10))) for user, met in earlier.items()
+        bool(later[user].intersection(islice((p for p in best_sellers if p not in met), 10)))
+        for user, met in earlier.items()
     )
     assert hits >= 1.3 * plain_hits > 0
 

@@ -55,7 +55,8 @@ def test_pagerank_matches_updating_all_vertices(steps):
     degrees = Counter(a for a, _ in links)
     scores = dict.fromkeys(degrees, 1 / len(degrees))
     for _ in range(steps):
-        scores = {v: 0.15 / len(degrees) + 0.85 * sum(scores[a] / degrees[a] for a, b in links if b == v) for v in degrees}
+        received = {vertex: sum(scores[a] / degrees[a] for a, b in links if b == vertex) for vertex in degrees}
+        scores = {vertex: 0.15 / len(degrees) + 0.85 * received[vertex] for vertex in degrees}
 
     ranks = networks.bipartite_pagerank(frame(bought, "buyer bigint, item bigint"), "item", "buyer", steps, 0.85)
     assert sorted_rows(ranks) == [(item, degrees[item], pytest.approx(scores[item])) for item in (1, 2, 3, 9)]

@@ -21,7 +21,8 @@ def slicing(request, spark):
 def random_rows(seed, count=400):
     dice = Random(seed)
     keys = ["hot"] * 10 + [None] * 4 + list("abcdefghijklmnop")
-    rows = [(dice.choice(keys), dice.choice([None, 1, 1, 1, 2, 3, 9]), id_, dice.choice([None, -2, 5])) for id_ in range(count)]
+    times, values = [None, 1, 1, 1, 2, 3, 9], [None, -2, 5]
+    rows = [(dice.choice(keys), dice.choice(times), id_, dice.choice(values)) for id_ in range(count)]
     return sorted(rows, key=lambda row: (row[1] or 0, row[2]))
 
 

@@ -43,7 +43,12 @@ ORDERS = {
     "product_views": lambda row: -row["n_views"],
     "cart_summary": lambda row: -row["total_price"],
     "search_terms_by_daypart": lambda row: (row["user_id"], -row["search_count"], row["search_term"] or ""),
-    "order_history": lambda row: (row["user_id"], newest_first(row["order_date"]), -row["order_id"], row["order_item_id"]),
+    "order_history": lambda row: (
+        row["user_id"],
+        newest_first(row["order_date"]),
+        -row["order_id"],
+        row["order_item_id"],
+    ),
     "returned_items": lambda row: (row["user_id"], newest_first(row["return_created_at"])),
 }
 
@@ -57,7 +62,14 @@ def test_row_order(spark, messy_shop, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["last_viewed", "search_terms_by_daypart", "order_history", "returned_items", "avg_days_between_orders", "customer_recency"],
+    [
+        "last_viewed",
+        "search_terms_by_daypart",
+        "order_history",
+        "returned_items",
+        "avg_days_between_orders",
+        "customer_recency",
+    ],
 )
 def test_one_user_is_filtered_at_the_scan(spark, messy_shop, name):
     result = JOBS[name](spark, messy_shop, user_id=1)
@@ -95,7 +107,12 @@ def test_gaps_between_orders_are_calendar_days(spark, shop_of):
 
 
 def test_abandonment_counts_up_to_the_start_of_the_report_date(spark, shop_of):
-    carts = {"2025-01-01": "converted", "2025-01-15": "active", "2025-01-31": "abandoned", "2025-01-31T09:00": "converted"}
+    carts = {
+        "2025-01-01": "converted",
+        "2025-01-15": "active",
+        "2025-01-31": "abandoned",
+        "2025-01-31T09:00": "converted",
+    }
     shop = shop_of(carts=[{"created_at": at(time), "status": status} for time, status in carts.items()])
     assert rows_of(cart_abandonment(spark, shop, date(2025, 1, 31))) == [(3, 2, Decimal("66.67"))]
 
@@ -122,7 +139,7 @@ def test_the_sample_has_its_exact_size_and_follows_the_seed(spark, shop_of):
 
 @pytest.mark.parametrize(("limit", "kept"), [(2, 2), (9, 3), (0, 3), (None, 3)])
 def test_first_events_limit(spark, shop_of, limit, kept):
-    shop = shop_of(event_log=[{"event_id": id_} for id_ in (30, -5, -5, 7)])
+    shop = shop_of(event_log=[{"event_id": id_} for id_ in (30, *[-5] * 6, 7)])
     assert sorted_rows(first_events(spark, shop, limit), "event_id", "position") == [(-5, 1), (7, 2), (30, 3)][:kept]
 
 
@@ -166,7 +183,8 @@ def test_a_report_run_replaces_only_its_own_date(spark, shop_of, target):
 
 
 @pytest.mark.parametrize(
-    "name", ["check_orphans", "check_unique", "check_domains", "check_order_totals", "check_spec_skus", "check_chronology"]
+    "name",
+    ["check_orphans", "check_unique", "check_domains", "check_order_totals", "check_spec_skus", "check_chronology"],
 )
 def test_strict_checks_fail_on_violations_only(spark, messy_shop, shop_of, name):
     JOBS[name](spark, shop_of(**ONE_PRODUCT), strict=True)

@@ -66,7 +66,8 @@ def test_publishing_sends_everything_in_batches_that_can_be_repeated(spark, mess
     sent = dict(rows_of(publish_to_live_stores(spark, messy_shop, stores), "name", "n_rows"))
 
     graph = [call for call in calls(tmp_path, "graph") if call["batch"]]
-    assert all(len(call["batch"]) <= 20 and "MERGE" in call["query"] and "CREATE" not in call["query"] for call in graph)
+    assert max(len(call["batch"]) for call in graph) == 20
+    assert all("MERGE" in call["query"] and "CREATE" not in call["query"] for call in graph)
     is_edge = ["MATCH" in call["query"] for call in graph]
     assert is_edge == sorted(is_edge)
     for name, kind, n_rows in rows_of(run_sql(messy_shop, statement("graph_build"))):
@@ -100,7 +101,10 @@ def test_extract_reads_in_parallel_and_folds_the_tables(spark, tmp_path, target)
         "session": [{"session_id": 1, "device_id": 3}, {"session_id": 2}],
         "product": [{"product_id": 1, "category_id": 4, "name": "Vase"}],
         "product_variant": [{"sku": sku, "product_id": 1} for sku in "ABCD"],
-        "inventory": [{"sku": sku, "qty_available": 5, "updated_at": time} for sku, time in zip("ABC", (march, april, None))],
+        "inventory": [
+            {"sku": sku, "qty_available": 5, "updated_at": time}
+            for sku, time in (("A", march), ("B", april), ("C", None))
+        ],
         "cart": [{"cart_id": 1}, {"cart_id": 2}],
         "cart_items": [{"cart_item_id": 8, "cart_id": 1, "sku": "A"}, {"cart_item_id": 7, "cart_id": 1, "sku": "B"}],
         "orders": [{"order_id": 1, "order_date": march}],

@@ -59,6 +59,17 @@ def test_intermediate_tables_go_to_the_configured_folder(spark, tmp_path):
     assert files and all(Path(file.removeprefix("file://")).is_relative_to(tmp_path) for file in files)
 
 
+def test_short_lived_tables_end_with_their_block(spark):
+    def first_file(rows):
+        return Path(scratch.materialize(rows, "numbers").inputFiles()[0].removeprefix("file://"))
+
+    lasting = first_file(spark.range(1))
+    with scratch.short_lived_scratch(spark):
+        passing = first_file(spark.range(1))
+        assert passing.exists()
+    assert lasting.exists() and not passing.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
@@ -66,7 +77,8 @@ def test_a_cluster_must_name_a_shared_folder():
 
 
 def test_conform_fills_absent_columns_but_keeps_nulls():
-    rows = frame([("A", "7", "1.005", None, "extra")], "sku string, product_id string, price string, status string, x string")
+    ddl = "sku string, product_id string, price string, status string, x string"
+    rows = frame([("A", "7", "1.005", None, "extra")], ddl)
     conformed = conform(rows, schema.VARIANTS, NOW).selectExpr("* EXCEPT (price)", "string(price)")
     assert rows_of(conformed) == [("A", 7, "USD", None, None, None, NOW, NOW, "1.01")]
 

@@ -102,7 +102,8 @@ def test_a_cart_is_held_until_it_closes_and_corrected_by_a_late_event(spark, sho
         return closed, sorted_rows(Store(spark, target).read(OPEN_CARTS), "session_id")
 
     first, second = (1, "converted", ["A"]), (2, "abandoned", ["A"])
-    assert after((1, 1, "cart_add", "10:00"), (2, 1, "checkout", "10:10"), (3, 2, "cart_add", "10:20")) == ([first], [(2,)])
+    morning = (1, 1, "cart_add", "10:00"), (2, 1, "checkout", "10:10"), (3, 2, "cart_add", "10:20")
+    assert after(*morning) == ([first], [(2,)])
     assert after((4, 3, "cart_add", "22:00")) == ([first, second], [(3,)])
     assert after((5, 1, "cart_remove", "10:05")) == ([(1, "abandoned", []), second], [(3,)])
 

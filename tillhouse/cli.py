@@ -36,10 +36,15 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
+        if function.__module__ == module.__name__ and _is_job(function)
     }
 
 
+def _is_job(function: Callable) -> bool:
+    parameters = list(inspect.signature(function).parameters)
+    return not function.__name__.startswith("_") and parameters[:2] == ["spark", "source"]
+
+
 def _pairs(value_type: type, text: str) -> dict[str, Any]:
     return {name: value_type(value) for name, value in (pair.split("=", 1) for pair in text.split(","))}
 
@@ -69,7 +74,8 @@ def build_parser() -> ArgumentParser:
         command.add_argument("--output", help="write the result to this new folder instead of showing its first rows")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             flag = f"--{parameter.name.replace('_', '-')}"
-            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **_option(parameter.annotation))
+            option = _option(parameter.annotation)
+            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **option)
     return parser
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_ONE_PLAIN_MEMBER = r'\A\{"\w++":(?:"[^"\\\x00-\x1f]*+"|0|[1-9]\d*+)\}\z'
 _HAS_FRACTION = r":\s*(-0|-?\d+[.eE])"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NEXT_BARE_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
@@ -22,12 +23,16 @@ def members(text: str) -> Column:
 
     Strings are unquoted, nested values are compact JSON, and numbers stay as written. Spark
     passes fractions through a double, so texts that hold one are read again with their
-    numbers quoted. A lookup finds the first of two members with the same name.
+    numbers quoted. Nine events in ten have a single plain member, which is cut out at a
+    fraction of the parser's cost. A lookup finds the first of two members with the same name.
     """
+    colon = f"instr({text}, ':')"
+    name, value = f"substr({text}, 3, {colon} - 4)", f"substr({text}, {colon} + 1, length({text}) - {colon} - 1)"
     quoted = f"""regexp_replace({text}, r'{_NEXT_BARE_NUMBER}', '$1"$2"')"""
     return F.expr(
         f"""
-        CASE WHEN {text} RLIKE r'{_HAS_FRACTION}'
+        CASE WHEN {text} RLIKE r'{_ONE_PLAIN_MEMBER}' THEN map({name}, replace({value}, '"'))
+             WHEN {text} RLIKE r'{_HAS_FRACTION}'
              THEN map_zip_with({_parse_object(text)}, {_parse_object(quoted)},
                                (name, plain, exact) -> if(left(plain, 1) IN ('{{', '['), plain, exact))
              ELSE {_parse_object(text)} END

@@ -37,7 +37,8 @@ def with_history(examples: DataFrame, label: str, prior_rows: Mapping[str, int],
     for key, prior in prior_rows.items():
         own = f"if(is_training, int({label}) - {base_rate}D, 0)"
         examples = examples.join(histories[f"history/{key}"], key, "left").selectExpr(
-            f"* EXCEPT ({key}, n_rows, surplus)", f"(surplus - {own}) / (n_rows - int(is_training) + {prior}) AS {key}_history"
+            f"* EXCEPT ({key}, n_rows, surplus)",
+            f"(surplus - {own}) / (n_rows - int(is_training) + {prior}) AS {key}_history",
         )
     return examples
 
@@ -62,7 +63,8 @@ def fit(training: DataFrame, features: Sequence[str], label: str) -> PipelineMod
         FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES),
         LogisticRegression(family="binomial", regParam=REGULARIZATION, probabilityCol="probabilities"),
     ]
-    return Pipeline(stages=stages).fit(union_all([training, blanks]).fillna(0).selectExpr("*", f"double({label}) AS label"))
+    labelled = union_all([training, blanks]).fillna(0).selectExpr("*", f"double({label}) AS label")
+    return Pipeline(stages=stages).fit(labelled)
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -57,5 +57,6 @@ def demand_forecast(
             "sum(abs(forecast_units - actual_units)) AS forecast_error",
             "sum(abs(previous_units - actual_units)) AS repeat_error",
         )
-        commit.replace("forecast_error", errors.selectExpr("*", "try_divide(forecast_error, repeat_error) AS error_ratio"))
+        ratio = "try_divide(forecast_error, repeat_error) AS error_ratio"
+        commit.replace("forecast_error", errors.selectExpr("*", ratio))
     return forecasts

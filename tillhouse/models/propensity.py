@@ -26,7 +26,8 @@ def cart_conversion_model(
     shop = open_shop(spark, source)
     carts = (
         shop.carts.where("created_at IS NOT NULL AND status IN ('converted', 'abandoned')")
-        .withColumns({"converted": F.expr("status = 'converted'"), "is_training": F.col("created_at") < instant(cutoff)})
+        .withColumn("converted", F.expr("status = 'converted'"))
+        .withColumn("is_training", F.col("created_at") < instant(cutoff))
         .selectExpr("cart_id", "user_id", "session_id", "converted", "is_training", "inline(cart_items)")
         .join(shop.variants.select("sku", "price"), "sku", "left")
         .groupBy("cart_id", "user_id", "session_id", "converted", "is_training")
@@ -70,7 +71,8 @@ def return_risk_model(
         )
     )
     with open_store(spark, target).commit("train") as commit:
-        examples = with_history(materialize(lines, "line-examples"), "returned", {"user_id": 20, "product_id": 50}, commit)
+        prior_rows = {"user_id": 20, "product_id": 50}
+        examples = with_history(materialize(lines, "line-examples"), "returned", prior_rows, commit)
         return learn_and_score(examples, "order_item_id", "returned", commit)
 
 
@@ -88,7 +90,8 @@ def repeat_purchase_model(
             shop.sessions.select("user_id", utc_date("created_at").alias("day"), F.expr("false AS is_order")),
         ]
     )
-    viewpoints = f"stack(2, true, DATE '{cutoff - timedelta(days=days)}', false, DATE '{cutoff}') AS (is_training, today)"
+    training_day = cutoff - timedelta(days=days)
+    viewpoints = f"stack(2, true, DATE '{training_day}', false, DATE '{cutoff}') AS (is_training, today)"
     aged = activity.selectExpr("*", viewpoints).selectExpr("*", "datediff(today, day) AS age")
 
     rhythm = []

@@ -18,7 +18,7 @@ from tillhouse.sources.store import open_store
 VIEW_STRENGTH, CART_STRENGTH, PURCHASE_STRENGTH = 1, 2, 3
 
 NEARBY_CONTACTS = 3
-RELATED_PRODUCTS = 30
+RELATED_PRODUCTS = 20
 PRIOR_LINKS = 30
 RANKS_PER_ROW = 1024
 POWER_STEPS = 4
@@ -51,7 +51,8 @@ def product_recommendations(
 
     with open_store(spark, target).commit("train") as commit:
         model = commit.replace_all({"related_products": related_products(met), "popular_products": popular})
-        suggested = met.join(model["related_products"], "product_id").selectExpr("user_id", "related_id AS product_id", "weight")
+        related = met.join(model["related_products"], "product_id")
+        suggested = related.selectExpr("user_id", "related_id AS product_id", "weight")
         fallback = _ranks_that_suffice(met, k).join(model["popular_products"], "rank")
         scores = (
             union_all([suggested, fallback, met.selectExpr("user_id", "product_id", "true AS is_met")])
@@ -81,13 +82,15 @@ def related_products(met: DataFrame) -> DataFrame:
     )
     totals = links.groupBy("product_id").agg(F.expr("sum(count) AS total"))
     strongest = top_per_group(links, ["product_id"], "count DESC, related_id", RELATED_PRODUCTS)
-    return strongest.join(totals, "product_id").selectExpr("product_id", "related_id", f"count / (total + {PRIOR_LINKS}) AS weight")
+    weight = f"count / (total + {PRIOR_LINKS}) AS weight"
+    return strongest.join(totals, "product_id").selectExpr("product_id", "related_id", weight)
 
 
 def _ranks_that_suffice(met: DataFrame, k: int) -> DataFrame:
     """For a user who met n products, the first n + k popularity ranks: at least k of these are new to them."""
     last_ranks = met.groupBy("user_id").agg(F.expr(f"count(*) + {k} - 1 AS last"))
-    blocks = last_ranks.selectExpr("*", f"explode(sequence(0, last, {RANKS_PER_ROW})) AS first").repartition("user_id", "first")
+    blocks = last_ranks.selectExpr("*", f"explode(sequence(0, last, {RANKS_PER_ROW})) AS first")
+    blocks = blocks.repartition("user_id", "first")
     return blocks.selectExpr("user_id", f"explode(sequence(first, least(first + {RANKS_PER_ROW - 1}, last))) AS rank")
 
 
@@ -114,7 +117,10 @@ def product_graph_embeddings(
         tastes = spread(vectors, links, "product_id", "user_id", "weight")
         vectors = materialize(spread(tastes, links, "user_id", "product_id", "weight"), "vectors")
 
-    axes = (" + ".join(f"{name} * {weight}D" for name, weight in zip(columns, axis)) for axis in _main_axes(vectors, columns)[1:])
+    axes = (
+        " + ".join(f"{name} * {weight}D" for name, weight in zip(columns, axis, strict=True))
+        for axis in _main_axes(vectors, columns)[1:]
+    )
     embeddings = (
         vectors.selectExpr("product_id", f"array({', '.join(axes)}) AS vector")
         .selectExpr("*", "sqrt(aggregate(vector, 0D, (sum, x) -> sum + x * x)) AS length")

@@ -91,7 +91,7 @@ def checkout_lines(lines: DataFrame) -> DataFrame:
 
 
 def status(is_sold: str, has_lines: str) -> Column:
-    """A cart's status from two conditions and its `checkout_ts`. Only an emptied cart without a checkout stays active."""
+    """A cart's status from two conditions and its `checkout_ts`. Only an emptied, unchecked-out cart stays active."""
     return F.expr(
         f"""CASE WHEN {is_sold} THEN 'converted'
                  WHEN checkout_ts IS NOT NULL OR {has_lines} THEN 'abandoned'
@@ -104,7 +104,10 @@ def cart_statuses(lines: DataFrame, accepted: DataFrame) -> DataFrame:
     carts = (
         lines.join(accepted.selectExpr("cart_id", "sku", "true AS is_sold"), ["cart_id", "sku"], "left")
         .groupBy("cart_id", "user_id", "checkout_ts", "expires_at")
-        .agg(status("bool_or(is_sold)", "max(quantity) > 0").alias("status"), F.expr("min(first_added_at) AS created_at"))
+        .agg(
+            status("bool_or(is_sold)", "max(quantity) > 0").alias("status"),
+            F.expr("min(first_added_at) AS created_at"),
+        )
     )
     return carts.selectExpr(
         "cart_id",

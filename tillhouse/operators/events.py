@@ -16,12 +16,18 @@ RECENT_VIEWS_KEY = "user:%d:recent_views"
 def lowest_events(events: DataFrame, limit: int | None) -> DataFrame:
     """The rows of the `limit` events with the lowest ids; 0 or None keeps all.
 
-    The last id is found from the id column alone and becomes a filter that the scan can use.
+    The last id is found from the id column alone and becomes a filter that the scan can use. The
+    lowest rows nearly always hold enough ids; only if copies crowd them are all ids shuffled.
     """
     if not limit:
         return events
-    last_id = events.select("event_id").distinct().orderBy("event_id").limit(limit).agg(F.max("event_id")).first()[0]
-    return events.where(F.col("event_id") <= F.lit(last_id))
+    ids = events.select("event_id")
+    for candidates in (ids.orderBy("event_id").limit(2 * limit), ids):
+        lowest = candidates.distinct().orderBy("event_id").limit(limit)
+        found, last_id = lowest.selectExpr("count(*)", "max(event_id)").first()
+        if found == limit:
+            return events.where(F.col("event_id") <= last_id)
+    return events
 
 
 def with_search_term(events: DataFrame) -> DataFrame:

@@ -56,19 +56,42 @@ def of_product_edges(variants: DataFrame, products: DataFrame) -> DataFrame:
     return variants.where(_ACTIVE).join(products.where(_ACTIVE), "product_id", "semi").select("sku", "product_id")
 
 
-def viewed_edges(events: DataFrame, users: DataFrame, of_product: DataFrame) -> DataFrame:
-    """One edge per customer and viewed product. First and last follow event ids, which is arrival order.
-
-    Repeats and row order change nothing, so `events` may be a stream.
-    """
-    spans = (
+def single_view_spans(events: DataFrame, users: DataFrame, of_product: DataFrame) -> DataFrame:
+    """Each view of a Product by a Customer, as a span whose first and last event it is."""
+    return (
         events.where("event_type = 'view'")
         .join(of_product, "sku")
-        .join(users.select("user_id"), "user_id", "semi")
-        .groupBy("user_id", "product_id")
-        .agg(F.expr("min_by(created_at, event_id) AS first_at"), F.expr("max_by(created_at, event_id) AS last_at"))
+        .join(users, "user_id", "semi")
+        .selectExpr(
+            "user_id",
+            "product_id",
+            "event_id AS first_id",
+            "created_at AS first_at",
+            "event_id AS last_id",
+            "created_at AS last_at",
+        )
     )
-    return spans.select("user_id", "product_id", iso_text("first_at").alias("first_ts"), iso_text("last_at").alias("last_ts"))
+
+
+def merge_view_spans(spans: DataFrame) -> DataFrame:
+    """One span per customer and product. First and last follow event ids, which is arrival order."""
+    return spans.groupBy("user_id", "product_id").agg(
+        F.expr("min(first_id) AS first_id"),
+        F.expr("min_by(first_at, first_id) AS first_at"),
+        F.expr("max(last_id) AS last_id"),
+        F.expr("max_by(last_at, last_id) AS last_at"),
+    )
+
+
+def spans_as_edges(spans: DataFrame) -> DataFrame:
+    """Merged spans as VIEWED edges."""
+    times = iso_text("first_at").alias("first_ts"), iso_text("last_at").alias("last_ts")
+    return spans.select("user_id", "product_id", *times)
+
+
+def viewed_edges(events: DataFrame, users: DataFrame, of_product: DataFrame) -> DataFrame:
+    """One edge per customer and viewed product, with the times of the first and the last view."""
+    return spans_as_edges(merge_view_spans(single_view_spans(events, users, of_product)))
 
 
 def cart_edges(events: DataFrame, users: DataFrame, variants: DataFrame) -> DataFrame:

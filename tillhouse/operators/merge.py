@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.utc import instant
 from tillhouse.sources.schema import NOW, Field, Table
 
+# The aggregate that says how many rows an `upsert` changed.
+COUNT_CHANGED = "count_if(action != 'unchanged')"
+
 
 def conform(rows: DataFrame, table: Table, now: datetime, keep: Sequence[str] = ()) -> DataFrame:
     """Give rows the table's columns and types. Absent columns take their default; explicit nulls stay.

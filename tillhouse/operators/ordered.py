@@ -9,14 +9,16 @@ first, and that tell a group's rows apart. The input is read more than once, so
 if it is costly.
 """
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillhouse.operators.relational import join_summary
+from tillhouse.operators.relational import join_summary, union_all
+from tillhouse.sources.scratch import materialize
 
 SLICE_ROWS_SETTING = "spark.tillhouse.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
@@ -69,7 +71,7 @@ def as_of_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], time: s
     known = history.dropna(subset=[*keys, time]).selectExpr(
         *keys, time, tie, "false AS _asks", f"struct({', '.join(carried)}) AS _known"
     )
-    merged = rows.selectExpr("*", "true AS _asks").unionByName(known, allowMissingColumns=True)
+    merged = materialize(union_all([rows.selectExpr("*", "true AS _asks"), known]), "as-of")
     return with_previous(merged, keys, [time, "_asks", tie], "_known", name).where("_asks").drop("_asks", "_known")
 
 
@@ -97,57 +99,55 @@ def _scan(
     if keys and not cuts:
         return rows.selectExpr("*", f"{over_earlier(value, keys, order)} AS _within", "NULL AS _carried")
 
+    is_cut = f"{_group_hash(keys)} IN ({', '.join(map(str, cuts))})" if keys else "true"
+    sliced = _with_slice(rows, [*keys, *order], list(chain(*cuts.values())), is_cut)
     slice_keys = [*keys, "_slice"]
-    sliced = _with_slice(rows, keys, order, cuts)
-    scanned = sliced.drop("_is_cut").selectExpr("*", f"{over_earlier(value, slice_keys, order)} AS _within")
+    scanned = sliced.selectExpr("*", f"{over_earlier(value, slice_keys, order)} AS _within")
     if not cuts:
         return scanned.selectExpr("*", "NULL AS _carried").drop("_slice")
 
     # At most two rows per cut, whatever the size of the input.
+    slice_id = f"struct({', '.join(slice_keys)})"
     carried = (
-        sliced.where("_is_cut")
+        sliced.where(is_cut)
         .groupBy(*slice_keys)
         .agg(F.expr(f"{per_slice} AS _summary"))
-        .selectExpr(f"struct({', '.join(slice_keys)}) AS _into", f"{over_earlier('_summary', keys, ['_slice'])} AS _carried")
+        .selectExpr(f"{slice_id} AS _into", f"{over_earlier('_summary', keys, ['_slice'])} AS _carried")
     )
-    same_slice = F.expr(f"struct({', '.join(slice_keys)}) = _into")
-    return scanned.join(F.broadcast(carried), same_slice, "left").drop("_slice", "_into")
+    return scanned.join(F.broadcast(carried), F.expr(f"{slice_id} = _into"), "left").drop("_slice", "_into")
 
 
-def _cuts_in_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[str]:
-    """At most `MAX_CUTS` evenly drawn positions, as JSON, in the groups that the draw hits repeatedly."""
+def _group_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})" if keys else "0"
+
+
+def _cuts_in_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> dict[int, list[str]]:
+    """At most `MAX_CUTS` evenly drawn positions, as JSON, by the hash of each group that the draw hits repeatedly."""
     slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     position = ", ".join([*keys, *order])
-    group = f"to_json(struct({', '.join(keys)}))" if keys else "''"
     drawn = (
         rows.where(f"pmod(xxhash64({position}), {slice_rows}) = 0")
-        .selectExpr(f"xxhash64({position}) AS draw", f"{group} AS group", f"to_json(struct({position})) AS position")
+        .selectExpr(f"xxhash64({position}) AS draw", _group_hash(keys), f"to_json(struct({position}))")
         .distinct()
         .orderBy("draw")
-        .take(MAX_CUTS)
     )
-    hits = Counter(row.group for row in drawn)
-    return [row.position for row in drawn if hits[row.group] >= MIN_CUTS_PER_GROUP]
+    cuts = defaultdict(list)
+    for _, group, cut in drawn.take(MAX_CUTS):
+        cuts[group].append(cut)
+    return {group: positions for group, positions in cuts.items() if len(positions) >= MIN_CUTS_PER_GROUP}
 
 
-def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: list[str]) -> DataFrame:
-    """Add `_slice`, the number of cuts up to the row, and `_is_cut`, whether its group has any.
+def _with_slice(rows: DataFrame, position: Sequence[str], cuts: list[str], is_cut: str) -> DataFrame:
+    """Add `_slice`: the number of cuts up to the row where `is_cut` holds, else 0.
 
     The cuts are a literal, so a task that is run again puts every row into the same slice.
     """
-    position = [*keys, *order]
     literal = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(rows.select(*position).schema)))
     steps = ", ".join(str(2**power) for power in reversed(range(max(len(cuts), 1).bit_length())))
     binary_search = f"""
-        aggregate(array({steps}), 0, (_low, _step) ->
-                  if(get(_cuts, _low + _step - 1) <= struct({", ".join(position)}), _low + _step, _low))
+        transform(array(struct({", ".join(position)})), _row ->
+            aggregate(array({steps}), 0, (_low, _step) -> if(get(_cuts, _low + _step - 1) <= _row, _low + _step, _low))
+        )[0]
     """
-    borders = [
-        " AND ".join(f"get(_cuts, {index}).{key} <=> {key}" for key in keys) or "true"
-        for index in ("_slice - 1", "_slice")
-    ]
-    return (
-        rows.withColumn("_cuts", literal)
-        .selectExpr("*", f"{binary_search} AS _slice")
-        .selectExpr("* EXCEPT (_cuts)", f"{' OR '.join(borders)} AS _is_cut")
-    )
+    numbered = f"if({is_cut}, {binary_search}, 0) AS _slice"
+    return rows.withColumn("_cuts", literal).selectExpr("* EXCEPT (_cuts)", numbered)

@@ -29,7 +29,9 @@ def order_lines(allocated: DataFrame, variants: DataFrame) -> DataFrame:
     return (
         allocated.where("accepted")
         .join(variants.select("sku", "price"), "sku")
-        .selectExpr("cart_item_id AS order_item_id", "cart_id AS order_id", "user_id", "sku", "quantity", "price AS unit_price")
+        .selectExpr(
+            "cart_item_id AS order_item_id", "cart_id AS order_id", "user_id", "sku", "quantity", "price AS unit_price"
+        )
     )
 
 

@@ -56,7 +56,8 @@ def with_refusal(rows: DataFrame, table: Table) -> DataFrame:
     It refuses what later jobs could not interpret: unknown statuses and types, impossible
     quantities and overlong product names. The rest is stored and left to the checks to report.
     """
-    enforced = [(field, rule) for field in table.fields if not field.elements for rule in ("allowed_values", "quantity")]
+    top_level = [field for field in table.fields if not field.elements]
+    enforced = [(field, rule) for field in top_level for rule in ("allowed_values", "quantity")]
     if table == PRODUCTS:
         enforced.append((PRODUCTS.field("name"), "length"))
     reasons = [

@@ -30,7 +30,8 @@ def allocate(
     Unknown skus and those without a stock record have nothing to give.
     """
     line_key = ["sku", *order]
-    stocked = lines.select(*line_key, "quantity").join(variants.selectExpr("sku", "bigint(qty_available) AS stock"), "sku")
+    opening = variants.selectExpr("sku", "bigint(qty_available) AS stock")
+    stocked = lines.select(*line_key, "quantity").join(opening, "sku")
     waiting, largest_stock = materialize_with(stocked.where("quantity <= stock"), "waiting-lines", "max(stock)")
 
     served, short_queues = [], []
@@ -80,7 +81,8 @@ def _serve_small_stock(waiting: DataFrame, order: Sequence[str], small_stock: in
     """
     sequence = ", ".join(order)
     hopeful = top_per_group(waiting, ["sku", "quantity"], sequence, small_stock).where("position * quantity <= stock")
-    queues = hopeful.groupBy("sku", "stock").agg(F.expr(f"sort_array(collect_list(struct({sequence}, quantity))) AS queue"))
+    queue = F.expr(f"sort_array(collect_list(struct({sequence}, quantity))) AS queue")
+    queues = hopeful.groupBy("sku", "stock").agg(queue)
     served = """
         aggregate(queue, named_struct('rest', stock, 'served', slice(queue, 1, 0)),
                   (so_far, line) -> if(line.quantity > so_far.rest, so_far,
@@ -106,13 +108,15 @@ def balance(variants: DataFrame, sold: DataFrame, restocked: DataFrame) -> DataF
         .groupBy("sku")
         .agg(F.expr("sum(sold) AS qty_sold"), F.expr("sum(restocked) AS qty_restocked"))
     )
-    opening = variants.where("qty_available IS NOT NULL").selectExpr("sku", "qty_available AS qty_opening", "qty_reserved")
-    closing = opening.join(movements, "sku", "left").fillna(0, ["qty_sold", "qty_restocked"]).selectExpr(
+    opening = variants.where("qty_available IS NOT NULL").withColumnRenamed("qty_available", "qty_opening")
+    moved = opening.join(movements, "sku", "left").fillna(0, ["qty_sold", "qty_restocked"])
+    closing = moved.selectExpr(
         "sku",
         "qty_opening",
         "qty_sold",
         "qty_restocked",
-        "if(qty_sold = qty_restocked, qty_opening, greatest(qty_opening - qty_sold + qty_restocked, 0)) AS qty_available",
+        """CASE WHEN qty_sold = qty_restocked THEN qty_opening
+                ELSE greatest(qty_opening - qty_sold + qty_restocked, 0) END AS qty_available""",
         "qty_reserved",
     )
     return closing.selectExpr("*", "qty_available > 0 AS in_stock")

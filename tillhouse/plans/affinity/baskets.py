@@ -16,7 +16,9 @@ from tillhouse.sources.shop import Source, open_shop
 AUDIO_KEYWORDS = ("headphones", "earbuds")
 
 
-def bought_together(spark: SparkSession, source: Source, keywords: Sequence[str] = AUDIO_KEYWORDS, k: int = 3) -> DataFrame:
+def bought_together(
+    spark: SparkSession, source: Source, keywords: Sequence[str] = AUDIO_KEYWORDS, k: int = 3
+) -> DataFrame:
     """The `k` product names that share the most orders with a product named by one of the keywords.
 
     Only purchases that are in the graph count. Orders with a keyword product are found first

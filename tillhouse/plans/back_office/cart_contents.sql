@@ -1,5 +1,5 @@
 WITH surviving AS (
-    SELECT *, CASE WHEN regexp_full_match(meta ->> 'qty', '[+-]?[0-9]+') THEN TRY_CAST(meta ->> 'qty' AS INTEGER) END AS qty
+    SELECT *, TRY_CAST(regexp_extract(meta ->> 'qty', '^[+-]?[0-9]+$') AS INTEGER) AS qty
     FROM ({{replayed_events}})
     WHERE sku IS NOT NULL
     QUALIFY event_type = 'cart_add'

@@ -80,7 +80,9 @@ def returns_settlement(spark: SparkSession, source: Source, target: str | None =
     """
     shop = open_shop(spark, source)
     settled = materialize(orders.settle_returns(shop.return_items, shop.order_items, shop.variants), "settlements")
-    amounts = settled.selectExpr("return_item_id", "refund_amount", "restocking_fee", "CAST(NULL AS decimal(3,2)) AS fee_rate")
+    amounts = settled.selectExpr(
+        "return_item_id", "refund_amount", "restocking_fee", "CAST(NULL AS decimal(3,2)) AS fee_rate"
+    )
     with open_store(spark, target).commit("returns") as commit:
         commit.replace_all(
             {
@@ -137,9 +139,11 @@ def shop_full_run(spark: SparkSession, source: Source, target: str | None = None
 
 
 def verify_booking(tables: dict[str, DataFrame]) -> None:
-    """Fail if a booked row lacks its parent, or an order's amounts disagree with each other, its lines or its payment."""
+    """Fail if a booked row lacks its parent, or if an order's amounts, lines and payment disagree."""
     orphans = [
-        tables[child].join(tables[parent], key, "anti").selectExpr(f"'{child} without {parent}' AS problem", f"{key} AS id")
+        tables[child]
+        .join(tables[parent], key, "anti")
+        .selectExpr(f"'{child} without {parent}' AS problem", f"{key} AS id")
         for child, (parent, key) in PARENTS.items()
     ]
     parts = union_all(

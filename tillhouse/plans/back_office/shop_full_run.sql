@@ -15,7 +15,7 @@ movements AS (
     UNION ALL SELECT 'return_items', count(*), sum(refund_amount) FROM settled
     UNION ALL
     SELECT 'inventory', count(*),
-           CAST(sum(CASE WHEN movement <> 0 THEN greatest(qty_available + movement, 0) ELSE qty_available END) AS BIGINT)
+           CAST(sum(if(movement <> 0, greatest(qty_available + movement, 0), qty_available)) AS BIGINT)
     FROM product_variants LEFT JOIN movements USING (sku)
     WHERE qty_available IS NOT NULL
 )

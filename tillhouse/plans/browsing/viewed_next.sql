@@ -1,5 +1,6 @@
 WITH steps AS (
-    SELECT product_id, lead(product_id) OVER (PARTITION BY session_id ORDER BY e.created_at, event_id) AS next_product_id
+    SELECT product_id,
+           lead(product_id) OVER (PARTITION BY session_id ORDER BY e.created_at, event_id) AS next_product_id
     FROM ({{distinct_events}}) e JOIN product_variants USING (sku)
     WHERE event_type = 'view' AND session_id IS NOT NULL AND e.created_at IS NOT NULL
 ), moves AS (SELECT *, count(*) AS n_moves FROM steps WHERE product_id <> next_product_id GROUP BY ALL)

@@ -3,7 +3,8 @@ WITH traffic AS (
     FROM products LEFT JOIN product_variants USING (product_id) LEFT JOIN event_log USING (sku)
     GROUP BY ALL
 ), placed AS (
-    SELECT n, CAST(10 * (row_number() OVER (ORDER BY n DESC, product_id) - 1) // count(*) OVER () + 1 AS INTEGER) AS decile
+    SELECT n, row_number() OVER (ORDER BY n DESC, product_id) - 1 AS place,
+           CAST(10 * place // count(*) OVER () + 1 AS INTEGER) AS decile
     FROM traffic
 )
 SELECT decile, count(*) AS n_products, CAST(sum(n) AS BIGINT) AS n_events,

@@ -25,7 +25,8 @@ def low_stock(spark: SparkSession, source: Source, threshold: int = 5) -> DataFr
 def sku_catalog(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Replace the stored lookup from sku to price, category and available stock."""
     shop = open_shop(spark, source)
-    lookup = shop.variants.join(shop.products, "product_id").select("sku", "product_id", "category", "price", "qty_available")
+    known = shop.variants.join(shop.products, "product_id")
+    lookup = known.select("sku", "product_id", "category", "price", "qty_available")
     return open_store(spark, target).replace("sku_catalog", lookup)
 
 

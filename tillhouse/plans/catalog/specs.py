@@ -33,7 +33,8 @@ def specs_matching_any(
     attributes, matches = F.col("attributes"), F.lit(False)
     for name, value in any_of.items():
         matches |= attributes[name] == value
-    return documents.where(matches).select("doc_id", "sku", "category", *(attributes[name].alias(name) for name in fields))
+    shown = (attributes[name].alias(name) for name in fields)
+    return documents.where(matches).select("doc_id", "sku", "category", *shown)
 
 
 def spec_attribute_profile(spark: SparkSession, source: Source) -> DataFrame:
@@ -61,7 +62,9 @@ def spec_attribute_profile(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def return_rates_by_attribute(spark: SparkSession, source: Source, attributes: Sequence[str] = LOOK_AND_FEEL) -> DataFrame:
+def return_rates_by_attribute(
+    spark: SparkSession, source: Source, attributes: Sequence[str] = LOOK_AND_FEEL
+) -> DataFrame:
     """The share of order lines that come back, per category and value of each attribute."""
     shop = open_shop(spark, source)
     returned = shop.return_items.selectExpr("order_item_id", "true AS is_returned").distinct()

@@ -46,7 +46,7 @@ def last_viewed(
 def search_terms_by_daypart(spark: SparkSession, source: Source, user_id: int | None = None) -> DataFrame:
     """How often each user searched for each term in each part of the day, most frequent first."""
     searches = for_user(open_shop(spark, source).events, user_id).where("event_type = 'search' AND user_id IS NOT NULL")
-    dayparts = " ".join(f"WHEN hour BETWEEN {first} AND {last} THEN '{name}'" for name, (first, last) in DAYPARTS.items())
+    dayparts = " ".join(f"WHEN hour BETWEEN {start} AND {end} THEN '{name}'" for name, (start, end) in DAYPARTS.items())
     return (
         searches.withColumns({"search_term": members("metadata_json")["term"], "hour": utc_hour("created_at")})
         .groupBy("user_id", "search_term", F.expr(f"CASE {dayparts} ELSE 'Night' END AS time_of_day"))

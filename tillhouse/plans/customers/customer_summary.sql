@@ -7,8 +7,10 @@ WITH bought AS (
 )
 SELECT user_id,
        (SELECT count(*) FROM shop_sessions s WHERE s.user_id = u.user_id) AS n_sessions,
-       (SELECT count(DISTINCT event_id) FROM event_log e WHERE e.user_id = u.user_id AND event_type = 'view') AS n_views,
-       (SELECT count(DISTINCT event_id) FROM event_log e WHERE e.user_id = u.user_id AND event_type = 'search') AS n_searches,
+       (SELECT count(DISTINCT event_id) FROM event_log e
+        WHERE e.user_id = u.user_id AND event_type = 'view') AS n_views,
+       (SELECT count(DISTINCT event_id) FROM event_log e
+        WHERE e.user_id = u.user_id AND event_type = 'search') AS n_searches,
        (SELECT count(*) FROM carts c WHERE c.user_id = u.user_id AND status = 'abandoned') AS n_abandoned_carts,
        coalesce(bought.n, 0) AS n_orders, CAST(coalesce(bought.total, 0) AS DECIMAL(20, 2)) AS order_total,
        earliest AS first_order_at, latest AS last_order_at,

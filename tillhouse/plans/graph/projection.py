@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators import changes, graph
 from tillhouse.operators.events import lowest_events
-from tillhouse.operators.merge import upsert
+from tillhouse.operators.merge import COUNT_CHANGED, upsert
 from tillhouse.operators.relational import count_rows, union_all
 from tillhouse.operators.rules import fail_on_rows, repeated_values
 from tillhouse.sources.scratch import materialize_with
@@ -95,6 +95,19 @@ def graph_tables(shop: Shop, enrich: bool = True, event_limit: int | None = None
     }
 
 
+def graph_edge_list(spark: SparkSession, source: Source) -> DataFrame:
+    """All edges in one table, as graph tools take it: `src` and `dst` like Customer:7, with parallel edges counted."""
+    tables = graph_tables(open_shop(spark, source), enrich=False)
+    edges = union_all(
+        tables[name].selectExpr(
+            *(f"concat('{label}:', {graph.VERTEX_KEYS[label]}) AS {end}" for end, label in (("src", a), ("dst", b))),
+            f"'{name}' AS edge_type",
+        )
+        for name, (a, b, _) in graph.EDGE_ENDS.items()
+    )
+    return edges.groupBy("src", "dst", "edge_type").agg(F.expr("count(*) AS n_edges"))
+
+
 def graph_build(
     spark: SparkSession, source: Source, target: str | None = None, enrich: bool = True, event_limit: int | None = None
 ) -> DataFrame:
@@ -122,7 +135,7 @@ def graph_customer_merge(spark: SparkSession, source: Source, target: str | None
     last = graph.customer_vertices(changes.last_changes(changes.account_changes(shop.incoming_rows), "user_id"))
     is_stored = store.has("Customer")
     current = store.read("Customer", last.schema) if is_stored else graph_customer_vertices(spark, shop)
-    merged, n_changed = materialize_with(upsert(current, last, ["user_id"]), "customers", "count_if(action != 'unchanged')")
+    merged, n_changed = materialize_with(upsert(current, last, ["user_id"]), "customers", COUNT_CHANGED)
     if n_changed or not is_stored:
         store.replace("Customer", merged.drop("action"))
     return merged

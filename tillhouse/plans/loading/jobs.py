@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.defaults import RUN_TIME
 from tillhouse.operators import changes
-from tillhouse.operators.merge import conform, upsert
-from tillhouse.operators.relational import tally, union_all
+from tillhouse.operators.folding import unfold_exports
+from tillhouse.operators.merge import COUNT_CHANGED, conform, upsert
+from tillhouse.operators.relational import count_rows, tally, union_all
 from tillhouse.operators.rules import with_refusal
 from tillhouse.operators.specs import current_specs
 from tillhouse.session import side_by_side
@@ -71,6 +72,12 @@ def _require_empty(warehouse: Store) -> None:
         raise TargetNotEmpty(f"{warehouse.folder.path} already has rows in {', '.join(filled)}; reset it first")
 
 
+def normalized_export(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Store the shop as the relational database's seventeen flat tables, for bulk loading, and count their rows."""
+    with open_store(spark, target).commit("export") as commit:
+        return count_rows(commit.replace_all(unfold_exports(open_shop(spark, source))), "table_name")
+
+
 def import_order_dump(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Replace the stored order table by the CSV dump in `source`, changing no value.
 
@@ -142,7 +149,9 @@ def variant_rows_conform(
     return checked.select("row_id", "sku", *changes.VARIANT_VALUES, "error")
 
 
-def variant_upsert(spark: SparkSession, source: Source, target: str | None = None, now: datetime = RUN_TIME) -> DataFrame:
+def variant_upsert(
+    spark: SparkSession, source: Source, target: str | None = None, now: datetime = RUN_TIME
+) -> DataFrame:
     """Merge the last incoming change of each sku into the stored catalogue, and say what happened to every row.
 
     The first run starts from the source's variants. If nothing differs, the stored table is not written again.
@@ -152,7 +161,7 @@ def variant_upsert(spark: SparkSession, source: Source, target: str | None = Non
     current = store.read(table.name, table.ddl) if is_stored else shop.variants
     checked = changes.variant_rows(shop.incoming_rows)
     last = changes.last_changes(changes.accepted_rows(checked), "sku").select("sku", *changes.VARIANT_VALUES)
-    merged, n_changed = materialize_with(upsert(current, last, ["sku"], now), "variants", "count_if(action != 'unchanged')")
+    merged, n_changed = materialize_with(upsert(current, last, ["sku"], now), "variants", COUNT_CHANGED)
 
     tables = {f"quarantine/{table.name}": changes.refused_rows(checked)}
     if n_changed or not is_stored:

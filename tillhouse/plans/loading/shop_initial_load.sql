@@ -9,9 +9,11 @@ WITH counts(table_name, n_read, n_distinct, n_refused) AS (
     UNION ALL SELECT 'carts', count(*), count(DISTINCT cart_id),
         count(*) FILTER (status NOT IN ('active', 'abandoned', 'converted')) FROM carts
     UNION ALL SELECT 'shop_orders', count(*), count(DISTINCT order_id),
-        count(*) FILTER (status NOT IN ('placed', 'paid', 'shipped', 'delivered', 'cancelled', 'refunded', 'partially_refunded'))
+        count(*) FILTER (status NOT IN ('placed', 'paid', 'shipped', 'delivered', 'cancelled', 'refunded',
+                                        'partially_refunded'))
         FROM shop_orders
-    UNION ALL SELECT 'order_items', count(*), count(DISTINCT order_item_id), count(*) FILTER (quantity <= 0) FROM order_items
+    UNION ALL SELECT 'order_items', count(*), count(DISTINCT order_item_id),
+        count(*) FILTER (quantity <= 0) FROM order_items
     UNION ALL SELECT 'payment_transactions', count(*), count(DISTINCT payment_txn_id),
         count(*) FILTER (payment_type NOT IN ('credit_card', 'bank_account')
                          OR status NOT IN ('authorized', 'captured', 'declined', 'refunded', 'partially_refunded'))

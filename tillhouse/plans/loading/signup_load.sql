@@ -1,5 +1,6 @@
 WITH signups AS (
-    SELECT row_id, body, body ->> 'email' AS email, coalesce(json_type(body, '$.address') = 'OBJECT', false) AS has_address
+    SELECT row_id, body, body ->> 'email' AS email,
+           coalesce(json_type(body, '$.address') = 'OBJECT', false) AS has_address
     FROM ({{distinct_incoming_rows}})
     WHERE target_table = 'shop_users' AND (body ->> 'user_id') IS NULL AND (body ->> 'password_hash') IS NOT NULL
 ), accepted AS (

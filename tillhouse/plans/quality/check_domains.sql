@@ -43,7 +43,8 @@ WITH counts(table_name, per_rule) AS (
     SELECT 'shop_orders', [
         count(*) FILTER ((order_id || user_id || subtotal_amount || tax_amount || shipping_fee || total_amount
                           || ship_street || ship_city || ship_state || ship_country || ship_zip) IS NULL),
-        count(*) FILTER (status NOT IN ('placed', 'paid', 'shipped', 'delivered', 'cancelled', 'refunded', 'partially_refunded')),
+        count(*) FILTER (status NOT IN ('placed', 'paid', 'shipped', 'delivered', 'cancelled', 'refunded',
+                                        'partially_refunded')),
         0,
         count(*) FILTER (least(subtotal_amount, tax_amount, shipping_fee, total_amount) < 0),
         count(*) FILTER (length(shipping_option) > 50 OR length(ship_street) > 255 OR length(ship_zip) > 20

@@ -71,12 +71,14 @@ def check_domains(spark: SparkSession, source: Source, strict: bool = False) ->
     shop = open_shop(spark, source)
 
     def breaches(table: schema.Table) -> DataFrame:
-        flags = shop.table(table.name).selectExpr(table.key, *(f"int({breaks(table, rule)}) AS {rule}" for rule in RULES))
+        broken = (f"int({breaks(table, rule)}) AS {rule}" for rule in RULES)
+        flags = shop.table(table.name).selectExpr(table.key, *broken)
         offending = flags.where(f"greatest({', '.join(RULES)}) > 0")
         return (offending.distinct() if table.redelivered else offending).drop(table.key)
 
     totals = tally({table.name: breaches(table) for table in schema.RELATIONAL}, "table_name")
-    return _report(totals.unpivot("table_name", list(RULES), "rule", "violations"), strict, "Rows break the schema's rules")
+    report = totals.unpivot("table_name", list(RULES), "rule", "violations")
+    return _report(report, strict, "Rows break the schema's rules")
 
 
 def check_order_totals(spark: SparkSession, source: Source, strict: bool = False) -> DataFrame:

@@ -1,4 +1,5 @@
-SELECT 'orphan_order_items' AS check_name, count(*) AS observed, CAST(NULL AS TIMESTAMPTZ) AS observed_at, count(*) = 0 AS ok
+SELECT 'orphan_order_items' AS check_name, count(*) AS observed, CAST(NULL AS TIMESTAMPTZ) AS observed_at,
+       count(*) = 0 AS ok
 FROM order_items ANTI JOIN shop_orders USING (order_id)
 UNION ALL SELECT 'orphan_event_sessions', count(DISTINCT event_id), NULL, count(*) = 0
 FROM event_log ANTI JOIN shop_sessions USING (session_id) WHERE session_id IS NOT NULL

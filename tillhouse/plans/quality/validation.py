@@ -59,14 +59,17 @@ def shop_validation_run(
             count_rows(orphans, "check_name", "observed").selectExpr("*", "observed = 0 AS ok"),
             check_volumes(spark, shop, minimums).selectExpr("table_name AS check_name", "n_rows AS observed", "ok"),
             cart_status_counts(spark, shop).selectExpr(
-                "coalesce('carts:' || status, 'carts_without_status') AS check_name", "n_carts AS observed", "true AS ok"
+                "coalesce('carts:' || status, 'carts_without_status') AS check_name",
+                "n_carts AS observed",
+                "true AS ok",
             ),
             event_time_range(spark, shop).selectExpr(
                 "stack(2, 'first_event', min_ts, 'last_event', max_ts) AS (check_name, observed_at)", "true AS ok"
             ),
         ]
     )
-    return open_store(spark, target).replace("validation_report", report.select("check_name", "observed", "observed_at", "ok"))
+    columns = "check_name", "observed", "observed_at", "ok"
+    return open_store(spark, target).replace("validation_report", report.select(*columns))
 
 
 def validate_load(

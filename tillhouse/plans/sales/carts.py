@@ -36,7 +36,10 @@ def cart_summary(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def cart_abandonment(spark: SparkSession, source: Source, report_date: date = REPORT_DATE, days: int = 30) -> DataFrame:
-    """The percentage of carts that did not become orders, of those created in the `days` up to the report date's start."""
+    """The percentage of carts that did not become orders, of those created in the `days` before the report date.
+
+    The span ends at midnight at the start of the report date, and includes both its ends.
+    """
     recent = open_shop(spark, source).carts.where(
         F.col("created_at").between(instant(report_date - timedelta(days=days)), instant(report_date))
     )

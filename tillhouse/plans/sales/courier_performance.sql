@@ -1,6 +1,6 @@
 WITH parcels AS (SELECT shipping_option, unnest(shipments, recursive := true) FROM shop_orders), timed AS (
     SELECT *, CAST(timezone('UTC', delivered_at) AS DATE) AS day,
-           CASE WHEN delivered_at >= shipped_at THEN (epoch_us(delivered_at) - epoch_us(shipped_at)) / 3600e6 END AS hours
+           if(delivered_at >= shipped_at, (epoch_us(delivered_at) - epoch_us(shipped_at)) / 3600e6, NULL) AS hours
     FROM parcels WHERE shipped_at IS NOT NULL
 )
 SELECT courier, shipping_option, count(*) AS n_shipped, count(hours) AS n_delivered,

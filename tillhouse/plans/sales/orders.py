@@ -27,10 +27,10 @@ def sample_order_lines(spark: SparkSession, source: Source, rate: float = 0.1, s
 
 
 def order_line_price_snapshot(spark: SparkSession, source: Source) -> DataFrame:
-    """Each order line with the list price in force when it was ordered: the last change by then, else the catalogue's."""
+    """Each order line with the price in force when it was ordered: the last change by then, else the catalogue's."""
     shop = open_shop(spark, source)
-    prices = changes.accepted_rows(changes.variant_rows(shop.incoming_rows))
-    prices = materialize(prices.selectExpr("sku", "sent_at AS at", "row_id AS id", "price"), "price-changes")
+    accepted = changes.accepted_rows(changes.variant_rows(shop.incoming_rows))
+    prices = accepted.selectExpr("sku", "sent_at AS at", "row_id AS id", "price")
     lines = shop.order_items.join(shop.orders, "order_id").selectExpr(
         "sku", "order_date AS at", "order_item_id AS id", "order_id", "quantity"
     )
@@ -97,7 +97,8 @@ def revenue_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Orders, buyers, revenue and refunds by month, country and state, with subtotals and a grand total."""
     shop = open_shop(spark, source)
     refunds = shop.return_items.groupBy("order_id").agg(F.expr("sum(refund_amount) AS refund_amount"))
-    orders = counted_orders(shop.orders).join(refunds, "order_id", "left").withColumn("order_month", utc_month("order_date"))
+    dated = counted_orders(shop.orders).withColumn("order_month", utc_month("order_date"))
+    orders = dated.join(refunds, "order_id", "left")
     amounts = {
         "subtotal": "subtotal_amount",
         "tax": "tax_amount",
@@ -112,7 +113,7 @@ def revenue_rollup(spark: SparkSession, source: Source) -> DataFrame:
             F.expr("array('state', 'country', 'month', 'total')[bit_count(grouping_id())] AS level"),
             F.expr("count(order_id) AS n_orders"),
             F.expr("count(DISTINCT user_id) AS n_buyers"),
-            *(F.expr(f"CAST(coalesce(sum({amount}), 0) AS decimal(20,2)) AS {name}") for name, amount in amounts.items()),
+            *(F.expr(f"CAST(coalesce(sum({amounts[name]}), 0) AS decimal(20,2)) AS {name}") for name in amounts),
         )
     )
     return levels.where("n_orders > 0 OR level = 'total'").selectExpr(
@@ -135,5 +136,5 @@ def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFra
     )
     return summaries.selectExpr(
         "* EXCEPT (cents)",
-        *(f"CAST(cents[{index}] * 0.01 AS decimal(10,2)) AS p{percentile}" for index, percentile in enumerate(percentiles)),
+        *(f"CAST(cents[{index}] * 0.01 AS decimal(10,2)) AS p{rank}" for index, rank in enumerate(percentiles)),
     )

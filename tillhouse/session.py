@@ -6,14 +6,22 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# By default Spark leaves a skewed join alone if splitting it costs the next step a shuffle.
-SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+# What the jobs rely on at scale. By default Spark leaves a skewed join alone if splitting it
+# costs the next step a shuffle, and keeps all streaming state on the heap.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
 
 SETTINGS = {
-    SPLIT_SKEWED_JOINS: "true",
+    **SCALE_SETTINGS,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Loops and micro-batches run the same plans again, and more of them than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -28,10 +36,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def allow_skew_splitting(spark: SparkSession) -> None:
-    """Let adaptive execution split every skewed join, unless the session's owner decided otherwise."""
-    if spark.conf.get(SPLIT_SKEWED_JOINS, None) is None:
-        spark.conf.set(SPLIT_SKEWED_JOINS, "true")
+def apply_scale_settings(spark: SparkSession) -> None:
+    """Give any session the `SCALE_SETTINGS`, except those that its owner has set. They change no result."""
+    for name, value in SCALE_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def side_by_side[K, V](spark: SparkSession, action: Callable[[K], V], names: Iterable[K]) -> dict[K, V]:

@@ -1,5 +1,9 @@
 """The few file system calls that Spark's readers and writers do not offer."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -8,7 +12,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _at(self, name: str):
@@ -21,16 +26,31 @@ class Folder:
         """The sorted entries of a subfolder; none if it does not exist."""
         if not self.has(name):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(name)))
+        # Joined inside the JVM, as a long-running stream leaves too many entries to fetch one by one.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._at(name)))
+        lines = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(line.rpartition("/")[2] for line in lines.splitlines())
 
     def touch(self, name: str) -> None:
         """Create an empty file, failing if it exists."""
         self._files.create(self._at(name), False).close()
 
-    def make_temporary(self, name: str) -> str:
-        """Create a new subfolder that lasts until the application ends, and return its path."""
-        if self.has(name):
-            raise FileExistsError(f"{self.path}/{name}")
-        self._files.mkdirs(self._at(name))
+    def subfolder_until_exit(self, label: str) -> str:
+        """Create a subfolder with a new name that lasts until the application ends, and return its path."""
+        name = self._create_subfolder(label)
         self._files.deleteOnExit(self._at(name))
         return f"{self.path}/{name}"
+
+    @contextmanager
+    def subfolder_for_block(self, label: str) -> Iterator[str]:
+        """Create a subfolder with a new name that lasts until the block ends, and yield its path."""
+        name = self._create_subfolder(label)
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._files.delete(self._at(name), True)
+
+    def _create_subfolder(self, label: str) -> str:
+        name = f"{label}-{uuid4().hex}"
+        self._files.mkdirs(self._at(name))
+        return name

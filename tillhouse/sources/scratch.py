@@ -1,6 +1,9 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 from uuid import uuid4
@@ -11,6 +14,8 @@ from tillhouse.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may leave it unset."""
@@ -24,16 +29,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _application_folder(application_id: str, shared: str) -> str:
-    return Folder(SparkSession.active(), shared).make_temporary(f"tillhouse-{application_id}-{uuid4().hex}")
+def _application_folder(spark: SparkSession, shared: str) -> str:
+    return Folder(spark, shared).subfolder_until_exit("tillhouse")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path for data that is needed only while this application runs."""
-    folder = _application_folder(spark.sparkContext.applicationId, shared_folder(spark))
+    folder = _block_folder.get() or _application_folder(spark, shared_folder(spark))
     return f"{folder}/{label}-{uuid4().hex}"
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give a block its own scratch folder, which ends with the block. For applications that run for long."""
+    with Folder(spark, _application_folder(spark, shared_folder(spark))).subfolder_for_block("block") as folder:
+        token = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once and cut their lineage.
 

@@ -6,7 +6,7 @@ from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.session import allow_skew_splitting
+from tillhouse.session import apply_scale_settings
 from tillhouse.sources import schema
 from tillhouse.sources.store import Store, no_rows
 
@@ -42,7 +42,7 @@ class Shop:
     incoming_rows = _table_property(schema.INCOMING_ROWS)
 
     def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame]):
-        allow_skew_splitting(spark)
+        apply_scale_settings(spark)
         self.spark = spark
         self.table = cache(read)
 
@@ -67,6 +67,7 @@ def read_table(spark: SparkSession, folder: str | PathLike, name: str) -> DataFr
 
 def stream_table(spark: SparkSession, folder: str | PathLike, name: str) -> DataFrame:
     """Read the same export as a stream, in which every new file is new rows. A backlog comes in bounded batches."""
+    apply_scale_settings(spark)
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
     reader = spark.readStream.schema(schema.TABLES[name].ddl).option("maxBytesPerTrigger", batch_bytes)
     # A file stream accepts a single file only if it is named by a pattern.

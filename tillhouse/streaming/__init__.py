@@ -6,5 +6,5 @@ such as "30 seconds", it keeps running instead.
 
 The shop's feeds put no bound on lateness, so no job drops rows behind a watermark: row order,
 batch boundaries and restarts never change a result. Spark's state store holds only state with
-one row per user, sku or edge. What grows with the events is kept in files.
+one row per user or sku. What grows with the events is kept in files.
 """

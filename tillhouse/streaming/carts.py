@@ -45,7 +45,8 @@ def stream_carts(
         history = materialize(join_summary(history, closing, ["session_id"], "semi"), "closing-carts")
         # A late checkout from before a cart's first add means that there never was a cart.
         maybe_stored = history.where("event_type = 'cart_add'").selectExpr("session_id AS cart_id").distinct()
-        commit.upsert(CLOSED_CARTS, _closed_carts(carts.replay(history, sessions).lines), ["cart_id"], covering=maybe_stored)
+        closed = _closed_carts(carts.replay(history, sessions).lines)
+        commit.upsert(CLOSED_CARTS, closed, ["cart_id"], covering=maybe_stored)
 
     def hold(batch: DataFrame, commit: Commit) -> None:
         arrived = commit.append(JOURNAL, batch)

@@ -63,7 +63,10 @@ def stream_order_payment_match(
     orders = stream_table(spark, source, ORDERS.name).where("order_date IS NOT NULL")
     payments = stream_table(spark, source, PAYMENTS.name).where("status != 'declined' AND created_at IS NOT NULL")
     both = union_all(
-        [orders.select("order_id", "order_date", "total_amount"), payments.selectExpr("order_id", "created_at AS paid_at", "amount")]
+        [
+            orders.select("order_id", "order_date", "total_amount"),
+            payments.selectExpr("order_id", "created_at AS paid_at", "amount"),
+        ]
     )
 
     def match(batch: DataFrame, commit: Commit) -> None:
@@ -110,8 +113,10 @@ def stream_variant_upsert(
         checked = changes.variant_rows(batch)
         accepted = changes.accepted_rows(checked)
         stored = store.read_upserted(table, _LIVE_VARIANTS, ["sku"], among=accepted.select("sku").distinct())
-        commit.upsert(table, changes.last_changes(stored.where("row_id IS NOT NULL").unionByName(accepted), "sku"), ["sku"])
+        contenders = stored.where("row_id IS NOT NULL").unionByName(accepted)
+        commit.upsert(table, changes.last_changes(contenders, "sku"), ["sku"])
         commit.append(quarantine, unseen(changes.refused_rows(checked), "row_id", store, quarantine))
 
     run_stream(stream_table(spark, source, INCOMING_ROWS.name), merge, store, table, checkpoint, every)
-    return store.read_upserted(table, _LIVE_VARIANTS, ["sku"]).drop("sent_at").withColumnRenamed("row_id", "last_row_id")
+    variants = store.read_upserted(table, _LIVE_VARIANTS, ["sku"])
+    return variants.drop("sent_at").withColumnRenamed("row_id", "last_row_id")

@@ -9,11 +9,14 @@ from tillhouse.operators import events, graph
 from tillhouse.operators.ordered import top_per_group
 from tillhouse.operators.rules import breaks
 from tillhouse.sources.schema import EVENTS
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.shop import open_shop, stream_table
 from tillhouse.sources.store import Commit, open_store
 from tillhouse.streaming.runner import maintain_aggregate, run_stream, unseen
 
 _VIEW_LISTS = "user_id bigint, views array<struct<created_at: timestamp, event_id: bigint, sku: string>>"
+_VIEW_SPANS = """user_id bigint, product_id bigint,
+                 first_id bigint, first_at timestamp, last_id bigint, last_at timestamp"""
 _DAILY_VIEWS = "view_date date, product_id bigint, n_views bigint"
 _TRENDING = "view_date date, position int, product_id bigint, n_views bigint"
 
@@ -33,10 +36,11 @@ def event_log_stream_ingest(
     )
 
     def append(batch: DataFrame, commit: Commit) -> None:
-        checked = batch.withColumn("refusal", refusal)
-        accepted = checked.where("refusal IS NULL").drop("refusal").withColumn("metadata_json", F.expr(payload))
-        commit.append(EVENTS.name, unseen(accepted, "event_id", store, EVENTS.name).sortWithinPartitions("event_id"))
-        commit.append(quarantine, unseen(checked.where("refusal IS NOT NULL"), "event_id", store, quarantine))
+        refused = materialize(batch.withColumn("refusal", refusal).where("refusal IS NOT NULL").distinct(), "refused")
+        accepted = unseen(batch, "event_id", store, EVENTS.name).join(refused, "event_id", "anti")
+        filled = accepted.withColumn("metadata_json", F.expr(payload))
+        commit.append(EVENTS.name, filled.sortWithinPartitions("event_id"))
+        commit.append(quarantine, unseen(refused, "event_id", store, quarantine))
 
     run_stream(stream_table(spark, source, EVENTS.name), append, store, "ingest", checkpoint, every)
     return store.read_or_empty(EVENTS.name, EVENTS.ddl)
@@ -53,11 +57,23 @@ def stream_user_presence(
 def stream_viewed_edges(
     spark: SparkSession, source: str, target: str | None = None, checkpoint: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the graph's VIEWED edges current, by the same rules as the batch build."""
-    shop = open_shop(spark, source)
+    """Keep the graph's VIEWED edges current, by the same rules as the batch build.
+
+    Edges are nearly as many as views, too many for the state store. So each batch is merged with
+    the stored edges that it touches, which remember the ids of their first and last event.
+    """
+    store, shop = open_store(spark, target), open_shop(spark, source)
+    table, key = "viewed_edges", ["user_id", "product_id"]
     of_product = graph.of_product_edges(shop.variants, shop.products)
-    edges = graph.viewed_edges(stream_table(spark, source, EVENTS.name), shop.users, of_product)
-    return maintain_aggregate(edges, ["user_id", "product_id"], open_store(spark, target), "viewed_edges", checkpoint, every)
+
+    def merge(batch: DataFrame, commit: Commit) -> None:
+        arrived = materialize(graph.merge_view_spans(graph.single_view_spans(batch, shop.users, of_product)), "spans")
+        stored = store.read_upserted(table, _VIEW_SPANS, key, among=arrived.select(*key))
+        commit.upsert(table, graph.merge_view_spans(arrived.unionByName(stored)), key)
+
+    views = stream_table(spark, source, EVENTS.name).where("event_type = 'view'").drop("metadata_json")
+    run_stream(views, merge, store, table, checkpoint, every)
+    return graph.spans_as_edges(store.read_upserted(table, _VIEW_SPANS, key))
 
 
 def stream_recent_views(
@@ -102,7 +118,8 @@ def stream_trending_products(
     def refresh(batch: DataFrame, commit: Commit) -> None:
         fresh = commit.append("counted_views", unseen(batch, "event_id", store, "counted_views"))
         added = fresh.join(sku_products, "sku").selectExpr(*count_key, "1L AS n_views", "true AS has_changed")
-        earlier = store.read_upserted("daily_views", _DAILY_VIEWS, count_key, among=fresh.select("view_date").distinct())
+        days = fresh.select("view_date").distinct()
+        earlier = store.read_upserted("daily_views", _DAILY_VIEWS, count_key, among=days)
         counts = (
             added.unionByName(earlier, allowMissingColumns=True)
             .groupBy(*count_key)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.sources.scratch import short_lived_scratch
 from tillhouse.sources.store import Commit, Store, no_rows
 
 type BatchHandler = Callable[[DataFrame, Commit], None]
@@ -27,7 +28,7 @@ def run_stream(
             # A stateful query saves its state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with store.commit(label) as commit:
+        with short_lived_scratch(store.spark), store.commit(label) as commit:
             handle(batch, commit)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(store_once)

@@ -4,7 +4,8 @@ WITH counted AS (
     WHERE event_type = 'view' AND e.created_at IS NOT NULL
     GROUP BY ALL
 )
-SELECT view_date, CAST(row_number() OVER (PARTITION BY view_date ORDER BY n_views DESC, product_id) AS INTEGER) AS position,
+SELECT view_date,
+       CAST(row_number() OVER (PARTITION BY view_date ORDER BY n_views DESC, product_id) AS INTEGER) AS position,
        product_id, n_views
 FROM counted
 QUALIFY position <= 10
