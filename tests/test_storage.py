@@ -9,7 +9,7 @@ from tests.support import at, frame, rows_of, settings, sorted_rows
 from tillhouse import Store
 from tillhouse.operators.merge import conform, upsert
 from tillhouse.sources import schema, scratch
-from tillhouse.sources import store as store_module
+from tillhouse.streaming import tables
 
 NOW = at("2025-10-01")
 
@@ -40,16 +40,17 @@ def test_replacing_a_table_leaves_a_reader_of_the_old_one_undisturbed(spark, tar
     assert sorted_rows(old) == [(0,), (1,)]
 
 
-def test_upserts_keep_the_newest_row_through_compaction(spark, target, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERT_PARTS", 2)
-    store, expected, ddl = Store(spark, target), {}, "key int, value string"
-    for changes in ({1: "a", 2: "b"}, {2: None}, {3: "c"}, {1: "d", 3: "e"}, {}):
+def test_upserts_and_deletions_last_through_compaction(spark, target, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 2)
+    store, expected = Store(spark, target), {}
+    table = tables.UpsertTable(store, "t", "key int, value string", ["key"])
+    for changes, deleted in (({1: "a", 2: "b"}, 9), ({2: None}, 1), ({3: "c"}, 9), ({3: "e"}, 2), ({1: "d"}, 9)):
         with store.commit() as commit:
-            commit.upsert("t", frame(changes.items(), ddl), ["key"])
-        expected |= changes
-        assert sorted_rows(store.read_upserted("t", ddl, ["key"])) == sorted(expected.items())
+            table.upsert(commit, frame(changes.items(), "key int, value string"), frame([(deleted,)], "key int"))
+        expected = {key: value for key, value in (expected | changes).items() if key != deleted}
+        assert sorted_rows(table.read()) == sorted(expected.items())
         assert len(store.paths("t")) <= 2
-    assert rows_of(store.read_upserted("t", ddl, ["key"], among=frame([(3,), (4,)], "key int"))) == [(3, "e")]
+    assert rows_of(table.read(among=frame([(3,), (4,)], "key int"))) == [(3, "e")]
 
 
 def test_intermediate_tables_go_to_the_configured_folder(spark, tmp_path):

@@ -41,6 +41,7 @@ QUARANTINES = {
 
 @pytest.mark.parametrize("name", FEEDS)
 def test_lateness_batches_and_crashes_change_nothing(spark, messy_shop, tmp_path, target, monkeypatch, name):
+    monkeypatch.setattr("tillhouse.streaming.tables.MAX_PARTS", 2)
     source = tmp_path / "source"
     tables = {table: run_sql(messy_shop, f"FROM {table}") for table in TABLES}
     for table in tables.keys() - FEEDS[name]:

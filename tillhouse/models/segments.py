@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from tillhouse.defaults import REPORT_DATE
 from tillhouse.functions.utc import utc_date
 from tillhouse.operators.relational import one_row
+from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import materialize_with
 from tillhouse.sources.shop import Source, open_shop
 from tillhouse.sources.store import open_store
 
 MEASURES = ("recency_days", "n_orders", "spend")
+STARTS = 3
 
 
 def customer_segments(
@@ -57,7 +59,7 @@ def customer_segments(
         )
         points = buyers.withColumn("features", array_to_vector(F.array(*standardized)))
 
-        model = KMeans(k=k, seed=seed, tol=0.01, predictionCol="segment").fit(points)
+        model = _best_clustering(points, k, seed)
         centres = F.lit([centre.tolist() for centre in model.clusterCenters()])
         commit.replace(
             "centres",
@@ -66,3 +68,13 @@ def customer_segments(
             .selectExpr("pos AS segment", *(f"col[{index}] AS {name}" for index, name in enumerate(MEASURES))),
         )
         return commit.replace("segments", model.transform(points).drop("features"))
+
+
+def _best_clustering(points: DataFrame, k: int, seed: int) -> KMeansModel:
+    """The tightest of several starts. A single one may spend a whole segment on one trade account."""
+
+    def fit(start: int) -> KMeansModel:
+        return KMeans(k=k, seed=seed + start, tol=0.01, predictionCol="segment").fit(points)
+
+    models = side_by_side(points.sparkSession, fit, range(STARTS)).values()
+    return min(models, key=lambda model: model.summary.trainingCost)

@@ -51,9 +51,14 @@ def search_term_vertices(searched: DataFrame) -> DataFrame:
     return searched.select("term").distinct()
 
 
+def products_by_sku(variants: DataFrame, products: DataFrame) -> DataFrame:
+    """The Product vertex of each active variant whose product is active too."""
+    return variants.where(_ACTIVE).select("sku", "product_id").join(product_vertices(products), "product_id")
+
+
 def of_product_edges(variants: DataFrame, products: DataFrame) -> DataFrame:
-    """From each active variant to its product, if that is active too."""
-    return variants.where(_ACTIVE).join(products.where(_ACTIVE), "product_id", "semi").select("sku", "product_id")
+    """From each Variant to its Product."""
+    return products_by_sku(variants, products).select("sku", "product_id")
 
 
 def single_view_spans(events: DataFrame, users: DataFrame, of_product: DataFrame) -> DataFrame:

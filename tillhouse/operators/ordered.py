@@ -21,7 +21,7 @@ from tillhouse.operators.relational import join_summary, union_all
 from tillhouse.sources.scratch import materialize
 
 SLICE_ROWS_SETTING = "spark.tillhouse.sliceRows"
-DEFAULT_SLICE_ROWS = 50_000
+DEFAULT_SLICE_ROWS = 1000
 MAX_CUTS = 4095
 MIN_CUTS_PER_GROUP = 3
 
@@ -122,19 +122,26 @@ def _group_hash(keys: Sequence[str]) -> str:
 
 
 def _cuts_in_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> dict[int, list[str]]:
-    """At most `MAX_CUTS` evenly drawn positions, as JSON, by the hash of each group that the draw hits repeatedly."""
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    """Evenly drawn positions, as JSON, by the hash of each group that would fill over half a shuffle partition.
+
+    Rows are hashed into `MAX_CUTS` lots and each lot gives its lowest draw, so the sample is
+    bounded without counting the rows first.
+    """
+    settings = rows.sparkSession.conf
+    slice_rows = int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     position = ", ".join([*keys, *order])
     drawn = (
-        rows.where(f"pmod(xxhash64({position}), {slice_rows}) = 0")
-        .selectExpr(f"xxhash64({position}) AS draw", _group_hash(keys), f"to_json(struct({position}))")
-        .distinct()
-        .orderBy("draw")
+        rows.withColumn("_draw", F.expr(f"xxhash64({position})"))
+        .where(f"_draw % {slice_rows} = 0")
+        .groupBy(F.expr(f"pmod(_draw div {slice_rows}, {MAX_CUTS})"))
+        .agg(F.expr(f"min_by(struct({_group_hash(keys)}, to_json(struct({position}))), _draw)"))
+        .collect()
     )
     cuts = defaultdict(list)
-    for _, group, cut in drawn.take(MAX_CUTS):
+    for _, (group, cut) in drawn:
         cuts[group].append(cut)
-    return {group: positions for group, positions in cuts.items() if len(positions) >= MIN_CUTS_PER_GROUP}
+    least = max(MIN_CUTS_PER_GROUP, len(drawn) / (2 * int(settings.get("spark.sql.shuffle.partitions"))))
+    return {group: positions for group, positions in cuts.items() if len(positions) >= least}
 
 
 def _with_slice(rows: DataFrame, position: Sequence[str], cuts: list[str], is_cut: str) -> DataFrame:

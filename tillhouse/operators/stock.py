@@ -60,14 +60,14 @@ def _halve_stock(waiting: DataFrame, order: Sequence[str]) -> DataFrame:
     """
     is_small = "2 * quantity <= stock"
     summed = with_total_before(waiting, ["sku"], order, f"if({is_small}, quantity, 0)", "used")
-    judged = summed.selectExpr("*", f"struct({', '.join(order)}) AS turn", "used + quantity <= stock AS fits")
+    tried = summed.selectExpr("*", f"struct({', '.join(order)}) AS turn", "used + quantity <= stock AS fits")
     stops = (
-        judged.where(f"fits != ({is_small})")
+        tried.where(f"fits != ({is_small})")
         .groupBy("sku")
         .agg(F.expr("min(turn) AS stop"), F.expr("min_by(stock - used - if(fits, quantity, 0), turn) AS rest"))
     )
     return (
-        join_summary(judged, stops, ["sku"], "left")
+        join_summary(tried, stops, ["sku"], "left")
         .where("if(turn > stop, quantity <= rest, fits)")
         .selectExpr("sku", *order, "quantity", "rest AS stock", "stop IS NULL OR turn <= stop AS is_served")
     )

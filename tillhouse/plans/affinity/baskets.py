@@ -25,11 +25,8 @@ def bought_together(
     and the other lines are filtered by them, so the lines of an order are never paired.
     """
     shop = open_shop(spark, source)
-    named = (
-        graph.of_product_edges(shop.variants, shop.products)
-        .join(graph.product_vertices(shop.products), "product_id")
-        .select("sku", "name", names_any(keywords).alias("is_keyword"))
-    )
+    products = graph.products_by_sku(shop.variants, shop.products)
+    named = products.select("sku", "name", names_any(keywords).alias("is_keyword"))
     lines = shop.order_items.join(named, "sku")
     keyword_orders = (
         lines.where("is_keyword")

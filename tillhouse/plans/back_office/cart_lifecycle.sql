@@ -3,7 +3,7 @@ WITH begun AS (
     FROM ({{replayed_events}})
     WHERE event_type = 'cart_add' AND sku IS NOT NULL
     GROUP BY ALL
-), judged AS (
+), ended AS (
     SELECT *,
            CASE WHEN cart_id IN (SELECT cart_id FROM ({{allocate_stock}}) WHERE accepted) THEN 'converted'
                 WHEN checkout_ts IS NOT NULL OR cart_id IN (SELECT cart_id FROM ({{cart_contents}})) THEN 'abandoned'
@@ -12,4 +12,4 @@ WITH begun AS (
 )
 SELECT cart_id, user_id, status, created_at,
        CASE WHEN status = 'active' THEN created_at ELSE coalesce(checkout_ts, expires_at) END AS updated_at
-FROM judged
+FROM ended

@@ -100,6 +100,24 @@ def check_order_totals(spark: SparkSession, source: Source, strict: bool = False
     return _report(unsound, strict, "Order amounts don't add up", violated="true")
 
 
+def check_return_quantities(spark: SparkSession, source: Source, strict: bool = False) -> DataFrame:
+    """The order lines of which more came back than was ordered, or that were returned under another order.
+
+    Rejected returns take nothing back and are left out.
+    """
+    shop = open_shop(spark, source)
+    returns = shop.return_items.where("status IS DISTINCT FROM 'rejected'").selectExpr(
+        "order_item_id", "order_id AS return_order_id", "quantity AS returned"
+    )
+    per_line = (
+        shop.order_items.join(returns, "order_item_id")
+        .groupBy("order_item_id", "order_id", F.expr("quantity AS qty_ordered"))
+        .agg(F.expr("sum(returned) AS qty_returned"), F.expr("count_if(return_order_id != order_id) AS n_misfiled"))
+    )
+    unsound = per_line.where("qty_returned > qty_ordered OR n_misfiled > 0")
+    return _report(unsound, strict, "Returns don't fit their order lines", violated="true")
+
+
 def check_spec_skus(spark: SparkSession, source: Source, strict: bool = False) -> DataFrame:
     """The spec documents whose sku is missing or not in the catalogue."""
     shop = open_shop(spark, source)

@@ -25,7 +25,7 @@ Send = Callable[[Any, list[dict]], None]
 
 @dataclass(frozen=True)
 class LiveStores:
-    """Functions that open a client on an executor: a Neo4j driver, a MongoClient with a default database, a Redis."""
+    """Functions that open a client on an executor: for Neo4j, for MongoDB with a default database, and for Redis."""
 
     graph: Connect
     documents: Connect

@@ -10,12 +10,11 @@ exists. So each write goes to a new subfolder, and counts once the marker of its
 Nothing is renamed or removed, which also suits object stores. A folder takes one writer at a time.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.session import side_by_side
@@ -24,7 +23,6 @@ from tillhouse.sources.scratch import scratch_path
 
 COMMITS = "_commits"
 REPLACES, ADDS = ".all", ".more"
-MAX_UPSERT_PARTS = 32
 FORMAT_OPTIONS = {
     "parquet": {},
     "text": {},
@@ -71,17 +69,6 @@ class Store:
         paths = self.paths(table)
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
-    def read_upserted(
-        self, table: str, schema: StructType | str, keys: Sequence[str], among: DataFrame | None = None
-    ) -> DataFrame:
-        """A table that was written with `upsert`: the newest row of each key, or only of those that match `among`."""
-        columns = schema if isinstance(schema, str) else schema.toDDL()
-        rows = self.read_or_empty(table, f"{columns}, commit_number bigint, is_deleted boolean")
-        if among is not None:
-            rows = rows.join(among, among.columns, "semi").select(*rows.columns)
-        newest = _newest_per_key(rows, keys) if len(self.paths(table)) > 1 else rows
-        return newest.where("NOT is_deleted").drop("commit_number", "is_deleted")
-
     @contextmanager
     def commit(self, label: str = "run") -> Iterator["Commit"]:
         """Collect writes that become visible together when the block ends without an error."""
@@ -114,21 +101,6 @@ class Commit:
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         return self._write(table, rows, ADDS, "parquet")
 
-    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], covering: DataFrame | None = None) -> None:
-        """Insert or overwrite one row per key, and delete those of the `covering` keys that have none.
-
-        This costs the changed rows alone: they are appended, and resolved on reading. Now and
-        then the table is rewritten, so that it never has more than `MAX_UPSERT_PARTS` parts.
-        """
-        rows = rows.selectExpr("*", "false AS is_deleted")
-        if covering is not None:
-            rows = rows.join(covering, list(keys), "full").fillna(True, "is_deleted")
-        rows = rows.selectExpr("*", f"{self.number}L AS commit_number")
-        if len(self.store.paths(table)) < MAX_UPSERT_PARTS:
-            self.append(table, rows)
-        else:
-            self.replace(table, _newest_per_key(rows.unionByName(self.store.read(table, rows.schema)), keys))
-
     def new_path(self, table: str, kind: str = REPLACES) -> str:
         """Where this commit keeps a table, or something that saves itself, such as a model."""
         return f"{self.store.folder.path}/{table}/{self.name}{kind}"
@@ -147,7 +119,3 @@ def open_store(spark: SparkSession, target: str | None) -> Store:
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer can drop from joins and unions."""
     return spark.createDataFrame([], schema).limit(0)
-
-
-def _newest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.expr("max_by(struct(*), commit_number) AS newest")).select("newest.*")

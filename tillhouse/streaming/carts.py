@@ -16,6 +16,7 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.sources.shop import open_shop, stream_table
 from tillhouse.sources.store import Commit, open_store
 from tillhouse.streaming.runner import run_stream, stored_near
+from tillhouse.streaming.tables import UpsertTable
 
 JOURNAL, CLOCK, OPEN_CARTS, CLOSED_CARTS = "cart_events", "cart_clock", "open_carts", "closed_carts"
 
@@ -37,6 +38,7 @@ def stream_carts(
     With `close_all`, the end of the stream also closes the sessions that are still running.
     """
     store, sessions = open_store(spark, target), open_shop(spark, source).sessions
+    closed = UpsertTable(store, CLOSED_CARTS, _CLOSED_CARTS, ["cart_id"])
     activity = carts.cart_activity(stream_table(spark, source, EVENTS.name))
 
     def hand_over(commit: Commit, closing: DataFrame, arrived: DataFrame | None = None) -> None:
@@ -45,8 +47,7 @@ def stream_carts(
         history = materialize(join_summary(history, closing, ["session_id"], "semi"), "closing-carts")
         # A late checkout from before a cart's first add means that there never was a cart.
         maybe_stored = history.where("event_type = 'cart_add'").selectExpr("session_id AS cart_id").distinct()
-        closed = _closed_carts(carts.replay(history, sessions).lines)
-        commit.upsert(CLOSED_CARTS, closed, ["cart_id"], covering=maybe_stored)
+        closed.upsert(commit, _closed_carts(carts.replay(history, sessions).lines), covering=maybe_stored)
 
     def hold(batch: DataFrame, commit: Commit) -> None:
         arrived = commit.append(JOURNAL, batch)
@@ -70,7 +71,7 @@ def stream_carts(
         with store.commit("close-all") as commit:
             hand_over(commit, still_open)
             commit.replace(OPEN_CARTS, still_open.limit(0))
-    return store.read_upserted(CLOSED_CARTS, _CLOSED_CARTS, ["cart_id"])
+    return closed.read()
 
 
 def _closed_carts(lines: DataFrame) -> DataFrame:

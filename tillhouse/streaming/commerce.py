@@ -10,6 +10,7 @@ from tillhouse.sources.schema import INCOMING_ROWS, ORDER_ITEMS, ORDERS, PAYMENT
 from tillhouse.sources.shop import open_shop, stream_table
 from tillhouse.sources.store import Commit, open_store
 from tillhouse.streaming.runner import maintain_aggregate, run_stream, stored_near, unseen
+from tillhouse.streaming.tables import MergedTable, UpsertTable
 
 _PAYMENT_MATCHES = """order_id bigint, order_date timestamp, total_amount decimal(10,2), n_payments bigint,
                       paid_amount decimal(20,2), first_paid_at timestamp, overdue boolean"""
@@ -59,7 +60,8 @@ def stream_order_payment_match(
     Either side may come first, by any margin. Both go to a journal, and every order that a
     batch touches is matched anew.
     """
-    store, journal, table = open_store(spark, target), "orders_and_payments", "payment_matches"
+    store, journal = open_store(spark, target), "orders_and_payments"
+    matches = UpsertTable(store, "payment_matches", _PAYMENT_MATCHES, ["order_id"])
     orders = stream_table(spark, source, ORDERS.name).where("order_date IS NOT NULL")
     payments = stream_table(spark, source, PAYMENTS.name).where("status != 'declined' AND created_at IS NOT NULL")
     both = union_all(
@@ -73,10 +75,10 @@ def stream_order_payment_match(
         arrived = commit.append(journal, batch)
         earlier = stored_near(store, journal, arrived.schema, arrived, "order_id")
         history = arrived.unionByName(earlier.join(arrived.select("order_id").distinct(), "order_id", "semi"))
-        commit.upsert(table, _match_payments(history, minutes), ["order_id"])
+        matches.upsert(commit, _match_payments(history, minutes))
 
-    run_stream(both, match, store, table, checkpoint, every)
-    return store.read_upserted(table, _PAYMENT_MATCHES, ["order_id"])
+    run_stream(both, match, store, "payment_matches", checkpoint, every)
+    return matches.read()
 
 
 def _match_payments(history: DataFrame, minutes: int) -> DataFrame:
@@ -103,20 +105,17 @@ def stream_variant_upsert(
 
     Each stored row remembers when its change was sent, so a late older change never wins.
     """
-    store, table, quarantine = open_store(spark, target), "live_variants", "quarantine/live_variants"
-    if not store.has(table):
+    store, quarantine = open_store(spark, target), "quarantine/live_variants"
+    variants = MergedTable(store, "live_variants", _LIVE_VARIANTS, lambda rows: changes.last_changes(rows, "sku"))
+    if not store.has(variants.name):
         with store.commit("seed") as commit:
             seed = open_shop(spark, source).variants.select("sku", *changes.VARIANT_VALUES)
-            commit.upsert(table, seed.selectExpr("*", "bigint(NULL) AS row_id", "timestamp(NULL) AS sent_at"), ["sku"])
+            variants.add(commit, seed.selectExpr("*", "bigint(NULL) AS row_id", "timestamp(NULL) AS sent_at"))
 
     def merge(batch: DataFrame, commit: Commit) -> None:
         checked = changes.variant_rows(batch)
-        accepted = changes.accepted_rows(checked)
-        stored = store.read_upserted(table, _LIVE_VARIANTS, ["sku"], among=accepted.select("sku").distinct())
-        contenders = stored.where("row_id IS NOT NULL").unionByName(accepted)
-        commit.upsert(table, changes.last_changes(contenders, "sku"), ["sku"])
+        variants.add(commit, changes.last_changes(changes.accepted_rows(checked), "sku"))
         commit.append(quarantine, unseen(changes.refused_rows(checked), "row_id", store, quarantine))
 
-    run_stream(stream_table(spark, source, INCOMING_ROWS.name), merge, store, table, checkpoint, every)
-    variants = store.read_upserted(table, _LIVE_VARIANTS, ["sku"])
-    return variants.drop("sent_at").withColumnRenamed("row_id", "last_row_id")
+    run_stream(stream_table(spark, source, INCOMING_ROWS.name), merge, store, variants.name, checkpoint, every)
+    return variants.read().drop("sent_at").withColumnRenamed("row_id", "last_row_id")

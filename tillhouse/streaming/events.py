@@ -13,6 +13,7 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.sources.shop import open_shop, stream_table
 from tillhouse.sources.store import Commit, open_store
 from tillhouse.streaming.runner import maintain_aggregate, run_stream, unseen
+from tillhouse.streaming.tables import MergedTable, UpsertTable
 
 _VIEW_LISTS = "user_id bigint, views array<struct<created_at: timestamp, event_id: bigint, sku: string>>"
 _VIEW_SPANS = """user_id bigint, product_id bigint,
@@ -59,21 +60,19 @@ def stream_viewed_edges(
 ) -> DataFrame:
     """Keep the graph's VIEWED edges current, by the same rules as the batch build.
 
-    Edges are nearly as many as views, too many for the state store. So each batch is merged with
-    the stored edges that it touches, which remember the ids of their first and last event.
+    Edges are nearly as many as views, too many for the state store or to look up for each batch.
+    But an edge that knows the ids of its first and last event can be merged in any order.
     """
     store, shop = open_store(spark, target), open_shop(spark, source)
-    table, key = "viewed_edges", ["user_id", "product_id"]
+    edges = MergedTable(store, "viewed_edges", _VIEW_SPANS, graph.merge_view_spans)
     of_product = graph.of_product_edges(shop.variants, shop.products)
 
     def merge(batch: DataFrame, commit: Commit) -> None:
-        arrived = materialize(graph.merge_view_spans(graph.single_view_spans(batch, shop.users, of_product)), "spans")
-        stored = store.read_upserted(table, _VIEW_SPANS, key, among=arrived.select(*key))
-        commit.upsert(table, graph.merge_view_spans(arrived.unionByName(stored)), key)
+        edges.add(commit, graph.merge_view_spans(graph.single_view_spans(batch, shop.users, of_product)))
 
     views = stream_table(spark, source, EVENTS.name).where("event_type = 'view'").drop("metadata_json")
-    run_stream(views, merge, store, table, checkpoint, every)
-    return graph.spans_as_edges(store.read_upserted(table, _VIEW_SPANS, key))
+    run_stream(views, merge, store, edges.name, checkpoint, every)
+    return graph.spans_as_edges(edges.read())
 
 
 def stream_recent_views(
@@ -89,18 +88,18 @@ def stream_recent_views(
     The newest of all views are among the newest of each batch, so a user's stored list is all
     the state there is, and a view that comes again finds itself in it or is too old to matter.
     """
-    store, table = open_store(spark, target), "latest_views"
+    store = open_store(spark, target)
+    lists = UpsertTable(store, "latest_views", _VIEW_LISTS, ["user_id"])
 
     def merge(batch: DataFrame, commit: Commit) -> None:
-        stored = store.read_upserted(table, _VIEW_LISTS, ["user_id"], among=batch.select("user_id").distinct())
+        stored = lists.read(among=batch.select("user_id").distinct())
         newest = events.newest_views(stored.selectExpr("user_id", "inline(views)").unionByName(batch), n)
-        views = F.expr("sort_array(collect_list(struct(created_at, event_id, sku)), false) AS views")
-        commit.upsert(table, newest.groupBy("user_id").agg(views), ["user_id"])
+        listed = F.expr("sort_array(collect_list(struct(created_at, event_id, sku)), false) AS views")
+        lists.upsert(commit, newest.groupBy("user_id").agg(listed))
 
-    run_stream(events.listed_views(stream_table(spark, source, EVENTS.name)), merge, store, table, checkpoint, every)
-    return store.read_upserted(table, _VIEW_LISTS, ["user_id"]).selectExpr(
-        "user_id", "views.sku AS skus", "views[0].created_at AS last_viewed_at"
-    )
+    views = events.listed_views(stream_table(spark, source, EVENTS.name))
+    run_stream(views, merge, store, "latest_views", checkpoint, every)
+    return lists.read().selectExpr("user_id", "views.sku AS skus", "views[0].created_at AS last_viewed_at")
 
 
 def stream_trending_products(
@@ -113,21 +112,21 @@ def stream_trending_products(
 ) -> DataFrame:
     """Keep each day's `k` most viewed products current. A late view counts on its own day, and only once."""
     store, sku_products = open_store(spark, target), open_shop(spark, source).sku_products
-    count_key, list_key = ["view_date", "product_id"], ["view_date", "position"]
+    daily = UpsertTable(store, "daily_views", _DAILY_VIEWS, ["view_date", "product_id"])
+    trending = UpsertTable(store, "trending_products", _TRENDING, ["view_date", "position"])
 
     def refresh(batch: DataFrame, commit: Commit) -> None:
         fresh = commit.append("counted_views", unseen(batch, "event_id", store, "counted_views"))
-        added = fresh.join(sku_products, "sku").selectExpr(*count_key, "1L AS n_views", "true AS has_changed")
-        days = fresh.select("view_date").distinct()
-        earlier = store.read_upserted("daily_views", _DAILY_VIEWS, count_key, among=days)
+        added = fresh.join(sku_products, "sku").selectExpr(*daily.keys, "1L AS n_views", "true AS has_changed")
+        earlier = daily.read(among=fresh.select("view_date").distinct())
         counts = (
             added.unionByName(earlier, allowMissingColumns=True)
-            .groupBy(*count_key)
+            .groupBy(*daily.keys)
             .agg(F.expr("sum(n_views) AS n_views"), F.expr("bool_or(has_changed) AS has_changed"))
         )
-        commit.upsert("daily_views", counts.where("has_changed").drop("has_changed"), count_key)
+        daily.upsert(commit, counts.where("has_changed").drop("has_changed"))
         best = top_per_group(counts.drop("has_changed"), ["view_date"], "n_views DESC, product_id", k)
-        commit.upsert("trending_products", best, list_key)
+        trending.upsert(commit, best)
 
     views = (
         stream_table(spark, source, EVENTS.name)
@@ -135,4 +134,4 @@ def stream_trending_products(
         .select("event_id", "sku", utc_date("created_at").alias("view_date"))
     )
     run_stream(views, refresh, store, "trending_products", checkpoint, every)
-    return store.read_upserted("trending_products", _TRENDING, list_key)
+    return trending.read()

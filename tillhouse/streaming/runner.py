@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.sources.scratch import short_lived_scratch
 from tillhouse.sources.store import Commit, Store, no_rows
+from tillhouse.streaming.tables import UpsertTable
 
 type BatchHandler = Callable[[DataFrame, Commit], None]
 
@@ -41,11 +42,12 @@ def run_stream(
 
 
 def maintain_aggregate(
-    aggregate: DataFrame, keys: Sequence[str], store: Store, table: str, checkpoint: str | None, every: str | None
+    aggregate: DataFrame, keys: Sequence[str], store: Store, name: str, checkpoint: str | None, every: str | None
 ) -> DataFrame:
     """Upsert the rows of a streaming aggregate that each batch changes into a table, and return that table."""
-    run_stream(aggregate, lambda changed, commit: commit.upsert(table, changed, keys), store, table, checkpoint, every)
-    return store.read_upserted(table, aggregate.schema, keys)
+    table = UpsertTable(store, name, ", ".join(map(" ".join, aggregate.dtypes)), keys)
+    run_stream(aggregate, lambda changed, commit: table.upsert(commit, changed), store, name, checkpoint, every)
+    return table.read()
 
 
 def stored_near(store: Store, table: str, schema: StructType | str, rows: DataFrame, key: str) -> DataFrame:
