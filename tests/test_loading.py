@@ -98,6 +98,7 @@ def test_the_spec_collection_is_replaced_by_nested_documents(spark, shop_of, tar
     assert documents == [
         {"sku": "A", "doc_id": 2, "updated_at": "2025-01-01T00:00:00.000000Z", "attributes": {"size": 42, "soft": True}}
     ]
+    assert rows_of(open_shop(spark, target).specs) == [(2, "A", None, '{"size":42,"soft":true}', at("2025-01-01"))]
 
 
 def test_signups_keep_their_ids_when_more_arrive(spark, shop_of, target):

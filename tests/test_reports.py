@@ -139,8 +139,9 @@ def test_the_sample_has_its_exact_size_and_follows_the_seed(spark, shop_of):
 
 @pytest.mark.parametrize(("limit", "kept"), [(2, 2), (9, 3), (0, 3), (None, 3)])
 def test_first_events_limit(spark, shop_of, limit, kept):
-    shop = shop_of(event_log=[{"event_id": id_} for id_ in (30, *[-5] * 6, 7)])
-    assert sorted_rows(first_events(spark, shop, limit), "event_id", "position") == [(-5, 1), (7, 2), (30, 3)][:kept]
+    shop = shop_of(event_log=[{"event_id": id_} for id_ in (2**62, *[-5] * 6, 7)])
+    expected = [(-5, 1), (7, 2), (2**62, 3)][:kept]
+    assert sorted_rows(first_events(spark, shop, limit), "event_id", "position") == expected
 
 
 def test_viewed_edges_follow_arrival_not_time(spark, shop_of):

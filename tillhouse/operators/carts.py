@@ -52,7 +52,7 @@ def replay(activity: DataFrame, sessions: DataFrame) -> Replay:
         .groupBy("cart_id")
         .agg(F.expr("min(moment) AS checkout"), F.expr("min_by(metadata_json, moment) AS metadata_json"))
     )
-    changes = timed.where("event_type != 'checkout'").select("cart_id", "sku", "moment", "event_type", "qty").distinct()
+    changes = timed.where("event_type != 'checkout'").select("cart_id", "sku", "moment", "event_type", "qty")
     replayed = join_summary(changes, checkouts.select("cart_id", "checkout"), ["cart_id"], "left").where(
         "checkout IS NULL OR moment < checkout"
     )
@@ -60,8 +60,10 @@ def replay(activity: DataFrame, sessions: DataFrame) -> Replay:
         replayed.where("event_type = 'cart_remove'").groupBy("cart_id", "sku").agg(F.expr("max(moment) AS removed"))
     )
     surviving = "FILTER (WHERE removed IS NULL OR moment > removed)"
+    # Only the sum needs repeats removed, and doing it after the join reuses that join's shuffle.
     lines = (
         join_summary(replayed.where("event_type = 'cart_add'"), removes, ["cart_id", "sku"], "left")
+        .distinct()
         .groupBy("cart_id", "sku")
         .agg(
             F.expr(f"min(moment.event_id) {surviving} AS cart_item_id"),

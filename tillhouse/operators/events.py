@@ -14,19 +14,25 @@ RECENT_VIEWS_KEY = "user:%d:recent_views"
 
 
 def lowest_events(events: DataFrame, limit: int | None) -> DataFrame:
-    """The rows of the `limit` events with the lowest ids; 0 or None keeps all.
+    """The `limit` events with the lowest ids, numbered from 1 in `position`; 0 or None keeps all."""
+    if not limit:
+        return with_row_number(events.distinct(), [], ["event_id"], "position")
+    numbered = with_row_number(_start_of_log(events, limit).distinct(), [], ["event_id"], "position")
+    return numbered.where(f"position <= {int(limit)}")
+
 
-    The last id is found from the id column alone and becomes a filter that the scan can use. The
-    lowest rows nearly always hold enough ids; only if copies crowd them are all ids shuffled.
+def _start_of_log(events: DataFrame, n_events: int) -> DataFrame:
+    """A range from the lowest id on, widened until it holds `n_events`. The scan skips the files beyond it.
+
+    `orderBy().limit()` would send that many rows from every file to one task.
     """
-    if not limit:
-        return events
-    ids = events.select("event_id")
-    for candidates in (ids.orderBy("event_id").limit(2 * limit), ids):
-        lowest = candidates.distinct().orderBy("event_id").limit(limit)
-        found, last_id = lowest.selectExpr("count(*)", "max(event_id)").first()
-        if found == limit:
-            return events.where(F.col("event_id") <= last_id)
+    lowest, highest = events.selectExpr("min(event_id)", "max(event_id)").first()
+    span = 2 * n_events
+    while lowest is not None and lowest + span < highest:
+        start = events.where(F.col("event_id") <= lowest + span)
+        if start.select("event_id").distinct().count() >= n_events:
+            return start
+        span *= 32
     return events
 
 

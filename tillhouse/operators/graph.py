@@ -24,7 +24,8 @@ EDGE_ENDS = {
     "RETURNED": ("Customer", "Variant", "return_item_id"),
 }
 
-_ACTIVE = "status = 'active'"
+# Which products and variants are vertices.
+ACTIVE = "status = 'active'"
 
 
 def customer_vertices(users: DataFrame) -> DataFrame:
@@ -34,12 +35,12 @@ def customer_vertices(users: DataFrame) -> DataFrame:
 
 def product_vertices(products: DataFrame) -> DataFrame:
     """The active products."""
-    return products.where(_ACTIVE).select("product_id", "name", "brand", "category")
+    return products.where(ACTIVE).select("product_id", "name", "brand", "category")
 
 
 def variant_vertices(variants: DataFrame, specs: DataFrame | None) -> DataFrame:
     """The active variants, with color and size from their current spec document if `specs` are given."""
-    active = variants.where(_ACTIVE).select("sku", "currency")
+    active = variants.where(ACTIVE).select("sku", "currency")
     if specs is None:
         return active.selectExpr("*", "string(NULL) AS color", "string(NULL) AS size")
     looks = current_specs(specs).selectExpr("sku", "attributes['color'] AS color", "attributes['size'] AS size")
@@ -51,14 +52,12 @@ def search_term_vertices(searched: DataFrame) -> DataFrame:
     return searched.select("term").distinct()
 
 
-def products_by_sku(variants: DataFrame, products: DataFrame) -> DataFrame:
-    """The Product vertex of each active variant whose product is active too."""
-    return variants.where(_ACTIVE).select("sku", "product_id").join(product_vertices(products), "product_id")
-
-
 def of_product_edges(variants: DataFrame, products: DataFrame) -> DataFrame:
-    """From each Variant to its Product."""
-    return products_by_sku(variants, products).select("sku", "product_id")
+    """From each active variant to its product, if that is active too.
+
+    A semi-join keeps the planner's size estimate at that of the variants; an inner join would multiply it.
+    """
+    return variants.where(ACTIVE).join(products.where(ACTIVE), "product_id", "semi").select("sku", "product_id")
 
 
 def single_view_spans(events: DataFrame, users: DataFrame, of_product: DataFrame) -> DataFrame:
@@ -152,4 +151,4 @@ def returned_edges(
 
 
 def _between_customers_and_variants(rows: DataFrame, users: DataFrame, variants: DataFrame) -> DataFrame:
-    return rows.join(variants.where(_ACTIVE), "sku", "semi").join(users, "user_id", "semi")
+    return rows.join(variants.where(ACTIVE), "sku", "semi").join(users, "user_id", "semi")

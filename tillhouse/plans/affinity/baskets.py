@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillhouse.operators import graph
 from tillhouse.operators.baskets import baskets, frequent_sets, names_any, top_partners
 from tillhouse.operators.overlap import overlaps, with_group_counts
-from tillhouse.operators.relational import join_summary
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.shop import Source, open_shop
 
@@ -25,18 +24,13 @@ def bought_together(
     and the other lines are filtered by them, so the lines of an order are never paired.
     """
     shop = open_shop(spark, source)
-    products = graph.products_by_sku(shop.variants, shop.products)
-    named = products.select("sku", "name", names_any(keywords).alias("is_keyword"))
-    lines = shop.order_items.join(named, "sku")
-    keyword_orders = (
-        lines.where("is_keyword")
-        .select("order_id")
-        .distinct()
-        .join(shop.orders.select("order_id", "user_id"), "order_id")
-        .join(shop.users, "user_id", "semi")
-    )
+    keyword_skus = graph.of_product_edges(shop.variants, shop.products.where(names_any(keywords)))
+    with_keyword = shop.order_items.join(keyword_skus, "sku", "semi").select("order_id").distinct()
+    keyword_orders = shop.orders.join(with_keyword, "order_id", "semi").join(shop.users, "user_id", "semi")
     best = (
-        join_summary(lines.where("NOT is_keyword"), keyword_orders, ["order_id"], "semi")
+        shop.order_items.join(keyword_orders, "order_id", "semi")
+        .join(shop.variants.where(graph.ACTIVE), "sku")
+        .join(graph.product_vertices(shop.products).where(~names_any(keywords)), "product_id")
         .groupBy("name")
         .agg(F.expr("count(DISTINCT order_id) AS cnt"))
         .orderBy(F.desc("cnt"), "name")

@@ -4,16 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import events
 from tillhouse.operators.carts import stored_cart_events
-from tillhouse.operators.ordered import with_row_number
 from tillhouse.sources.shop import Source, open_shop
 
 
 def first_events(spark: SparkSession, source: Source, limit: int | None = 5000) -> DataFrame:
     """The first `limit` events in id order, numbered in `position`, for a quick trial. 0 or None takes all."""
-    lowest = events.lowest_events(open_shop(spark, source).events, limit).distinct()
-    return with_row_number(lowest, [], ["event_id"], "position").selectExpr(
-        "event_id", "position", "* EXCEPT (event_id, position)"
-    )
+    lowest = events.lowest_events(open_shop(spark, source).events, limit)
+    return lowest.selectExpr("event_id", "position", "* EXCEPT (event_id, position)")
 
 
 def normalize_events(spark: SparkSession, source: Source) -> DataFrame:

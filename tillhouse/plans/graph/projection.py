@@ -77,7 +77,7 @@ def graph_returned_edges(spark: SparkSession, source: Source) -> DataFrame:
 
 def graph_tables(shop: Shop, enrich: bool = True, event_limit: int | None = None) -> dict[str, DataFrame]:
     """The seven edge and four vertex tables by name, largest first. Nothing is computed until one is used."""
-    events = lowest_events(shop.events, event_limit)
+    events = lowest_events(shop.events, event_limit).drop("position") if event_limit else shop.events
     of_product = graph.of_product_edges(shop.variants, shop.products)
     cart_edges = graph.cart_edges(events, shop.users, shop.variants)
     return {

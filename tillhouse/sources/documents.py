@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.json_text import compact
+from tillhouse.sources.schema import SPECS
 from tillhouse.sources.store import FORMAT_OPTIONS, Store
 
 COLLECTION = "spec_documents"
@@ -30,3 +31,9 @@ def write_documents(store: Store, specs: DataFrame) -> None:
 def read_documents(store: Store) -> DataFrame:
     """The stored collection, with the attributes as a map of text."""
     return store.read(COLLECTION, DOCUMENT_SCHEMA, "json")
+
+
+def read_as_specs(store: Store) -> DataFrame:
+    """The stored collection in the shape of the exported spec table."""
+    documents = store.read(COLLECTION, SPECS.ddl.replace("attributes_json", "attributes"), "json")
+    return documents.toDF(*SPECS.columns)

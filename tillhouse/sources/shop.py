@@ -1,13 +1,14 @@
 """The shop's tables as one object, each read with its declared schema when first used."""
 
 from collections.abc import Callable
-from functools import cache
+from functools import cache, partial
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.session import apply_scale_settings
 from tillhouse.sources import schema
+from tillhouse.sources.documents import read_as_specs
 from tillhouse.sources.store import Store, no_rows
 
 BATCH_BYTES_SETTING = "spark.tillhouse.batchBytes"
@@ -85,5 +86,9 @@ def open_shop(spark: SparkSession, source: Source) -> Shop:
         return source
     warehouse = Store(spark, source)
     if warehouse.exists():
-        return Shop(spark, lambda name: warehouse.read(name, schema.TABLES[name].ddl))
-    return Shop(spark, lambda name: read_table(spark, source, name))
+        return Shop(spark, partial(_read_from_warehouse, warehouse))
+    return Shop(spark, partial(read_table, spark, source))
+
+
+def _read_from_warehouse(warehouse: Store, name: str) -> DataFrame:
+    return read_as_specs(warehouse) if name == schema.SPECS.name else warehouse.read(name, schema.TABLES[name].ddl)

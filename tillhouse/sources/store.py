@@ -10,6 +10,7 @@ exists. So each write goes to a new subfolder, and counts once the marker of its
 Nothing is renamed or removed, which also suits object stores. A folder takes one writer at a time.
 """
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from uuid import uuid4
@@ -72,6 +73,8 @@ class Store:
     @contextmanager
     def commit(self, label: str = "run") -> Iterator["Commit"]:
         """Collect writes that become visible together when the block ends without an error."""
+        if not re.fullmatch(r"[\w.-]+", label):
+            raise ValueError(f"A commit's label becomes part of a file name, which {label!r} cannot")
         earlier = self.folder.names_in(COMMITS)
         commit = Commit(self, int(earlier[-1].partition("-")[0]) + 1 if earlier else 1, label)
         yield commit
