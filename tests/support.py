@@ -46,7 +46,9 @@ def add_file(folder: Path, name: str, rows: list[dict] | pa.Table) -> None:
         rows = pa.Table.from_pylist(filled, _arrow_schema(table.ddl))
     export = folder / f"{name}.parquet"
     export.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, export / f"part-{len(list(export.iterdir())):03d}.parquet")
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    pq.write_table(rows, export / ".writing")
+    (export / ".writing").rename(export / f"part-{len(list(export.iterdir())):03d}.parquet")
 
 
 def make_shop(folder: Path, **tables: list[dict]) -> str:

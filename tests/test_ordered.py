@@ -12,7 +12,7 @@ from tillhouse.operators import ordered
 from tillhouse.operators.relational import join_summary
 
 
-@pytest.fixture(params=[1, 7, 10**9], ids=["every row cut", "small slices", "no cuts"])
+@pytest.fixture(params=[1, 7, 10**9], ids=["tiny slices", "small slices", "no cuts"])
 def slicing(request, spark):
     with settings(spark, {ordered.SLICE_ROWS_SETTING: request.param}):
         yield

@@ -1,6 +1,8 @@
 """Streams across batches, restarts and crashes."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -94,9 +96,9 @@ def test_a_cart_is_held_until_it_closes_and_corrected_by_a_late_event(spark, sho
                 "event_type": event_type,
                 "sku": "A",
                 "metadata_json": json.dumps({"qty": 1}),
-                "created_at": at(f"2025-03-01T{time}"),
+                "created_at": at(f"2025-03-01T{clock}"),
             }
-            for event_id, session_id, event_type, time in events
+            for event_id, session_id, event_type, clock in events
         ]
         add_file(Path(shop), "event_log", rows)
         closed = sorted_rows(stream_carts(spark, shop, target, close_all=False), "cart_id", "status", "skus")
@@ -108,5 +110,31 @@ def test_a_cart_is_held_until_it_closes_and_corrected_by_a_late_event(spark, sho
     assert after((4, 3, "cart_add", "22:00")) == ([first, second], [(3,)])
     assert after((5, 1, "cart_remove", "10:05")) == ([(1, "abandoned", []), second], [(3,)])
 
-    assert stream_carts(spark, shop, target).count() == 3
+    assert after((6, 4, "cart_add", "22:01"), (7, 4, "checkout", "22:02"))[1] == [(3,), (4,)]
+    add_file(Path(shop), "shop_sessions", [{"session_id": 4}])
+    assert after((8, 3, "cart_add", "22:03"))[0][-1] == (4, "converted", ["A"])
+
+    assert stream_carts(spark, shop, target).count() == 4
     assert rows_of(Store(spark, target).read(OPEN_CARTS)) == []
+
+
+def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, shop_of, target):
+    shop, store = shop_of(), Store(spark, target)
+
+    def wait_for_batches(count):
+        deadline = time.monotonic() + 120
+        while len(store.paths("user_presence")) < count:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(JOBS["stream_user_presence"], spark, shop, target, every="200 milliseconds")
+        try:
+            wait_for_batches(1)
+            add_file(Path(shop), "event_log", [{"user_id": 7, "created_at": at("2025-03-01")}])
+            wait_for_batches(2)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result(), "user_id", "last_active_at") == [(7, at("2025-03-01"))]

@@ -19,6 +19,11 @@ def instant(moment: date | datetime) -> Column:
     return F.expr(f"timestamp_micros({(moment - EPOCH) // timedelta(microseconds=1)})")
 
 
+def midnight(day: str) -> Column:
+    """The instant at which a UTC day starts."""
+    return F.expr(f"timestamp_seconds(unix_date({day}) * {SECONDS_PER_DAY}L)")
+
+
 def utc_date(timestamp: str) -> Column:
     """The UTC day of a timestamp."""
     return F.expr(f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / {SECONDS_PER_DAY})))")

@@ -16,6 +16,8 @@ from tillhouse.sources.store import Commit
 # Text features are hashed, so no list of their values has to pass through one machine.
 HASHED_FEATURES = 4096
 REGULARIZATION = 0.001
+# Every step of the fit is a pass over the examples, and those beyond this precision change no ranking.
+TOLERANCE = 1e-4
 
 
 def with_history(examples: DataFrame, label: str, prior_rows: Mapping[str, int], commit: Commit) -> DataFrame:
@@ -61,7 +63,7 @@ def fit(training: DataFrame, features: Sequence[str], label: str) -> PipelineMod
     blanks = one_row(training.sparkSession).selectExpr(f"explode(array(false, true)) AS {label}")
     stages = [
         FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES),
-        LogisticRegression(family="binomial", regParam=REGULARIZATION, probabilityCol="probabilities"),
+        LogisticRegression(family="binomial", regParam=REGULARIZATION, tol=TOLERANCE, probabilityCol="probabilities"),
     ]
     labelled = union_all([training, blanks]).fillna(0).selectExpr("*", f"double({label}) AS label")
     return Pipeline(stages=stages).fit(labelled)

@@ -22,7 +22,8 @@ from tillhouse.sources.scratch import materialize
 
 SLICE_ROWS_SETTING = "spark.tillhouse.sliceRows"
 DEFAULT_SLICE_ROWS = 1000
-MAX_CUTS = 4095
+CUTS_PER_PARTITION = 16
+MAX_CUTS = 16_000
 MIN_CUTS_PER_GROUP = 3
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -124,23 +125,24 @@ def _group_hash(keys: Sequence[str]) -> str:
 def _cuts_in_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> dict[int, list[str]]:
     """Evenly drawn positions, as JSON, by the hash of each group that would fill over half a shuffle partition.
 
-    Rows are hashed into `MAX_CUTS` lots and each lot gives its lowest draw, so the sample is
-    bounded without counting the rows first.
+    Rows are hashed into at most `MAX_CUTS` lots and each lot gives its lowest draw, so the
+    sample is bounded without counting the rows first.
     """
     settings = rows.sparkSession.conf
     slice_rows = int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
     position = ", ".join([*keys, *order])
     drawn = (
         rows.withColumn("_draw", F.expr(f"xxhash64({position})"))
         .where(f"_draw % {slice_rows} = 0")
-        .groupBy(F.expr(f"pmod(_draw div {slice_rows}, {MAX_CUTS})"))
+        .groupBy(F.expr(f"pmod(_draw div {slice_rows}, {min(CUTS_PER_PARTITION * partitions, MAX_CUTS)})"))
         .agg(F.expr(f"min_by(struct({_group_hash(keys)}, to_json(struct({position}))), _draw)"))
         .collect()
     )
     cuts = defaultdict(list)
     for _, (group, cut) in drawn:
         cuts[group].append(cut)
-    least = max(MIN_CUTS_PER_GROUP, len(drawn) / (2 * int(settings.get("spark.sql.shuffle.partitions"))))
+    least = max(MIN_CUTS_PER_GROUP, len(drawn) / (2 * partitions))
     return {group: positions for group, positions in cuts.items() if len(positions) >= least}
 
 

@@ -1,13 +1,13 @@
 """What each customer looked at and searched for. A `user_id` narrows a query to one customer at the scan."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import REPORT_DATE
 from tillhouse.functions.json_text import members
-from tillhouse.functions.utc import utc_date, utc_hour
+from tillhouse.functions.utc import instant, midnight, utc_hour
 from tillhouse.operators import events
 from tillhouse.operators.relational import for_user
 from tillhouse.sources.shop import Source, open_shop
@@ -32,7 +32,9 @@ def last_viewed(
     shop = open_shop(spark, source)
     views = for_user(events.listed_views(shop.events), user_id)
     if months is not None:
-        views = views.where(utc_date("created_at").between(F.add_months(F.lit(report_date), -months), report_date))
+        start = midnight(f"add_months(DATE '{report_date}', {-int(months)})")
+        end = instant(report_date + timedelta(days=1))
+        views = views.where((F.col("created_at") >= start) & (F.col("created_at") < end))
     known_skus = shop.sku_products.join(shop.products, "product_id", "semi")
     # Names and long descriptions are fetched for the kept rows only.
     return (

@@ -38,8 +38,7 @@ def shop_initial_load(spark: SparkSession, source: Source, target: str | None =
     shop, warehouse = open_shop(spark, source), open_store(spark, target)
     tables = {table.name: table for table in schema.RELATIONAL}
     if reset:
-        with warehouse.commit("reset") as commit:
-            commit.replace_all({name: no_rows(spark, table.ddl) for name, table in tables.items()})
+        reset_warehouse(warehouse)
     _require_empty(warehouse)
 
     with warehouse.commit("load") as commit:
@@ -64,6 +63,12 @@ def shop_initial_load(spark: SparkSession, source: Source, target: str | None =
     )
 
 
+def reset_warehouse(warehouse: Store) -> None:
+    """Recreate the warehouse's tables empty, with their declared schemas."""
+    with warehouse.commit("reset") as commit:
+        commit.replace_all({table.name: no_rows(warehouse.spark, table.ddl) for table in schema.RELATIONAL})
+
+
 def _require_empty(warehouse: Store) -> None:
     if not warehouse.exists():
         return

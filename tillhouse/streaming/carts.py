@@ -2,15 +2,17 @@
 
 Removes don't commute with adds, so a late event can change any line of a cart. The cart events
 are therefore appended to a journal, and a cart is replayed from there when it closes, with the
-batch operators. The live state is the table `open_carts`: one id per cart, freed at hand-over.
-An event for a cart that was handed over opens it again, and the stored cart is corrected.
+batch operators. The live state is the table `open_carts`: one small row per cart, freed at
+hand-over. An event for a cart that was handed over opens it again, and the stored cart is
+corrected.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.utc import SECONDS_PER_DAY, plus_seconds
 from tillhouse.operators import carts
-from tillhouse.operators.relational import join_summary
+from tillhouse.operators.relational import union_all
 from tillhouse.sources.schema import EVENTS
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.shop import open_shop, stream_table
@@ -20,7 +22,10 @@ from tillhouse.streaming.tables import UpsertTable
 
 JOURNAL, CLOCK, OPEN_CARTS, CLOSED_CARTS = "cart_events", "cart_clock", "open_carts", "closed_carts"
 
-_OPEN_CARTS = "session_id bigint"
+# How long a cart is held after its last event if its session has no end, or has not been exported yet.
+IDLE_SECONDS = 2 * SECONDS_PER_DAY
+
+_OPEN_CARTS = "session_id bigint, has_checkout boolean, last_event_at timestamp"
 _CLOSED_CARTS = """cart_id bigint, user_id bigint, status string, skus array<string>, quantities array<bigint>,
                    closed_at timestamp"""
 
@@ -37,43 +42,50 @@ def stream_carts(
 
     With `close_all`, the end of the stream also closes the sessions that are still running.
     """
-    store, sessions = open_store(spark, target), open_shop(spark, source).sessions
+    store = open_store(spark, target)
     closed = UpsertTable(store, CLOSED_CARTS, _CLOSED_CARTS, ["cart_id"])
     activity = carts.cart_activity(stream_table(spark, source, EVENTS.name))
 
-    def hand_over(commit: Commit, closing: DataFrame, arrived: DataFrame | None = None) -> None:
-        history = stored_near(store, JOURNAL, activity.schema, closing, "session_id")
-        history = history if arrived is None else history.unionByName(arrived)
-        history = materialize(join_summary(history, closing, ["session_id"], "semi"), "closing-carts")
+    def hand_over(commit: Commit, closing: DataFrame, *arrived: DataFrame) -> None:
+        journal = union_all([stored_near(store, JOURNAL, activity.schema, closing, "session_id"), *arrived])
+        history = materialize(journal.join(closing, "session_id", "semi"), "closing-carts")
         # A late checkout from before a cart's first add means that there never was a cart.
         maybe_stored = history.where("event_type = 'cart_add'").selectExpr("session_id AS cart_id").distinct()
-        closed.upsert(commit, _closed_carts(carts.replay(history, sessions).lines), covering=maybe_stored)
+        closed.upsert(commit, _closed_carts(carts.replay(history, closing).lines), covering=maybe_stored)
 
     def hold(batch: DataFrame, commit: Commit) -> None:
         arrived = commit.append(JOURNAL, batch)
         times = store.read_or_empty(CLOCK, "created_at timestamp").unionByName(arrived.select("created_at"))
         clock = commit.replace(CLOCK, times.selectExpr("max(created_at) AS created_at"))
-        held = (
-            arrived.unionByName(store.read_or_empty(OPEN_CARTS, _OPEN_CARTS), allowMissingColumns=True)
-            .groupBy("session_id")
-            .agg(F.expr("bool_or(event_type = 'checkout') AS has_checkout"))
-            .join(sessions, "session_id")
-            .withColumn("now", clock.scalar())
-            .selectExpr("session_id", "coalesce(has_checkout OR expires_at <= now, false) AS is_closing")
-        )
-        hand_over(commit, held.where("is_closing"), arrived)
-        commit.replace(OPEN_CARTS, held.where("NOT is_closing").select("session_id"))
+        # Opened anew for each batch, to see the sessions exported since the last one.
+        sessions = open_shop(spark, source).sessions
+        held = materialize(_held_carts(store.read_or_empty(OPEN_CARTS, _OPEN_CARTS), arrived, sessions, clock), "held")
+        hand_over(commit, held.where("is_closing AND user_id IS NOT NULL"), arrived)
+        commit.replace(OPEN_CARTS, held.where("NOT is_closing").select("session_id", "has_checkout", "last_event_at"))
 
     run_stream(activity, hold, store, CLOSED_CARTS, checkpoint, every)
 
     still_open = store.read_or_empty(OPEN_CARTS, _OPEN_CARTS)
     if close_all and not still_open.isEmpty():
         with store.commit("close-all") as commit:
-            hand_over(commit, still_open)
+            hand_over(commit, open_shop(spark, source).sessions.join(still_open, "session_id", "semi"))
             commit.replace(OPEN_CARTS, still_open.limit(0))
     return closed.read()
 
 
+def _held_carts(still_open: DataFrame, arrived: DataFrame, sessions: DataFrame, clock: DataFrame) -> DataFrame:
+    """The carts that were open or got new events, with their session's user and end, and whether each `is_closing`."""
+    touched = arrived.selectExpr("session_id", "event_type = 'checkout' AS has_checkout", "created_at AS last_event_at")
+    return (
+        still_open.unionByName(touched)
+        .groupBy("session_id")
+        .agg(F.expr("bool_or(has_checkout) AS has_checkout"), F.expr("max(last_event_at) AS last_event_at"))
+        .join(sessions.select("session_id", "user_id", "expires_at"), "session_id", "left")
+        .withColumn("is_over", F.coalesce("expires_at", plus_seconds("last_event_at", IDLE_SECONDS)) <= clock.scalar())
+        .selectExpr("* EXCEPT (is_over)", "is_over OR has_checkout AND user_id IS NOT NULL AS is_closing")
+    )
+
+
 def _closed_carts(lines: DataFrame) -> DataFrame:
     """One row per cart with its final lines. A checkout converts any cart that is not empty."""
     kept = F.expr("sort_array(collect_list(struct(sku, quantity)) FILTER (WHERE quantity > 0)) AS kept")

@@ -63,11 +63,12 @@ def stream_viewed_edges(
     Edges are nearly as many as views, too many for the state store or to look up for each batch.
     But an edge that knows the ids of its first and last event can be merged in any order.
     """
-    store, shop = open_store(spark, target), open_shop(spark, source)
+    store = open_store(spark, target)
     edges = MergedTable(store, "viewed_edges", _VIEW_SPANS, graph.merge_view_spans)
-    of_product = graph.of_product_edges(shop.variants, shop.products)
 
     def merge(batch: DataFrame, commit: Commit) -> None:
+        shop = open_shop(spark, source)
+        of_product = graph.of_product_edges(shop.variants, shop.products)
         edges.add(commit, graph.merge_view_spans(graph.single_view_spans(batch, shop.users, of_product)))
 
     views = stream_table(spark, source, EVENTS.name).where("event_type = 'view'").drop("metadata_json")
@@ -111,13 +112,14 @@ def stream_trending_products(
     k: int = 10,
 ) -> DataFrame:
     """Keep each day's `k` most viewed products current. A late view counts on its own day, and only once."""
-    store, sku_products = open_store(spark, target), open_shop(spark, source).sku_products
+    store = open_store(spark, target)
     daily = UpsertTable(store, "daily_views", _DAILY_VIEWS, ["view_date", "product_id"])
     trending = UpsertTable(store, "trending_products", _TRENDING, ["view_date", "position"])
 
     def refresh(batch: DataFrame, commit: Commit) -> None:
         fresh = commit.append("counted_views", unseen(batch, "event_id", store, "counted_views"))
-        added = fresh.join(sku_products, "sku").selectExpr(*daily.keys, "1L AS n_views", "true AS has_changed")
+        known = fresh.join(open_shop(spark, source).sku_products, "sku")
+        added = known.selectExpr(*daily.keys, "1L AS n_views", "true AS has_changed")
         earlier = daily.read(among=fresh.select("view_date").distinct())
         counts = (
             added.unionByName(earlier, allowMissingColumns=True)
