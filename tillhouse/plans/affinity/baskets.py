@@ -62,6 +62,4 @@ def similar_products_by_viewers(
     views = shop.events.where("event_type = 'view' AND user_id IS NOT NULL").join(shop.sku_products, "sku")
     audiences = materialize(views.selectExpr("product_id AS item", "user_id AS grp").distinct(), "audiences")
     pairs = overlaps(with_group_counts(audiences).where(f"n >= {int(min_viewers)}"), 1, min_jaccard).pairs
-    return pairs.selectExpr(
-        "item_a AS product_a", "item_b AS product_b", "n_shared", "n_shared / (n_a + n_b - n_shared) AS jaccard"
-    )
+    return pairs.selectExpr("item_a AS product_a", "item_b AS product_b", "n_shared", "n_shared / n_either AS jaccard")
