@@ -17,12 +17,16 @@ from tillhouse.sources.store import open_store
 # How much a contact of each kind says about a customer's interest in the product.
 VIEW_STRENGTH, CART_STRENGTH, PURCHASE_STRENGTH = 1, 2, 3
 
+# A product is linked to this many that a user discovered next, and keeps its strongest links.
 NEARBY_CONTACTS = 3
 RELATED_PRODUCTS = 20
+# Added to a product's count of links, and to its degree, so that a rarely seen product weighs less.
 PRIOR_LINKS = 30
+PRIOR_DEGREE = 5
+# A user's fallback ranks are made in blocks of this size, so that no task makes them all.
 RANKS_PER_ROW = 1024
+# How often the random vectors travel to the users and back.
 POWER_STEPS = 4
-PRIOR_DEGREE = 5
 
 
 def contacts(shop: Shop) -> DataFrame:

@@ -69,11 +69,12 @@ def with_refusal(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def count_references(references: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Per value of `key` and of any other column: `n_checked` references, and as many `violations` if orphaned.
+    """Total `n_checked` per value of `key` and of any other column, with as many `violations` if it has no parent.
 
-    References are counted before the join, so a popular parent costs one row.
+    References are totalled before the join, so a popular parent costs one row.
     """
-    counted = references.dropna(subset=[key]).groupBy(*references.columns).agg(F.expr("count(*) AS n_checked"))
+    values = [column for column in references.columns if column != "n_checked"]
+    counted = references.dropna(subset=[key]).groupBy(*values).agg(F.expr("sum(n_checked) AS n_checked"))
     return counted.join(parent.selectExpr(key, "true AS is_known"), key, "left").selectExpr(
         f"* EXCEPT ({key}, is_known)", "if(is_known, 0, n_checked) AS violations"
     )

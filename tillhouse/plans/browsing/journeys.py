@@ -116,8 +116,13 @@ def view_to_purchase_attribution(spark: SparkSession, source: Source, hours: int
         .join(shop.sku_products, "sku")
         .selectExpr(*buyer_and_product, "created_at AS at", "event_id AS id", "metadata_json")
     )
-    relevant = join_summary(views, lines.select(*buyer_and_product).distinct(), buyer_and_product, "semi").distinct()
-    is_recent = F.col("view.at") >= plus_seconds("at", -hours * SECONDS_PER_HOUR)
+    # Cut time into periods as long as the span: only views in a purchase's period or the one before can count.
+    span = hours * SECONDS_PER_HOUR
+    period = f"floor(unix_seconds(at) / {span + 1})"
+    wanted = lines.selectExpr(*buyer_and_product, f"explode(array({period} - 1, {period})) AS period").distinct()
+    in_period = join_summary(views.selectExpr("*", f"{period} AS period"), wanted, wanted.columns, "semi")
+    relevant = in_period.drop("period").distinct()
+    is_recent = F.col("view.at") >= plus_seconds("at", -span)
     return (
         as_of_join(lines, relevant, buyer_and_product, "at", "id", "view")
         .withColumn("view", F.when(is_recent, F.col("view")))

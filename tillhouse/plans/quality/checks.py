@@ -12,6 +12,7 @@ from tillhouse.functions.utc import instant
 from tillhouse.operators.relational import count_rows, tally, total_per_label, union_all
 from tillhouse.operators.rules import RULES, breaks, count_references, fail_on_rows, repeated_values
 from tillhouse.sources import schema
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.shop import Source, open_shop
 
 
@@ -35,13 +36,15 @@ def check_orphans(spark: SparkSession, source: Source, strict: bool = False) ->
     shop = open_shop(spark, source)
     names, references = [], defaultdict(list)
     for table in schema.RELATIONAL:
-        rows = shop.table(table.name)
+        rows = shop.table(table.name).selectExpr("*", "1L AS n_checked")
         if table.redelivered:
-            rows = rows.select(table.key, *(field.name for field in table.fields if field.parent)).distinct()
+            # One pass over the largest table removes its repeats for all its foreign keys.
+            by_parents = rows.groupBy(*(field.name for field in table.fields if field.parent))
+            rows = materialize(by_parents.agg(F.expr(f"count(DISTINCT {table.key}) AS n_checked")), "foreign-keys")
         for name, field, values in _fields(table):
             if field.parent:
                 names.append(name)
-                references[field.parent].append(rows.selectExpr(f"'{name}' AS check_name", values))
+                references[field.parent].append(rows.selectExpr(f"'{name}' AS check_name", values, "n_checked"))
     counted = [
         count_references(union_all(children), shop.table(parent), schema.TABLES[parent].key)
         for parent, children in references.items()

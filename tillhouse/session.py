@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -29,6 +30,9 @@ SETTINGS = {
 
 CONCURRENT_ACTIONS = 6
 
+K = TypeVar("K")
+V = TypeVar("V")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Without `master`, spark-submit decides."""
@@ -43,7 +47,7 @@ def apply_scale_settings(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
-def side_by_side[K, V](spark: SparkSession, action: Callable[[K], V], names: Iterable[K]) -> dict[K, V]:
+def side_by_side(spark: SparkSession, action: Callable[[K], V], names: Iterable[K]) -> dict[K, V]:
     """Run `action` for each name concurrently, so that small tables don't leave the cluster idle.
 
     The actions keep the caller's job group and scheduler pool. The first failure is raised

@@ -9,7 +9,7 @@ import sys
 from collections.abc import Callable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
-from itertools import batched, chain
+from itertools import chain, islice
 from typing import Any
 
 import pyarrow as pa
@@ -38,9 +38,10 @@ def send_batches(rows: DataFrame, connect: Connect, send: Send, connections: int
     """Send all rows over at most `connections` clients, and return the numbers of rows and batches sent."""
 
     def send_partition(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = chain.from_iterable(chunk.to_pylist() for chunk in chunks)
         with closing(connect()) as client:
-            for batch in batched(chain.from_iterable(chunk.to_pylist() for chunk in chunks), batch_rows):
-                send(client, list(batch))
+            while batch := list(islice(waiting, batch_rows)):
+                send(client, batch)
                 yield pa.record_batch({"n_rows": [len(batch)]})
 
     sent = rows.repartition(connections).mapInArrow(send_partition, "n_rows bigint")

@@ -58,7 +58,7 @@ class Shop:
         return self.variants.select("sku", "product_id")
 
 
-type Source = str | PathLike | Shop
+Source = str | PathLike | Shop
 
 
 def read_table(spark: SparkSession, folder: str | PathLike, name: str) -> DataFrame:

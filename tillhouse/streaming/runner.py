@@ -10,7 +10,7 @@ from tillhouse.sources.scratch import short_lived_scratch
 from tillhouse.sources.store import Commit, Store, no_rows
 from tillhouse.streaming.tables import UpsertTable
 
-type BatchHandler = Callable[[DataFrame, Commit], None]
+BatchHandler = Callable[[DataFrame, Commit], None]
 
 
 def run_stream(
