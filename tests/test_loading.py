@@ -28,10 +28,12 @@ def test_first_load_quarantines_guards_and_resets(spark, shop_of, target):
     shop = shop_of(
         shop_users=[{"first_name": " Zoë ", "address": {"zip": "007"}}],
         product_variants=[{"sku": "A"}, {"sku": "B", "status": "Active", "qty_reserved": -1}],
+        carts=[{"cart_id": 1, "status": "lost"}, {"cart_id": 1, "status": "active", "cart_items": [{"sku": "A"}]}],
         event_log=[{"event_id": 1}, {"event_id": 1}, {"event_id": 2, "event_type": "wish"}],
     )
     report = sorted_rows(jobs.shop_initial_load(spark, shop, target))
     assert ("event_log", 3, 1, 1, 1) in report
+    assert ("carts", 2, 1, 0, 1) in report
     refused = Store(spark, target).read("quarantine/product_variants")
     assert rows_of(refused, "sku", "refusal") == [("B", "status:allowed_values,qty_reserved:quantity")]
 

@@ -183,10 +183,7 @@ def test_a_report_run_replaces_only_its_own_date(spark, shop_of, target):
     assert rows_of(store.read("customer_recency/2025-01-11")) == [(2, 10, 1)]
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["check_orphans", "check_unique", "check_domains", "check_order_totals", "check_spec_skus", "check_chronology"],
-)
+@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("check_") and name != "check_volumes"])
 def test_strict_checks_fail_on_violations_only(spark, messy_shop, shop_of, name):
     JOBS[name](spark, shop_of(**ONE_PRODUCT), strict=True)
     with pytest.raises(CheckFailed):
@@ -198,6 +195,11 @@ def test_a_missing_required_value_is_counted(spark, shop_of):
     assert rows_of(report.where("violations > 0")) == [("order_items", "required", 1)]
 
 
+def test_repeated_keys_are_counted_on_request(spark, shop_of):
+    report = JOBS["check_unique"](spark, shop_of(products=[{"product_id": 4}] * 3), keys=True)
+    assert rows_of(report.where("violations > 0")) == [("products.product_id", 1, 2)]
+
+
 def test_validation_stores_its_report_before_it_fails(spark, shop_of, target):
     shop = open_shop(spark, shop_of(**ONE_PRODUCT))
     minimums = {"users": 1, "products": 1, "orders": 0, "events": 0}

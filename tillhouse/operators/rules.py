@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.ordered import first_per_group
 from tillhouse.sources.schema import MONEY, PRODUCTS, Field, Table
 
 RULES = ("required", "allowed_values", "quantity", "money", "length")
@@ -68,6 +69,18 @@ def with_refusal(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr("*", f"nullif(concat_ws(',', {', '.join(reasons) or 'NULL'}), '') AS refusal")
 
 
+def one_row_per_key(rows: DataFrame, table: Table) -> DataFrame:
+    """Enforce the table's key, keeping the same one of differing rows on every run.
+
+    Where no repeats are expected, the keys alone are checked first, which mostly saves shuffling the rows.
+    """
+    if table.redelivered:
+        return rows.distinct()
+    if repeated_values(rows.select(table.key)).isEmpty():
+        return rows
+    return first_per_group(rows, [table.key], ", ".join(table.columns))
+
+
 def count_references(references: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Total `n_checked` per value of `key` and of any other column, with as many `violations` if it has no parent.
 

@@ -11,7 +11,7 @@ from tillhouse.operators import changes
 from tillhouse.operators.folding import unfold_exports
 from tillhouse.operators.merge import COUNT_CHANGED, conform, upsert
 from tillhouse.operators.relational import count_rows, tally, union_all
-from tillhouse.operators.rules import with_refusal
+from tillhouse.operators.rules import one_row_per_key, with_refusal
 from tillhouse.operators.specs import current_specs
 from tillhouse.session import side_by_side
 from tillhouse.sources import schema
@@ -32,7 +32,7 @@ class TargetNotEmpty(Exception):
 def shop_initial_load(spark: SparkSession, source: Source, target: str | None = None, reset: bool = False) -> DataFrame:
     """Load the exports into an empty warehouse and report, per table, what became of their rows.
 
-    Redelivered rows are stored once. Refused rows go to `quarantine/TABLE` with the reason.
+    Each key is stored once. Refused rows go to `quarantine/TABLE` with the reason.
     A warehouse that has rows is left alone, unless `reset` empties its tables first.
     """
     shop, warehouse = open_shop(spark, source), open_store(spark, target)
@@ -45,7 +45,7 @@ def shop_initial_load(spark: SparkSession, source: Source, target: str | None =
 
         def load(name: str) -> DataFrame:
             table, read = tables[name], shop.table(name)
-            checked = with_refusal(read.distinct() if table.redelivered else read, table)
+            checked = with_refusal(one_row_per_key(read, table), table)
             refused = commit.replace(f"quarantine/{name}", checked.where("refusal IS NOT NULL"))
             loaded = commit.append(name, laid_out(checked.where("refusal IS NULL").drop("refusal"), name))
             counted = {"n_read": read, "n_refused": refused, "n_loaded": loaded}

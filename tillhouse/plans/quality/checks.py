@@ -52,14 +52,17 @@ def check_orphans(spark: SparkSession, source: Source, strict: bool = False) ->
     return _report(total_per_label(union_all(counted), "check_name", names), strict, "References lack their parent")
 
 
-def check_unique(spark: SparkSession, source: Source, strict: bool = False) -> DataFrame:
-    """For every column that should be unique, the number of repeated values and of surplus rows."""
+def check_unique(spark: SparkSession, source: Source, strict: bool = False, keys: bool = False) -> DataFrame:
+    """For every column that should be unique, the number of repeated values and of surplus rows.
+
+    The tables' keys, which the load enforces, are checked too if `keys` is set.
+    """
     shop = open_shop(spark, source)
     columns = {
         name: shop.table(table.name).selectExpr(values)
         for table in schema.TABLES.values()
         for name, field, values in _fields(table)
-        if field.unique
+        if field.unique or keys and field is table.fields[0]
     }
     columns["carts.cart_items.sku"] = shop.carts.selectExpr("cart_id", "explode(cart_items.sku) AS sku")
     repeats = {
