@@ -42,6 +42,11 @@ def is_filled(line: Column) -> Column:
     return line.rlike(r"\S")
 
 
+def filled_lines(text: Column) -> Column:
+    """The lines of a text that are not blank."""
+    return F.filter(F.split(text, "\n"), is_filled)
+
+
 def digest(value: Column) -> Column:
     """128 bits that stand for a text."""
     return F.unhex(F.substring(F.sha2(value, 256), 1, 32))
@@ -61,6 +66,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def elements(values: Column, start: Column, end: Column) -> Column:
+    """The elements of a list from `start` up to `end`. Inside a lambda, `slice` would copy the whole list first."""
+    return F.transform(F.when(end > start, F.sequence(start, end - 1)).otherwise(F.array()), lambda at: values[at])
+
+
 def distilled(spark: SparkSession, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
     """Store the result of `compute` in the shared checkpoint folder, and keep nothing else that it needed.
 

@@ -1,18 +1,41 @@
 """The operators with their production settings, applied to whole tables and reported in compact columns."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import read_table, tokenizer_file
+from tillhouse.llm.jaccard_join import near_duplicate_classes
 from tillhouse.llm.licenses import labels_of, scan_licenses
+from tillhouse.llm.line_dedup import remove_repeated_lines
+from tillhouse.llm.neighbours import nearest_neighbours
 from tillhouse.llm.packing import pack_best_fit, token_pieces
 from tillhouse.llm.pieces import encode_pieces
 from tillhouse.llm.substring_dedup import remove_repeated_substrings
+from tillhouse.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
+from tillhouse.llm.toxicity_model import ToxicityModel
 
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 
 
+def is_held_out() -> Column:
+    """Marks the third of the documents whose labels are kept for judging the toxicity model."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def toxicity_model_of(spark: SparkSession, sf_dir: str) -> ToxicityModel:
+    """A model that has seen no held-out label."""
+    return fit_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels").where(~is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: whether it was held out, its toxicity score, and 1 if that rejects it."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return score_toxicity(docs, toxicity_model_of(spark, sf_dir)).select(
+        "doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    )
+
+
 def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its number of piece ids, digests of them and of their decoding, and the bytes that they span."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
@@ -36,6 +59,16 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packing_plan(read_table(spark, sf_dir, "documents"))
 
 
+def near_duplicate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its number of distinct five-word shingles, and its class at a Jaccard similarity of 0.8."""
+    return near_duplicate_classes(read_table(spark, sf_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents without the later copies of repeated runs of two or more lines, and how many lines each lost."""
+    return remove_repeated_lines(read_table(spark, sf_dir, "documents"))
+
+
 def license_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: where the four commonest licences are named, and the labels of all licences found."""
     base = F.filter("matches", lambda match: match["is_base"])
@@ -60,3 +93,9 @@ def repeated_substring_report(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings of each one whose id is divisible by 20."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
