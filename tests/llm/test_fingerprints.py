@@ -30,7 +30,8 @@ def test_peeling_recovers_every_difference(spark):
     assert len(rows) == len(pairs) and keeps_clashing_columns(compared)
     for old, new, changes in rows:
         old, new = digests(old), digests(new)
-        assert changes["is_complete"] and (changes["removed"], changes["added"]) == (sorted(old - new), sorted(new - old))
+        assert changes["is_complete"]
+        assert (changes["removed"], changes["added"]) == (sorted(old - new), sorted(new - old))
         assert changes["likeness"] == (len(old & new) / len(old | new) if old | new else 1.0)
     assert "Exchange" not in physical_plan(compared) and "Python" not in physical_plan(compared)
 

@@ -48,7 +48,9 @@ def test_recursive_regions_report_every_link_once(spans, threshold):
     sets = [set(range(start, start + length)) for start, length in spans]
     found = join_region([np.array(sorted(own)) for own in sets], np.zeros(len(sets), np.int64), threshold)
     assert sorted(tuple(pair) for links in found for pair in links.T.tolist()) == [
-        (a, b) for a, b in combinations(range(len(sets)), 2) if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])
+        (a, b)
+        for a, b in combinations(range(len(sets)), 2)
+        if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])
     ]
 
 
@@ -75,7 +77,8 @@ def test_chains_dense_groups_and_boilerplate_across_many_tasks(spark, count_link
 
 def test_a_large_group_of_near_copies_is_not_compared_with_itself(spark):
     rows = [(node, 0, 1, [*range(100), 1000 + node]) for node in range(600)]
-    links = join_sets(frame(rows, "node long, region long, copies long, shingles array<long>"), Fraction(4, 5), 16, False)
+    sets = frame(rows, "node long, region long, copies long, shingles array<long>")
+    links = join_sets(sets, Fraction(4, 5), task_load=16, count_links=False)
     assert links.count() == 600 and links.select("dst").distinct().count() == 1
 
 

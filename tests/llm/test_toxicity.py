@@ -61,6 +61,6 @@ def test_no_labels_and_no_documents(spark):
 
 
 def test_held_out_accuracy(spark, large_shop):
-    scored = toxicity_scores(spark, large_shop).join(read_table(spark, large_shop, "labels"), "doc_id").where("held_out")
-    rejected = dict(rows_of(scored.groupBy("toxic").avg("predicted")))
+    scored = toxicity_scores(spark, large_shop).join(read_table(spark, large_shop, "labels"), "doc_id")
+    rejected = dict(rows_of(scored.where("held_out").groupBy("toxic").avg("predicted")))
     assert rejected[1] > 0.85 and rejected[0] < 0.01

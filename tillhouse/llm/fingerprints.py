@@ -19,6 +19,10 @@ ROW_CELLS = 12
 PEELING_ROUNDS = 24
 MAX_DOUBLINGS = 22
 
+_PARTS = ("n", "digest", "checksum")
+_CELLS = "array<struct<n: long, digest: long, checksum: long>>"
+_CHANGES = "struct<is_complete: boolean, removed: array<long>, added: array<long>, likeness: double, n_cells: int>"
+
 
 def with_fingerprint(
     docs: DataFrame, text: str = "text", name: str = "fingerprint", row_cells: int = ROW_CELLS
@@ -71,11 +75,6 @@ def fingerprint_changes(old: Column, new: Column) -> Column:
     return let(F.array(read(old), read(new)), _changes)
 
 
-_PARTS = ("n", "digest", "checksum")
-_CELLS = "array<struct<n: long, digest: long, checksum: long>>"
-_CHANGES = "struct<is_complete: boolean, removed: array<long>, added: array<long>, likeness: double, n_cells: int>"
-
-
 def _cell(*parts: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in zip(_PARTS, parts)))
 
@@ -138,9 +137,12 @@ def _sketch(items: Column, row_cells: Column) -> Column:
 def _peeled(difference: Column) -> Column:
     """Take out all single digests at once, round after round. A struct of the `cells` left and the items `found`."""
 
+    def is_single(cell: Column) -> Column:
+        return (F.abs(cell["n"]) == 1) & (F.xxhash64(cell["digest"]) == cell["checksum"])
+
     def state(cells: Column, found: Column) -> Column:
-        single = F.filter(cells, lambda cell: (F.abs(cell["n"]) == 1) & (F.xxhash64(cell["digest"]) == cell["checksum"]))
-        return F.struct(cells.alias("cells"), found.alias("found"), let(F.sort_array(single), _once).alias("single"))
+        single = let(F.sort_array(F.filter(cells, is_single)), _once)
+        return F.struct(cells.alias("cells"), found.alias("found"), single.alias("single"))
 
     def peel(last: Column, _: Column) -> Column:
         row_cells = (F.size(last["cells"]) / N_ROWS).cast("int")

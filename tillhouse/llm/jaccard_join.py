@@ -60,8 +60,8 @@ def _beside_classes(docs: DataFrame, threshold: float, n_words: int, count_links
     if not 0 < threshold <= 1 or n_words < 1 or task_load < 2:
         raise ValueError("threshold must be in (0, 1], n_words at least 1 and task_load at least 2")
     exact = Fraction(threshold).limit_denominator()
-    precedence = F.struct(F.col("doc_id").isNull().alias("has_no_id"), document_key().alias("key"))
-    keyed = docs.select(F.struct("*").alias("row"), digest(whole_text()).alias("digest"), precedence.alias("precedence"))
+    precedence = F.struct(F.col("doc_id").isNull().alias("has_no_id"), document_key().alias("key")).alias("precedence")
+    keyed = docs.select(F.struct("*").alias("row"), digest(whole_text()).alias("digest"), precedence)
     texts = keyed.select("digest", "precedence", "row.doc_id", whole_text("row.text").alias("text"))
 
     def classes() -> DataFrame:
@@ -156,7 +156,9 @@ def _islands(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Per text `digest`: its `size` and `n_links`, and its class's `component_id` and `keeper`."""
     members = materialize(connected_components(nodes, links.select("src", "dst"), "node"), "jaccard-members")
-    firsts = members.groupBy("component").agg(F.expr("min(doc_id) AS component_id"), F.expr("min(precedence) AS keeper"))
+    firsts = members.groupBy("component").agg(
+        F.min("doc_id").alias("component_id"), F.min("precedence").alias("keeper")
+    )
     partners = links.groupBy(F.col("src").alias("node")).agg(F.sum("n_links").alias("n_partners"))
     n_links = "if(size > 0, copies - 1 + coalesce(n_partners, 0), 0) AS n_links"
     classed = join_summary(members.join(partners, "node", "left"), firsts, ["component"])

@@ -23,6 +23,7 @@ MAX_DEPTH = 40
 
 # The lowest two guest bits tell apart the two tiles that meet in a task.
 _TILE_BITS = 2
+_PLACED_NUMBERS = ("region", "part", "node", "copies", "guest", "linked_pivot", "total")
 
 
 def join_sets(sets: DataFrame, threshold: Fraction, task_load: int, count_links: bool) -> DataFrame:
@@ -80,7 +81,7 @@ def _divided(members: DataFrame, threshold: Fraction, task_load: int, depth: int
     placed = in_tasks(
         sliced.repartition("region", "slice").sortWithinPartitions("region", "slice", "candidate"),
         partial(_place_members, threshold, 1 << _TILE_BITS + depth),
-        "region long, part long, node long, copies long, guest long, shingles array<long>, linked_pivot long, total long",
+        ", ".join([*(f"{name} long" for name in _PLACED_NUMBERS), "shingles array<long>"]),
     )
     return placed.selectExpr(
         "xxhash64(region, part) AS region", "* EXCEPT (region, part, total)", "double(total) AS parent_load"
@@ -88,8 +89,7 @@ def _divided(members: DataFrame, threshold: Fraction, task_load: int, depth: int
 
 
 def _place_members(threshold: Fraction, guest_bit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    numbers = dict.fromkeys(["region", "part", "node", "copies", "guest", "shingles", "linked_pivot", "total"], pa.int64())
-    schema = pa.schema(numbers | {"shingles": pa.list_(pa.int64())})
+    schema = pa.schema(dict.fromkeys(_PLACED_NUMBERS, pa.int64()) | {"shingles": pa.list_(pa.int64())})
     for rows in map(list, grouped_rows(batches, "region", "slice")):
         members = [row for row in rows if row["candidate"] is None]
         candidates = rows[len(members) :]

@@ -97,9 +97,9 @@ def _taking_part(vectors: DataFrame, queries: DataFrame, k: int) -> tuple[DataFr
             "id IS NOT NULL AND exists(vector, x -> x != 0) AND forall(vector, x -> abs(x) < double('inf'))"
         )
 
-    commonest = usable(vectors).groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
+    commonest = usable(vectors).agg(F.mode(F.size("vector"), deterministic=True)).first()[0]
     candidates, asked = (
-        usable(rows).where(F.size("vector") == (commonest or [0])[0]).groupBy("id").agg(F.max("vector").alias("vector"))
+        usable(rows).where(F.size("vector") == F.lit(commonest)).groupBy("id").agg(F.max("vector").alias("vector"))
         for rows in (vectors, queries)
     )
     candidates = top_per_group(candidates, ["vector"], "id", k + 1).select("id", "vector")
@@ -211,7 +211,8 @@ def _best_of_all(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         for row in rows:
             ids, scores = _top(np.append(ids, row["ids"]), np.append(scores, row["scores"]), k)
         ranks = np.arange(1, len(ids) + 1, dtype=np.int32)
-        yield pa.record_batch({"query_id": np.full_like(ids, row["query_id"]), "rank": ranks, "vec_id": ids, "score": scores})
+        query_ids = np.full_like(ids, row["query_id"])
+        yield pa.record_batch({"query_id": query_ids, "rank": ranks, "vec_id": ids, "score": scores})
 
 
 def _top(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

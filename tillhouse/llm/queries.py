@@ -25,7 +25,8 @@ def is_held_out() -> Column:
 
 def toxicity_model_of(spark: SparkSession, sf_dir: str) -> ToxicityModel:
     """A model that has seen no held-out label."""
-    return fit_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels").where(~is_held_out()))
+    labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
+    return fit_toxicity(read_table(spark, sf_dir, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

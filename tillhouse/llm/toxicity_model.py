@@ -1,6 +1,5 @@
 """The toxicity classifier: word and character inputs, overlapping windows, and training from document labels."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
@@ -71,7 +70,7 @@ class Windows:
 
 @dataclass(frozen=True)
 class Embedding:
-    """The inputs for known words or grams: `learnt` vectors, and `evidence` from the labels. The last row is unknown."""
+    """Inputs for known words or grams: `learnt` vectors, and `evidence` from the labels. The last row is unknown."""
 
     keys: pd.Index
     learnt: np.ndarray
@@ -166,7 +165,7 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityModel:
     return model
 
 
-def _embedding(batches: Sequence[Windows], labels: Sequence[np.ndarray], kind: int) -> tuple[Embedding, list[np.ndarray]]:
+def _embedding(batches: list[Windows], labels: list[np.ndarray], kind: int) -> tuple[Embedding, list[np.ndarray]]:
     """An untrained embedding of the keys of one kind, and for each fold the evidence of all other folds."""
     nothing = np.empty(0, np.uint64)
     keys = pd.Index(pd.unique(np.concatenate([nothing, *((b.word_keys, b.gram_keys)[kind] for b in batches)])))
@@ -178,21 +177,18 @@ def _embedding(batches: Sequence[Windows], labels: Sequence[np.ndarray], kind: i
             if is_toxic:
                 toxic[number % N_FOLDS].append(rows)
     total = counts.sum(axis=0)
-    without = [
-        _evidence(total - counts[left_out], [rows for fold, own in enumerate(toxic) if fold != left_out for rows in own])
-        for left_out in range(N_FOLDS)
-    ]
-    evidence = _evidence(total, [rows for own in toxic for rows in own])
-    return Embedding(keys, np.zeros((len(keys) + 1, N_LEARNT), np.float32), evidence), without
+    without = [_evidence(total - counts[fold], toxic[:fold] + toxic[fold + 1 :]) for fold in range(N_FOLDS)]
+    return Embedding(keys, np.zeros((len(keys) + 1, N_LEARNT), np.float32), _evidence(total, toxic)), without
 
 
-def _evidence(n_texts: np.ndarray, toxic: Sequence[np.ndarray]) -> np.ndarray:
-    """Two measures per key, from its number of texts and the keys of each toxic text.
+def _evidence(n_texts: np.ndarray, folds: list[list[np.ndarray]]) -> np.ndarray:
+    """Two measures per key, from its number of texts and the keys of each toxic text in some folds.
 
     One is the smoothed share of its texts that are toxic. The other is its blame: each toxic text
     shares out one unit among its keys in proportion to their blame so far, which clears the words
     that merely stand in the same texts as toxic ones.
     """
+    toxic = [rows for fold in folds for rows in fold]
     rows = np.concatenate([np.empty(0, np.int64), *toxic])
     owners = np.repeat(np.arange(len(toxic)), np.array([len(own) for own in toxic], np.int64))
     share = np.bincount(rows, minlength=len(n_texts)) / (n_texts + 3)

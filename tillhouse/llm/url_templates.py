@@ -118,7 +118,8 @@ def _highest_merges(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
     wildcard = f"""
         CASE WHEN segment IN {("*", *_GRADES)} THEN segment
              WHEN n_urls < {settings.min_urls} THEN '*'
-             WHEN n_labelled >= {settings.min_labelled} THEN array{_GRADES}[int({len(_GRADES)} * n_bad / (n_labelled + 0.5))]
+             WHEN n_labelled >= {settings.min_labelled}
+             THEN array{_GRADES}[int({len(_GRADES)} * n_bad / (n_labelled + 0.5))]
         END
     """
     branches = steps.groupBy("parent", "segment").agg(*_sums()).withColumn("wildcard", F.expr(wildcard))
