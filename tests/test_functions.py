@@ -6,7 +6,16 @@ from decimal import Decimal
 import pytest
 
 from tests.support import at, frame, physical_plan, rows_of, settings
-from tillhouse.functions.json_text import as_decimal, as_integer, compact, member_names, members, with_members
+from tillhouse.functions.json_text import (
+    as_decimal,
+    as_integer,
+    compact,
+    member_names,
+    members,
+    object_text,
+    typed_members,
+    with_members,
+)
 from tillhouse.functions.utc import instant, iso_text, plus_seconds, utc_date, utc_hour, utc_month
 
 
@@ -26,6 +35,9 @@ def test_members_are_read_as_text():
         '{"a":1.50,"b":1e3}': {"a": "1.50", "b": "1e3"},
         '{"c":0.0001,"d":123456789.125}': {"c": "0.0001", "d": "123456789.125"},
         '{"a": {"z": [1, 2], "b": "x y"}, "b": 2.50}': {"a": '{"z":[1,2],"b":"x y"}', "b": "2.50"},
+        '{"a":[19.90, -0]}': {"a": "[19.90,-0]"},
+        '{"b":{"c":12345678901234567890.25}}': {"b": '{"c":12345678901234567890.25}'},
+        '{"a":["1.50",1.50,"$1"]}': {"a": '["1.50",1.50,"$1"]'},
         '{"a":"ratio \\":1.50\\\\","b":0.10}': {"a": 'ratio ":1.50\\', "b": "0.10"},
         '{"a":"' + "long \\n 1.5 " * 50_000 + '","b":1.0}': {"a": "long \n 1.5 " * 50_000, "b": "1.0"},
     }
@@ -35,6 +47,7 @@ def test_members_are_read_as_text():
 def test_anything_but_one_object_has_no_members():
     texts = [None, "", "null", "7", '"a"', "[]", '[{"a":1}]', '{"a":1', "{'a':1}", '{"a":NaN}', '{"a":01.5}']
     texts += ['{"a":01}', '{"a":"raw\ttab"}', '{"a":1} x', '{"a":1}}', '{"a":1}]', '{"a":1}{"b":2}', '{"a":1},{"b":2}']
+    texts += ['{"a":1},{}] junk', '{"a":1},null]', '{"a":1.5},{"":"   "}]', '{1.5:2.5}', '{"a":1.}', '{"a":[1.5-2]}']
     assert evaluate(members("text"), texts) == [None] * len(texts)
 
 
@@ -43,6 +56,14 @@ def test_a_repeated_name_is_listed_once_and_its_first_value_counts():
     assert rows_of(rows.select(member_names("members"), "members.a")) == [(["a"], "1"), (["a"], "1.0")]
 
 
+def test_typed_members_tell_strings_from_what_they_look_like_and_keep_the_last_of_a_name():
+    text = '{"a":0,"s":"[true]","b":true,"n":-1.50,"o":{"x":""},"l":[],"z":null,"\\"":"{}","a":"7"}'
+    typed = frame([(text,)], "text string").select(typed_members("text").alias("typed"))
+    assert rows_of(typed.select("typed.type", object_text("typed"))) == [
+        (["string", "boolean", "number", "object", "array", "null", "string", "string"], text.replace('"a":0,', ""))
+    ]
+
+
 def test_filters_do_not_parse_again(spark):
     parsed = with_members(spark.range(1).selectExpr("string(id) AS text"), "text")
     filtered = parsed.where("members['a'] = 'x' OR members['b'] = 'y'")

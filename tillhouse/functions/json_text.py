@@ -5,41 +5,91 @@ from pyspark.sql import functions as F
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _ONE_PLAIN_MEMBER = r'\A\{"\w++":(?:"[^"\\\x00-\x1f]*+"|0|[1-9]\d*+)\}\z'
-_HAS_FRACTION = r":\s*(-0|-?\d+[.eE])"
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NEXT_BARE_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+_HAS_FRACTION = r"[:,\[]\s*+(-0|-?\d++[.eE])"
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+_STRING = f'"{_REST_OF_STRING}'
+_NEXT_BARE_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++)*+)((?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?))(?!\s*+:)'
 _INTEGER = r"\A[+-]?\d+\z"
 _NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,3})?\z"
 
 
 def _parse_object(text: str) -> str:
-    """SQL for one object as a map. Spark ignores text after an object, but not inside a list."""
-    pair = f"from_json(concat('[', {text}, ',{{}}]'), 'array<map<string,string>>', {_STRICT})"
-    return f"transform(array({pair}), pair -> if(size(pair) = 2, pair[0], NULL))[0]"
+    """SQL for one object as a map.
+
+    Spark ignores whatever follows the first value. So the text is put into a list, before a
+    string that is longer than any the text could hold. If that arrives, all of the text was read.
+    """
+    listed = f"""concat('[', _json, ',{{"":"', space(octet_length(_json)), '"}}]')"""
+    is_whole = "size(_pair) = 2 AND length(_pair[1]['']) = octet_length(_json)"
+    pair = f"from_json({listed}, 'array<map<string,string>>', {_STRICT})"
+    return _let("_json", text, _let("_pair", pair, f"if({is_whole}, _pair[0], NULL)"))
+
+
+def _parse_keeping_numbers(text: str) -> str:
+    """The same, with each number quoted between two marks that are taken out afterwards. No text holds its own hash."""
+    quoted = f"""regexp_replace({text}, r'{_NEXT_BARE_NUMBER}', concat('$1"', _mark, '$2', _mark, '"'))"""
+    unmarked = """replace(replace(replace(_value, '"' || _mark), _mark || '"'), _mark)"""
+    exact = f"transform_values({_parse_object(quoted)}, (_name, _value) -> {unmarked})"
+    return _let("_mark", f"concat('<', md5({text}), '>')", exact)
+
+
+def _let(name: str, value: str, body: str) -> str:
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
 def members(text: str) -> Column:
     """The top-level members of a JSON object as a map of text; null for anything but one valid object.
 
-    Strings are unquoted, nested values are compact JSON, and numbers stay as written. Spark
-    passes fractions through a double, so texts that hold one are read again with their
-    numbers quoted. Nine events in ten have a single plain member, which is cut out at a
-    fraction of the parser's cost. A lookup finds the first of two members with the same name.
+    Strings are unquoted, nested values are compact JSON, and numbers stay as written at any depth.
+    Spark passes fractions through a double, so texts that hold one are read with their numbers
+    quoted. Nine events in ten have a single plain member, which is cut out at a fraction of the
+    parser's cost. A lookup finds the first of two members with the same name.
     """
     colon = f"instr({text}, ':')"
     name, value = f"substr({text}, 3, {colon} - 4)", f"substr({text}, {colon} + 1, length({text}) - {colon} - 1)"
-    quoted = f"""regexp_replace({text}, r'{_NEXT_BARE_NUMBER}', '$1"$2"')"""
     return F.expr(
         f"""
         CASE WHEN {text} RLIKE r'{_ONE_PLAIN_MEMBER}' THEN map({name}, replace({value}, '"'))
-             WHEN {text} RLIKE r'{_HAS_FRACTION}'
-             THEN map_zip_with({_parse_object(text)}, {_parse_object(quoted)},
-                               (name, plain, exact) -> if(left(plain, 1) IN ('{{', '['), plain, exact))
+             WHEN {text} RLIKE r'{_HAS_FRACTION}' THEN {_parse_keeping_numbers(text)}
              ELSE {_parse_object(text)} END
         """
     )
 
 
+def typed_members(text: str) -> Column:
+    """The `members` as a list of `name`, `value` and JSON `type`. Of two with the same name the last counts."""
+    # With all string values emptied, a value's first character tells its type.
+    emptied = rf"""regexp_replace({text}, r'({_STRING}\s*+:)|("){_REST_OF_STRING}', '$1$2$2')"""
+    types = f"""
+        transform(map_values({_parse_object(emptied)}), _bare ->
+            decode(left(_bare, 1), NULL, 'null', '', 'string', '{{', 'object', '[', 'array',
+                   't', 'boolean', 'f', 'boolean', 'number'))
+    """
+    typed = F.zip_with(
+        F.map_entries(members(text)),
+        F.expr(types),
+        lambda member, kind: F.struct(member["key"].alias("name"), member["value"].alias("value"), kind.alias("type")),
+    )
+
+    def last_of_each_name(listed: Column) -> Column:
+        names = F.reverse(listed["name"])
+        last = F.filter(listed, lambda member, at: F.array_position(names, member["name"]) == F.size(listed) - at)
+        return F.when(F.size(F.array_distinct(names)) < F.size(listed), last).otherwise(listed)
+
+    return F.transform(F.array(typed), last_of_each_name)[0]
+
+
+def object_text(typed: str) -> Column:
+    """A list of `typed_members` as one compact JSON object."""
+
+    def quoted(text: str) -> str:
+        return f"btrim(to_json(array({text})), '[]')"
+
+    value = f"if(_member.type = 'string', {quoted('_member.value')}, coalesce(_member.value, 'null'))"
+    written = f"transform({typed}, _member -> {quoted('_member.name')} || ':' || {value})"
+    return F.expr(f"'{{' || array_join({written}, ',') || '}}'")
+
+
 def with_members(rows: DataFrame, text: str, name: str = "members") -> DataFrame:
     """Add `members(text)` as a column that is parsed once per row.
 
