@@ -1,15 +1,16 @@
 """What each customer looked at and searched for. A `user_id` narrows a query to one customer at the scan."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import REPORT_DATE
 from tillhouse.functions.json_text import members
-from tillhouse.functions.utc import instant, midnight, utc_hour
+from tillhouse.functions.utc import utc_hour
 from tillhouse.operators import events
 from tillhouse.operators.relational import for_user
+from tillhouse.sources.schema import EVENTS
 from tillhouse.sources.shop import Source, open_shop
 from tillhouse.sources.store import open_store
 
@@ -30,11 +31,9 @@ def last_viewed(
     With `months`, only views from that many months up to the report date count.
     """
     shop = open_shop(spark, source)
-    views = for_user(events.listed_views(shop.events), user_id)
-    if months is not None:
-        start = midnight(f"add_months(DATE '{report_date}', {-int(months)})")
-        end = instant(report_date + timedelta(days=1))
-        views = views.where((F.col("created_at") >= start) & (F.col("created_at") < end))
+    today = f"DATE '{report_date}'"
+    log = shop.events if months is None else shop.on_days(EVENTS.name, f"add_months({today}, {-int(months)})", today)
+    views = for_user(events.listed_views(log), user_id)
     known_skus = shop.sku_products.join(shop.products, "product_id", "semi")
     # Names and long descriptions are fetched for the kept rows only.
     return (

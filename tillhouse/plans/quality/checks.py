@@ -1,7 +1,6 @@
 """Checks that report violations. With `strict`, each raises `CheckFailed` if it finds one."""
 
 from collections import defaultdict
-from collections.abc import Iterator
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,15 +21,6 @@ def _report(report: DataFrame, strict: bool, problem: str, violated: str = "viol
     return report
 
 
-def _fields(table: schema.Table) -> Iterator[tuple[str, schema.Field, str]]:
-    """Every field, also those inside lists: its dotted name, itself, and SQL that gives one row per value."""
-    for field in table.fields:
-        yield f"{table.name}.{field.name}", field, field.name
-        for element in field.elements:
-            path = f"{field.name}.{element.name}"
-            yield f"{table.name}.{path}", element, f"explode({path}) AS {element.name}"
-
-
 def check_orphans(spark: SparkSession, source: Source, strict: bool = False) -> DataFrame:
     """For every foreign key, the number of references and of those without a parent row."""
     shop = open_shop(spark, source)
@@ -41,7 +31,7 @@ def check_orphans(spark: SparkSession, source: Source, strict: bool = False) ->
             # One pass over the largest table removes its repeats for all its foreign keys.
             by_parents = rows.groupBy(*(field.name for field in table.fields if field.parent))
             rows = materialize(by_parents.agg(F.expr(f"count(DISTINCT {table.key}) AS n_checked")), "foreign-keys")
-        for name, field, values in _fields(table):
+        for name, field, values in table.all_fields():
             if field.parent:
                 names.append(name)
                 references[field.parent].append(rows.selectExpr(f"'{name}' AS check_name", values, "n_checked"))
@@ -61,7 +51,7 @@ def check_unique(spark: SparkSession, source: Source, strict: bool = False, keys
     columns = {
         name: shop.table(table.name).selectExpr(values)
         for table in schema.TABLES.values()
-        for name, field, values in _fields(table)
+        for name, field, values in table.all_fields()
         if field.unique or keys and field is table.fields[0]
     }
     columns["carts.cart_items.sku"] = shop.carts.selectExpr("cart_id", "explode(cart_items.sku) AS sku")

@@ -1,7 +1,7 @@
 """The few file system calls that Spark's readers and writers do not offer."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -35,6 +35,15 @@ class Folder:
         """Create an empty file, failing if it exists."""
         self._files.create(self._at(name), False).close()
 
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file, failing if it exists."""
+        with closing(self._files.create(self._at(name), False)) as file:
+            file.write(bytearray(text.encode()))
+
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open(self._at(name))) as file:
+            return bytes(file.readAllBytes()).decode()
+
     def subfolder_until_exit(self, label: str) -> str:
         """Create a subfolder with a new name that lasts until the application ends, and return its path."""
         name = self._create_subfolder(label)

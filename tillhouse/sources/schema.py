@@ -1,6 +1,8 @@
 """The shop's tables with their types, defaults and rules. Readers, loaders and checks all work from these."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from graphlib import TopologicalSorter
 
 MONEY = "decimal(10,2)"
 NOW = "now"
@@ -47,6 +49,14 @@ class Table:
         """The tables that this one refers to, also from within its lists."""
         return {field.parent for outer in self.fields for field in (outer, *outer.elements) if field.parent}
 
+    def all_fields(self) -> Iterator[tuple[str, Field, str]]:
+        """Every field, also those inside lists: its dotted name, itself, and SQL that gives one row per value."""
+        for field in self.fields:
+            yield f"{self.name}.{field.name}", field, field.name
+            for element in field.elements:
+                path = f"{field.name}.{element.name}"
+                yield f"{self.name}.{path}", element, f"explode({path}) AS {element.name}"
+
     def field(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
 
@@ -259,3 +269,12 @@ INCOMING_ROWS = Table(
 # The tables of the relational database, parents before children.
 RELATIONAL = (USERS, SESSIONS, PRODUCTS, VARIANTS, CARTS, ORDERS, ORDER_ITEMS, PAYMENTS, RETURN_ITEMS, EVENTS)
 TABLES = {table.name: table for table in (*RELATIONAL, SPECS, INCOMING_ROWS)}
+
+
+def generations() -> Iterator[tuple[str, ...]]:
+    """The names of the relational tables, in groups that refer only to earlier groups."""
+    tables = TopologicalSorter({table.name: table.parents for table in RELATIONAL})
+    tables.prepare()
+    while ready := tables.get_ready():
+        yield ready
+        tables.done(*ready)

@@ -4,16 +4,21 @@ from collections.abc import Callable
 from functools import cache, partial
 from os import PathLike
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.functions.utc import midnight, utc_date
 from tillhouse.session import apply_scale_settings
 from tillhouse.sources import schema
-from tillhouse.sources.documents import read_as_specs
-from tillhouse.sources.store import Store, no_rows
+from tillhouse.sources.documents import COLLECTION, read_as_specs
+from tillhouse.sources.store import DAY, Store, no_rows
 
 BATCH_BYTES_SETTING = "spark.tillhouse.batchBytes"
 DEFAULT_BATCH_BYTES = 8 * 2**30
 
+# The tables that a warehouse stores by day, each with the time that gives a row its day.
+DATED_BY = {schema.EVENTS.name: "created_at", schema.ORDERS.name: "order_date"}
+
 # The columns that queries most often filter each table by.
 FILE_ORDER = {
     schema.EVENTS.name: ("event_type", "user_id"),
@@ -42,16 +47,31 @@ class Shop:
     events = _table_property(schema.EVENTS)
     incoming_rows = _table_property(schema.INCOMING_ROWS)
 
-    def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        read: Callable[[str], DataFrame],
+        read_days: Callable[[str, Column], DataFrame] | None = None,
+    ):
         apply_scale_settings(spark)
         self.spark = spark
         self.table = cache(read)
+        self._read_days = read_days or (lambda name, _: self.table(name))
 
     @classmethod
     def of(cls, spark: SparkSession, **tables: DataFrame) -> "Shop":
         """A shop made of the caller's DataFrames. Tables that are not given are empty."""
         return cls(spark, lambda name: tables[name] if name in tables else no_rows(spark, schema.TABLES[name].ddl))
 
+    def with_tables(self, **tables: DataFrame) -> "Shop":
+        """The same shop with some tables replaced."""
+        return Shop(self.spark, lambda name: tables[name] if name in tables else self.table(name))
+
+    def on_days(self, name: str, first: str, last: str) -> DataFrame:
+        """The events or orders of a range of UTC days, given as SQL. A warehouse opens no other day's files."""
+        rows, time = self._read_days(name, F.expr(f"{DAY} BETWEEN {first} AND {last}")), F.col(DATED_BY[name])
+        return rows.where((time >= midnight(first)) & (time < midnight(f"date_add({last}, 1)")))
+
     @property
     def sku_products(self) -> DataFrame:
         """The product of every sku."""
@@ -76,7 +96,13 @@ def stream_table(spark: SparkSession, folder: str | PathLike, name: str) -> Data
 
 
 def laid_out(rows: DataFrame, name: str) -> DataFrame:
-    """Sort each file of a warehouse table, so that Parquet's statistics do the work of the database's indexes."""
+    """Divide a warehouse table by day and sort each file, so that scans skip what the database's indexes would.
+
+    Rebalancing gives each day few files, and a busy day several tasks.
+    """
+    if name in DATED_BY:
+        by_day = rows.withColumn(DAY, utc_date(DATED_BY[name])).hint("rebalance", DAY)
+        return by_day.sortWithinPartitions(DAY, *FILE_ORDER[name])
     return rows.sortWithinPartitions(*FILE_ORDER[name]) if name in FILE_ORDER else rows
 
 
@@ -86,9 +112,13 @@ def open_shop(spark: SparkSession, source: Source) -> Shop:
         return source
     warehouse = Store(spark, source)
     if warehouse.exists():
-        return Shop(spark, partial(_read_from_warehouse, warehouse))
+        read = partial(_read_from_warehouse, warehouse)
+        return Shop(spark, read, read)
     return Shop(spark, partial(read_table, spark, source))
 
 
-def _read_from_warehouse(warehouse: Store, name: str) -> DataFrame:
-    return read_as_specs(warehouse) if name == schema.SPECS.name else warehouse.read(name, schema.TABLES[name].ddl)
+def _read_from_warehouse(warehouse: Store, name: str, days: Column | None = None) -> DataFrame:
+    if name == schema.SPECS.name and warehouse.has(COLLECTION):
+        return read_as_specs(warehouse)
+    read = warehouse.read_or_empty if name == schema.INCOMING_ROWS.name else warehouse.read
+    return read(name, schema.TABLES[name].ddl, days=days)

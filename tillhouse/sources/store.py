@@ -3,27 +3,33 @@
 Parquet has no transactions, and `mode("overwrite")` removes the old table before the new one
 exists. So each write goes to a new subfolder, and counts once the marker of its commit exists:
 
-    target/orders/00000003-1f0c9a52-booking.all/part-*.parquet    replaces the earlier subfolders
-    target/orders/00000004-77be01d4-booking.more/part-*.parquet   adds to them
-    target/_commits/00000003-1f0c9a52-booking                     one marker for all tables written
+    target/orders/00000003-1f0c9a52-booking/part-*.parquet
+    target/event_log/00000003-1f0c9a52-booking.by-day/stored_day=2025-03-01/part-*.parquet
+    target/_contents/00000003-1f0c9a52-booking.json    the subfolders of every table after this commit
+    target/_commits/00000003-1f0c9a52-booking          one empty marker for all tables written
 
+Any tool finds the current files by opening the contents that are named like the last marker.
 Nothing is renamed or removed, which also suits object stores. A folder takes one writer at a time.
 """
 
+import json
 import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.session import side_by_side
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.scratch import scratch_path
 
-COMMITS = "_commits"
-REPLACES, ADDS = ".all", ".more"
+COMMITS, CONTENTS = "_commits", "_contents"
+# Rows that have this date column are stored in one folder per day, and read back without it.
+DAY = "stored_day"
+BY_DAY = ".by-day"
 FORMAT_OPTIONS = {
     "parquet": {},
     "text": {},
@@ -37,38 +43,53 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._while_writing: dict[str, list[str]] | None = None
 
     def exists(self) -> bool:
         return self.folder.has(COMMITS)
 
+    def labels(self) -> list[str]:
+        """The labels of all commits, oldest first."""
+        return [name.split("-", 2)[2] for name in self.folder.names_in(COMMITS)]
+
     def has_commit(self, label: str) -> bool:
         """Whether the work named `label` is done, so that a restarted job can skip it."""
-        return any(name.split("-", 2)[2] == label for name in self.folder.names_in(COMMITS))
+        return label in self.labels()
 
     def paths(self, table: str) -> list[str]:
         """The subfolders that make up a table now, oldest first. Any tool can read them."""
-        parts = self.folder.names_in(table)
-        committed = set(self.folder.names_in(COMMITS)) if parts else set()
-        current = []
-        for part in parts:
-            if part.rpartition(".")[0] in committed:
-                current = [part] if part.endswith(REPLACES) else [*current, part]
-        return [f"{self.folder.path}/{table}/{part}" for part in current]
+        is_writing = self._while_writing is not None
+        contents = self._while_writing if is_writing else self._contents_after(self.folder.names_in(COMMITS))
+        return [f"{self.folder.path}/{part}" for part in contents.get(table, [])]
+
+    def superseded(self, table: str) -> list[str]:
+        """A table's other subfolders, from older versions and stopped runs. They are safe to expire between runs."""
+        parts = (f"{self.folder.path}/{table}/{part}" for part in self.folder.names_in(table) if part[:8].isdigit())
+        return sorted(set(parts) - set(self.paths(table)))
 
     def has(self, table: str) -> bool:
         return bool(self.paths(table))
 
-    def read(self, table: str, schema: StructType | str | None = None, file_format: str = "parquet") -> DataFrame:
-        """A table that was written with `replace` or `append`."""
+    def read(
+        self,
+        table: str,
+        schema: StructType | str | None = None,
+        file_format: str = "parquet",
+        days: Column | None = None,
+    ) -> DataFrame:
+        """A table that was written with `replace` or `append`.
+
+        `days` is a condition on `DAY`. Where rows are stored by day, the other days are not opened.
+        """
         paths = self.paths(table)
         if not paths:
             raise FileNotFoundError(f"No table {table} in {self.folder.path}")
-        return self.spark.read.load(paths, file_format, schema, **FORMAT_OPTIONS[file_format])
+        return _load(self.spark, paths, schema, file_format, days)
 
-    def read_or_empty(self, table: str, schema: StructType | str) -> DataFrame:
+    def read_or_empty(self, table: str, schema: StructType | str, days: Column | None = None) -> DataFrame:
         """Like `read`, but a table that was never written has no rows."""
         paths = self.paths(table)
-        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+        return _load(self.spark, paths, schema, "parquet", days) if paths else no_rows(self.spark, schema)
 
     @contextmanager
     def commit(self, label: str = "run") -> Iterator["Commit"]:
@@ -76,8 +97,14 @@ class Store:
         if not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"A commit's label becomes part of a file name, which {label!r} cannot")
         earlier = self.folder.names_in(COMMITS)
-        commit = Commit(self, int(earlier[-1].partition("-")[0]) + 1 if earlier else 1, label)
-        yield commit
+        # As the only writer, the block need not look for newer commits each time that it reads.
+        self._while_writing = self._contents_after(earlier)
+        commit = Commit(self, int(earlier[-1].partition("-")[0]) + 1 if earlier else 1, label, self._while_writing)
+        try:
+            yield commit
+        finally:
+            self._while_writing = None
+        self.folder.write_text(f"{CONTENTS}/{commit.name}.json", json.dumps(commit.contents, indent=1))
         self.folder.touch(f"{COMMITS}/{commit.name}")
 
     def replace(self, table: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
@@ -85,33 +112,55 @@ class Store:
         with self.commit() as commit:
             return commit.replace(table, rows, file_format)
 
+    def _contents_after(self, commits: list[str]) -> dict[str, list[str]]:
+        return json.loads(self.folder.read_text(f"{CONTENTS}/{commits[-1]}.json")) if commits else {}
+
 
 class Commit:
     """Writes that are not visible yet. Each returns the rows that it wrote, read back from the files."""
 
-    def __init__(self, store: Store, number: int, label: str):
+    def __init__(self, store: Store, number: int, label: str, contents: Mapping[str, list[str]]):
         self.store = store
         self.number = number
         self.name = f"{number:08d}-{uuid4().hex[:8]}-{label}"
+        self.contents = dict(contents)
 
     def replace(self, table: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
-        return self._write(table, rows, REPLACES, file_format)
+        return self._write(table, rows, [], file_format)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables that don't depend on each other, side by side."""
         return side_by_side(self.store.spark, lambda name: self.replace(name, tables[name]), tables)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        return self._write(table, rows, ADDS, "parquet")
-
-    def new_path(self, table: str, kind: str = REPLACES) -> str:
-        """Where this commit keeps a table, or something that saves itself, such as a model."""
-        return f"{self.store.folder.path}/{table}/{self.name}{kind}"
-
-    def _write(self, table: str, rows: DataFrame, kind: str, file_format: str) -> DataFrame:
-        path = self.new_path(table, kind)
-        rows.write.save(path, file_format, **FORMAT_OPTIONS[file_format])
-        return self.store.spark.read.load(path, file_format, rows.schema, **FORMAT_OPTIONS[file_format])
+        return self._write(table, rows, self.contents.get(table, []), "parquet")
+
+    def new_path(self, table: str) -> str:
+        """Where something that saves itself, such as a model, replaces a table."""
+        return self._add_part(table, [], "")
+
+    def _add_part(self, table: str, kept: list[str], suffix: str) -> str:
+        self.contents[table] = [*kept, f"{table}/{self.name}{suffix}"]
+        return f"{self.store.folder.path}/{self.contents[table][-1]}"
+
+    def _write(self, table: str, rows: DataFrame, kept: list[str], file_format: str) -> DataFrame:
+        is_by_day = DAY in rows.columns
+        path = self._add_part(table, kept, BY_DAY if is_by_day else "")
+        rows.write.save(path, file_format, partitionBy=DAY if is_by_day else None, **FORMAT_OPTIONS[file_format])
+        return _load(self.store.spark, [path], (rows.drop(DAY) if is_by_day else rows).schema, file_format)
+
+
+def _load(
+    spark: SparkSession, paths: list[str], schema: StructType | str | None, file_format: str, days: Column | None = None
+) -> DataFrame:
+    parts, options = [], FORMAT_OPTIONS[file_format]
+    if whole := [path for path in paths if not path.endswith(BY_DAY)]:
+        parts.append(spark.read.load(whole, file_format, schema, **options))
+    if by_day := [path for path in paths if path.endswith(BY_DAY)]:
+        # The option lets one scan take the days of several subfolders. Without any rows there is no day column.
+        rows = spark.read.load(by_day, file_format, schema, ignoreInvalidPartitionPaths=True, **options)
+        parts.append((rows.where(days) if days is not None and DAY in rows.columns else rows).drop(DAY))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def open_store(spark: SparkSession, target: str | None) -> Store:
