@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import add_file, assert_same, at, rows_of, run_sql, settings, sorted_rows
+from tests.support import add_file, assert_same, at, physical_plan, rows_of, run_sql, settings, sorted_rows
 from tillhouse import Store
 from tillhouse.cli import find_jobs
 from tillhouse.sources.folders import Folder
@@ -16,6 +16,7 @@ from tillhouse.sources.schema import TABLES
 from tillhouse.sources.shop import BATCH_BYTES_SETTING
 from tillhouse.statements import statement
 from tillhouse.streaming.carts import OPEN_CARTS, stream_carts
+from tillhouse.streaming.commerce import match_payments
 
 JOBS = find_jobs()
 FEEDS = {
@@ -118,6 +119,60 @@ def test_a_cart_is_held_until_it_closes_and_corrected_by_a_late_event(spark, sho
     assert rows_of(Store(spark, target).read(OPEN_CARTS)) == []
 
 
+@pytest.mark.parametrize("close_all", [False, True])
+def test_a_cart_waits_for_a_session_that_is_exported_days_late(spark, shop_of, target, close_all):
+    steps = [(2, "cart_add", "2025-03-01"), (2, "checkout", "2025-03-01"), (1, "checkout", "2025-03-20")]
+    shop = shop_of(
+        shop_sessions=[{}],
+        event_log=[
+            {"session_id": session, "event_type": step, "sku": "A", "metadata_json": '{"qty":1}', "created_at": at(day)}
+            for session, step, day in steps
+        ],
+    )
+    assert rows_of(stream_carts(spark, shop, target, close_all=close_all)) == []
+    add_file(Path(shop), "shop_sessions", [{"session_id": 2}])
+    assert rows_of(stream_carts(spark, shop, target, close_all=close_all), "cart_id", "status") == [(2, "converted")]
+    assert rows_of(Store(spark, target).read(OPEN_CARTS)) == []
+
+
+@pytest.mark.parametrize(
+    ("name", "table"), [("stream_recent_views", "latest_views"), ("stream_trending_products", "daily_views")]
+)
+def test_a_batch_reads_nothing_of_users_and_days_that_it_does_not_touch(spark, shop_of, target, name, table):
+    def view(number):
+        return [{"event_id": number, "user_id": number, "sku": "A", "created_at": at(f"2025-03-0{number}")}]
+
+    shop = shop_of(product_variants=[{"sku": "A"}], event_log=view(1))
+    JOBS[name](spark, shop, target)
+    stored = {file: file.read_bytes() for file in Path(target, table).rglob("part-*")}
+    for file in stored:
+        file.write_text("damage made up for the test")
+    add_file(Path(shop), "event_log", view(2))
+    JOBS[name](spark, shop, target)
+    for file, content in stored.items():
+        file.write_bytes(content)
+    assert stored and JOBS[name](spark, shop, target).count() == 2
+
+
+def test_an_order_with_most_of_the_payments_is_split(spark):
+    history = spark.range(200_000, numPartitions=8).selectExpr(
+        "if(id < 1000, id, 7) AS order_id",
+        "if(id < 1000, timestamp_seconds(0), NULL) AS order_date",
+        "if(id < 1000, NULL, timestamp_micros(id)) AS paid_at",
+        "1 AS total_amount",
+        "id AS amount",
+    )
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    with settings(spark, scaled_down):
+        matched = match_payments(history, 15)
+        assert max(row.n_payments for row in matched.collect()) == 199_000
+        assert "skew=true" in physical_plan(matched)
+
+
 def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, shop_of, target):
     shop, store = shop_of(), Store(spark, target)
 

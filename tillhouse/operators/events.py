@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.json_text import member_names, with_members
 from tillhouse.functions.utc import iso_text
-from tillhouse.operators.ordered import top_per_group, with_row_number
+from tillhouse.operators.ordered import with_row_number
 
 NEWEST_FIRST = "created_at DESC NULLS LAST, event_id DESC"
 VIEWS_PER_PAGE = 1000
@@ -69,8 +69,9 @@ def listed_views(events: DataFrame) -> DataFrame:
 
 
 def newest_views(views: DataFrame, n: int) -> DataFrame:
-    """Each user's `n` newest views, numbered in `position`."""
-    return top_per_group(views.distinct(), ["user_id"], NEWEST_FIRST, n)
+    """Each user's `n` newest views, numbered in `position`. Copies tie, so the limit applies before any shuffle."""
+    position = F.expr(f"dense_rank() OVER (PARTITION BY user_id ORDER BY {NEWEST_FIRST})")
+    return views.withColumn("position", position).where(f"position <= {int(n)}").distinct()
 
 
 def view_pages(views: DataFrame, page_size: int = VIEWS_PER_PAGE) -> DataFrame:

@@ -4,7 +4,7 @@ Removes don't commute with adds, so a late event can change any line of a cart.
 are therefore appended to a journal, and a cart is replayed from there when it closes, with the
 batch operators. The live state is the table `open_carts`: one small row per cart, freed at
 hand-over. An event for a cart that was handed over opens it again, and the stored cart is
-corrected.
+corrected. A cart whose session has not been exported yet waits, however long that takes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,17 +14,18 @@ from tillhouse.functions.utc import SECONDS_PER_DAY, plus_seconds
 from tillhouse.operators import carts
 from tillhouse.operators.relational import union_all
 from tillhouse.sources.schema import EVENTS
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialize_with
 from tillhouse.sources.shop import open_shop, stream_table
-from tillhouse.sources.store import Commit, open_store
+from tillhouse.sources.store import Commit, no_rows, open_store
 from tillhouse.streaming.runner import run_stream, stored_near
 from tillhouse.streaming.tables import UpsertTable
 
 JOURNAL, CLOCK, OPEN_CARTS, CLOSED_CARTS = "cart_events", "cart_clock", "open_carts", "closed_carts"
 
-# How long a cart is held after its last event if its session has no end, or has not been exported yet.
+# How long a cart is held after its last event if its session has no end.
 IDLE_SECONDS = 2 * SECONDS_PER_DAY
 
+_CLOCK = "created_at timestamp"
 _OPEN_CARTS = "session_id bigint, has_checkout boolean, last_event_at timestamp"
 _CLOSED_CARTS = """cart_id bigint, user_id bigint, status string, skus array<string>, quantities array<bigint>,
                    closed_at timestamp"""
@@ -46,30 +47,37 @@ def stream_carts(
     closed = UpsertTable(store, CLOSED_CARTS, _CLOSED_CARTS, ["cart_id"])
     activity = carts.cart_activity(stream_table(spark, source, EVENTS.name))
 
-    def hand_over(commit: Commit, closing: DataFrame, *arrived: DataFrame) -> None:
+    def held_after(arrived: DataFrame, clock: DataFrame) -> DataFrame:
+        # Opened anew each time, to see the sessions exported meanwhile.
+        sessions = open_shop(spark, source).sessions
+        return _held_carts(store.read_or_empty(OPEN_CARTS, _OPEN_CARTS), arrived, sessions, clock)
+
+    def hand_over(commit: Commit, held: DataFrame, *arrived: DataFrame) -> None:
+        closing = held.where("is_closing")
         journal = union_all([stored_near(store, JOURNAL, activity.schema, closing, "session_id"), *arrived])
         history = materialize(journal.join(closing, "session_id", "semi"), "closing-carts")
         # A late checkout from before a cart's first add means that there never was a cart.
         maybe_stored = history.where("event_type = 'cart_add'").selectExpr("session_id AS cart_id").distinct()
         closed.upsert(commit, _closed_carts(carts.replay(history, closing).lines), covering=maybe_stored)
+        commit.replace(OPEN_CARTS, held.where("NOT is_closing").select("session_id", "has_checkout", "last_event_at"))
 
     def hold(batch: DataFrame, commit: Commit) -> None:
         arrived = commit.append(JOURNAL, batch)
-        times = store.read_or_empty(CLOCK, "created_at timestamp").unionByName(arrived.select("created_at"))
+        times = store.read_or_empty(CLOCK, _CLOCK).unionByName(arrived.select("created_at"))
         clock = commit.replace(CLOCK, times.selectExpr("max(created_at) AS created_at"))
-        # Opened anew for each batch, to see the sessions exported since the last one.
-        sessions = open_shop(spark, source).sessions
-        held = materialize(_held_carts(store.read_or_empty(OPEN_CARTS, _OPEN_CARTS), arrived, sessions, clock), "held")
-        hand_over(commit, held.where("is_closing AND user_id IS NOT NULL"), arrived)
-        commit.replace(OPEN_CARTS, held.where("NOT is_closing").select("session_id", "has_checkout", "last_event_at"))
+        hand_over(commit, materialize(held_after(arrived, clock), "held"), arrived)
 
     run_stream(activity, hold, store, CLOSED_CARTS, checkpoint, every)
 
-    still_open = store.read_or_empty(OPEN_CARTS, _OPEN_CARTS)
-    if close_all and not still_open.isEmpty():
-        with store.commit("close-all") as commit:
-            hand_over(commit, open_shop(spark, source).sessions.join(still_open, "session_id", "semi"))
-            commit.replace(OPEN_CARTS, still_open.limit(0))
+    # Sessions may have been exported without any new event to start a batch.
+    if store.has(OPEN_CARTS):
+        held = held_after(no_rows(spark, activity.schema), store.read(CLOCK, _CLOCK))
+        if close_all:
+            held = held.withColumn("is_closing", F.expr("user_id IS NOT NULL"))
+        held, any_closing = materialize_with(held, "held", "bool_or(is_closing)")
+        if any_closing:
+            with store.commit("close") as commit:
+                hand_over(commit, held)
     return closed.read()
 
 
@@ -82,7 +90,7 @@ def _held_carts(still_open: DataFrame, arrived: DataFrame, sessions: DataFrame,
         .agg(F.expr("bool_or(has_checkout) AS has_checkout"), F.expr("max(last_event_at) AS last_event_at"))
         .join(sessions.select("session_id", "user_id", "expires_at"), "session_id", "left")
         .withColumn("is_over", F.coalesce("expires_at", plus_seconds("last_event_at", IDLE_SECONDS)) <= clock.scalar())
-        .selectExpr("* EXCEPT (is_over)", "is_over OR has_checkout AND user_id IS NOT NULL AS is_closing")
+        .selectExpr("* EXCEPT (is_over)", "user_id IS NOT NULL AND (is_over OR has_checkout) AS is_closing")
     )
 
 

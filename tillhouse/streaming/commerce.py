@@ -75,26 +75,29 @@ def stream_order_payment_match(
         arrived = commit.append(journal, batch)
         earlier = stored_near(store, journal, arrived.schema, arrived, "order_id")
         history = arrived.unionByName(earlier.join(arrived.select("order_id").distinct(), "order_id", "semi"))
-        matches.upsert(commit, _match_payments(history, minutes))
+        matches.upsert(commit, match_payments(history, minutes))
 
     run_stream(both, match, store, "payment_matches", checkpoint, every)
     return matches.read()
 
 
-def _match_payments(history: DataFrame, minutes: int) -> DataFrame:
+def match_payments(history: DataFrame, minutes: int) -> DataFrame:
+    """From rows that are either an order or a payment, each order with what was paid within `minutes`."""
     orders = history.where("order_date IS NOT NULL").select("order_id", "order_date", "total_amount")
     payments = history.where("paid_at IS NOT NULL").select("order_id", "paid_at", "amount")
-    in_time = "FILTER (WHERE paid_at BETWEEN order_date AND due_at)"
-    return (
-        orders.withColumn("due_at", plus_seconds("order_date", 60 * minutes))
-        .join(payments, "order_id", "left")
-        .groupBy(*orders.columns)
-        .agg(
-            F.expr(f"count(*) {in_time} AS n_payments"),
-            F.expr(f"coalesce(sum(amount) {in_time}, 0) AS paid_amount"),
-            F.expr(f"min(paid_at) {in_time} AS first_paid_at"),
-        )
-        .selectExpr("*", "paid_amount < total_amount AS overdue")
+    # Adaptive execution can split an order with very many payments in an inner join, but not in a left one.
+    paid = (
+        payments.join(orders, "order_id")
+        .where(F.col("paid_at").between(F.col("order_date"), plus_seconds("order_date", 60 * minutes)))
+        .groupBy("order_id")
+        .agg(F.expr("count(*) AS n"), F.expr("sum(amount) AS amount"), F.expr("min(paid_at) AS first_paid_at"))
+    )
+    return orders.join(paid, "order_id", "left").selectExpr(
+        *orders.columns,
+        "coalesce(n, 0) AS n_payments",
+        "coalesce(amount, 0) AS paid_amount",
+        "first_paid_at",
+        "coalesce(amount, 0) < total_amount AS overdue",
     )
 
 

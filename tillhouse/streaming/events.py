@@ -11,7 +11,7 @@ from tillhouse.operators.rules import breaks
 from tillhouse.sources.schema import EVENTS
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.shop import open_shop, stream_table
-from tillhouse.sources.store import Commit, open_store
+from tillhouse.sources.store import DAY, Commit, open_store
 from tillhouse.streaming.runner import maintain_aggregate, run_stream, unseen
 from tillhouse.streaming.tables import MergedTable, UpsertTable
 
@@ -86,20 +86,21 @@ def stream_recent_views(
 ) -> DataFrame:
     """Keep every user's `n` latest viewed skus current.
 
-    The newest of all views are among the newest of each batch, so a user's stored list is all
-    the state there is, and a view that comes again finds itself in it or is too old to matter.
+    The newest of all views are among the newest of each batch, and such lists merge in any order.
+    So a batch adds its own users' lists and reads nobody's.
     """
-    store = open_store(spark, target)
-    lists = UpsertTable(store, "latest_views", _VIEW_LISTS, ["user_id"])
 
-    def merge(batch: DataFrame, commit: Commit) -> None:
-        stored = lists.read(among=batch.select("user_id").distinct())
-        newest = events.newest_views(stored.selectExpr("user_id", "inline(views)").unionByName(batch), n)
-        listed = F.expr("sort_array(collect_list(struct(created_at, event_id, sku)), false) AS views")
-        lists.upsert(commit, newest.groupBy("user_id").agg(listed))
+    def listed(views: DataFrame) -> DataFrame:
+        newest_first = F.expr("sort_array(collect_list(struct(created_at, event_id, sku)), false) AS views")
+        return events.newest_views(views, n).groupBy("user_id").agg(newest_first)
 
+    def merge(lists: DataFrame) -> DataFrame:
+        return listed(lists.selectExpr("user_id", "inline(views)"))
+
+    store = open_store(spark, target)
+    lists = MergedTable(store, "latest_views", _VIEW_LISTS, merge)
     views = events.listed_views(stream_table(spark, source, EVENTS.name))
-    run_stream(views, merge, store, "latest_views", checkpoint, every)
+    run_stream(views, lambda batch, commit: lists.add(commit, listed(batch)), store, lists.name, checkpoint, every)
     return lists.read().selectExpr("user_id", "views.sku AS skus", "views[0].created_at AS last_viewed_at")
 
 
@@ -113,14 +114,15 @@ def stream_trending_products(
 ) -> DataFrame:
     """Keep each day's `k` most viewed products current. A late view counts on its own day, and only once."""
     store = open_store(spark, target)
-    daily = UpsertTable(store, "daily_views", _DAILY_VIEWS, ["view_date", "product_id"])
+    daily = UpsertTable(store, "daily_views", _DAILY_VIEWS, ["view_date", "product_id"], day="view_date")
     trending = UpsertTable(store, "trending_products", _TRENDING, ["view_date", "position"])
 
     def refresh(batch: DataFrame, commit: Commit) -> None:
         fresh = commit.append("counted_views", unseen(batch, "event_id", store, "counted_views"))
         known = fresh.join(open_shop(spark, source).sku_products, "sku")
         added = known.selectExpr(*daily.keys, "1L AS n_views", "true AS has_changed")
-        earlier = daily.read(among=fresh.select("view_date").distinct())
+        touched_days = fresh.selectExpr("collect_set(unix_date(view_date))").first()[0]
+        earlier = daily.read(days=F.unix_date(DAY).isin(touched_days))
         counts = (
             added.unionByName(earlier, allowMissingColumns=True)
             .groupBy(*daily.keys)

@@ -6,30 +6,35 @@ merged table is written out, so that a reader never has more than `MAX_PARTS` pa
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.store import Commit, Store
+from tillhouse.sources.store import DAY, Commit, Store
 
 MAX_PARTS = 32
 
 
 class MergedTable:
-    """A table in which `merge` folds the rows of each key into one, in whatever order they came."""
+    """A table in which `merge` folds the rows of each key into one, in whatever order they came.
 
-    def __init__(self, store: Store, name: str, ddl: str, merge: Callable[[DataFrame], DataFrame]):
-        self.store, self.name, self.ddl, self.merge = store, name, ddl, merge
+    If `day` names a date that is part of the key, the table is stored by it.
+    """
+
+    def __init__(
+        self, store: Store, name: str, ddl: str, merge: Callable[[DataFrame], DataFrame], day: str | None = None
+    ):
+        self.store, self.name, self.ddl, self.merge, self.day = store, name, ddl, merge, day
 
     def add(self, commit: Commit, rows: DataFrame) -> None:
         """Merge in rows that have distinct keys."""
-        if len(self.store.paths(self.name)) < MAX_PARTS:
-            commit.append(self.name, rows)
-        else:
-            commit.replace(self.name, self.merge(rows.unionByName(self.store.read(self.name, self.ddl))))
-
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The whole table, or only the keys that match a row of `among`; the others are not shuffled."""
-        rows = self.store.read_or_empty(self.name, self.ddl)
+        write = commit.append
+        if len(self.store.paths(self.name)) >= MAX_PARTS:
+            write, rows = commit.replace, self.merge(rows.unionByName(self.store.read(self.name, self.ddl)))
+        write(self.name, rows.withColumn(DAY, F.col(self.day)).hint("rebalance", DAY) if self.day else rows)
+
+    def read(self, among: DataFrame | None = None, days: Column | None = None) -> DataFrame:
+        """The whole table, or only the keys that match a row of `among`, on the days that meet a condition on `DAY`."""
+        rows = self.store.read_or_empty(self.name, self.ddl, days)
         if among is not None:
             rows = rows.join(among, among.columns, "semi").select(*rows.columns)
         return self.merge(rows) if len(self.store.paths(self.name)) > 1 else rows
@@ -38,9 +43,9 @@ class MergedTable:
 class UpsertTable:
     """A table in which the row that was written last for a key counts."""
 
-    def __init__(self, store: Store, name: str, ddl: str, keys: Sequence[str]):
+    def __init__(self, store: Store, name: str, ddl: str, keys: Sequence[str], day: str | None = None):
         self.keys = list(keys)
-        self._versions = MergedTable(store, name, f"{ddl}, is_deleted boolean, commit_number bigint", self._newest)
+        self._versions = MergedTable(store, name, f"{ddl}, is_deleted boolean, commit_number bigint", self._newest, day)
 
     def upsert(self, commit: Commit, rows: DataFrame, covering: DataFrame | None = None) -> None:
         """Insert or overwrite one row per key, and delete those of the `covering` keys that have none."""
@@ -49,9 +54,9 @@ class UpsertTable:
             rows = rows.join(covering, self.keys, "full").fillna(True, "is_deleted")
         self._versions.add(commit, rows.selectExpr("*", f"{commit.number}L AS commit_number"))
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The whole table, or only the keys that match a row of `among`."""
-        return self._versions.read(among).where("NOT is_deleted").drop("is_deleted", "commit_number")
+    def read(self, among: DataFrame | None = None, days: Column | None = None) -> DataFrame:
+        """The current rows, narrowed as in `MergedTable.read`."""
+        return self._versions.read(among, days).where("NOT is_deleted").drop("is_deleted", "commit_number")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(F.expr("max_by(struct(*), commit_number) AS newest")).select("newest.*")
