@@ -3,13 +3,15 @@
 from datetime import date
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.utc import instant
 from tillhouse.operators.networks import spread, with_degrees
 from tillhouse.operators.ordered import top_per_group, with_row_number
-from tillhouse.operators.relational import union_all
+from tillhouse.operators.relational import join_summary, union_all
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.shop import Shop, Source, open_shop
 from tillhouse.sources.store import open_store
@@ -17,16 +19,14 @@ from tillhouse.sources.store import open_store
 # How much a contact of each kind says about a customer's interest in the product.
 VIEW_STRENGTH, CART_STRENGTH, PURCHASE_STRENGTH = 1, 2, 3
 
-# A product is linked to this many that a user discovered next, and keeps its strongest links.
-NEARBY_CONTACTS = 3
-RELATED_PRODUCTS = 20
-# Added to a product's count of links, and to its degree, so that a rarely seen product weighs less.
-PRIOR_LINKS = 30
+# Added to a product's degree, so that a rarely seen product weighs less.
 PRIOR_DEGREE = 5
-# A user's fallback ranks are made in blocks of this size, so that no task makes them all.
+# A user's candidate ranks are made in blocks of this size, so that no task makes them all.
 RANKS_PER_ROW = 1024
 # How often the random vectors travel to the users and back.
 POWER_STEPS = 4
+# The group of all products, whose most popular ones fill the lists that would be short.
+WHOLE_CATALOGUE = -1
 
 
 def contacts(shop: Shop) -> DataFrame:
@@ -41,61 +41,62 @@ def contacts(shop: Shop) -> DataFrame:
 
 
 def product_recommendations(
-    spark: SparkSession, source: Source, target: str | None = None, cutoff: date = date(2025, 9, 1), k: int = 10
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    cutoff: date = date(2025, 9, 1),
+    k: int = 10,
+    n_tastes: int = 16,
+    seed: int = 42,
 ) -> DataFrame:
-    """For every user, the `k` products new to them that are most related to those they met before `cutoff`.
+    """For every user, the `k` products new to them that best fit what they met before `cutoff`.
 
-    Popular products fill the lists that would be short. Saves the model, `related_products` and
-    `popular_products`, and the lists, `recommendations`.
+    All contacts go into a vector per product, and products with like vectors form one taste. A
+    product scores the user's contacts with its taste, times its own share of everybody's. Popular
+    products fill the lists that would be short. Saves the model, `product_tastes`, and the lists,
+    `recommendations`.
     """
-    earlier = contacts(open_shop(spark, source)).where(F.col("at") < instant(cutoff))
-    met = materialize(earlier.groupBy("user_id", "product_id").agg(F.expr("min(at) AS at")), "contacts")
-    audiences = met.groupBy("product_id").agg(F.expr("-count(*) AS largest_first"))
-    popular = with_row_number(audiences, [], ["largest_first", "product_id"], "rank", start=0).drop("largest_first")
+    met = _strengths(contacts(open_shop(spark, source)).where(F.col("at") < instant(cutoff)))
+    groups = _tastes(met, n_tastes, seed).selectExpr("product_id", f"explode(array(taste, {WHOLE_CATALOGUE})) AS taste")
+    audiences = met.groupBy("product_id").agg(F.expr("count(*) AS n_users"), F.expr("-count(*) AS largest_first"))
+    products = materialize(with_degrees(groups.join(audiences, "product_id"), ["taste"], "n_users"), "tastes")
+    ranked = with_row_number(products, ["taste"], ["largest_first", "product_id"], "rank", start=0)
 
     with open_store(spark, target).commit("train") as commit:
-        model = commit.replace_all({"related_products": related_products(met), "popular_products": popular})
-        related = met.join(model["related_products"], "product_id")
-        suggested = related.selectExpr("user_id", "related_id AS product_id", "weight")
-        fallback = _ranks_that_suffice(met, k).join(model["popular_products"], "rank")
+        shares = ranked.selectExpr("taste", "rank", "product_id", "n_users / taste_degree AS share")
+        model = commit.replace("product_tastes", shares)
+        interests = met.join(model, "product_id").groupBy("user_id", "taste").agg(F.expr("count(*) AS n_met"))
+        score = f"if(taste = {WHOLE_CATALOGUE}, share - 1, n_met * share) AS score"
+        candidates = _ranks_that_suffice(interests, k).join(model, ["taste", "rank"]).selectExpr("*", score)
         scores = (
-            union_all([suggested, fallback, met.selectExpr("user_id", "product_id", "true AS is_met")])
+            union_all([candidates, met])
             .groupBy("user_id", "product_id")
-            .agg(F.expr("coalesce(sum(weight), double(-min(rank))) AS score"), F.expr("bool_or(is_met) AS is_met"))
-            .where("is_met IS NULL")
+            .agg(F.expr("max(score) AS score"), F.expr("max(strength) AS strength"))
+            .where("strength IS NULL")
         )
         best = top_per_group(scores, ["user_id"], "score DESC, product_id", k)
         return commit.replace("recommendations", best.select("user_id", "position", "product_id", "score"))
 
 
-def related_products(met: DataFrame) -> DataFrame:
-    """For each product, those that users most often discover just before or after it, with their share as `weight`.
+def _strengths(found: DataFrame) -> DataFrame:
+    return materialize(found.groupBy("user_id", "product_id").agg(F.expr("max(strength) AS strength")), "contacts")
 
-    Linking only neighbours in a user's history keeps the work linear, even for an account that
-    has seen the whole catalogue.
-    """
-    history = with_row_number(met, ["user_id"], ["at", "product_id"], "place").drop("at")
-    ahead = history.selectExpr(
-        "user_id", "product_id AS earlier_id", f"explode(sequence(place + 1, place + {NEARBY_CONTACTS})) AS place"
-    )
-    links = (
-        ahead.join(history, ["user_id", "place"])
-        .selectExpr("stack(2, earlier_id, product_id, product_id, earlier_id) AS (product_id, related_id)")
-        .groupBy("product_id", "related_id")
-        .count()
-    )
-    totals = links.groupBy("product_id").agg(F.expr("sum(count) AS total"))
-    strongest = top_per_group(links, ["product_id"], "count DESC, related_id", RELATED_PRODUCTS)
-    weight = f"count / (total + {PRIOR_LINKS}) AS weight"
-    return strongest.join(totals, "product_id").selectExpr("product_id", "related_id", weight)
+
+def _tastes(met: DataFrame, n_tastes: int, seed: int) -> DataFrame:
+    """The `taste` of every product that was met: its cluster by k-means on the embeddings."""
+    points = materialize(_embeddings(met, n_tastes, seed), "embeddings")
+    if points.isEmpty():
+        return points.selectExpr("product_id", "0 AS taste")
+    points = points.withColumn("features", array_to_vector("embedding"))
+    return KMeans(k=n_tastes, seed=seed, maxIter=10, predictionCol="taste").fit(points).transform(points)
 
 
-def _ranks_that_suffice(met: DataFrame, k: int) -> DataFrame:
-    """For a user who met n products, the first n + k popularity ranks: at least k of these are new to them."""
-    last_ranks = met.groupBy("user_id").agg(F.expr(f"count(*) + {k} - 1 AS last"))
+def _ranks_that_suffice(interests: DataFrame, k: int) -> DataFrame:
+    """For a user who met n products of a taste, its first n + k ranks: its best k new ones are among these."""
+    last_ranks = interests.selectExpr("*", f"n_met + {k} - 1 AS last")
     blocks = last_ranks.selectExpr("*", f"explode(sequence(0, last, {RANKS_PER_ROW})) AS first")
     blocks = blocks.repartition("user_id", "first")
-    return blocks.selectExpr("user_id", f"explode(sequence(first, least(first + {RANKS_PER_ROW - 1}, last))) AS rank")
+    return blocks.selectExpr("*", f"explode(sequence(first, least(first + {RANKS_PER_ROW - 1}, last))) AS rank")
 
 
 def product_graph_embeddings(
@@ -107,8 +108,12 @@ def product_graph_embeddings(
     products, found by sending random vectors back and forth along its links (Halko, Martinsson
     and Tropp, SIAM Review 2011). The very first one only measures popularity and is left out.
     """
-    links = contacts(open_shop(spark, source)).groupBy("user_id", "product_id").agg(F.expr("max(strength) AS strength"))
-    links = with_degrees(materialize(links, "contacts"), ["user_id", "product_id"], "strength").selectExpr(
+    embeddings = _embeddings(_strengths(contacts(open_shop(spark, source))), dimensions, seed)
+    return open_store(spark, target).replace("product_embeddings", embeddings)
+
+
+def _embeddings(met: DataFrame, dimensions: int, seed: int) -> DataFrame:
+    links = with_degrees(met, ["user_id", "product_id"], "strength").selectExpr(
         "user_id", "product_id", f"strength / sqrt(user_id_degree * (product_id_degree + {PRIOR_DEGREE})) AS weight"
     )
     links = materialize(links, "weighted-contacts")
@@ -125,12 +130,11 @@ def product_graph_embeddings(
         " + ".join(f"{name} * {weight}D" for name, weight in zip(columns, axis, strict=True))
         for axis in _main_axes(vectors, columns)[1:]
     )
-    embeddings = (
+    return (
         vectors.selectExpr("product_id", f"array({', '.join(axes)}) AS vector")
         .selectExpr("*", "sqrt(aggregate(vector, 0D, (sum, x) -> sum + x * x)) AS length")
         .selectExpr("product_id", "transform(vector, x -> float(coalesce(try_divide(x, length), 0))) AS embedding")
     )
-    return open_store(spark, target).replace("product_embeddings", embeddings)
 
 
 def _main_axes(vectors: DataFrame, columns: list[str]) -> list[list[float]]:
