@@ -32,10 +32,11 @@ def conform(rows: DataFrame, table: Table, now: datetime, keep: Sequence[str] =
 def upsert(current: DataFrame, changes: DataFrame, keys: Sequence[str], now: datetime | None = None) -> DataFrame:
     """The table after inserting or overwriting one change per key, with an `action` column.
 
-    A change sets the columns that it has, nulls included, and leaves the others. The action is
-    inserted, updated or unchanged. Given `now`, inserted rows get it as `created_at`, and
-    inserted and updated rows as `updated_at`.
+    A change sets the columns that it has, nulls included, and leaves the others. Columns keep their
+    types, so the changes must fit them. The action is inserted, updated or unchanged. Given `now`,
+    inserted rows get it as `created_at`, and inserted and updated rows as `updated_at`.
     """
+    changes = changes.select(*(F.col(name).cast(current.schema[name].dataType).alias(name) for name in changes.columns))
     settable = [column for column in changes.columns if column not in keys]
     is_same = " AND ".join(f"_change.{column} <=> {column}" for column in settable)
     paired = current.selectExpr("*", "true AS _stored").join(

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ordered import first_per_group
@@ -23,6 +23,11 @@ def fail_on_rows(offending: DataFrame, problem: str) -> None:
         raise CheckFailed(f"{problem}: {[row.asDict() for row in examples]}")
 
 
+def fit_as_money(*amounts: str) -> Column:
+    """Whether the tables' money type can hold all of the amounts."""
+    return F.expr(" AND ".join(f"try_cast({amount} AS {MONEY}) IS NOT NULL" for amount in amounts))
+
+
 def _breach(field: Field, rule: str, value: str) -> str | None:
     """SQL that is true where `value` breaks the field's rule; None if the field has no such rule."""
     if field.elements:

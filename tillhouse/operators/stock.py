@@ -97,6 +97,12 @@ def units_per_sku(lines: DataFrame) -> DataFrame:
     return lines.where("sku IS NOT NULL").groupBy("sku").agg(F.expr("sum(quantity) AS quantity"))
 
 
+def after_selling(variants: DataFrame, sold: DataFrame) -> DataFrame:
+    """The variants with their `qty_available` lowered by `sold` lines that the stock covered."""
+    left = F.expr("int(qty_available - coalesce(quantity, 0))")
+    return variants.join(units_per_sku(sold), "sku", "left").withColumn("qty_available", left).drop("quantity")
+
+
 def balance(variants: DataFrame, sold: DataFrame, restocked: DataFrame) -> DataFrame:
     """Closing stock of every variant with a stock record, from `sold` and `restocked` rows of sku and quantity.
 

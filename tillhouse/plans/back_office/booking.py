@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tillhouse.operators import carts, orders, stock
 from tillhouse.sources.scratch import materialize
@@ -10,10 +10,13 @@ from tillhouse.sources.shop import Shop
 
 
 class Booking:
-    """The steps of booking a shop's events. A step runs when it is first needed, and only once."""
+    """The steps of booking a shop's events. A step runs when it is first needed, and only once.
 
-    def __init__(self, shop: Shop):
-        self.shop = shop
+    `is_due` may narrow the carts by their `checkout_ts` and their session's `expires_at`.
+    """
+
+    def __init__(self, shop: Shop, is_due: Column | str = "true"):
+        self.shop, self.is_due = shop, is_due
 
     @cached_property
     def replay(self) -> carts.Replay:
@@ -22,7 +25,7 @@ class Booking:
 
     @cached_property
     def cart_lines(self) -> DataFrame:
-        return materialize(self.replay.lines, "cart-lines")
+        return materialize(self.replay.lines.where(self.is_due), "cart-lines")
 
     @cached_property
     def allocated(self) -> DataFrame:

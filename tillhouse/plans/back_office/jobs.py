@@ -1,15 +1,16 @@
 """The back office, step by step and as one run."""
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import carts, orders, stock
 from tillhouse.operators.merge import upsert
 from tillhouse.operators.relational import tally, union_all
-from tillhouse.operators.rules import fail_on_rows
+from tillhouse.operators.rules import fail_on_rows, fit_as_money
 from tillhouse.plans.back_office.booking import Booking
 from tillhouse.session import side_by_side
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.shop import Source, open_shop
 from tillhouse.sources.store import open_store
 
@@ -75,22 +76,27 @@ def checkout_run(spark: SparkSession, source: Source, target: str | None = None)
 def returns_settlement(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Work out the refund and restocking fee of every waiting return line, and return these settlements.
 
-    Stores the return lines with the amounts merged in, and the units that go back on the shelf.
-    A settled line loses its fee rate, which is what marked it as waiting, so it is never settled again.
+    Stores the return lines with the amounts merged in, all settlements so far, and the units that
+    these put back on the shelf. A settled line loses its fee rate, which is what marked it as
+    waiting, so it is never settled again. One whose amounts the table cannot hold keeps waiting,
+    and goes to the quarantine. Source and target may be the same warehouse.
     """
-    shop = open_shop(spark, source)
-    settled = materialize(orders.settle_returns(shop.return_items, shop.order_items, shop.variants), "settlements")
-    amounts = settled.selectExpr(
-        "return_item_id", "refund_amount", "restocking_fee", "CAST(NULL AS decimal(3,2)) AS fee_rate"
-    )
-    with open_store(spark, target).commit("returns") as commit:
+    shop, store = open_shop(spark, source), open_store(spark, target)
+    settled = orders.settle_returns(shop.return_items, shop.order_items, shop.variants)
+    earlier = store.read_or_empty("settlements", settled.schema).join(settled, "return_item_id", "anti")
+    with store.commit("returns") as commit:
+        ledger = commit.replace("settlements", union_all([settled.selectExpr("*", "true AS is_latest"), earlier]))
+        fits = fit_as_money("refund_amount", "restocking_fee")
+        latest = ledger.where("is_latest").drop("is_latest")
+        amounts = latest.where(fits).selectExpr("return_item_id", "refund_amount", "restocking_fee", "NULL AS fee_rate")
         commit.replace_all(
             {
                 "return_items": upsert(shop.return_items, amounts, ["return_item_id"]).drop("action"),
-                "units_restocked": stock.units_per_sku(settled.where("restocked")),
+                "quarantine/settlements": latest.where(~fits).selectExpr("*", "'amount_too_large' AS refusal"),
+                "units_restocked": stock.units_per_sku(ledger.where(fits).where("restocked")),
             }
         )
-    return settled
+    return latest
 
 
 def inventory_update(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -111,26 +117,28 @@ def inventory_update(spark: SparkSession, source: Source, target: str | None = N
 def shop_full_run(spark: SparkSession, source: Source, target: str | None = None, run_id: str = "full") -> DataFrame:
     """Book orders, settle returns, update the stock and verify the result; report rows and a total per table.
 
-    Each stage is one commit. Started again with the same `run_id`, the job skips the stages that
-    are done; a new `run_id` does all of them anew.
+    Each stage is one commit. A run that stopped before it was verified skips, when it is started again
+    with the same `run_id`, the stages that are done. Any other run does all of them anew.
     """
     shop, store = open_shop(spark, source), open_store(spark, target)
+    done = set(takewhile(lambda label: not label.endswith("-verified"), reversed(store.labels())))
 
-    if not store.has_commit(f"{run_id}-orders"):
+    if f"{run_id}-orders" not in done:
         with store.commit(f"{run_id}-orders") as commit:
             booked = Booking(shop).tables()
             commit.replace_all({name: rows for name, rows in booked.items() if name not in PARENTS})
             commit.replace_all({name: booked[name] for name in PARENTS})
-    if not store.has_commit(f"{run_id}-returns"):
+    if f"{run_id}-returns" not in done:
         with store.commit(f"{run_id}-returns") as commit:
             commit.replace("return_items", orders.settle_returns(shop.return_items, shop.order_items, shop.variants))
-    if not store.has_commit(f"{run_id}-stock"):
+    if f"{run_id}-stock" not in done:
         with store.commit(f"{run_id}-stock") as commit:
             restocked = store.read("return_items").where("restocked")
             commit.replace("inventory", stock.balance(shop.variants, store.read("order_items"), restocked))
 
-    stored = side_by_side(spark, store.read, CONTROL_TOTALS)
-    verify_booking(stored)
+    with store.commit(f"{run_id}-verified"):
+        stored = side_by_side(spark, store.read, CONTROL_TOTALS)
+        verify_booking(stored)
     figures = {
         name: stored[name].selectExpr("1L AS n_rows", f"CAST({figure} AS decimal(24,2)) AS control_total")
         for name, figure in CONTROL_TOTALS.items()
