@@ -103,6 +103,28 @@ def test_the_spec_collection_is_replaced_by_nested_documents(spark, shop_of, tar
     assert rows_of(open_shop(spark, target).specs) == [(2, "A", None, '{"size":42,"soft":true}', at("2025-01-01"))]
 
 
+def test_a_foreign_export_of_specs_is_imported_for_the_graph_build(spark, tmp_path, target):
+    refused = ['{"_id": 1, "sku": "A", "attributes": {"size"', '{"_id": 2, "sku": ""}']
+    lines = [
+        '{"sku": "A", "_id": 9, "updated_at": {"$date": "2025-03-01T00:00:00Z"}, "attributes": {"old": true}}',
+        '{"_id": {"$numberLong": "3"}, "sku": "A", "updated_at": {"$date": {"$numberLong": "1740787200500"}},'
+        ' "attributes": {"size": 1, "tags": [0.10], "size": "L"}}',
+        '{"_id": {"$oid": "00000000000002a123456789"}, "sku": "B", "attributes": "{\\"a\\": 1}"}',
+    ]
+    (tmp_path / "export").mkdir()
+    (tmp_path / "export" / "specs.json").write_text("\n".join(refused + lines))
+    moment = at("2025-03-01T00:00:00.5")
+    assert sorted_rows(jobs.import_spec_export(spark, tmp_path / "export", target).drop("category")) == [
+        ("A", "size", "L", "string", 3, moment),
+        ("A", "tags", "[0.10]", "array", 3, moment),
+        ("B", None, None, None, 42, None),
+    ]
+    stored = sorted_rows(open_shop(spark, target).specs, "sku", "attributes_json")
+    assert stored == [("A", '{"tags":[0.10],"size":"L"}'), ("B", "{}")]
+    quarantine = Store(spark, target).read("quarantine/spec_documents")
+    assert sorted_rows(quarantine) == list(zip(refused, ["bad_json", "no_sku"]))
+
+
 def test_signups_keep_their_ids_when_more_arrive(spark, shop_of, target):
     first = [signup(5, "b@x"), signup(6, "old@x"), signup(7, "B@x", address={"zip": "007"}), signup(8, "b@x")]
     shop = shop_of(shop_users=[{"user_id": 40, "email": "old@x"}], incoming_rows=first + first)

@@ -1,9 +1,13 @@
 """The database extract against an embedded database, and publishing against clients that write to files."""
 
 import json
+import re
 import sys
+import time
 from functools import partial
+from itertools import accumulate
 from pathlib import Path
+from types import SimpleNamespace
 from uuid import uuid4
 
 import pytest
@@ -11,7 +15,8 @@ from pyspark import cloudpickle
 
 from tests.support import at, frame, rows_of, run_sql, sorted_rows
 from tillhouse import open_shop
-from tillhouse.plans.loading.servers import extract_database, publish_to_live_stores
+from tillhouse.operators import events
+from tillhouse.plans.loading.servers import extract_database, publish_to_live_stores, refresh_live_stores
 from tillhouse.sources import live_stores
 from tillhouse.sources.database import DATABASE_TABLES, Database
 from tillhouse.statements import statement
@@ -22,20 +27,29 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 class RecordingClient:
     """Answers like the three kinds of client, and notes each batch in a file of its own."""
 
-    def __init__(self, folder):
-        self.folder, self.queued = Path(folder), []
+    def __init__(self, folder, held=None):
+        self.folder, self.held, self.queued, self.opened = Path(folder), held or {}, [], time.time()
 
     def _note(self, kind, **call):
-        (self.folder / f"{kind}-{uuid4().hex}").write_text(json.dumps(call))
+        (self.folder / f"{kind}-{time.time_ns()}-{uuid4().hex}").write_text(json.dumps(call))
 
     def execute_query(self, query, batch=None):
         self._note("graph", query=query, batch=batch)
 
+    def session(self):
+        return SimpleNamespace(run=self._run, close=lambda: None)
+
+    def _run(self, query, number, n_slices):
+        return self.held.get(re.search(r"item:(\w+)", query)[1], [])[number::n_slices]
+
     def get_default_database(self):
         return self
 
-    def command(self, name, collection, updates, ordered):
-        self._note("documents", updates=updates)
+    def get_collection(self, name):
+        return SimpleNamespace(find=lambda query, _: [] if query["$expr"]["$eq"][1] else self.held.get(name, []))
+
+    def command(self, name, collection, ordered, updates=(), deletes=()):
+        self._note("documents", updates=updates, deletes=deletes)
         return {"writeErrors": ["too large"]} if collection == "full" else {"ok": 1}
 
     def pipeline(self, transaction):
@@ -48,16 +62,23 @@ class RecordingClient:
     def rpush(self, key, *values):
         self.queued.append((key, values))
 
+    def rename(self, key, new_key):
+        self.queued.append((key, new_key))
+
+    def expire(self, key, seconds=None):
+        pass
+
+    persist = expire
+
     def execute(self):
         self._note("cache", commands=self.queued)
 
     def close(self):
-        pass
+        self._note("connection", changes=[(self.opened, 1), (time.time(), -1)])
 
 
 def calls(folder, kind):
-    files = sorted(folder.glob(f"{kind}-*"), key=lambda file: file.stat().st_mtime_ns)
-    return [json.loads(file.read_text()) for file in files]
+    return [json.loads(file.read_text()) for file in sorted(folder.glob(f"{kind}-*"))]
 
 
 def test_publishing_sends_everything_in_batches_that_can_be_repeated(spark, messy_shop, tmp_path):
@@ -84,6 +105,45 @@ def test_publishing_sends_everything_in_batches_that_can_be_repeated(spark, mess
     assert cache == dict(rows_of(run_sql(messy_shop, statement("recent_views")), "cache_key", "skus"))
 
 
+def test_a_refresh_removes_what_is_gone_within_the_connection_limit(spark, shop_of, tmp_path_factory):
+    shop = shop_of(
+        products=[{"status": "active"}, {"status": "discontinued"}],
+        product_variants=[{"sku": sku, "product_id": number, "status": "active"} for number, sku in enumerate("AB", 1)],
+        product_specs=[{"sku": "A"}],
+    )
+    held = {
+        "Product": [{"product_id": 1}, {"product_id": 2}],
+        "OF_PRODUCT": [{"sku": "A", "product_id": 1}, {"sku": "B", "product_id": 2}],
+        "product_specs": [{"sku": "A", "doc_id": 1}, {"sku": "B", "doc_id": 7}],
+    }
+    graph, documents = (tmp_path_factory.mktemp("store") for _ in range(2))
+    clients = [partial(RecordingClient, folder, held) for folder in (graph, documents, documents)]
+    removed = sorted_rows(refresh_live_stores(spark, shop, live_stores.LiveStores(*clients, connections=2)))
+    assert removed == [("OF_PRODUCT", "B", "edge"), ("Product", "2", "vertex"), ("product_specs", "7", "document")]
+
+    deleted = [call["batch"] for call in calls(graph, "graph") if "DELETE" in call["query"]]
+    assert deleted == [held["OF_PRODUCT"][1:], held["Product"][1:]]
+    withdrawn = [delete["q"] for call in calls(documents, "documents") for delete in call["deletes"]]
+    assert withdrawn == held["product_specs"][1:]
+    changes = sorted(change for call in calls(graph, "connection") for change in call["changes"])
+    assert max(accumulate(step for _, step in changes)) <= 2
+
+
+def test_a_long_list_arrives_whole_in_bounded_pieces_also_after_a_failed_try(spark, tmp_path):
+    views = spark.range(2500).selectExpr("1L AS user_id", "timestamp(0) AS created_at", "id AS event_id", "id AS sku")
+    pages = events.view_pages(views).selectExpr("cache_key AS key", "page", "skus AS values")
+    live_stores.LiveStores(None, None, partial(RecordingClient, tmp_path), batch_rows=1).put_lists(pages)
+
+    cache, sent = {}, calls(tmp_path, "cache")
+    for key, argument in (command for call in sent[:2] + sent for command in call["commands"]):
+        if isinstance(argument, str):
+            cache[argument] = cache.pop(key)
+        else:
+            assert len(argument or []) <= events.VIEWS_PER_PAGE
+            cache[key] = [] if argument is None else cache[key] + argument
+    assert cache == {"user:1:recent_views": list(reversed(range(2500)))}
+
+
 def test_refused_documents_fail_the_task(tmp_path):
     with pytest.raises(RuntimeError, match="too large"):
         live_stores.replace_documents("full")(RecordingClient(tmp_path), [{"sku": "A", "document": "{}"}])

@@ -11,7 +11,11 @@ def with_attributes(specs: DataFrame) -> DataFrame:
     return with_members(specs, "attributes_json", "attributes")
 
 
+def newest_specs(specs: DataFrame) -> DataFrame:
+    """The newest document of every sku. Older documents never fill its gaps."""
+    return first_per_group(specs.where("sku != ''"), ["sku"], "updated_at DESC NULLS LAST, doc_id DESC")
+
+
 def current_specs(specs: DataFrame) -> DataFrame:
-    """The newest document of every sku, with its `attributes`. Older documents never fill its gaps."""
-    newest = first_per_group(specs.where("sku != ''"), ["sku"], "updated_at DESC NULLS LAST, doc_id DESC")
-    return with_attributes(newest)
+    """The `newest_specs` with their `attributes`."""
+    return with_attributes(newest_specs(specs))

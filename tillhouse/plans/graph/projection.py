@@ -1,5 +1,7 @@
 """The graph's vertex and edge tables, one by one and all together."""
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,9 +10,10 @@ from tillhouse.operators.events import lowest_events
 from tillhouse.operators.merge import COUNT_CHANGED, upsert
 from tillhouse.operators.relational import count_rows, union_all
 from tillhouse.operators.rules import fail_on_rows, repeated_values
-from tillhouse.sources.scratch import materialize_with
+from tillhouse.session import side_by_side
+from tillhouse.sources.scratch import materialize, materialize_with
 from tillhouse.sources.shop import Shop, Source, open_shop
-from tillhouse.sources.store import open_store
+from tillhouse.sources.store import Commit, open_store
 
 
 def graph_customer_vertices(spark: SparkSession, source: Source) -> DataFrame:
@@ -75,26 +78,44 @@ def graph_returned_edges(spark: SparkSession, source: Source) -> DataFrame:
     return graph.returned_edges(shop.return_items, shop.order_items, shop.orders, shop.users, shop.variants)
 
 
-def graph_tables(shop: Shop, enrich: bool = True, event_limit: int | None = None) -> dict[str, DataFrame]:
+def graph_tables(shop: Shop, enrich: bool = True) -> dict[str, DataFrame]:
     """The seven edge and four vertex tables by name, largest first. Nothing is computed until one is used."""
-    events = lowest_events(shop.events, event_limit).drop("position") if event_limit else shop.events
     of_product = graph.of_product_edges(shop.variants, shop.products)
-    cart_edges = graph.cart_edges(events, shop.users, shop.variants)
     return {
-        "VIEWED": graph.viewed_edges(events, shop.users, of_product),
-        "SEARCHED": graph.searched_edges(events, shop.users),
-        "ADDED_TO_CART": cart_edges.where("edge_type = 'ADDED_TO_CART'").drop("edge_type"),
-        "REMOVED_FROM_CART": cart_edges.where("edge_type = 'REMOVED_FROM_CART'").drop("edge_type"),
+        "VIEWED": graph.viewed_edges(shop.events, shop.users, of_product),
+        "SEARCHED": graph.searched_edges(shop.events, shop.users),
+        **_by_edge_type(graph_cart_edges(shop.spark, shop)),
         "PURCHASED": graph_purchased_edges(shop.spark, shop),
         "RETURNED": graph_returned_edges(shop.spark, shop),
         "OF_PRODUCT": of_product,
-        "SearchTerm": graph.search_term_vertices(graph.customer_searches(events, shop.users)),
+        "SearchTerm": graph_search_term_vertices(shop.spark, shop),
         "Customer": graph.customer_vertices(shop.users),
         "Variant": graph.variant_vertices(shop.variants, shop.specs if enrich else None),
         "Product": graph.product_vertices(shop.products),
     }
 
 
+def write_graph(shop: Shop, commit: Commit, enrich: bool = True) -> dict[str, DataFrame]:
+    """Replace all `graph_tables`, reading each kind of event once, and return them as stored."""
+    tables = graph_tables(shop, enrich)
+
+    def write(name: str) -> dict[str, DataFrame]:
+        if name == "ADDED_TO_CART":
+            return commit.replace_all(_by_edge_type(materialize(graph_cart_edges(shop.spark, shop), "cart-edges")))
+        stored = {name: commit.replace(name, tables[name])}
+        if name == "SEARCHED":
+            stored["SearchTerm"] = commit.replace("SearchTerm", graph.search_term_vertices(stored[name]))
+        return stored
+
+    leading = [name for name in tables if name not in ("REMOVED_FROM_CART", "SearchTerm")]
+    return dict(ChainMap(*side_by_side(shop.spark, write, leading).values()))
+
+
+def _by_edge_type(cart_edges: DataFrame) -> dict[str, DataFrame]:
+    names = "ADDED_TO_CART", "REMOVED_FROM_CART"
+    return {name: cart_edges.where(f"edge_type = '{name}'").drop("edge_type") for name in names}
+
+
 def graph_edge_list(spark: SparkSession, source: Source) -> DataFrame:
     """All edges in one table, as graph tools take it: `src` and `dst` like Customer:7, with parallel edges counted."""
     tables = graph_tables(open_shop(spark, source), enrich=False)
@@ -116,11 +137,11 @@ def graph_build(
     All eleven tables appear in one commit, and only if no vertex key repeats; a run that stops
     leaves the earlier graph in place. `event_limit` builds a trial graph from the first events.
     """
-    tables = graph_tables(open_shop(spark, source), enrich, event_limit)
+    shop = open_shop(spark, source)
+    if event_limit:
+        shop = shop.with_tables(event_log=lowest_events(shop.events, event_limit).drop("position"))
     with open_store(spark, target).commit("graph") as commit:
-        stored = commit.replace_all({name: rows for name, rows in tables.items() if name != "SearchTerm"})
-        # Taking the terms from the stored edges saves a scan of the event log.
-        stored["SearchTerm"] = commit.replace("SearchTerm", graph.search_term_vertices(stored["SEARCHED"]))
+        stored = write_graph(shop, commit, enrich)
         _require_unique_keys({label: stored[label] for label in graph.VERTEX_KEYS})
     kind = F.when(F.col("name").isin(*graph.VERTEX_KEYS), "vertex").otherwise("edge")
     return count_rows(stored, "name").select("name", kind.alias("kind"), "n_rows")

@@ -1,21 +1,21 @@
 """Jobs that load tables and apply incoming rows to them."""
 
 from datetime import datetime
-from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import RUN_TIME
+from tillhouse.functions.json_text import object_text
 from tillhouse.operators import changes
 from tillhouse.operators.folding import unfold_exports
 from tillhouse.operators.merge import COUNT_CHANGED, conform, upsert
 from tillhouse.operators.relational import count_rows, tally, union_all
 from tillhouse.operators.rules import one_row_per_key, with_refusal
-from tillhouse.operators.specs import current_specs
+from tillhouse.operators.specs import current_specs, newest_specs
 from tillhouse.session import side_by_side
 from tillhouse.sources import schema
-from tillhouse.sources.documents import read_documents, write_documents
+from tillhouse.sources.documents import COLLECTION, as_documents, read_documents, read_export, write_documents
 from tillhouse.sources.dumps import read_dump
 from tillhouse.sources.scratch import materialize, materialize_with
 from tillhouse.sources.shop import Source, laid_out, open_shop
@@ -36,7 +36,6 @@ def shop_initial_load(spark: SparkSession, source: Source, target: str | None =
     A warehouse that has rows is left alone, unless `reset` empties its tables first.
     """
     shop, warehouse = open_shop(spark, source), open_store(spark, target)
-    tables = {table.name: table for table in schema.RELATIONAL}
     if reset:
         reset_warehouse(warehouse)
     _require_empty(warehouse)
@@ -44,22 +43,20 @@ def shop_initial_load(spark: SparkSession, source: Source, target: str | None =
     with warehouse.commit("load") as commit:
 
         def load(name: str) -> DataFrame:
-            table, read = tables[name], shop.table(name)
+            table, read = schema.TABLES[name], shop.table(name)
             checked = with_refusal(one_row_per_key(read, table), table)
             refused = commit.replace(f"quarantine/{name}", checked.where("refusal IS NOT NULL"))
             loaded = commit.append(name, laid_out(checked.where("refusal IS NULL").drop("refusal"), name))
-            counted = {"n_read": read, "n_refused": refused, "n_loaded": loaded}
+            keys = read.select(table.key).distinct()
+            counted = {"n_read": read, "n_keys": keys, "n_refused": refused, "n_loaded": loaded}
             return union_all(rows.selectExpr(f"1L AS {count}") for count, rows in counted.items())
 
         outcomes = {}
-        parents_first = TopologicalSorter({name: table.parents for name, table in tables.items()})
-        parents_first.prepare()
-        while ready := parents_first.get_ready():
-            outcomes |= side_by_side(spark, load, ready)
-            parents_first.done(*ready)
+        for generation in schema.generations():
+            outcomes |= side_by_side(spark, load, generation)
 
     return tally(outcomes, "table_name").selectExpr(
-        "table_name", "n_read", "n_read - n_refused - n_loaded AS n_repeated", "n_refused", "n_loaded"
+        "table_name", "n_read", "n_read - n_keys AS n_repeated", "n_refused", "n_loaded"
     )
 
 
@@ -111,6 +108,22 @@ def spec_collection_refresh(spark: SparkSession, source: Source, target: str | N
     )
 
 
+def import_spec_export(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Replace the stored spec documents by the newest of each sku in a folder of the document store's JSON lines.
+
+    Returns one row per document and attribute, with the value's JSON type. Lines that are no JSON
+    object or name no sku go to the quarantine with their text.
+    """
+    lines = materialize(read_export(spark, source), "spec-export")
+    kept = materialize(newest_specs(lines.where("refusal IS NULL").drop("line", "refusal")), "spec-documents")
+    written = kept.withColumn("attributes_json", object_text("attributes"))
+    with open_store(spark, target).commit("import") as commit:
+        commit.replace(f"quarantine/{COLLECTION}", lines.where("refusal IS NOT NULL").select("line", "refusal"))
+        commit.replace(COLLECTION, as_documents(written).select("document"), "text")
+    attributes = "inline_outer(attributes) AS (attribute, value, value_type)"
+    return kept.selectExpr("sku", attributes, "doc_id", "category", "updated_at")
+
+
 def signup_load(spark: SparkSession, source: Source, target: str | None = None, now: datetime = RUN_TIME) -> DataFrame:
     """Append new accounts and their addresses with gap-free ids, and return all that were ever added.
 

@@ -1,9 +1,9 @@
 """The spec collection as JSON lines, the form that document stores import and export."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.json_text import compact
+from tillhouse.functions.json_text import as_integer, compact, typed_members
 from tillhouse.sources.schema import SPECS
 from tillhouse.sources.store import FORMAT_OPTIONS, Store
 
@@ -12,15 +12,14 @@ DOCUMENT_SCHEMA = "sku string, doc_id bigint, category string, updated_at timest
 
 
 def as_documents(specs: DataFrame) -> DataFrame:
-    """Each of the `current_specs` as its `sku` and one line of JSON, `document`.
+    """Each of the `current_specs` as its `sku`, `doc_id` and one line of JSON, `document`.
 
     The attributes are nested as they were written, so numbers and booleans keep their types.
     """
     envelope = F.to_json(F.struct("sku", "doc_id", "category", "updated_at"), FORMAT_OPTIONS["json"])
     attributes = F.when(F.expr("attributes IS NOT NULL"), compact("attributes_json")).otherwise("{}")
-    return specs.select("sku", envelope.alias("envelope"), attributes.alias("attributes")).selectExpr(
-        "sku", """concat(left(envelope, length(envelope) - 1), ',"attributes":', attributes, '}') AS document"""
-    )
+    document = """concat(left(envelope, length(envelope) - 1), ',"attributes":', attributes, '}') AS document"""
+    return specs.withColumns({"envelope": envelope, "attributes": attributes}).selectExpr("sku", "doc_id", document)
 
 
 def write_documents(store: Store, specs: DataFrame) -> None:
@@ -37,3 +36,37 @@ def read_as_specs(store: Store) -> DataFrame:
     """The stored collection in the shape of the exported spec table."""
     documents = store.read(COLLECTION, SPECS.ddl.replace("attributes_json", "attributes"), "json")
     return documents.toDF(*SPECS.columns)
+
+
+def read_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of a document store's export, with `attributes` as `typed_members`, or a `refusal` and the raw `line`.
+
+    Ids and times may be plain, or in the store's extended JSON. An object id gives its leading
+    digits, which follow the order of insertion.
+    """
+
+    def wrapped(name: str, *wrappers: str) -> str:
+        path = "".join(f"['${wrapper}']" for wrapper in wrappers)
+        return f"""get_json_object(document['{name}'].value, "${path}")"""
+
+    by_name = F.map_from_entries(F.transform(typed_members("line"), lambda member: F.struct(member["name"], member)))
+    lines = spark.read.text(str(folder), recursiveFileLookup=True).toDF("line")
+    documents = lines.withColumn("document", F.explode(F.array(by_name))).selectExpr(
+        "*",
+        f"""coalesce({wrapped("_id", "numberLong")}, conv(left({wrapped("_id", "oid")}, 15), 16, 10),
+                     document['_id'].value) AS id""",
+        f"""coalesce({wrapped("updated_at", "date", "numberLong")}, {wrapped("updated_at", "date")},
+                     document['updated_at'].value) AS moment""",
+        "if(document['attributes'].type = 'object', document['attributes'].value, NULL) AS attributes_json",
+        """CASE WHEN document IS NULL THEN 'bad_json' WHEN coalesce(document['sku'].value, '') = '' THEN 'no_sku' END
+           AS refusal""",
+    )
+    milliseconds = r"if(moment RLIKE r'\A-?\d{1,15}\z', bigint(moment), NULL)"
+    return documents.select(
+        as_integer("id", "bigint").alias("doc_id"),
+        *(F.col("document")[name]["value"].alias(name) for name in ("sku", "category")),
+        F.expr(f"coalesce(timestamp_millis({milliseconds}), try_cast(moment AS timestamp)) AS updated_at"),
+        typed_members("attributes_json").alias("attributes"),
+        "refusal",
+        F.expr("if(refusal IS NULL, NULL, line) AS line"),
+    )

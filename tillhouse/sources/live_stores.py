@@ -1,7 +1,7 @@
-"""Sending tables to the graph, document and cache servers, in batches, from the executors.
+"""Keeping the graph, document and cache servers in step with tables, in batches, from the executors.
 
-Every command sets a key to its final value, so a task that Spark runs again, or a whole rerun,
-leaves the servers as one run would. The clients are the caller's; this module imports none.
+Every command sets an item to its final value or removes it, so a task that Spark runs again, or a
+whole rerun, leaves the servers as one run would. The clients are the caller's; this module imports none.
 """
 
 import json
@@ -13,19 +13,42 @@ from itertools import chain, islice
 from typing import Any
 
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tillhouse.operators.graph import EDGE_ENDS, VERTEX_KEYS
+from tillhouse.sources.schema import SPECS
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# How long the half-built list of a task that died stays in the cache.
+STAGING_SECONDS = 86400
+
 Connect = Callable[[], Any]
 Send = Callable[[Any, list[dict]], None]
+# Yields the identities that a client finds in one of so many slices of a store.
+Scan = Callable[[Any, int, int], Iterator[dict]]
+
+
+def identity_of(name: str) -> list[str]:
+    """The columns that identify an item of a vertex label, an edge type or the spec collection. Edge targets lead."""
+    if name in EDGE_ENDS:
+        source, target, parallel = EDGE_ENDS[name]
+        return [VERTEX_KEYS[target], VERTEX_KEYS[source], *filter(None, [parallel])]
+    return ["sku", "doc_id"] if name == SPECS.name else [VERTEX_KEYS[name]]
 
 
 @dataclass(frozen=True)
 class LiveStores:
-    """Functions that open a client on an executor: for Neo4j, for MongoDB with a default database, and for Redis."""
+    """Functions that open a client on an executor: for Neo4j, for MongoDB with a default database, and for Redis.
+
+    Each method uses at most `connections` clients at once. Those that send return the numbers of
+    rows and batches sent.
+    """
 
     graph: Connect
     documents: Connect
@@ -33,9 +56,54 @@ class LiveStores:
     connections: int = 8
     batch_rows: int = 5000
 
-
-def send_batches(rows: DataFrame, connect: Connect, send: Send, connections: int, batch_rows: int) -> tuple[int, int]:
-    """Send all rows over at most `connections` clients, and return the numbers of rows and batches sent."""
+    def prepare(self) -> None:
+        """Declare each label's key unique, which also indexes it for the merges."""
+        with closing(self.graph()) as graph:
+            for label, key in VERTEX_KEYS.items():
+                graph.execute_query(f"CREATE CONSTRAINT IF NOT EXISTS FOR (v:{label}) REQUIRE v.{key} IS UNIQUE")
+
+    def put(self, name: str, rows: DataFrame) -> tuple[int, int]:
+        """Insert or overwrite vertices, edges or documents."""
+        if name == SPECS.name:
+            return self._send_in_order(name, rows, self.documents, replace_documents(name))
+        return self._send_in_order(name, rows, self.graph, _graph_command(_merging(name)))
+
+    def remove(self, name: str, identities: DataFrame) -> tuple[int, int]:
+        """Remove vertices with their edges, edges or documents, if they are there."""
+        if name == SPECS.name:
+            return self._send_in_order(name, identities, self.documents, delete_documents(name))
+        return self._send_in_order(name, identities, self.graph, _graph_command(_deleting(name)))
+
+    def held(self, spark: SparkSession, name: str, identity: StructType) -> DataFrame:
+        """The identities of all items of one name that the store holds when the result is computed."""
+        connect = self.documents if name == SPECS.name else self.graph
+        scan = _scan_documents(name) if name == SPECS.name else _scan_graph(name)
+        n_slices, batch_rows, schema = self.connections, self.batch_rows, to_arrow_schema(identity)
+
+        def read_slices(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with closing(connect()) as client:
+                for number in chain.from_iterable(chunk["id"].to_pylist() for chunk in chunks):
+                    found = scan(client, number, n_slices)
+                    while batch := list(islice(found, batch_rows)):
+                        yield pa.RecordBatch.from_pylist(batch, schema)
+
+        return spark.range(n_slices, numPartitions=n_slices).mapInArrow(read_slices, identity)
+
+    def put_lists(self, pages: DataFrame) -> tuple[int, int]:
+        """Set the list under each `key` to the `values` of its pages, numbered from 0 in `page`."""
+        is_last = F.expr("lead(page) OVER (PARTITION BY key ORDER BY page) IS NULL")
+        in_order = pages.repartition(self.connections, "key").withColumn("is_last", is_last)
+        return send_batches(in_order.sortWithinPartitions("key", "page"), self.cache, replace_lists, self.batch_rows)
+
+    def _send_in_order(self, name: str, rows: DataFrame, connect: Connect, send: Send) -> tuple[int, int]:
+        """Sorted by their ends, few writers meet at a popular vertex, and all take their locks in the same order."""
+        identity = identity_of(name)
+        in_order = rows.repartitionByRange(self.connections, *identity).sortWithinPartitions(*identity)
+        return send_batches(in_order, connect, send, self.batch_rows)
+
+
+def send_batches(rows: DataFrame, connect: Connect, send: Send, batch_rows: int) -> tuple[int, int]:
+    """Send each partition's rows in order over one client, and return the numbers of rows and batches sent."""
 
     def send_partition(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = chain.from_iterable(chunk.to_pylist() for chunk in chunks)
@@ -44,49 +112,102 @@ def send_batches(rows: DataFrame, connect: Connect, send: Send, connections: int
                 send(client, batch)
                 yield pa.record_batch({"n_rows": [len(batch)]})
 
-    sent = rows.repartition(connections).mapInArrow(send_partition, "n_rows bigint")
-    return tuple(sent.selectExpr("coalesce(sum(n_rows), 0)", "count(*)").first())
+    return tuple(rows.mapInArrow(send_partition, "n_rows bigint").selectExpr("nvl(sum(n_rows), 0)", "count(*)").first())
+
 
+def _edge_patterns(edge_type: str) -> tuple[str, str, str]:
+    """The Cypher patterns of a row's edge and its two ends."""
+    source, target, parallel = EDGE_ENDS[edge_type]
+    a, b = (f"{label} {_matching(VERTEX_KEYS[label])}" for label in (source, target))
+    return f"(a:{a})", f"[edge:{edge_type} {_matching(parallel) if parallel else ''}]", f"(b:{b})"
 
-def require_unique(connect: Connect, keys: dict[str, str]) -> None:
-    """Declare each label's key unique, which also indexes it for the merges."""
-    with closing(connect()) as graph:
-        for label, key in keys.items():
-            graph.execute_query(f"CREATE CONSTRAINT IF NOT EXISTS FOR (vertex:{label}) REQUIRE vertex.{key} IS UNIQUE")
 
+def _matching(key: str) -> str:
+    return f"{{{key}: row.{key}}}"
 
-def merge_vertices(label: str, key: str) -> Send:
-    """Set the properties of one vertex per row."""
-    return _graph_command(f"MERGE (vertex:{label} {{{key}: row.{key}}}) SET vertex = row")
 
+def _merging(name: str) -> str:
+    if name in VERTEX_KEYS:
+        return f"MERGE (vertex:{name} {_matching(VERTEX_KEYS[name])}) SET vertex = row"
+    a, edge, b = _edge_patterns(name)
+    return f"MATCH {a}, {b} MERGE (a)-{edge}->(b) SET edge = row"
 
-def merge_edges(edge_type: str, source: tuple[str, str], target: tuple[str, str], identity: str | None) -> Send:
-    """Set one edge per row between two ends, each a label and its key. `identity` tells parallel edges apart."""
-    ends = ", ".join(f"({end}:{label} {{{key}: row.{key}}})" for end, (label, key) in (("a", source), ("b", target)))
-    identified = f" {{{identity}: row.{identity}}}" if identity else ""
-    return _graph_command(f"MATCH {ends} MERGE (a)-[edge:{edge_type}{identified}]->(b) SET edge = row")
+
+def _deleting(name: str) -> str:
+    if name in VERTEX_KEYS:
+        return f"MATCH (vertex:{name} {_matching(VERTEX_KEYS[name])}) DETACH DELETE vertex"
+    a, edge, b = _edge_patterns(name)
+    return f"MATCH {a}-{edge}->{b} DELETE edge"
 
 
 def _graph_command(per_row: str) -> Send:
     return lambda graph, batch: graph.execute_query(f"UNWIND $batch AS row {per_row}", batch=batch)
 
 
+def _scan_graph(name: str) -> Scan:
+    is_vertex = name in VERTEX_KEYS
+    pattern, owners = (f"(item:{name})", ["item"]) if is_vertex else (f"(a)-[item:{name}]->(b)", ["b", "a", "item"])
+    returned = ", ".join(f"{owner}.{key} AS {key}" for owner, key in zip(owners, identity_of(name)))
+    query = f"MATCH {pattern} WHERE id(item) % $n_slices = $number RETURN {returned}"
+
+    def scan(graph: Any, number: int, n_slices: int) -> Iterator[dict]:
+        with closing(graph.session()) as session:
+            yield from map(dict, session.run(query, number=number, n_slices=n_slices))
+
+    return scan
+
+
 def replace_documents(collection: str) -> Send:
-    """Insert or replace the JSON `document` of each row's `sku`."""
+    """Insert or replace the JSON `document` of each row's `sku` and `doc_id`."""
 
     def send(client: Any, batch: list[dict]) -> None:
-        updates = [{"q": {"sku": row["sku"]}, "u": json.loads(row["document"]), "upsert": True} for row in batch]
-        reply = client.get_default_database().command("update", collection, updates=updates, ordered=False)
-        if failures := reply.get("writeErrors") or reply.get("writeConcernError"):
-            raise RuntimeError(f"The document store refused writes: {failures}")
+        updates = [{"q": _document_filter(row), "u": json.loads(row["document"]), "upsert": True} for row in batch]
+        _checked(client.get_default_database().command("update", collection, updates=updates, ordered=False))
 
     return send
 
 
+def delete_documents(collection: str) -> Send:
+    """Delete all documents with a row's `sku` and `doc_id`."""
+
+    def send(client: Any, batch: list[dict]) -> None:
+        deletes = [{"q": _document_filter(row), "limit": 0} for row in batch]
+        _checked(client.get_default_database().command("delete", collection, deletes=deletes, ordered=False))
+
+    return send
+
+
+def _document_filter(row: dict) -> dict:
+    return {"sku": row["sku"], "doc_id": row.get("doc_id")}
+
+
+def _checked(reply: dict) -> None:
+    if failures := reply.get("writeErrors") or reply.get("writeConcernError"):
+        raise RuntimeError(f"The document store refused writes: {failures}")
+
+
+def _scan_documents(collection: str) -> Scan:
+    def scan(client: Any, number: int, n_slices: int) -> Iterator[dict]:
+        in_slice = {"$expr": {"$eq": [{"$abs": {"$mod": [{"$toHashedIndexKey": "$_id"}, n_slices]}}, number]}}
+        yield from client.get_default_database().get_collection(collection).find(in_slice, ["sku", "doc_id"])
+
+    return scan
+
+
 def replace_lists(cache: Any, batch: list[dict]) -> None:
-    """Set the list under each row's `key` to its `values`. Readers never see it half filled."""
+    """Push pages in order. A list of several is built under another key and renamed, so none is seen half filled."""
     transaction = cache.pipeline(transaction=True)
     for row in batch:
-        transaction.delete(row["key"])
-        transaction.rpush(row["key"], *row["values"])
+        if row["page"] == 0 and row["is_last"]:
+            transaction.delete(row["key"])
+            transaction.rpush(row["key"], *row["values"])
+            continue
+        staging = f"{row['key']}:staging:{TaskContext.get().taskAttemptId()}"
+        if row["page"] == 0:
+            transaction.delete(staging)
+        transaction.rpush(staging, *row["values"])
+        transaction.expire(staging, STAGING_SECONDS)
+        if row["is_last"]:
+            transaction.rename(staging, row["key"])
+            transaction.persist(row["key"])
     transaction.execute()
