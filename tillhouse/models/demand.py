@@ -5,8 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.utc import utc_date
-from tillhouse.sources.scratch import materialize_with
+from tillhouse.functions.utc import instant, utc_date
+from tillhouse.operators import stock
+from tillhouse.operators.networks import with_degrees
+from tillhouse.operators.orders import with_returned_sku
+from tillhouse.sources.scratch import materialize, materialize_with
 from tillhouse.sources.shop import Source, open_shop
 from tillhouse.sources.store import open_store
 
@@ -60,3 +63,40 @@ def demand_forecast(
         ratio = "try_divide(forecast_error, repeat_error) AS error_ratio"
         commit.replace("forecast_error", errors.selectExpr("*", ratio))
     return forecasts
+
+
+def reorder_suggestions(
+    spark: SparkSession, source: Source, target: str | None = None, cutoff: date = date(2025, 9, 3), days: int = 28
+) -> DataFrame:
+    """For each active, stocked sku that has sold: the units to order so that its stock covers the `days` from `cutoff`.
+
+    A sku gets its product's forecast in proportion to its demand so far. Its stock is what sales and
+    restocked returns before the cutoff have left; reservations play no part. The skus that have
+    units to order replace the table `reorder_list`.
+    """
+    shop = open_shop(spark, source)
+    sales = (
+        shop.order_items.join(shop.orders.where(F.col("order_date") < instant(cutoff)), "order_id", "semi")
+        .groupBy("sku")
+        .agg(F.expr("sum(quantity) AS quantity"), F.expr("sum(greatest(quantity, 0)) AS demand"))
+    )
+    sales = materialize(sales.join(shop.variants.select("sku", "product_id", "status"), "sku"), "sku-sales")
+    returns = shop.return_items.where(F.col("restocked") & (F.col("created_at") < instant(cutoff)))
+    suggestions = (
+        with_degrees(sales, ["product_id"], "demand")
+        .where("demand > 0 AND status = 'active'")
+        .join(shop.products.where("status = 'active'"), "product_id", "semi")
+        .join(demand_forecast(spark, shop, cutoff=cutoff, days=days), "product_id")
+        .join(stock.balance(shop.variants, sales, with_returned_sku(returns, shop.order_items)), "sku")
+        .selectExpr(
+            "sku",
+            "product_id",
+            "greatest(qty_available, 0) AS closing_stock",
+            "demand / product_id_degree AS demand_share",
+            "demand / product_id_degree * forecast_units AS forecast_units",
+        )
+        .selectExpr("*", "greatest(ceil(forecast_units - closing_stock), 0) AS units_to_order")
+    )
+    suggestions = materialize(suggestions, "reorders")
+    open_store(spark, target).replace("reorder_list", suggestions.where("units_to_order > 0"))
+    return suggestions
