@@ -80,8 +80,9 @@ def approx_top_search_terms(
     # A sketch that tracks m terms overcounts by at most 3.5 / m of all searches.
     tracked, listed = ceil(8 / tolerance), ceil(1 / (min_share - tolerance))
     return (
-        with_search_term(searches.distinct())
+        with_search_term(searches)
         .where("term IS NOT NULL")
+        .distinct()
         .selectExpr("count(*) AS total", f"approx_top_k(term, {listed}, {max(tracked, listed)}) AS top")
         .selectExpr("total", "inline(top) AS (term, n_searches)")
         .where(f"n_searches >= {min_share - tolerance / 2} * total")

@@ -36,7 +36,8 @@ def conversion_funnel(spark: SparkSession, source: Source) -> DataFrame:
         .where("first_view IS NOT NULL")
     )
     adds = _session_events(shop, "cart_add").selectExpr("session_id", f"{moment} AS added")
-    sessions = shop.sessions.where("created_at IS NOT NULL").join(shop.carts, "session_id", "anti")
+    with_stored_cart = shop.carts.select("session_id").distinct()
+    sessions = shop.sessions.where("created_at IS NOT NULL").join(with_stored_cart, "session_id", "anti")
     # Every session brings a row without an add, so that those which only viewed reach their stage too.
     stages = (
         join_summary(adds.unionByName(sessions.select("session_id"), allowMissingColumns=True), bounds, ["session_id"])
@@ -61,7 +62,7 @@ def search_conversion(spark: SparkSession, source: Source) -> DataFrame:
     steps = _session_events(open_shop(spark, source), "search", "view", "cart_add").selectExpr(
         "session_id", *_IN_TIME_ORDER, "event_type", "if(event_type = 'search', metadata_json, NULL) AS metadata_json"
     )
-    marked = with_search_term(steps.distinct()).selectExpr(
+    marked = with_search_term(steps).distinct().selectExpr(
         "* EXCEPT (term)", "if(event_type = 'search', struct(event_id, trim(lower(term)) AS term), NULL) AS search"
     )
     searches = (

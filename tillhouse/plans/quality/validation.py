@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.relational import count_rows, union_all
 from tillhouse.operators.rules import fail_on_rows
-from tillhouse.sources.shop import Source, open_shop
+from tillhouse.sources.shop import Shop, Source, open_shop
 from tillhouse.sources.store import open_store
 
 # The least numbers of rows that a complete load holds.
@@ -17,15 +17,14 @@ MINIMUMS = MappingProxyType({"users": 1_000, "products": 5_000, "orders": 100_00
 
 def check_volumes(spark: SparkSession, source: Source, minimums: Mapping[str, int] = MINIMUMS) -> DataFrame:
     """The numbers of users, products, orders and distinct events, each against its minimum."""
+    shop = open_shop(spark, source)
+    return _volumes(shop, minimums, events=shop.events.select("event_id").distinct())
+
+
+def _volumes(shop: Shop, minimums: Mapping[str, int], **more: DataFrame) -> DataFrame:
     if unknown := minimums.keys() - MINIMUMS.keys():
         raise ValueError(f"Minimums can be set for {', '.join(MINIMUMS)}, not for {', '.join(unknown)}")
-    shop = open_shop(spark, source)
-    tables = {
-        "users": shop.users,
-        "products": shop.products,
-        "orders": shop.orders,
-        "events": shop.events.select("event_id").distinct(),
-    }
+    tables = {"users": shop.users, "products": shop.products, "orders": shop.orders, **more}
     cases = " ".join(f"WHEN '{name}' THEN {int(least)}L" for name, least in {**MINIMUMS, **minimums}.items())
     volumes = count_rows(tables, "table_name").selectExpr("*", f"CASE table_name {cases} END AS minimum")
     return volumes.selectExpr("*", "n_rows >= minimum AS ok")
@@ -49,29 +48,39 @@ def shop_validation_run(
     `minimums` may set the least numbers of users, products, orders and events. `validate_load` also fails.
     """
     shop = open_shop(spark, source)
-    stray_events = shop.events.where("session_id IS NOT NULL").join(shop.sessions, "session_id", "anti")
-    orphans = {
-        "orphan_order_items": shop.order_items.join(shop.orders, "order_id", "anti"),
-        "orphan_event_sessions": stray_events.select("event_id").distinct(),
-    }
+    orphans = {"orphan_order_items": shop.order_items.join(shop.orders, "order_id", "anti")}
     report = union_all(
         [
             count_rows(orphans, "check_name", "observed").selectExpr("*", "observed = 0 AS ok"),
-            check_volumes(spark, shop, minimums).selectExpr("table_name AS check_name", "n_rows AS observed", "ok"),
+            _volumes(shop, minimums).selectExpr("table_name AS check_name", "n_rows AS observed", "ok"),
             cart_status_counts(spark, shop).selectExpr(
                 "coalesce('carts:' || status, 'carts_without_status') AS check_name",
                 "n_carts AS observed",
                 "true AS ok",
             ),
-            event_time_range(spark, shop).selectExpr(
-                "stack(2, 'first_event', min_ts, 'last_event', max_ts) AS (check_name, observed_at)", "true AS ok"
-            ),
+            _event_checks(shop, minimums.get("events", MINIMUMS["events"])),
         ]
     )
     columns = "check_name", "observed", "observed_at", "ok"
     return open_store(spark, target).replace("validation_report", report.select(*columns))
 
 
+def _event_checks(shop: Shop, minimum: int) -> DataFrame:
+    """The report's four rows on the event log, from one narrow pass over it."""
+    return (
+        shop.events.join(shop.sessions.selectExpr("session_id", "true AS is_known"), "session_id", "left")
+        .selectExpr("event_id", "created_at", "session_id IS NOT NULL AND is_known IS NULL AS is_orphan")
+        .distinct()
+        .selectExpr("count(*) AS n", "count_if(is_orphan) AS n_orphans", "min(created_at) AS a", "max(created_at) AS z")
+        .selectExpr(
+            f"""stack(4, 'orphan_event_sessions', n_orphans, NULL, n_orphans = 0,
+                         'events', n, NULL, n >= {int(minimum)},
+                         'first_event', NULL, a, true, 'last_event', NULL, z, true)
+                AS (check_name, observed, observed_at, ok)"""
+        )
+    )
+
+
 def validate_load(
     spark: SparkSession, source: Source, target: str | None = None, minimums: Mapping[str, int] = MINIMUMS
 ) -> DataFrame:
