@@ -144,9 +144,12 @@ def merged_spans(spans: DataFrame) -> DataFrame:
 
 
 def beside_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Every document as a struct `row`, with its `spans` from `merged_spans`; an empty list if it has none."""
+    """Every document as a struct `row`, with its `spans` from `merged_spans`; an empty list if it has none.
+
+    The spans grow with the corpus, so they are never broadcast and the plan is the same at every size.
+    """
     packed = docs.select(F.struct("*").alias("row"), document_key().alias("key"))
-    return packed.join(spans, "key", "left").select("row", F.coalesce("spans", F.array()).alias("spans"))
+    return packed.join(spans.hint("merge"), "key", "left").select("row", F.coalesce("spans", F.array()).alias("spans"))
 
 
 def between_spans(spans: Column, length: Column, part: Callable[[Column, Column], Column]) -> Column:
