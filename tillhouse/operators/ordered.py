@@ -6,7 +6,7 @@ gets its own window, and one summary row per slice carries the result over the c
 
 `keys` name the group and may be empty. `order` names columns that sort ascending with nulls
 first, and that tell a group's rows apart. The input is read more than once, so materialize it
-if it is costly.
+if it is costly. `slice_rows` overrides the session's least average size of a slice.
 """
 
 from collections import defaultdict
@@ -43,9 +43,11 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: str) -> DataFra
     return top_per_group(rows, keys, order, 1, "_place").drop("_place")
 
 
-def with_total_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+def with_total_before(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str, slice_rows: int | None = None
+) -> DataFrame:
     """Add the sum of the expression `value` over the group's earlier rows; 0 for its first row."""
-    scanned = _scan(rows, keys, order, value, running="sum({})", per_slice=f"sum({value})")
+    scanned = _scan(rows, keys, order, value, running="sum({})", per_slice=f"sum({value})", slice_rows=slice_rows)
     return scanned.withColumn(name, F.expr("coalesce(_within, 0) + coalesce(_carried, 0)")).drop("_within", "_carried")
 
 
@@ -54,10 +56,12 @@ def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     return with_total_before(rows, keys, order, "1L", name).withColumn(name, F.expr(f"{name} + {int(start)}"))
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str, slice_rows: int | None = None
+) -> DataFrame:
     """Add the last non-null result of the expression `value` among the group's earlier rows."""
     last = f"max_by({value}, struct({', '.join(order)})) FILTER (WHERE {value} IS NOT NULL)"
-    scanned = _scan(rows, keys, order, value, running="last({}, true)", per_slice=last)
+    scanned = _scan(rows, keys, order, value, running="last({}, true)", per_slice=last, slice_rows=slice_rows)
     return scanned.withColumn(name, F.expr("coalesce(_within, _carried)")).drop("_within", "_carried")
 
 
@@ -88,7 +92,13 @@ def exact_median(histogram: DataFrame, keys: Sequence[str], value: str, count: s
 
 
 def _scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, running: str, per_slice: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    running: str,
+    per_slice: str,
+    slice_rows: int | None,
 ) -> DataFrame:
     """Add the aggregate `running` over the slice's earlier rows as `_within`, over earlier slices as `_carried`."""
 
@@ -96,7 +106,7 @@ def _scan(
         partition_by = f"PARTITION BY {', '.join(partition)}" if partition else ""
         return f"{running.format(column)} OVER ({partition_by} ORDER BY {', '.join(sort)} {_EARLIER_ROWS})"
 
-    cuts = _cuts_in_large_groups(rows, keys, order)
+    cuts = _cuts_in_large_groups(rows, keys, order, slice_rows)
     if keys and not cuts:
         return rows.selectExpr("*", f"{over_earlier(value, keys, order)} AS _within", "NULL AS _carried")
 
@@ -122,14 +132,16 @@ def _group_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})" if keys else "0"
 
 
-def _cuts_in_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> dict[int, list[str]]:
+def _cuts_in_large_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int | None = None
+) -> dict[int, list[str]]:
     """Evenly drawn positions, as JSON, by the hash of each group that would fill over half a shuffle partition.
 
     Rows are hashed into at most `MAX_CUTS` lots and each lot gives its lowest draw, so the
     sample is bounded without counting the rows first.
     """
     settings = rows.sparkSession.conf
-    slice_rows = int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    slice_rows = slice_rows or int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
     position = ", ".join([*keys, *order])
     drawn = (
