@@ -90,6 +90,12 @@ def distilled(spark: SparkSession, label: str, compute: Callable[[], DataFrame])
     return spark.read.schema(result.schema).parquet(path)
 
 
+def drawn(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """A repeatable sample of at most `n_rows` by a unique key. The filter spares the task that takes them the rest."""
+    stride = max(rows.count() // (2 * n_rows), 1)
+    return rows.where(F.pmod(F.hash(key), F.lit(stride)) == 0).orderBy(F.xxhash64(key)).limit(n_rows)
+
+
 def in_tasks(rows: DataFrame, task: Task, schema: str | StructType) -> DataFrame:
     """`mapInArrow`, for a task that imports this package. On a cluster, ship the package with --py-files."""
     context = rows.sparkSession.sparkContext

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.llm.arrays import bounded_batches, grouped_rows, list_array, offsets_of
 from tillhouse.llm.centroids import MAX_RATIO, Centroids
-from tillhouse.llm.corpus import distilled, in_tasks
+from tillhouse.llm.corpus import distilled, drawn, in_tasks
 from tillhouse.operators.ordered import top_per_group
 from tillhouse.operators.relational import join_summary, union_all
 from tillhouse.sources.scratch import materialize
@@ -61,7 +61,7 @@ def nearest_neighbours(
         if not n_vectors or asked.isEmpty():
             return spark.createDataFrame([], _RESULT)
 
-        sample = _matrix(_drawn(candidates, max(max_sample_values // width, 1)).toArrow()["vector"])
+        sample = _matrix(drawn(candidates, "id", max(max_sample_values // width, 1)).toArrow()["vector"])
         centroids = Centroids(sample, max(min(ceil(n_vectors / list_size), len(sample) // 8), 1), largest)
         ratio = _calibrated_ratio(centroids, candidates, asked, k, target_recall)
         shared = spark.sparkContext.broadcast(centroids)
@@ -106,12 +106,6 @@ def _taking_part(vectors: DataFrame, queries: DataFrame, k: int) -> tuple[DataFr
     return materialize(candidates, "candidates"), materialize(asked, "queries")
 
 
-def _drawn(rows: DataFrame, n_rows: int) -> DataFrame:
-    """A repeatable sample of at most `n_rows`. The filter spares the one task that takes them from sorting more."""
-    stride = max(rows.count() // (2 * n_rows), 1)
-    return rows.where(F.pmod(F.hash("id"), F.lit(stride)) == 0).orderBy(F.xxhash64("id")).limit(n_rows)
-
-
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.stack(vectors.to_numpy(zero_copy_only=False)).astype(np.float64)
 
@@ -119,7 +113,7 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def _calibrated_ratio(centroids: Centroids, candidates: DataFrame, asked: DataFrame, k: int, target: float) -> float:
     """The least pruning ratio at which enough of the true neighbours of some queries lie in lists that they read."""
     distinct = materialize(asked.groupBy("vector").agg(F.min("id").alias("id")).select("id", "vector"), "distinct")
-    trial = materialize(_drawn(distinct, CALIBRATION_QUERIES), "trial-queries")
+    trial = materialize(drawn(distinct, "id", CALIBRATION_QUERIES), "trial-queries")
     # At most k rows for each trial query.
     exact = materialize(_brute_force(candidates, trial, k), "trial-neighbours").selectExpr("query_id", "vec_id AS id")
     truth, queries = candidates.join(F.broadcast(exact), "id").toArrow(), trial.toArrow()

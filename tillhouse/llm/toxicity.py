@@ -1,13 +1,18 @@
 """Training a toxicity classifier on a bounded sample of labelled texts, and scoring a whole corpus with it."""
 
+import pickle
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import distilled, unpacked, whole_text, with_computed
+from tillhouse.llm.corpus import drawn, in_tasks, unpacked, whole_text, with_computed
 from tillhouse.llm.toxicity_model import ToxicityModel, train
-from tillhouse.operators.relational import union_all
+from tillhouse.operators.ordered import first_per_group
+from tillhouse.sources.scratch import materialize
 
 THRESHOLD = 0.7
 
@@ -18,7 +23,7 @@ def fit_toxicity(
     """Learn from the texts whose `doc_id` has a row in `labels`, where `toxic` is 1 or 0.
 
     The model is a bidirectional gated recurrent network over word and character inputs with
-    attention pooling; see `toxicity_model`. Only texts are inputs. It is fitted in this process on a
+    attention pooling; see `toxicity_model`. Only texts are inputs. It is fitted in one task on a
     repeatable sample of at most `max_toxic` and `max_clean` whole texts, with `max_bytes` in all.
 
     Labels that are null, or lack an id or a document, are ignored. Equal texts count once, as toxic
@@ -26,24 +31,24 @@ def fit_toxicity(
     """
     known = labels.select("doc_id", F.col("toxic").cast("boolean").alias("toxic")).dropna()
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs.select("doc_id"), "doc_id", "semi")
-    chosen = union_all(
-        known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id")).limit(limit)
-        for toxic, limit in ((True, max_toxic), (False, max_clean))
-    )
-    examples = (
-        docs.select("doc_id", whole_text().alias("text"))
-        .join(F.broadcast(chosen), "doc_id")
-        .where(F.octet_length("text") <= max_bytes)
-        .groupBy("text")
-        .agg(F.max("toxic").alias("toxic"))
-        .select("*", F.xxhash64("text").alias("draw"), F.octet_length("text").alias("n_bytes"))
-    )
-    examples = distilled(docs.sparkSession, "toxicity-examples", lambda: examples)
-    sizes = examples.select("draw", "n_bytes").orderBy("draw").limit(max_toxic + max_clean).toArrow()
-    n_fitting = int((np.cumsum(sizes["n_bytes"].to_numpy(), dtype=np.int64) <= max_bytes).sum())
-    fits = F.col("draw") <= sizes["draw"][n_fitting - 1].as_py() if n_fitting else F.lit(False)
-    sample = examples.where(fits).toArrow().sort_by("draw")
-    return train(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
+    known = materialize(known, "toxicity-labels")
+    toxic, clean = known.where("toxic"), known.where("NOT toxic")
+    chosen = drawn(toxic, "doc_id", max_toxic).union(drawn(clean, "doc_id", max_clean))
+    texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
+    sample = first_per_group(texts, ["doc_id"], "text").repartition(1).sortWithinPartitions(F.xxhash64("text"))
+    return pickle.loads(in_tasks(sample, partial(_train_on, max_bytes), "model binary").collect()[0].model)
+
+
+def _train_on(max_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Train on the distinct texts, taken in their order as far as they fit."""
+    labels: dict[str, bool] = {}
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        if row["text"] in labels:
+            labels[row["text"]] |= row["toxic"]
+        elif (n_bytes := len(row["text"].encode())) <= max_bytes:
+            labels[row["text"]], max_bytes = row["toxic"], max_bytes - n_bytes
+    model = train(pa.array(list(labels), pa.string()), np.array(list(labels.values()), bool))
+    yield pa.record_batch({"model": [pickle.dumps(model)]})
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
