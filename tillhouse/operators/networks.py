@@ -106,7 +106,8 @@ def nearest_seeds(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """For each `vertex` that directed links (src, dst) reach from the seeds: the `hops` and the lowest nearest `seed`.
 
     The links must come in both directions. A neighbour of the frontier is then either new or in
-    the last two frontiers, so the search never has to consult all visited vertices.
+    the last two frontiers, so the search never has to consult all visited vertices. Every few hops,
+    the links that lead to visited ones are dropped.
     """
     links = materialize(links.select("src", "dst"), "reach-links")
     frontiers = [materialize(seeds.toDF("vertex").selectExpr("vertex", "0 AS hops", "vertex AS seed"), "frontier")]
@@ -121,3 +122,6 @@ def nearest_seeds(links: DataFrame, seeds: DataFrame) -> DataFrame:
         if not n_reached:
             return union_all(frontiers)
         frontiers.append(frontier)
+        if hops % STEPS_PER_WRITE == 0:
+            visited = union_all(frontiers[-STEPS_PER_WRITE - 1 :]).selectExpr("vertex AS dst")
+            links = materialize(links.join(visited, "dst", "anti"), "reach-links")

@@ -27,6 +27,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # How long the half-built list of a task that died stays in the cache.
 STAGING_SECONDS = 86400
+# In a batch, a page of a list counts as this many rows.
+ROWS_PER_PAGE = 50
 
 Connect = Callable[[], Any]
 Send = Callable[[Any, list[dict]], None]
@@ -93,7 +95,8 @@ class LiveStores:
         """Set the list under each `key` to the `values` of its pages, numbered from 0 in `page`."""
         is_last = F.expr("lead(page) OVER (PARTITION BY key ORDER BY page) IS NULL")
         in_order = pages.repartition(self.connections, "key").withColumn("is_last", is_last)
-        return send_batches(in_order.sortWithinPartitions("key", "page"), self.cache, replace_lists, self.batch_rows)
+        n_pages = max(self.batch_rows // ROWS_PER_PAGE, 1)
+        return send_batches(in_order.sortWithinPartitions("key", "page"), self.cache, replace_lists, n_pages)
 
     def _send_in_order(self, name: str, rows: DataFrame, connect: Connect, send: Send) -> tuple[int, int]:
         """Sorted by their ends, few writers meet at a popular vertex, and all take their locks in the same order."""

@@ -65,7 +65,11 @@ class Shop:
 
     def with_tables(self, **tables: DataFrame) -> "Shop":
         """The same shop with some tables replaced."""
-        return Shop(self.spark, lambda name: tables[name] if name in tables else self.table(name))
+        return Shop(
+            self.spark,
+            lambda name: tables[name] if name in tables else self.table(name),
+            lambda name, days: tables[name] if name in tables else self._read_days(name, days),
+        )
 
     def on_days(self, name: str, first: str, last: str) -> DataFrame:
         """The events or orders of a range of UTC days, given as SQL. A warehouse opens no other day's files."""
