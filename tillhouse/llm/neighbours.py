@@ -21,7 +21,7 @@ from tillhouse.sources.scratch import materialize
 # Neighbouring lists travel together, so that a vector or query is sent once for all of them.
 LISTS_PER_BUNDLE = 16
 SHARD_POSTINGS = 4096
-BLOCK_QUERIES = 1024
+BLOCK_QUERIES = 4096
 CALIBRATION_QUERIES = 200
 
 _RESULT = "query_id long, rank int, vec_id long, score double"
