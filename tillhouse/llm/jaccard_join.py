@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.llm.arrays import bounded_batches, list_array, offsets_of
-from tillhouse.llm.corpus import digest, distilled, document_key, in_tasks, unpacked, whole_text
+from tillhouse.llm.corpus import digest, distilled, document_key, in_tasks, is_filled, unpacked, whole_text
 from tillhouse.llm.metric_join import join_sets
 from tillhouse.llm.voronoi import shingle_sets
 from tillhouse.operators.networks import connected_components
@@ -41,9 +41,8 @@ def near_duplicate_classes(
     each other. Rows with a null or shared id are documents like any other, and a class without any
     id has a null `component_id`. Texts are read whole, and an empty table gives an empty table.
     """
-    classed = _beside_classes(docs, threshold, n_words, count_links, task_load)
     return unpacked(
-        classed,
+        _keyed(docs).join(_stored_classes(docs, threshold, n_words, count_links, task_load), "digest"),
         n_shingles=F.col("size"),
         component_id=F.expr("if(size > 0, component_id, row.doc_id)"),
         **({"n_links": F.col("n_links")} if count_links else {}),
@@ -52,27 +51,32 @@ def near_duplicate_classes(
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, n_words: int = 5, task_load: int = 512) -> DataFrame:
     """Keep one row of each class of `near_duplicate_classes`: that of the smallest id, with nulls last."""
-    classed = _beside_classes(docs, threshold, n_words, False, task_load).where("size = 0 OR precedence = keeper")
-    return unpacked(first_per_group(classed, ["digest", "precedence"], "size"))
+    classes = _stored_classes(docs, threshold, n_words, False, task_load)
+    keepers = classes.selectExpr("keeper AS precedence", "true AS is_keeper").distinct()
+    judged = first_per_group(_keyed(docs), ["precedence"], "precedence").join(keepers, "precedence", "left")
+    return unpacked(judged.where(F.col("is_keeper") | ~is_filled(whole_text("row.text"))))
 
 
-def _beside_classes(docs: DataFrame, threshold: float, n_words: int, count_links: bool, task_load: int) -> DataFrame:
+def _keyed(docs: DataFrame) -> DataFrame:
+    precedence = F.struct(F.col("doc_id").isNull().alias("has_no_id"), document_key().alias("key")).alias("precedence")
+    return docs.select(F.struct("*").alias("row"), digest(whole_text()).alias("digest"), precedence)
+
+
+def _stored_classes(docs: DataFrame, threshold: float, n_words: int, count_links: bool, task_load: int) -> DataFrame:
     if not 0 < threshold <= 1 or n_words < 1 or task_load < 2:
         raise ValueError("threshold must be in (0, 1], n_words at least 1 and task_load at least 2")
     exact = Fraction(threshold).limit_denominator()
-    precedence = F.struct(F.col("doc_id").isNull().alias("has_no_id"), document_key().alias("key")).alias("precedence")
-    keyed = docs.select(F.struct("*").alias("row"), digest(whole_text()).alias("digest"), precedence)
-    texts = keyed.select("digest", "precedence", "row.doc_id", whole_text("row.text").alias("text"))
+    texts = _keyed(docs).select("digest", "precedence", "row.doc_id", whole_text("row.text").alias("text"))
 
     def classes() -> DataFrame:
         nodes = distilled(docs.sparkSession, "distinct-texts", lambda: _distinct_texts(texts, exact, n_words))
-        suspects = texts.join(nodes.where("may_link").select("digest", "node", "copies"), "digest")
-        suspects = first_per_group(suspects, ["digest"], "node").select("node", "copies", "text")
-        sets = materialize(_shingled(suspects, n_words), "shingle-sets")
+        # Copies are thinned out before the shuffle, so that a huge group of them fills no task.
+        suspects = first_per_group(texts, ["digest"], "digest").join(nodes.where("may_link"), "digest")
+        sets = materialize(_shingled(suspects.select("node", "copies", "text"), n_words), "shingle-sets")
         links = join_sets(sets.join(_islands(sets, exact), "node"), exact, task_load, count_links)
         return _classes(nodes, materialize(links, "jaccard-links"))
 
-    return keyed.join(distilled(docs.sparkSession, "jaccard-classes", classes), "digest")
+    return distilled(docs.sparkSession, "jaccard-classes", classes)
 
 
 def _shingled(texts: DataFrame, n_words: int) -> DataFrame:
