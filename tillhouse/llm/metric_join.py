@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import grouped_rows
 from tillhouse.llm.corpus import in_tasks
-from tillhouse.llm.voronoi import N_CANDIDATES, NO_PROGRESS, choose_pivots, join_region, lowest_connected, regions_of
+from tillhouse.llm.voronoi import NO_PROGRESS, choose_pivots, join_region, lowest_connected, regions_of
 from tillhouse.operators.ordered import top_per_group
 from tillhouse.operators.relational import union_all
 from tillhouse.sources.scratch import materialize, materialize_with
@@ -67,11 +67,15 @@ def _settled_regions(sets: DataFrame, threshold: Fraction, task_load: int) -> Da
 
 
 def _divided(members: DataFrame, threshold: Fraction, task_load: int, depth: int) -> DataFrame:
-    """Move the members to the regions of their pivots. Every slice of a region gets the same few candidates."""
+    """Move the members to the regions of their pivots. Every slice of a region gets the same candidates."""
     members = members.selectExpr(
-        "region", "node", "copies", "guest", "shingles", "total", f"ceil(total / {task_load}) AS n_slices"
+        "region", "node", "copies", "guest", "shingles", "load", "total", f"ceil(total / {task_load}) AS n_slices"
+    )
+    candidates = (
+        top_per_group(members, ["region"], "xxhash64(region, node), node", task_load // 2, "candidate")
+        .withColumn("load_so_far", F.expr("sum(load) OVER (PARTITION BY region ORDER BY candidate)"))
+        .where(f"2 * load_so_far <= {task_load}")
     )
-    candidates = top_per_group(members, ["region"], "xxhash64(region, node), node", N_CANDIDATES, "candidate")
     sliced = union_all(
         [
             candidates.withColumn("slice", F.expr("explode(sequence(0, n_slices - 1))")),
