@@ -34,7 +34,7 @@ def fit_toxicity(
     known = materialize(known, "toxicity-labels")
     toxic, clean = known.where("toxic"), known.where("NOT toxic")
     chosen = drawn(toxic, "doc_id", max_toxic).union(drawn(clean, "doc_id", max_clean))
-    texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
+    texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text")).join(F.broadcast(chosen), "doc_id")
     sample = first_per_group(texts, ["doc_id"], "text").repartition(1).sortWithinPartitions(F.xxhash64("text"))
     return pickle.loads(in_tasks(sample, partial(_train_on, max_bytes), "model binary").collect()[0].model)
 
@@ -63,7 +63,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(texts: pa.Array) -> list[pa.Array]:
         return [pa.array(column) for column in shared.value.score(texts)]
 
-    return with_computed(docs, whole_text(), score, "score double, first_word long")
+    return with_computed(docs, F.make_valid_utf8(whole_text()), score, "score double, first_word long")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
