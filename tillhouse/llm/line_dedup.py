@@ -16,7 +16,7 @@ from tillhouse.llm.corpus import (
     merged_spans,
     unpacked,
 )
-from tillhouse.llm.suffix_array import common_prefixes, ranked_suffixes
+from tillhouse.llm.suffix_array import SLICE_ROWS, common_prefixes, ranked_suffixes
 from tillhouse.operators.ordered import with_previous
 from tillhouse.operators.relational import join_summary
 from tillhouse.sources.scratch import materialize
@@ -58,7 +58,7 @@ def _later_runs(docs: DataFrame, min_lines: int) -> DataFrame:
     # An interval is a longest range of the suffix array whose neighbours all share `min_lines`.
     prefixes = common_prefixes(suffixes).where(f"length >= {min_lines}")
     opening = f"if(lcp < {min_lines}, rank, NULL)"
-    intervals = with_previous(prefixes, [], ["rank"], opening, "opened").selectExpr(
+    intervals = with_previous(prefixes, [], ["rank"], opening, "opened", SLICE_ROWS).selectExpr(
         "rank", f"coalesce({opening}, opened) AS opened", f"if(lcp < {min_lines}, length, lcp) AS depth"
     )
     members = suffixes.join(earliest, "sequence").join(intervals, "rank")
