@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, rows_of, run_sql, sorted_rows
 from tillhouse import Shop, Store, open_shop
-from tillhouse.models.demand import demand_forecast
+from tillhouse.models.demand import demand_forecast, reorder_suggestions
 from tillhouse.models.propensity import cart_conversion_model, repeat_purchase_model, return_risk_model
 from tillhouse.models.segments import MEASURES, customer_segments
 from tillhouse.models.tastes import product_graph_embeddings, product_recommendations
@@ -197,3 +197,12 @@ def test_embeddings_of_odd_rows(spark, odd_shop):
     found = sorted_rows(product_graph_embeddings(spark, odd_shop, dimensions=24))
     assert [product for product, _ in found] == sorted({row[1] for row in rows_of(run_sql(odd_shop, FIRST_CONTACTS))})
     assert all(np.linalg.norm(vector) == pytest.approx(1) for _, vector in found)
+
+
+def test_sku_forecasts_beat_repeating_and_only_shortages_are_stored(spark, large_shop, target):
+    query = """SELECT sku, sum(if(order_date >= '2025-08-06' AND order_date < '2025-09-03', quantity, 0))::INT AS past,
+                      sum(if(order_date >= '2025-09-03' AND order_date < '2025-10-01', quantity, 0))::INT AS after
+               FROM order_items JOIN shop_orders USING (order_id) WHERE quantity > 0 GROUP BY ALL"""
+    skus = reorder_suggestions(spark, large_shop, target).toPandas().merge(run_sql(large_shop, query).to_pandas())
+    assert (skus.forecast_units - skus.after).abs().sum() <= 0.95 * (skus.past - skus.after).abs().sum()
+    assert Store(spark, target).read("reorder_list").count() == (skus.forecast_units > skus.closing_stock).sum() > 0
