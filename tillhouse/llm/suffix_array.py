@@ -11,7 +11,7 @@ from tillhouse.sources.scratch import materialize, materialize_with
 
 # Sorts before every symbol and rank, so that a suffix comes before those that it is a prefix of.
 _END = -1
-# Scans over the whole array are sliced finely, so that they use all tasks at any size.
+# Scans over large classes and the whole array are sliced finely, so that they use all tasks at any size.
 SLICE_ROWS = 8
 
 
@@ -32,8 +32,7 @@ def ranked_suffixes(sequences: DataFrame) -> DataFrame:
     own, finished = Window.partitionBy("sequence"), []
     for reach in (2**level for level in count()):
         classes = active.groupBy("rank", "ahead").agg(F.count("*").alias("n_equal"))
-        slice_rows = SLICE_ROWS if reach == 1 else None
-        classes = with_total_before(classes, ["rank"], ["ahead"], "n_equal", "n_smaller", slice_rows)
+        classes = with_total_before(classes, ["rank"], ["ahead"], "n_equal", "n_smaller", SLICE_ROWS)
         refined = active.join(classes, ["rank", "ahead"]).withColumn("rank", F.expr("rank + n_smaller"))
         refined = refined.select(
             "sequence",
