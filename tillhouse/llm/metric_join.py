@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import grouped_rows
-from tillhouse.llm.corpus import in_tasks
+from tillhouse.llm.corpus import in_tasks, shuffle_partitions
 from tillhouse.llm.voronoi import NO_PROGRESS, choose_pivots, join_region, lowest_connected, regions_of
 from tillhouse.operators.ordered import top_per_group
 from tillhouse.operators.relational import union_all
@@ -82,8 +82,11 @@ def _divided(members: DataFrame, threshold: Fraction, task_load: int, depth: int
             members.withColumn("slice", F.expr("pmod(xxhash64(node), n_slices)")),
         ]
     )
+    # A region's slices go to consecutive tasks, where hashing would put some of them together.
+    n_tasks = shuffle_partitions(members.sparkSession)
+    task = F.expr(f"int((pmod(xxhash64(region), {n_tasks}) + slice) % {n_tasks})")
     placed = in_tasks(
-        sliced.repartition("region", "slice").sortWithinPartitions("region", "slice", "candidate"),
+        sliced.repartitionById(n_tasks, task).sortWithinPartitions("region", "slice", "candidate"),
         partial(_place_members, threshold, 1 << _TILE_BITS + depth),
         ", ".join([*(f"{name} long" for name in _PLACED_NUMBERS), "shingles array<long>"]),
     )
