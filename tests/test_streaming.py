@@ -2,6 +2,7 @@
 
 import json
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from tillhouse.cli import find_jobs
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.schema import TABLES
 from tillhouse.sources.shop import BATCH_BYTES_SETTING
+from tillhouse.sources.store import COMMITS
 from tillhouse.statements import statement
 from tillhouse.streaming.carts import OPEN_CARTS, stream_carts
 from tillhouse.streaming.commerce import match_payments
@@ -193,3 +195,21 @@ def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, shop_of,
             for query in spark.streams.active:
                 query.stop()
     assert rows_of(running.result(), "user_id", "last_active_at") == [(7, at("2025-03-01"))]
+
+
+def test_batches_do_not_list_the_commits_before_them(spark, messy_shop, tmp_path, monkeypatch):
+    events, names_in, listings = run_sql(messy_shop, "FROM event_log"), Folder.names_in, Counter()
+
+    def counting_names_in(folder, name):
+        listings[Path(folder.path).name] += name == COMMITS
+        return names_in(folder, name)
+
+    for name, n_batches in {"short": 1, "long": 3}.items():
+        source = tmp_path / f"{name}-source"
+        for part in range(n_batches):
+            add_file(source, "event_log", events.take(list(range(part, events.num_rows, n_batches))))
+        with monkeypatch.context() as patch, settings(spark, {BATCH_BYTES_SETTING: 1}):
+            patch.setattr(Folder, "names_in", counting_names_in)
+            JOBS["event_log_stream_ingest"](spark, str(source), str(tmp_path / name))
+        assert len(Store(spark, str(tmp_path / name)).labels()) == n_batches
+    assert listings["long"] == listings["short"]

@@ -17,6 +17,7 @@ import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import reduce
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,13 +38,20 @@ FORMAT_OPTIONS = {
 }
 
 
+class Version(NamedTuple):
+    """The number of a store's last commit, and the subfolders of every table after it."""
+
+    number: int
+    contents: Mapping[str, list[str]]
+
+
 class Store:
     """The committed tables under one folder."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._while_writing: dict[str, list[str]] | None = None
+        self._known: Version | None = None
 
     def exists(self) -> bool:
         return self.folder.has(COMMITS)
@@ -58,9 +66,7 @@ class Store:
 
     def paths(self, table: str) -> list[str]:
         """The subfolders that make up a table now, oldest first. Any tool can read them."""
-        is_writing = self._while_writing is not None
-        contents = self._while_writing if is_writing else self._contents_after(self.folder.names_in(COMMITS))
-        return [f"{self.folder.path}/{part}" for part in contents.get(table, [])]
+        return [f"{self.folder.path}/{part}" for part in self._version().contents.get(table, [])]
 
     def superseded(self, table: str) -> list[str]:
         """A table's other subfolders, from older versions and stopped runs. They are safe to expire between runs."""
@@ -91,29 +97,39 @@ class Store:
         paths = self.paths(table)
         return _load(self.spark, paths, schema, "parquet", days) if paths else no_rows(self.spark, schema)
 
+    @contextmanager
+    def as_only_writer(self) -> Iterator[None]:
+        """Look for the last commit once. Reads and commits in the block then cost the same after any history."""
+        is_outermost, self._known = self._known is None, self._version()
+        try:
+            yield
+        finally:
+            if is_outermost:
+                self._known = None
+
     @contextmanager
     def commit(self, label: str = "run") -> Iterator["Commit"]:
         """Collect writes that become visible together when the block ends without an error."""
         if not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"A commit's label becomes part of a file name, which {label!r} cannot")
-        earlier = self.folder.names_in(COMMITS)
-        # As the only writer, the block need not look for newer commits each time that it reads.
-        self._while_writing = self._contents_after(earlier)
-        commit = Commit(self, int(earlier[-1].partition("-")[0]) + 1 if earlier else 1, label, self._while_writing)
-        try:
+        with self.as_only_writer():
+            commit = Commit(self, self._known.number + 1, label, self._known.contents)
             yield commit
-        finally:
-            self._while_writing = None
-        self.folder.write_text(f"{CONTENTS}/{commit.name}.json", json.dumps(commit.contents, indent=1))
-        self.folder.touch(f"{COMMITS}/{commit.name}")
+            self.folder.write_text(f"{CONTENTS}/{commit.name}.json", json.dumps(commit.contents, indent=1))
+            self.folder.touch(f"{COMMITS}/{commit.name}")
+            self._known = Version(commit.number, commit.contents)
 
     def replace(self, table: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Replace one table and return it as read back."""
         with self.commit() as commit:
             return commit.replace(table, rows, file_format)
 
-    def _contents_after(self, commits: list[str]) -> dict[str, list[str]]:
-        return json.loads(self.folder.read_text(f"{CONTENTS}/{commits[-1]}.json")) if commits else {}
+    def _version(self) -> Version:
+        if self._known is not None:
+            return self._known
+        if last := max(self.folder.names_in(COMMITS), default=None):
+            return Version(int(last.partition("-")[0]), json.loads(self.folder.read_text(f"{CONTENTS}/{last}.json")))
+        return Version(0, {})
 
 
 class Commit:

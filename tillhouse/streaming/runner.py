@@ -20,12 +20,14 @@ def run_stream(
 
     After a failure Spark delivers the last batch again. The commit is labelled with the batch,
     so one that was already stored is recognised, and one that was not has left nothing visible.
+    Only a restart delivers a batch again, so the earlier commits are listed at the start alone.
     """
+    stored_before = set(store.labels())
 
     def store_once(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         label = f"{query_id}-batch{batch_id}"
-        if store.has_commit(label):
+        if label in stored_before:
             # A stateful query saves its state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
@@ -34,11 +36,12 @@ def run_stream(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(store_once)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = writer.start(checkpointLocation=str(checkpoint or f"{store.folder.path}/_checkpoints/{name}"))
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    with store.as_only_writer():
+        query = writer.start(checkpointLocation=str(checkpoint or f"{store.folder.path}/_checkpoints/{name}"))
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def maintain_aggregate(
