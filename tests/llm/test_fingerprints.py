@@ -3,7 +3,7 @@ from itertools import product
 import xxhash
 from pyspark.sql import functions as F
 
-from tests.llm.samples import ODD_TEXTS, keeps_clashing_columns, with_clashing_columns
+from tests.llm.samples import ODD_TEXTS, keeps_clashing_columns, prose, with_clashing_columns
 from tests.support import frame, physical_plan, rows_of
 from tillhouse.llm.fingerprints import fingerprint_changes, with_changes, with_fingerprint
 
@@ -52,5 +52,23 @@ def test_stored_fingerprints_are_compared_without_their_texts(spark):
     ]
 
 
+def test_a_revised_paragraph_counts_once_and_as_half_shared(spark):
+    first, second, other = (prose(seed, 30) for seed in range(3))
+    expected = {
+        (first, f"{first} é"): (1, 0.5),
+        (first, f"漢 {first}"): (1, 0.5),
+        (first, f"{first[:90]}!{first[90:]}"): (1, 0.5),
+        (first, f"({first})"): (0, 0.0),
+        (first, other): (0, 0.0),
+        (first, f"{first} a\n{first} b"): (1, 0.25),
+        (f"{first}\n{second}", f"{first}\n{second} more"): (1, 0.75),
+        (f"{first}\n{second}", f"{first}.\n{second}.\n{other}"): (2, 1 / 3),
+    }
+    compared = with_changes(versions(expected), "old", "new", "changes")
+    stored = with_fingerprint(with_fingerprint(versions(expected), "old", "old"), "new", "new")
+    for changes in (compared, stored.withColumn("changes", fingerprint_changes(F.col("old"), F.col("new")))):
+        assert rows_of(changes.select("changes.n_revised", "changes.likeness")) == list(expected.values())
+
+
 def test_an_empty_table(spark):
     assert with_changes(with_fingerprint(versions([]), "old"), "old", "new", "changes").collect() == []

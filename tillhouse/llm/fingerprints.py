@@ -6,9 +6,16 @@ sketches cancels all common paragraphs, however many. A cell left with a single
 away, and taking that out of its other cells frees more. See Eppstein, Goodrich, Uyeda and Varghese,
 "What's the Difference? Efficient Set Reconciliation without Prior Context" (2011).
 
+A digest covers its whole paragraph, so it cannot tell a revision from an unrelated text. Hashes of
+the paragraph's two ends therefore travel with it through the cells: a removed and an added paragraph
+that open alike, or close alike, are one paragraph that was revised.
+
 A paragraph is a line that is not blank. Everything here works within a row, with no shuffle.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +25,13 @@ N_ROWS = 3
 ROW_CELLS = 12
 PEELING_ROUNDS = 24
 MAX_DOUBLINGS = 22
+END_CHARS = 24
 
-_PARTS = ("n", "digest", "checksum")
-_CELLS = "array<struct<n: long, digest: long, checksum: long>>"
-_CHANGES = "struct<is_complete: boolean, removed: array<long>, added: array<long>, likeness: double, n_cells: int>"
+_PARTS = ("n", "digest", "checksum", "ends")
+_CELLS = "array<struct<n: long, digest: long, checksum: long, ends: long>>"
+_CHANGES = """struct<
+    is_complete: boolean, removed: array<long>, added: array<long>, n_revised: int, likeness: double, n_cells: int
+>"""
 
 
 def with_fingerprint(
@@ -61,7 +71,9 @@ def fingerprint_changes(old: Column, new: Column) -> Column:
 
     - `is_complete`: whether peeling emptied the difference; if not, the lists are only a part
     - `removed` and `added`: the sorted digests, `xxhash64(paragraph)`, that only one version has
-    - `likeness`: the share of all their distinct paragraphs that both have; 1 if there are none
+    - `n_revised`: how many distinct openings occur on both of those lists; or closings, if they are more
+    - `likeness`: the share of all their distinct paragraphs that both have, where a revised one counts
+      once and as half shared; 1 if there are none
     - `n_cells`: the size of the sketches
     """
 
@@ -84,7 +96,7 @@ def _empty_cell() -> Column:
 
 
 def _combined(a: Column, b: Column, n: Column) -> Column:
-    return _cell(n, a["digest"].bitwiseXOR(b["digest"]), a["checksum"].bitwiseXOR(b["checksum"]))
+    return _cell(n, *(a[part].bitwiseXOR(b[part]) for part in _PARTS[1:]))
 
 
 def _minus(cells: Column, others: Column) -> Column:
@@ -92,9 +104,15 @@ def _minus(cells: Column, others: Column) -> Column:
 
 
 def _paragraphs(text: Column) -> Column:
-    """Each distinct paragraph as a cell that holds it alone."""
-    digests = F.array_distinct(F.transform(filled_lines(text), lambda paragraph: F.xxhash64(paragraph)))
-    return F.transform(digests, lambda digest: _cell(F.lit(1).cast("long"), digest, F.xxhash64(digest)))
+    """Each distinct paragraph as a cell that holds it alone. The high half of `ends` stands for its opening."""
+
+    def alone(paragraph: Column) -> Column:
+        opening, closing = (F.xxhash64(end(paragraph, F.lit(END_CHARS))) for end in (F.left, F.right))
+        ends = F.shiftleft(opening, 32).bitwiseOR(F.shiftrightunsigned(closing, 32))
+        digest = F.xxhash64(paragraph)
+        return _cell(F.lit(1).cast("long"), digest, F.xxhash64(digest), ends)
+
+    return F.transform(F.array_distinct(filled_lines(text)), alone)
 
 
 def _sketch(items: Column, row_cells: Column) -> Column:
@@ -159,22 +177,34 @@ def _once(cells: Column) -> Column:
     return F.filter(cells, lambda cell, at: ~cell["digest"].eqNullSafe(F.get(cells, at - 1)["digest"]))
 
 
-def _changes(sketches: Column) -> Column:
-    def report(peeled: Column) -> Column:
-        def digests(n: int) -> Column:
-            return F.filter(peeled["found"], lambda item: item["n"] == n)["digest"]
+def _n_revised(removed: Column, added: Column) -> Column:
+    def n_shared(half: Callable[[Column], Column]) -> Column:
+        return F.size(F.array_intersect(*(F.transform(items["ends"], half) for items in (removed, added))))
+
+    return F.greatest(n_shared(lambda ends: F.shiftright(ends, 32)), n_shared(lambda ends: F.shiftleft(ends, 32)))
 
+
+def _sorted_out(peeled: Column) -> Column:
+    return F.struct(
+        F.forall(peeled["cells"], lambda cell: (cell["n"] == 0) & (cell["checksum"] == 0)).alias("is_complete"),
+        F.filter(peeled["found"], lambda item: item["n"] == 1).alias("removed"),
+        F.filter(peeled["found"], lambda item: item["n"] == -1).alias("added"),
+    )
+
+
+def _changes(sketches: Column) -> Column:
+    def report(found: Column, n_revised: Column) -> Column:
         n_old = F.aggregate(sketches[0]["n"], F.lit(0.0), lambda total, n: total + n) / N_ROWS
-        likeness = F.coalesce(F.try_divide(n_old - F.size(digests(1)), n_old + F.size(digests(-1))), F.lit(1.0))
-        return let(
-            F.forall(peeled["cells"], lambda cell: (cell["n"] == 0) & (cell["checksum"] == 0)),
-            lambda is_complete: F.struct(
-                is_complete.alias("is_complete"),
-                F.sort_array(digests(1)).alias("removed"),
-                F.sort_array(digests(-1)).alias("added"),
-                F.when(is_complete, likeness).alias("likeness"),
-                F.size(peeled["cells"]).alias("n_cells"),
-            ),
+        n_shared, n_all = n_old - F.size(found["removed"]) + n_revised / 2, n_old + F.size(found["added"]) - n_revised
+        return F.struct(
+            found["is_complete"].alias("is_complete"),
+            *(F.sort_array(found[side]["digest"]).alias(side) for side in ("removed", "added")),
+            n_revised.alias("n_revised"),
+            F.when(found["is_complete"], F.coalesce(F.try_divide(n_shared, n_all), F.lit(1.0))).alias("likeness"),
+            F.size(sketches[0]).alias("n_cells"),
         )
 
-    return let(_peeled(_minus(sketches[0], sketches[1])), report)
+    def counted(found: Column) -> Column:
+        return let(_n_revised(found["removed"], found["added"]), partial(report, found))
+
+    return let(let(_peeled(_minus(sketches[0], sketches[1])), _sorted_out), counted)
