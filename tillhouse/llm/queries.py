@@ -1,4 +1,7 @@
-"""The operators with their production settings, applied to whole tables and reported in compact columns."""
+"""The operators with their production settings, applied to whole tables and reported in compact columns.
+
+Where plain SQL can state a report, the .sql file of its name does.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,7 +70,8 @@ def near_duplicate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents without the later copies of repeated runs of two or more lines, and how many lines each lost."""
-    return remove_repeated_lines(read_table(spark, sf_dir, "documents"))
+    edited = remove_repeated_lines(read_table(spark, sf_dir, "documents"))
+    return edited.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def license_report(spark: SparkSession, sf_dir: str) -> DataFrame:
