@@ -1,11 +1,14 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: `spark-submit corpus_pipeline.py SOURCE TARGET`.
 
 Each stage takes the documents that the one before kept, and the folder of the source tables. Its
-result is written to the shared checkpoint folder and read back, so a lost executor never costs more
-than a part of one stage. All stages but the last return the columns that they were given. Nulls,
-repeated rows, long texts and empty tables are treated as the stage's operator describes.
+result is written to a shared folder and read back, so a lost executor never costs more than a part
+of one stage. All stages but the last return the columns that they were given. Nulls, repeated rows,
+long texts and empty tables are treated as the stage's operator describes.
 """
 
+from argparse import ArgumentParser
+from itertools import takewhile
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,8 @@ from tillhouse.llm.line_dedup import remove_repeated_lines
 from tillhouse.llm.queries import packing_plan, toxicity_model_of
 from tillhouse.llm.substring_dedup import remove_repeated_substrings
 from tillhouse.llm.toxicity import drop_toxic
-from tillhouse.sources.scratch import materialize
+from tillhouse.session import build_session
+from tillhouse.sources.store import Store, open_store
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,14 +56,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents."""
-    docs = read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, and store each result in `target` under its stage's name.
+
+    A run that stopped skips, when it is started again on the same target, the stages that are done.
+    After a finished run, all are done anew. Without a target the results end with the application.
+    """
+    docs, store = read_table(spark, sf_dir, "documents"), open_store(spark, target)
+    last_stage, _ = STAGES[-1]
+    done = set(takewhile(lambda name: name != last_stage, reversed(store.labels())))
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        if name not in done:
+            with store.commit(name) as commit:
+                stage(spark, docs, sf_dir).write.parquet(commit.new_path(name))
+        docs = store.read(name)
     return docs
 
 
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline, and print how many rows each stage left."""
+    parser = ArgumentParser(description="Filter, deduplicate and pack a text corpus.")
+    parser.add_argument("source", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("target", help="the folder for the result of every stage")
+    options, spark = parser.parse_args(arguments), build_session()
+    run(spark, options.source, options.target)
+    for name, _ in STAGES:
+        print(f"{name}: {Store(spark, options.target).read(name).count()} rows")
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     """The `doc_id` and `text`, with all other columns out of an operator's way in the struct `row`."""
     return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
@@ -71,3 +95,7 @@ def _with_new_texts(edited: DataFrame, is_changed: Column) -> DataFrame:
     if "n_chars" in edited.select("row.*").columns:
         changes["n_chars"] = F.when(is_changed, F.length("text")).otherwise(F.col("row.n_chars"))
     return unpacked(edited.where(~is_changed | is_filled(F.col("text"))), **changes)
+
+
+if __name__ == "__main__":
+    main()
