@@ -6,6 +6,7 @@ import corpus_pipeline
 from tests.llm.samples import ODD_TEXTS, documents, keeps_clashing_columns, prose, with_clashing_columns
 from tests.support import frame, rows_of
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.store import Store
 
 
 def text(seed: int, n_words: int = 80) -> str:
@@ -56,6 +57,29 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     assert packed.selectExpr("max(offset + length)").first()[0] == 4096
 
 
+def test_a_stopped_run_resumes_and_a_finished_one_starts_anew(spark, folder, target, monkeypatch):
+    started = []
+
+    def keeping(name, condition):
+        def stage(spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, stage
+
+    first, last = keeping("first", "doc_id < 10"), keeping("last", "doc_id > 6")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, keeping("last", "assert_true(doc_id < 5, 'lost') IS NULL")])
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.run(spark, folder, target)
+    assert Store(spark, target).labels() == ["first"]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, last])
+    for expected in (["last"], ["first", "last"]):
+        started.clear()
+        assert sorted(rows_of(corpus_pipeline.run(spark, folder, target), "doc_id")) == [(7,), (8,), (9,)]
+        assert started == expected
+
+
 def test_an_empty_corpus(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     frame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
