@@ -1,5 +1,6 @@
 """Token ids for batches of texts, encoding each distinct word once where the tokenizer allows it."""
 
+from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
@@ -9,6 +10,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from tillhouse.llm.arrays import list_array
 
+MEMO_BYTES = 24 << 20
+
 _IDS = pa.list_(pa.uint32())
 _WORDS_PER_CALL = 256
 _MARKS = ".,;:!?"
@@ -17,6 +20,23 @@ _PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _PROBE = "  The QUICK, brown fox's\t\n12 Étés!? Straße... (naïve)\r\nx-ray , 漢字 é ÀÞÿ. "
 
 
+class Memo:
+    """Remembers, within `max_bytes`, the ids of the first strings that it encodes. The frequent ones are among them."""
+
+    def __init__(self, encode: Callable[[pa.Array], pa.Array], max_bytes: int):
+        self._encode, self._max_bytes = encode, max_bytes
+        self._strings, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+
+    def encode(self, strings: pa.Array) -> pa.Array:
+        places = pc.index_in(strings, self._strings)
+        new = strings.filter(places.is_null()).cast(pa.string())
+        ids = pa.concat_arrays([self._ids, self._encode(new)])
+        new_places = pa.array(np.arange(len(self._ids), len(ids)), places.type)
+        if self._strings.nbytes + new.nbytes + ids.nbytes <= self._max_bytes:
+            self._strings, self._ids = pa.concat_arrays([self._strings, new]), ids
+        return ids.take(pc.replace_with_mask(places, places.is_null(), new_places))
+
+
 class WordEncoder:
     """Gives the ids of a `tokenizers` tokenizer without added special tokens, several times as fast on prose.
 
@@ -32,6 +52,8 @@ class WordEncoder:
         self._merger.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._byte_alphabet = {code: as_bytes.pre_tokenize_str(chr(code))[0][0] for code in range(0x21, 0x100)}
+        self._words = Memo(self._plain, MEMO_BYTES)
+        self._rests = Memo(lambda rests: self._whole(rests.to_pylist()), MEMO_BYTES // 8)
 
         end_mark = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self._tokenizer.get_vocab()
@@ -65,10 +87,10 @@ class WordEncoder:
         letters = "".join(chr(code) for code in self._byte_alphabet if chr(code) not in _MARKS)
         rests = pc.if_else(is_plain, pc.utf8_ltrim(chunks, letters), chunks).dictionary_encode()
 
-        parts = pa.concat_arrays([self._plain(words.dictionary), self._whole(["", *rests.dictionary.to_pylist()])])
+        parts = [self._words.encode(words.dictionary), self._whole([""]), self._rests.encode(rests.dictionary)]
         nothing = len(words.dictionary)
         pairs = np.column_stack([words.indices.fill_null(nothing), rests.indices.to_numpy() + nothing + 1])
-        ids = parts.take(pairs.ravel())
+        ids = pa.concat_arrays(parts).take(pairs.ravel())
         return list_array(ids.flatten(), ids.offsets.to_numpy()[::2])
 
     def _plain(self, words: pa.Array) -> pa.Array:
