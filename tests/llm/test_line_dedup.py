@@ -9,6 +9,7 @@ from tests.llm.samples import ODD_TEXTS, documents, keeps_clashing_columns, with
 from tests.support import frame, rows_of, settings
 from tillhouse.llm.corpus import document_key
 from tillhouse.llm.line_dedup import remove_repeated_lines
+from tillhouse.llm.queries import documents_without_repeated_lines
 from tillhouse.llm.suffix_array import common_prefixes, ranked_suffixes
 from tillhouse.operators.ordered import SLICE_ROWS_SETTING
 
@@ -57,12 +58,25 @@ def test_random_lines(spark, min_lines):
     assert_like_brute_force(documents(spark, texts), min_lines)
 
 
-def test_odd_rows_and_clashing_columns(spark):
+def test_the_report_removes_a_single_repeated_line(spark, tmp_path):
+    texts = ["a\nfooter\nb", "c\nfooter\nd", "footer", "e\nf\ne"]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    result = documents_without_repeated_lines(spark, str(tmp_path))
+    assert sorted(rows_of(result, "doc_id", "text", "n_chars", "n_removed_lines")) == [
+        (0, "a\nfooter\nb", 10, 0),
+        (1, "c\nd", 3, 1),
+        (2, "", 0, 1),
+        (3, "e\nf", 3, 1),
+    ]
+
+
+@pytest.mark.parametrize("min_lines", [1, 2])
+def test_odd_rows_and_clashing_columns(spark, min_lines):
     long = "\n".join(f"line {number}" for number in range(30_000))
     rows = [*ODD_TEXTS, (50, "x\ny\nz"), (50, "x\ny\nz"), (50, "q\nx\ny"), (None, "y\n\nz\nr"), (None, None)]
     rows += [(51, long), (52, f"new\n{long}\n"), (53, "same\n" * 9), (54, "only\nx\nshared")]
     rows += [(55, "\n".join(f"{number}\ntop\nmenu" for number in range(10_000)))]
-    result = assert_like_brute_force(with_clashing_columns(documents(spark, rows), "n_removed_lines"), 2)
+    result = assert_like_brute_force(with_clashing_columns(documents(spark, rows), "n_removed_lines"), min_lines)
     assert keeps_clashing_columns(result)
 
 

@@ -57,6 +57,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     assert packed.selectExpr("max(offset + length)").first()[0] == 4096
 
 
+def test_the_line_stage_removes_a_single_repeated_line(spark, folder):
+    docs = documents(spark, ["a\nfooter\nb", "c\nfooter\nd", "footer"])
+    result = corpus_pipeline.line_dedup(spark, docs, folder)
+    assert sorted(rows_of(result, "doc_id", "text")) == [(0, "a\nfooter\nb"), (1, "c\nd")]
+
+
 def test_a_stopped_run_resumes_and_a_finished_one_starts_anew(spark, folder, target, monkeypatch):
     started = []
 

@@ -1,18 +1,12 @@
--- Every line of a repeated run is one of two consecutive filled lines that also meet at an earlier place.
+-- A filled line lies in a later copy of a repeated run exactly if it also stands at an earlier place.
 -- Rows with the same doc_id are taken to have the same text.
 WITH lines AS (
     SELECT doc_id, generate_subscripts(parts, 1) AS number, unnest(parts) AS line
     FROM (SELECT DISTINCT doc_id, string_split(text, chr(10)) AS parts FROM documents)
-), pairs AS (
-    SELECT *, lead(line) OVER (PARTITION BY doc_id ORDER BY number) AS next_line
+), filled AS (
+    SELECT doc_id, number, row_number() OVER (PARTITION BY line ORDER BY doc_id, number) > 1 AS repeats
     FROM lines
     WHERE regexp_matches(line, '[^ \t-\r]')
-), copies AS (
-    SELECT *, count(next_line) OVER (PARTITION BY line, next_line ORDER BY doc_id, number) > 1 AS is_later
-    FROM pairs
-), filled AS (
-    SELECT doc_id, number, bool_or(is_later) OVER (PARTITION BY doc_id ORDER BY number ROWS 1 PRECEDING) AS repeats
-    FROM copies
 ), judged AS (
     -- A blank line goes if the filled lines on both sides of it do.
     SELECT *,

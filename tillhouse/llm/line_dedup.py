@@ -22,7 +22,7 @@ from tillhouse.operators.relational import join_summary
 from tillhouse.sources.scratch import materialize
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     """Delete every line that lies in a run of `min_lines` or more which also starts at an earlier place.
 
     Places are ordered by `doc_id` and line, so the first copy of each run stays. Runs may overlap

@@ -69,7 +69,7 @@ def near_duplicate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents without the later copies of repeated runs of two or more lines, and how many lines each lost."""
+    """All documents without the later copies of repeated runs of one or more lines, and how many lines each lost."""
     edited = remove_repeated_lines(read_table(spark, sf_dir, "documents"))
     return edited.withColumn("n_chars", F.length("text").cast("long"))
 
