@@ -62,6 +62,12 @@ def test_later_rounds_join_what_the_groups_leave_underfull(spark):
     assert len(fills_of(rows, 1000)) <= 1.5 * ceil(sum(lengths) / 1000)
 
 
+@pytest.mark.parametrize("lengths", [[60] * 150 + [35] * 150, [51] * 300 + [49] * 200 + [7] * 9])
+def test_no_two_underfull_sequences_would_fit_together(spark, lengths):
+    fills = fills_of(pack_best_fit(items(spark, lengths), 100, group_items=8, fan_in=8).collect(), 100)
+    assert sum(fills) == sum(lengths) and sum(sorted(fills)[:2]) > 100
+
+
 def test_mixed_lengths_waste_under_one_percent(spark):
     draw = Random(2)
     lengths = [min(4096, int(draw.lognormvariate(6.5, 1))) for _ in range(20_000)]
@@ -75,6 +81,7 @@ def test_items_that_never_share_a_bin_and_items_that_fit_none(spark):
     assert Counter(row.length for row in rows if row.sequence_id is None) == {None: 1, -1: 1, 11: 1}
     assert fills_of([row for row in rows if row.sequence_id is not None], 10) == [6] * 200
     assert keeps_clashing_columns(packed)
+    assert assemble_sequences(packed.selectExpr("*", "1L AS doc_id", "X'00' AS ids")).count() == 200
 
 
 def test_odd_documents_come_back_from_their_sequences(spark):

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import binary_array, bounded_batches, grouped_rows, ranges
 from tillhouse.llm.corpus import distilled, in_tasks, unpacked, whole_text
 from tillhouse.llm.word_tokens import WordEncoder
+from tillhouse.operators.ordered import with_row_number
 from tillhouse.operators.relational import union_all
 from tillhouse.sources.scratch import materialize
 
@@ -28,7 +29,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end
 
     One row per piece: `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length`,
     and the `ids` as little-endian unsigned 32-bit numbers. A null or empty text gives the end id
-    alone. Repeated rows and rows without an id are encoded like any other.
+    alone. Repeated rows and rows without an id are encoded like any other. Other columns are
+    dropped, and an empty table gives an empty table.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
@@ -68,13 +70,14 @@ def pack_best_fit(
 
     Items are dealt at random to groups of about `group_items`, and each group is packed by best
     fit, longest first. Bins that are at least `full_share` full are finished. The others become
-    the items of the next round, in which `fan_in` groups are one, up to a single root. A group hands
-    up only its emptiest `group_items / fan_in` bins and finishes the others as they are, so that no
-    task ever holds more than about `group_items`; all bins of a group but one are over half full.
+    the items of the next round, in which `fan_in` groups are one node, up to a single root. All of
+    them go up, unless not even the emptiest other one would fit in. A node that gets more than
+    `group_items` is cut into groups again, the emptiest bins together, so that no task holds more.
+    Rounds go on until no two underfull bins fit together.
 
     Every row is placed once, also repeated ones; which of two equally long items goes where is not
     fixed. Items whose length is null, negative or over the capacity get nulls. An empty table gives
-    an empty table.
+    an empty table. Other columns stay, but a caller's `sequence_id` and `offset` are overwritten.
     """
     if capacity < 1 or not 2 <= fan_in <= group_items:
         raise ValueError("capacity must be at least 1, and fan_in between 2 and group_items")
@@ -82,30 +85,39 @@ def pack_best_fit(
     numbered = materialize(packed, "pack-items")
     sizes = numbered.select("item", F.col("row.length").cast("long").alias("size"))
     sizes = sizes.where(F.col("size").between(0, capacity))
-    pack = partial(_pack_groups, capacity, ceil(capacity * full_share), group_items // fan_in)
+    pack = partial(_pack_groups, capacity, ceil(capacity * full_share))
 
     def places() -> DataFrame:
         n_groups = max(ceil(sizes.count() / group_items), 1)
-        waiting, rounds = sizes.withColumn("group", F.pmod(F.xxhash64("item"), F.lit(n_groups))), []
+        waiting, rounds = sizes.selectExpr("*", f"pmod(xxhash64(item), {n_groups}) AS node", "0L AS part"), []
         while True:
-            grouped = waiting.repartition(n_groups, "group").sortWithinPartitions("group", F.desc("size"), "item")
-            schema = "group long, item long, bin long, offset long, open_size long"
+            grouped = waiting.repartition(n_groups, "node", "part")
+            grouped = grouped.sortWithinPartitions("node", "part", F.desc("size"), "item")
+            schema = "node long, item long, bin long, offset long, open_size long"
             rounds.append(materialize(in_tasks(grouped, pack, schema), "pack-round"))
-            if n_groups == 1:
+            underfull = rounds[-1].where("open_size IS NOT NULL AND item = bin")
+            underfull = underfull.selectExpr("item", "open_size AS size", f"node div {fan_in} AS node")
+            emptiest = [row.size for row in underfull.orderBy("size").take(2)]
+            if len(emptiest) < 2 or sum(emptiest) > capacity:
                 return _composed(rounds)
-            n_groups = ceil(n_groups / fan_in)
-            waiting = rounds[-1].where("open_size IS NOT NULL AND item = bin")
-            waiting = waiting.selectExpr("item", "open_size AS size", f"`group` div {fan_in} AS `group`")
+            roomy = underfull.where(F.col("size") + emptiest[0] <= capacity)
+            waiting = with_row_number(roomy, ["node"], ["size", "item"], "place", start=0)
+            waiting = waiting.selectExpr("item", "size", "node", f"place div {group_items} AS part")
 
     placed = numbered.join(distilled(items.sparkSession, "pack-places", places), "item", "left")
     return unpacked(placed, sequence_id=F.col("bin"), offset=F.col("offset"))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """From packed token pieces, one row per sequence: its `ids` end to end, and its `doc_ids` with their `offsets`."""
+    """From packed token pieces, one row per sequence: its `ids` end to end, and its `doc_ids` with their `offsets`.
+
+    Items that `pack_best_fit` could not place are in no sequence. Null and repeated document ids are
+    listed as they are, other columns are dropped, and an empty table gives an empty table.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
-        packed.groupBy("sequence_id")
+        packed.where("sequence_id IS NOT NULL")
+        .groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
@@ -135,20 +147,15 @@ def best_fit(sizes: list[int], capacity: int) -> tuple[list[int], list[int]]:
     return firsts, offsets
 
 
-def _pack_groups(
-    capacity: int, full_size: int, max_open: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Pack each group. A bin is named after its first item, and has an `open_size` if it goes to the next round."""
-    for rows in grouped_rows(batches, "group"):
-        groups, items, sizes = np.array([(row["group"], row["item"], row["size"]) for row in rows]).T
+def _pack_groups(capacity: int, full_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack each group. A bin is named after its first item, and has an `open_size` if it is underfull."""
+    for rows in grouped_rows(batches, "node", "part"):
+        nodes, items, sizes = np.array([(row["node"], row["item"], row["size"]) for row in rows]).T
         firsts, offsets = best_fit(sizes.tolist(), capacity)
-        fills = np.bincount(firsts, sizes).astype(np.int64)
-        bins = np.unique(firsts)
-        emptiest = bins[np.argsort(fills[bins], kind="stable")[:max_open]]
-        is_open = np.isin(firsts, emptiest[fills[emptiest] < full_size])
-        open_sizes = pa.array(fills[firsts], mask=~is_open)
+        fills = np.bincount(firsts, sizes).astype(np.int64)[firsts]
+        open_sizes = pa.array(fills, mask=fills >= full_size)
         yield pa.record_batch(
-            {"group": groups, "item": items, "bin": items[firsts], "offset": offsets, "open_size": open_sizes}
+            {"node": nodes, "item": items, "bin": items[firsts], "offset": offsets, "open_size": open_sizes}
         )
 
 
@@ -156,11 +163,11 @@ def _composed(rounds: list[DataFrame]) -> DataFrame:
     """The final `bin` and `offset` of each `item` of the first round, following open bins from the root down."""
     places = rounds[-1].select("item", "bin", "offset")
     for below in reversed(rounds[:-1]):
-        moved = below.where("open_size IS NOT NULL").join(places.toDF("bin", "outer_bin", "shift"), "bin")
+        moved = below.where("open_size IS NOT NULL").join(places.toDF("bin", "outer_bin", "shift"), "bin", "left")
         places = union_all(
             [
                 below.where("open_size IS NULL").select("item", "bin", "offset"),
-                moved.selectExpr("item", "outer_bin AS bin", "`offset` + shift AS `offset`"),
+                moved.selectExpr("item", "coalesce(outer_bin, bin) AS bin", "`offset` + nvl(shift, 0) AS `offset`"),
             ]
         )
     return places
