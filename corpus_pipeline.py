@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from tillhouse.llm.corpus import is_filled, read_table, unpacked
 from tillhouse.llm.jaccard_join import drop_near_duplicates
 from tillhouse.llm.line_dedup import remove_repeated_lines
-from tillhouse.llm.queries import packing_plan, toxicity_model_of
+from tillhouse.llm.queries import packing_plan, planned_sequences, toxicity_model_of
 from tillhouse.llm.substring_dedup import remove_repeated_substrings
 from tillhouse.llm.toxicity import drop_toxic
 from tillhouse.session import build_session
 from tillhouse.sources.store import Store, open_store
 
+SEQUENCES = "sequences"
+
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model, trained on the folder's labels, rejects."""
@@ -59,31 +61,46 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents, and store each result in `target` under its stage's name.
 
-    A run that stopped skips, when it is started again on the same target, the stages that are done.
-    After a finished run, all are done anew. Without a target the results end with the application.
+    A run that stopped skips the stages that are done, if it is started again on the same target and
+    the same source files. After a finished run, all are done anew. Without a target the results end
+    with the application.
     """
-    docs, store = read_table(spark, sf_dir, "documents"), open_store(spark, target)
-    last_stage, _ = STAGES[-1]
-    done = set(takewhile(lambda name: name != last_stage, reversed(store.labels())))
+    docs, store, version = read_table(spark, sf_dir, "documents"), open_store(spark, target), _version(spark, sf_dir)
+    *unfinished, _ = (f"{name}.{version}" for name, _ in STAGES)
+    done = set(takewhile(lambda label: label in unfinished, reversed(store.labels())))
     for name, stage in STAGES:
-        if name not in done:
-            with store.commit(name) as commit:
+        if f"{name}.{version}" not in done:
+            with store.commit(f"{name}.{version}") as commit:
                 stage(spark, docs, sf_dir).write.parquet(commit.new_path(name))
         docs = store.read(name)
     return docs
 
 
+def prepare_sequences(spark: SparkSession, sf_dir: str, target: str) -> DataFrame:
+    """`run` the stages, and fill the places that packing chose with token ids, as the table `sequences`."""
+    plan, store = run(spark, sf_dir, target), Store(spark, target)
+    cleaned, _ = STAGES[-2]
+    return store.replace(SEQUENCES, planned_sequences(store.read(cleaned), plan))
+
+
 def main(arguments: list[str] | None = None) -> None:
     """Run the pipeline, and print how many rows each stage left."""
     parser = ArgumentParser(description="Filter, deduplicate and pack a text corpus.")
     parser.add_argument("source", help="the folder with documents.parquet and labels.parquet")
-    parser.add_argument("target", help="the folder for the result of every stage")
+    parser.add_argument("target", help="the folder for the result of every stage, and for the sequences")
     options, spark = parser.parse_args(arguments), build_session()
-    run(spark, options.source, options.target)
-    for name, _ in STAGES:
+    prepare_sequences(spark, options.source, options.target)
+    for name in [*dict(STAGES), SEQUENCES]:
         print(f"{name}: {Store(spark, options.target).read(name).count()} rows")
 
 
+def _version(spark: SparkSession, sf_dir: str) -> str:
+    """A digest of the source files' names, sizes and times."""
+    files = [read_table(spark, sf_dir, name).select("_metadata.*") for name in ("documents", "labels")]
+    stamp = "xxhash64(file_path, file_size, file_modification_time)"
+    return files[0].union(files[1]).selectExpr(f"hex(coalesce(bit_xor(DISTINCT {stamp}), 0))").first()[0]
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     """The `doc_id` and `text`, with all other columns out of an operator's way in the struct `row`."""
     return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))

@@ -1,10 +1,16 @@
 """The stages on made-up documents, in which "zorg" stands for an insult."""
 
+import shutil
+
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.samples import ODD_TEXTS, documents, keeps_clashing_columns, prose, with_clashing_columns
 from tests.support import frame, rows_of
+from tillhouse.llm.corpus import tokenizer_file
+from tillhouse.llm.queries import PACKING_TOKENIZER
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Store
 
@@ -77,7 +83,7 @@ def test_a_stopped_run_resumes_and_a_finished_one_starts_anew(spark, folder, tar
     monkeypatch.setattr(corpus_pipeline, "STAGES", [first, keeping("last", "assert_true(doc_id < 5, 'lost') IS NULL")])
     with pytest.raises(Exception, match="lost"):
         corpus_pipeline.run(spark, folder, target)
-    assert Store(spark, target).labels() == ["first"]
+    assert [label.partition(".")[0] for label in Store(spark, target).labels()] == ["first"]
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [first, last])
     for expected in (["last"], ["first", "last"]):
@@ -86,6 +92,42 @@ def test_a_stopped_run_resumes_and_a_finished_one_starts_anew(spark, folder, tar
         assert started == expected
 
 
+def test_a_stopped_run_is_not_resumed_on_a_changed_source(spark, folder, tmp_path, target, monkeypatch):
+    def unchanged(spark, docs, sf_dir):
+        return docs
+
+    def failing(spark, docs, sf_dir):
+        raise OSError("crash made up for the test")
+
+    source = str(shutil.copytree(folder, tmp_path / "source"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", unchanged), ("last", failing)])
+    with pytest.raises(OSError):
+        corpus_pipeline.run(spark, source, target)
+    documents(spark, [(999, "new")]).write.mode("append").parquet(f"{source}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", unchanged), ("last", unchanged)])
+    assert corpus_pipeline.run(spark, source, target).count() == 201
+
+
+def test_the_stored_sequences_hold_the_ids_of_the_cleaned_documents(spark, folder, target, monkeypatch):
+    kept = [(1, text(1, 5000)), (2, text(2)), (2, text(2)), (None, text(3)), (4, None)]
+    stages = [("cleaning", lambda *_: documents(spark, kept)), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    corpus_pipeline.main([folder, target])
+
+    library, expected, stored = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER)), [], []
+    for doc_id, own in kept:
+        ids = [*library.encode(own or "", add_special_tokens=False).ids, 1]
+        expected += [(doc_id, ids[at : at + 4096]) for at in range(0, len(ids), 4096)]
+    for row in Store(spark, target).read(corpus_pipeline.SEQUENCES).collect():
+        stored += zip(row.doc_ids, (ids.tolist() for ids in np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:])))
+    assert sorted(stored, key=str) == sorted(expected, key=str)
+
+
+def test_a_stage_that_removes_every_row(spark, folder):
+    emptied = materialize(corpus_pipeline.suffix_array_dedup(spark, documents(spark, [text(1)] * 2), folder), "none")
+    assert corpus_pipeline.best_fit_packing(spark, emptied, folder).collect() == []
+
+
 def test_an_empty_corpus(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     frame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")

@@ -11,7 +11,7 @@ from tillhouse.llm.jaccard_join import near_duplicate_classes
 from tillhouse.llm.licenses import labels_of, scan_licenses
 from tillhouse.llm.line_dedup import remove_repeated_lines
 from tillhouse.llm.neighbours import nearest_neighbours
-from tillhouse.llm.packing import pack_best_fit, token_pieces
+from tillhouse.llm.packing import assemble_sequences, pack_best_fit, token_pieces
 from tillhouse.llm.pieces import encode_pieces
 from tillhouse.llm.substring_dedup import remove_repeated_substrings
 from tillhouse.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
@@ -54,8 +54,18 @@ def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packing_plan(docs: DataFrame) -> DataFrame:
     """Per piece of a document: its place there and in a sequence of 4,096 tokens, and a checksum of its ids."""
-    pieces = token_pieces(docs, tokenizer_file(PACKING_TOKENIZER))
-    return pack_best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack_best_fit(_checksummed_pieces(docs).drop("ids"))
+
+
+def planned_sequences(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """The training sequences that the documents' `packing_plan` lays out, as `assemble_sequences` gives them."""
+    name = F.struct("doc_id", "piece", "length", "ids_crc32").alias("name")
+    ids = _checksummed_pieces(docs).select(name, "ids").dropDuplicates(["name"])
+    return assemble_sequences(plan.select("*", name).join(ids, "name"))
+
+
+def _checksummed_pieces(docs: DataFrame) -> DataFrame:
+    return token_pieces(docs, tokenizer_file(PACKING_TOKENIZER)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
