@@ -10,7 +10,7 @@ from tillhouse.llm.corpus import read_table
 from tillhouse.llm.queries import toxicity_scores
 from tillhouse.llm.recurrent import backward, forward, initial_weights
 from tillhouse.llm.toxicity import THRESHOLD, drop_toxic, fit_toxicity, score_toxicity
-from tillhouse.llm.toxicity_model import WINDOW_WORDS, Windows
+from tillhouse.llm.toxicity_model import GRAM_BYTES, STRIDE_WORDS, WINDOW_WORDS, Windows
 
 
 def test_gradients_are_those_of_finite_differences():
@@ -25,7 +25,7 @@ def test_gradients_are_those_of_finite_differences():
         assert change == pytest.approx((gradient * nudge).sum(), rel=1e-3)
 
 
-@pytest.mark.parametrize("n_words", [1, 31, 32, 33, 56, 57, 500])
+@pytest.mark.parametrize("n_words", [1, 31, 32, 33, 56, 57, 63, 64, 65, 112, 113, 500])
 def test_windows_cover_every_word(n_words):
     words = Windows(pa.array([" ".join(f"w{number}" for number in range(n_words))])).words_of(slice(None))
     assert set(words[words >= 0]) == set(range(n_words))
@@ -54,6 +54,45 @@ def test_odd_rows_and_an_insult_at_the_end_of_a_long_text(spark, model):
     assert rows_of(drop_toxic(docs, model)) == rows_of(docs)[:-3]
 
 
+def plain_input(model, word):
+    spelt = f" {word} ".encode()
+    grams = [int.from_bytes(spelt[at:][:GRAM_BYTES], "little") for at in range(max(len(spelt) - GRAM_BYTES, 0) + 1)]
+    own = model.words.of(Windows(pa.array([word])).word_keys)[0]
+    return np.append(own, model.grams.of(np.array(grams, np.uint64)).sum(axis=0))
+
+
+def plain_score(model, words):
+    """The network on one window, a word and a direction at a time."""
+    weights, inputs = model.weights, [plain_input(model, word) for word in words]
+    inputs += [0 * inputs[0]] * (WINDOW_WORDS - len(words))
+
+    def states(direction, steps):
+        state = np.zeros(weights["state"].shape[-1])
+        for step in steps:
+            given = np.split(weights["input"][direction] @ step + weights["gate_bias"][direction, :, 0], 3)
+            carried = np.split(weights["state"][direction] @ state, 3)
+            update, reset = (1 / (1 + np.exp(-2 * (given[gate] + carried[gate]))) for gate in (0, 1))
+            state = update * state + (1 - update) * np.tanh(given[2] + reset * carried[2])
+            yield state
+
+    outputs = np.hstack([list(states(0, inputs)), list(states(1, inputs[::-1]))[::-1]])[: len(words)]
+    attention = np.exp([weights["attention"] @ np.tanh(weights["key"] @ output) for output in outputs])
+    return 1 / (1 + np.exp(-attention @ outputs @ weights["output"] / attention.sum() - weights["bias"][0]))
+
+
+def test_scores_are_those_of_a_plain_pass_over_each_window(model):
+    texts = [f"{prose(n, n, 300)} {insult} {prose(n, n // 3, 300)}" for n in (1, 40, 150) for insult in ("a", "zorgs")]
+    for text, score, first_word in zip(texts, *model.score(pa.array(texts))):
+        words = text.split()
+        starts = range(0, max(len(words) - WINDOW_WORDS + STRIDE_WORDS, 1), STRIDE_WORDS)
+        expected = {start: plain_score(model, words[start:][:WINDOW_WORDS]) for start in starts}
+        assert [max(expected.values()), expected[first_word]] == pytest.approx([score, score], abs=1e-4)
+
+
+def test_the_first_of_tied_windows_counts(model):
+    assert model.score(pa.array(["zorga " * (WINDOW_WORDS + 15 * STRIDE_WORDS)]))[1].tolist() == [0]
+
+
 def test_no_labels_and_no_documents(spark):
     untrained = fit_toxicity(documents(spark, ODD_TEXTS), frame([], "doc_id long, toxic int"))
     assert drop_toxic(documents(spark, ODD_TEXTS), untrained).count() == len(ODD_TEXTS)

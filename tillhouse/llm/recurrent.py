@@ -8,7 +8,10 @@ Weights = dict[str, np.ndarray]
 
 
 def initial_weights(n_inputs: int, n_hidden: int, random: np.random.Generator) -> Weights:
-    """Random weights. The first axis of the recurrent ones is the direction; then come update, reset and candidate."""
+    """Random weights, signed so that every input raises the logit at first.
+
+    The first axis of the recurrent ones is the direction; then come update, reset and candidate.
+    """
     shapes = {
         "input": (2, 3 * n_hidden, n_inputs),
         "state": (2, 3 * n_hidden, n_hidden),
@@ -18,6 +21,8 @@ def initial_weights(n_inputs: int, n_hidden: int, random: np.random.Generator) -
     }
     weights = {name: random.normal(0, shape[-1] ** -0.5, shape) for name, shape in shapes.items()}
     weights |= {"gate_bias": np.zeros((2, 3 * n_hidden, 1)), "bias": np.full(1, -2.0)}
+    candidates = weights["input"][:, 2 * n_hidden :]
+    candidates[:] = np.copysign(candidates, weights["output"].reshape(2, n_hidden, 1))
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
@@ -106,3 +111,36 @@ class Adam:
             square += 0.01 * (gradient**2 - square)
             scale = np.sqrt(square / (1 - 0.99**self._n_steps)) + 1e-8
             self._weights[name] -= rate * mean / (1 - 0.9**self._n_steps) / scale
+
+
+class DualAveraging:
+    """Sets sparse, non-negative `vectors` in place from the sums of all their gradients (Xiao; Duchi et al.).
+
+    Each batch is one witness, however often it is seen, and counts up to `max_gradient`. A sum is
+    measured against the root of its witnesses' squares: those that point anywhere give about 1, and
+    n that agree give the root of n. A number stays zero up to `min_witnesses` of those.
+    """
+
+    def __init__(self, vectors: np.ndarray, rate: float, min_witnesses: float, max_gradient: float):
+        self._vectors, self._rate, self._threshold, self._limit = vectors, rate, min_witnesses**0.5, max_gradient
+        self._sums, self._squares = np.zeros_like(vectors), np.zeros_like(vectors)
+        self._given: dict[int, np.ndarray] = {}
+
+    def leave_out(self, batch: int, rows: np.ndarray) -> None:
+        """Set a batch's distinct rows from the other batches alone, so that its texts are new to them."""
+        self._count(rows, self._given.get(batch, 0), -1)
+        self.set_rows(rows)
+
+    def put_back(self, batch: int, rows: np.ndarray, gradients: np.ndarray) -> None:
+        """Count the batch again, with its new gradients added to the earlier ones."""
+        total = self._given.get(batch, 0) + gradients / self._limit
+        self._given[batch] = total.clip(-1, 1).astype(self._vectors.dtype)
+        self._count(rows, self._given[batch], 1)
+
+    def set_rows(self, rows: np.ndarray | slice) -> None:
+        agreement = -self._sums[rows] / np.sqrt(self._squares[rows] + 0.25)
+        self._vectors[rows] = self._rate * np.maximum(agreement - self._threshold, 0)
+
+    def _count(self, rows: np.ndarray, gradients: np.ndarray | int, sign: int) -> None:
+        self._sums[rows] += sign * gradients
+        self._squares[rows] += sign * gradients**2

@@ -55,8 +55,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each text's `score` from 0 to 1, that of its worst window, and that window's `first_word`.
 
     Overlapping windows cover every word, so a toxic passage anywhere in a long text counts. Every row
-    is scored on its own, with no shuffle. A null text, or one without words, scores 0. An empty table
-    gives an empty table.
+    is scored on its own, with no shuffle, and of windows that tie the first counts. A null text, or
+    one without words, scores 0. An empty table gives an empty table. Other columns stay, but a
+    caller's `score` and `first_word` are overwritten.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

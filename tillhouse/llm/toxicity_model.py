@@ -1,6 +1,6 @@
 """The toxicity classifier: word and character inputs, overlapping windows, and training from document labels."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -9,23 +9,28 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tillhouse.llm.arrays import Words, first_bytes, grams, offsets_of, ranges
-from tillhouse.llm.recurrent import Adam, Weights, backward, forward, initial_weights
+from tillhouse.llm.recurrent import Adam, DualAveraging, Weights, backward, forward, initial_weights
 
-WINDOW_WORDS = 32
-STRIDE_WORDS = 24
+WINDOW_WORDS = 64
+STRIDE_WORDS = 48
 GRAM_BYTES = 5
-N_HIDDEN = 8
-N_LEARNT = 3
-N_EVIDENCE = 2
-
-N_FOLDS = 8
-N_STEPS = 240
-BATCH_TEXTS = 48
-NETWORK_RATE = 0.03
-EMBEDDING_RATE = 0.3
-BLAME_ROUNDS = 3
-
-_WINDOWS_PER_PASS = 512
+N_HIDDEN = 12
+N_DIMENSIONS = 2
+
+BATCH_TEXTS = 16
+MIN_BATCHES = 48
+MIN_STEPS = 400
+N_EPOCHS = 3
+NETWORK_RATE = 0.01
+EMBEDDING_RATE = 0.5
+# A key's vector stays zero until its gradients agree as well as those of this many texts with one label.
+MIN_WITNESSES = 1.2
+MAX_GRADIENT = 0.015
+# Toxic texts weigh this much more in a score, so that 0.7 stands for even odds.
+TOXIC_WEIGHT = 7 / 3
+
+_NEGLIGIBLE_GRADIENT = 1e-4
+_WINDOWS_PER_PASS = 384
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 
 
@@ -58,23 +63,26 @@ class Windows:
         places = self._firsts[windows] + np.arange(WINDOW_WORDS)[:, None]
         return np.where(places < self._ends[windows], self._codes.take(places, mode="clip"), -1)
 
-    def grams_of(self, words: np.ndarray) -> np.ndarray:
-        """The distinct gram at each place of some distinct words, end to end."""
-        return self.gram_codes[ranges(self.gram_starts[words], self.n_grams[words])]
-
-    def keys_by_text(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Each text's distinct words and grams."""
-        distinct = (pd.unique(self._codes[start:end]) for start, end in pairwise(self._word_offsets))
-        return [(self.word_keys[words], self.gram_keys[pd.unique(self.grams_of(words))]) for words in distinct]
-
 
 @dataclass(frozen=True)
 class Embedding:
-    """Inputs for known words or grams: `learnt` vectors, and `evidence` from the labels. The last row is unknown."""
+    """The learnt vectors of some words or grams. The last one is zero, and stands for all others."""
 
     keys: pd.Index
-    learnt: np.ndarray
-    evidence: np.ndarray
+    vectors: np.ndarray
+
+    @classmethod
+    def untrained(cls, keys: list[np.ndarray]) -> "Embedding":
+        distinct = pd.Index(pd.unique(np.concatenate([np.empty(0, np.uint64), *keys])))
+        return cls(distinct, np.zeros((len(distinct) + 1, N_DIMENSIONS), np.float32))
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        return self.vectors[self.keys.get_indexer(keys)]
+
+    def pruned(self) -> "Embedding":
+        """The same embedding without the keys whose vector is zero, which are nearly all."""
+        is_kept = self.vectors[:-1].any(axis=1)
+        return Embedding(self.keys[is_kept], self.vectors[np.append(is_kept, True)])
 
 
 @dataclass(frozen=True)
@@ -86,117 +94,94 @@ class ToxicityModel:
     weights: Weights
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's score from 0 to 1, and the first word of its worst window. Without words, both are 0."""
+        """Each text's score from 0 to 1, and the first word of its first worst window. Without words, both are 0."""
         windows = Windows(texts)
-        has_words, worst, logits = self._worst_windows(windows, self._inputs(windows))
+        logits = self._logits(windows, self.inputs(windows))
         scores, firsts = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
-        scores[has_words] = _logistic(logits.astype(np.float64))
-        firsts[has_words] = (worst - windows.offsets[:-1][has_words]) * STRIDE_WORDS
-        return scores, firsts
-
-    def learn(self, windows: Windows, labels: np.ndarray, optimizer: Adam, pace: float) -> None:
-        """One step of gradient descent on the cross entropy of some texts, through their worst windows."""
-        inputs = self._inputs(windows)
-        has_words, worst, logits = self._worst_windows(windows, inputs)
-        words = windows.words_of(worst)
-        d_logits = (_logistic(logits) - labels[has_words]) / len(labels)
-        done = forward(self.weights, inputs[words], words >= 0)
-        gradients, d_inputs = backward(self.weights, inputs[words], done, d_logits)
-        optimizer.step(gradients, pace * NETWORK_RATE)
-
-        changes, words = -pace * EMBEDDING_RATE * d_inputs[words >= 0], words[words >= 0]
-        n_grams = windows.n_grams[words]
-        by_word, by_gram = changes[:, :N_LEARNT], changes[:, N_LEARNT : 2 * N_LEARNT] / n_grams[:, None]
-        np.add.at(self.words.learnt, self.words.keys.get_indexer(windows.word_keys[words]), by_word)
-        gram_rows = self.grams.keys.get_indexer(windows.gram_keys[windows.grams_of(words)])
-        np.add.at(self.grams.learnt, gram_rows, by_gram.repeat(n_grams, axis=0))
-
-    def _inputs(self, windows: Windows) -> np.ndarray:
-        """One row per distinct word, from the word itself and pooled over its characters; and a last row of zeros."""
-        word_rows = self.words.keys.get_indexer(windows.word_keys)
-        gram_rows = self.grams.keys.get_indexer(windows.gram_keys)
-
-        def pooled(table: np.ndarray, pool: np.ufunc) -> np.ndarray:
-            return pool.reduceat(table[gram_rows].T.take(windows.gram_codes, axis=1), windows.gram_starts, axis=1).T
-
-        parts = [
-            self.words.learnt[word_rows],
-            pooled(self.grams.learnt, np.add) / windows.n_grams[:, None],
-            self.words.evidence[word_rows],
-            pooled(self.grams.evidence, np.maximum),
-        ]
-        return np.pad(np.hstack(parts, dtype=np.float32), [(0, 1), (0, 0)])
-
-    def _worst_windows(self, windows: Windows, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Score all windows. Returns which texts have any, and for those the highest one and its logit."""
+        has_words = np.diff(windows.offsets) > 0
+        firsts[has_words] = [logits[start:end].argmax() for start, end in pairwise(windows.offsets) if end > start]
+        scores[has_words] = _logistic(logits[(windows.offsets[:-1] + firsts)[has_words]].astype(np.float64))
+        return scores, firsts * STRIDE_WORDS
+
+    def inputs(self, windows: Windows) -> np.ndarray:
+        """One row per distinct word: its own vector and the sum of its grams' vectors; and a last row of zeros."""
+        spelt = self.grams.of(windows.gram_keys).T.take(windows.gram_codes, axis=1)
+        parts = self.words.of(windows.word_keys), np.add.reduceat(spelt, windows.gram_starts, axis=1).T
+        return np.pad(np.hstack(parts), [(0, 1), (0, 0)])
+
+    def gradients(self, windows: Windows, labels: np.ndarray) -> tuple[Weights, np.ndarray, np.ndarray]:
+        """The gradients of some texts' cross entropy by the weights, and by their distinct words' and grams' vectors.
+
+        A text's error is that of its worst window, but is shared out among all of them by a softmax.
+        An untrained network cannot tell which window is to blame, and would never see the right one.
+        The error is weighted by the root of the windows that share it, lest a long text's fade away.
+        """
+        inputs = self.inputs(windows)
+        d_logits = self._logits(windows, inputs)
+        for logits, label in zip(np.split(d_logits, windows.offsets[1:-1]), labels):
+            if len(logits):
+                shares = np.exp(logits - logits.max())
+                logits[:] = shares / np.sqrt(shares.sum()) * (_logistic(logits.max()) - label)
+
+        by_weight, by_word = {name: np.zeros_like(own) for name, own in self.weights.items()}, np.zeros_like(inputs)
+        blamed = np.flatnonzero(np.abs(d_logits) > _NEGLIGIBLE_GRADIENT)
+        for start in range(0, len(blamed), _WINDOWS_PER_PASS):
+            some = blamed[start : start + _WINDOWS_PER_PASS]
+            words = windows.words_of(some)
+            steps = inputs.take(words, axis=0)
+            d_weights, d_steps = backward(self.weights, steps, forward(self.weights, steps, words >= 0), d_logits[some])
+            for name, gradient in d_weights.items():
+                by_weight[name] += gradient
+            for totals, gradient in zip(by_word.T, d_steps[words >= 0].T):
+                totals += np.bincount(words[words >= 0], gradient, len(totals))
+        by_spelling = by_word[:-1, N_DIMENSIONS:].repeat(windows.n_grams, axis=0)
+        by_gram = np.column_stack([np.bincount(windows.gram_codes, gradient) for gradient in by_spelling.T])
+        return by_weight, by_word[:-1, :N_DIMENSIONS], by_gram
+
+    def _logits(self, windows: Windows, inputs: np.ndarray) -> np.ndarray:
         logits = np.empty(windows.offsets[-1], np.float32)
         for start in range(0, len(logits), _WINDOWS_PER_PASS):
             some = slice(start, start + _WINDOWS_PER_PASS)
             words = windows.words_of(some)
             logits[some] = forward(self.weights, inputs.take(words, axis=0), words >= 0).logits
-        worst = [start + logits[start:end].argmax() for start, end in pairwise(windows.offsets) if end > start]
-        return np.diff(windows.offsets) > 0, np.array(worst, np.int64), logits[worst]
+        return logits
 
 
 def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityModel:
-    """Fit a model on texts in random order and their boolean labels.
+    """Fit a model on texts in random order and their boolean labels, by backpropagation alone.
 
-    The texts are dealt to folds, and the network sees each fold with the evidence of the others only.
-    So it learns how far to trust the evidence on texts that did not contribute to it.
+    There are far more words and grams than texts, so free vectors would learn the texts by heart.
+    They are kept sparse instead, and each batch is read with vectors that owe nothing to it. The
+    first epoch only gathers gradients, so that the first words to be learnt do not hide the others.
     """
-    n_batches = min(len(texts), max(N_FOLDS, len(texts) // BATCH_TEXTS))
+    n_batches = min(len(texts), max(MIN_BATCHES, len(texts) // BATCH_TEXTS))
     members = [np.argsort(labels, kind="stable")[first::n_batches] for first in range(n_batches)]
     batches = [Windows(texts.take(own)) for own in members]
-    (words, word_evidence), (characters, gram_evidence) = (
-        _embedding(batches, [labels[own] for own in members], kind) for kind in (0, 1)
+    model = ToxicityModel(
+        Embedding.untrained([batch.word_keys for batch in batches]),
+        Embedding.untrained([batch.gram_keys for batch in batches]),
+        initial_weights(2 * N_DIMENSIONS, N_HIDDEN, np.random.default_rng(seed)),
     )
-    random = np.random.default_rng(seed)
-    model = ToxicityModel(words, characters, initial_weights(2 * (N_LEARNT + N_EVIDENCE), N_HIDDEN, random))
-    optimizer = Adam(model.weights)
-    n_steps = max(N_STEPS, n_batches) if n_batches else 0
+    network = Adam(model.weights)
+    words = DualAveraging(model.words.vectors, EMBEDDING_RATE, MIN_WITNESSES, MAX_GRADIENT)
+    characters = DualAveraging(model.grams.vectors, EMBEDDING_RATE, MIN_WITNESSES, MAX_GRADIENT)
+    n_steps = max(MIN_STEPS, N_EPOCHS * n_batches) if n_batches else 0
     for step in range(n_steps):
         batch = step % n_batches
-        blind = replace(
-            model,
-            words=replace(words, evidence=word_evidence[batch % N_FOLDS]),
-            grams=replace(characters, evidence=gram_evidence[batch % N_FOLDS]),
-        )
-        blind.learn(batches[batch], labels[members[batch]], optimizer, 1 - step / n_steps)
-    return model
-
-
-def _embedding(batches: list[Windows], labels: list[np.ndarray], kind: int) -> tuple[Embedding, list[np.ndarray]]:
-    """An untrained embedding of the keys of one kind, and for each fold the evidence of all other folds."""
-    nothing = np.empty(0, np.uint64)
-    keys = pd.Index(pd.unique(np.concatenate([nothing, *((b.word_keys, b.gram_keys)[kind] for b in batches)])))
-    counts, toxic = np.zeros((N_FOLDS, len(keys) + 1), np.float32), [[] for _ in range(N_FOLDS)]
-    for number, (windows, own_labels) in enumerate(zip(batches, labels)):
-        for own_keys, is_toxic in zip(windows.keys_by_text(), own_labels):
-            rows = keys.get_indexer(own_keys[kind]).astype(np.int32)
-            counts[number % N_FOLDS, rows] += 1
-            if is_toxic:
-                toxic[number % N_FOLDS].append(rows)
-    total = counts.sum(axis=0)
-    without = [_evidence(total - counts[fold], toxic[:fold] + toxic[fold + 1 :]) for fold in range(N_FOLDS)]
-    return Embedding(keys, np.zeros((len(keys) + 1, N_LEARNT), np.float32), _evidence(total, toxic)), without
-
-
-def _evidence(n_texts: np.ndarray, folds: list[list[np.ndarray]]) -> np.ndarray:
-    """Two measures per key, from its number of texts and the keys of each toxic text in some folds.
-
-    One is the smoothed share of its texts that are toxic. The other is its blame: each toxic text
-    shares out one unit among its keys in proportion to their blame so far, which clears the words
-    that merely stand in the same texts as toxic ones.
-    """
-    toxic = [rows for fold in folds for rows in fold]
-    rows = np.concatenate([np.empty(0, np.int64), *toxic])
-    owners = np.repeat(np.arange(len(toxic)), np.array([len(own) for own in toxic], np.int64))
-    share = np.bincount(rows, minlength=len(n_texts)) / (n_texts + 3)
-    blame = share**2
-    for _ in range(BLAME_ROUNDS):
-        claims = blame[rows]
-        blame = np.bincount(rows, claims / np.bincount(owners, claims)[owners], len(n_texts)) / (n_texts + 3)
-    return 3 * np.column_stack([share**4, np.sqrt(blame / max(blame.max(), 1e-9))]).astype(np.float32)
+        word_rows = model.words.keys.get_indexer(batches[batch].word_keys)
+        gram_rows = model.grams.keys.get_indexer(batches[batch].gram_keys)
+        if step >= n_batches:
+            words.leave_out(batch, word_rows)
+            characters.leave_out(batch, gram_rows)
+        by_weight, by_word, by_gram = model.gradients(batches[batch], labels[members[batch]])
+        if step >= n_batches:
+            network.step(by_weight, NETWORK_RATE * (1 - step / n_steps))
+        words.put_back(batch, word_rows, by_word)
+        characters.put_back(batch, gram_rows, by_gram)
+    model.weights["bias"] += np.log(TOXIC_WEIGHT)
+    words.set_rows(slice(None))
+    characters.set_rows(slice(None))
+    return ToxicityModel(model.words.pruned(), model.grams.pruned(), model.weights)
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:
