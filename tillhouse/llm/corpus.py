@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.arrays import bounded_batches
+from tillhouse.llm.arrays import BATCH_BYTES, bounded_batches
 from tillhouse.session import apply_scale_settings
 from tillhouse.sources.scratch import scratch_path, short_lived_scratch
 
@@ -107,15 +107,19 @@ def in_tasks(rows: DataFrame, task: Task, schema: str | StructType) -> DataFrame
 
 
 def with_computed(
-    rows: DataFrame, source: Column, compute: Callable[[pa.Array], Sequence[pa.Array]], schema: str
+    rows: DataFrame,
+    source: Column,
+    compute: Callable[[pa.Array], Sequence[pa.Array]],
+    schema: str,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Add the columns of `schema`, which `compute` makes from a few megabytes of `source` values at a time."""
+    """Add the columns of `schema`, which `compute` makes from about `batch_bytes` of `source` values at a time."""
     packed = rows.select(F.struct("*").alias("row"), source.alias("source"))
     added = StructType.fromDDL(schema)
     names = added.fieldNames()
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, "source"):
+        for batch in bounded_batches(batches, "source", batch_bytes):
             yield pa.record_batch([batch["row"], *compute(batch["source"])], ["row", *names])
 
     computed = in_tasks(packed, task, StructType([packed.schema["row"], *added]))
