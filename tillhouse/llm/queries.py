@@ -6,6 +6,8 @@ Where plain SQL can state a report, the .sql file of its name does.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.byte_bpe import encode_byte_pairs
+from tillhouse.llm.collocations import mine_collocations
 from tillhouse.llm.corpus import read_table, tokenizer_file
 from tillhouse.llm.jaccard_join import near_duplicate_classes
 from tillhouse.llm.licenses import labels_of, scan_licenses
@@ -19,6 +21,7 @@ from tillhouse.llm.toxicity_model import ToxicityModel
 
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def is_held_out() -> Column:
@@ -114,3 +117,20 @@ def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 nearest other embeddings of each one whose id is divisible by 20."""
     vectors = read_table(spark, sf_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def byte_pair_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its number of byte-level ids, digests of them and their decoding, and the characters spanned."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return encode_byte_pairs(docs, tokenizer_file(BYTE_RANKS), packed=True, round_trip=True).select(
+        "doc_id",
+        F.expr("length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
+        F.expr("bigint(coalesce(try_element_at(ends, -1) - get(starts, 0), 0))").alias("n_spanned_chars"),
+    )
+
+
+def top_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations of two to four words, among those that occur 30 times or more."""
+    return mine_collocations(read_table(spark, sf_dir, "documents"), top=2000)
