@@ -70,9 +70,10 @@ class _Dice(Random):
 
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:
-    """Rows for all twelve tables."""
+    """Rows for all fourteen tables."""
     dice = _Dice(seed)
-    return _accounts(dice) | _catalogue(dice) | _sales(dice) | _feeds(dice)
+    tables = _accounts(dice) | _catalogue(dice) | _sales(dice) | _feeds(dice)
+    return tables | _later_rows(dice, tables)
 
 
 def _address(dice: _Dice) -> dict:
@@ -290,3 +291,29 @@ def _feeds(dice: _Dice) -> dict[str, list[dict]]:
         "event_log": dice.redelivered([event(number) for number in range(1, 2501)]),
         "incoming_rows": dice.redelivered([incoming(number) for number in range(1, 601)]),
     }
+
+
+def _later_rows(dice: _Dice, tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
+    """Deliveries, later exports of orders, and received returns that mostly name a line of their own order."""
+
+    def delivery(number: int) -> dict:
+        quantity = dice.pick(None, -1, 0, 1, 2, 2, 70, 2**31 - 1)
+        return {"delivery_id": number, "sku": dice.or_null(dice.sku()), "quantity": quantity, "received_at": dice.time()}
+
+    def export(number: int) -> dict:
+        arrived_at = dice.or_null(at("2025-10-12") + timedelta(seconds=dice.pick(-1, -1, 0, 1)))
+        own = {"export_id": number, "order_id": dice.hot(130), "exported_at": dice.time(), "arrived_at": arrived_at}
+        return dice.choice(tables["shop_orders"]) | own
+
+    def received(number: int, line: dict) -> dict:
+        own = {"order_item_id": number, "order_id": line["order_id"], "return_id": 100 + line["order_id"]}
+        flaw = dice.pick(*[{}] * 12, {"order_id": dice.hot(120)}, {"quantity": 1}, {"quantity": 2**31 - 1})
+        status = dice.pick("received", "received", "refunded")
+        return dice.choice(tables["return_items"]) | own | {"status": status, "quantity": line["quantity"]} | flaw
+
+    returned = [received(*line) for line in enumerate(tables["order_items"], 1) if line[1]["order_id"] > 90]
+    return {
+        "stock_deliveries": dice.redelivered([delivery(number) for number in range(1, 81)]),
+        "order_exports": dice.redelivered([export(number) for number in range(1, 301)]),
+        "return_items": tables["return_items"] + returned,
+    }

@@ -1,6 +1,7 @@
 """Helpers to build small shops, and to compare results with SQL."""
 
 import math
+import os
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -117,3 +118,22 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
 def physical_plan(result: DataFrame) -> str:
     """The plan as text; after `collect`, the one that adaptive execution ended with."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def unreadable(*folders: str | Path) -> Iterator[None]:
+    """Spoil the data files in some folders for the length of a block, so that whatever opens one fails."""
+    files = {file: (file.read_bytes(), file.stat()) for folder in folders for file in Path(folder).rglob("part-*")}
+    assert files
+
+    def fill(file: Path, content: bytes) -> None:
+        file.write_bytes(content)
+        os.utime(file, ns=(files[file][1].st_atime_ns, files[file][1].st_mtime_ns))
+
+    for file, (content, _) in files.items():
+        fill(file, bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, (content, _) in files.items():
+            fill(file, content)

@@ -75,7 +75,10 @@ def build_parser() -> ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             flag = f"--{parameter.name.replace('_', '-')}"
             option = _option(parameter.annotation)
-            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **option)
+            if parameter.default is parameter.empty:
+                command.add_argument(flag, required=True, **option)
+            else:
+                command.add_argument(flag, default=parameter.default, help="default: %(default)s", **option)
     return parser
 
 

@@ -5,3 +5,6 @@ from datetime import UTC, date, datetime
 HISTORY_START = date(2025, 2, 23)
 REPORT_DATE = date(2025, 9, 30)
 RUN_TIME = datetime(2025, 10, 1, tzinfo=UTC)
+# Where the jobs that catch up in two steps end their first one.
+BOOKING_CUTOFF = datetime(2025, 7, 1, tzinfo=UTC)
+EXPORT_CUTOFF = datetime(2025, 10, 12, tzinfo=UTC)

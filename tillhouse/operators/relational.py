@@ -23,6 +23,21 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(rekeyed, list(keys), how)
 
 
+def within_span(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The `stored` rows whose `key` lies in the range that `rows` span.
+
+    Ids are handed out in sequence, so a delivery spans a narrow range, and Parquet's statistics let
+    the scan skip the rest of the history. A very late row only widens the range.
+    """
+    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+    return stored.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+
+
+def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` is not among the `stored` ones."""
+    return rows.join(within_span(stored.select(key), rows, key), key, "anti")
+
+
 def for_user(rows: DataFrame, user_id: int | None) -> DataFrame:
     """One user's rows, or everybody's without a user."""
     return rows if user_id is None else rows.where(F.col("user_id") == user_id)

@@ -1,19 +1,22 @@
 """Session settings, and running independent Spark actions side by side."""
 
+import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # What the jobs rely on at scale. By default Spark leaves a skewed join alone if splitting it
-# costs the next step a shuffle, and keeps all streaming state on the heap.
+# costs the next step a shuffle, keeps all streaming state on the heap, and saves more than its changes.
 SCALE_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 SETTINGS = {
@@ -47,6 +50,14 @@ def apply_scale_settings(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let a local session's Python workers import this package. On a cluster, ship it with --py-files."""
+    context, root = spark.sparkContext, str(Path(__file__).parents[1])
+    paths = context.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if context.master.partition("[")[0] == "local" and root not in paths:
+        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, root]))
+
+
 def side_by_side(spark: SparkSession, action: Callable[[K], V], names: Iterable[K]) -> dict[K, V]:
     """Run `action` for each name concurrently, so that small tables don't leave the cluster idle.
 

@@ -31,6 +31,10 @@ class Folder:
         lines = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
         return sorted(line.rpartition("/")[2] for line in lines.splitlines())
 
+    def size(self, name: str) -> int:
+        """The bytes of all files under a subfolder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
     def touch(self, name: str) -> None:
         """Create an empty file, failing if it exists."""
         self._files.create(self._at(name), False).close()

@@ -266,9 +266,37 @@ INCOMING_ROWS = Table(
     redelivered=True,
 )
 
+STOCK_DELIVERIES = Table(
+    "stock_deliveries",
+    (
+        Field("delivery_id", "bigint", required=True),
+        Field("sku"),
+        Field("quantity", "int"),
+        Field("supplier"),
+        Field("received_at", "timestamp"),
+    ),
+    redelivered=True,
+)
+
+ORDER_EXPORTS = Table(
+    "order_exports",
+    (
+        Field("export_id", "bigint", required=True),
+        Field("exported_at", "timestamp"),
+        Field("arrived_at", "timestamp"),
+        *ORDERS.fields,
+    ),
+    redelivered=True,
+)
+
+# A warehouse's record of the sessions whose carts and orders are in its tables.
+POSTED_SESSIONS = Table("posted_sessions", (Field("session_id", "bigint", required=True),))
+
 # The tables of the relational database, parents before children.
 RELATIONAL = (USERS, SESSIONS, PRODUCTS, VARIANTS, CARTS, ORDERS, ORDER_ITEMS, PAYMENTS, RETURN_ITEMS, EVENTS)
-TABLES = {table.name: table for table in (*RELATIONAL, SPECS, INCOMING_ROWS)}
+# Rows that wait to be applied to those. A warehouse need not have any.
+FEEDS = (INCOMING_ROWS, STOCK_DELIVERIES, ORDER_EXPORTS)
+TABLES = {table.name: table for table in (*RELATIONAL, SPECS, *FEEDS)}
 
 
 def generations() -> Iterator[tuple[str, ...]]:

@@ -1,8 +1,9 @@
 """The shop's tables as one object, each read with its declared schema when first used."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import cache, partial
 from os import PathLike
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,13 +27,21 @@ FILE_ORDER = {
     schema.CARTS.name: ("created_at",),
 }
 
+FILE_VERSIONS = "path string, length bigint, modified_at timestamp"
+
+_READABLE = {**schema.TABLES, schema.POSTED_SESSIONS.name: schema.POSTED_SESSIONS}
+
 
 def _table_property(table: schema.Table) -> property:
     return property(lambda shop: shop.table(table.name), doc=f"The {table.name} table.")
 
 
 class Shop:
-    """Tables by name, from any function that reads one. Every batch job accepts a Shop as its source."""
+    """Tables by name, from any function that reads one. Every batch job accepts a Shop as its source.
+
+    `whole_files` names the tables that are exactly the rows of their Parquet files. A job that runs
+    day after day may skip those files that it has read before.
+    """
 
     users = _table_property(schema.USERS)
     sessions = _table_property(schema.SESSIONS)
@@ -46,22 +55,27 @@ class Shop:
     return_items = _table_property(schema.RETURN_ITEMS)
     events = _table_property(schema.EVENTS)
     incoming_rows = _table_property(schema.INCOMING_ROWS)
+    deliveries = _table_property(schema.STOCK_DELIVERIES)
+    order_exports = _table_property(schema.ORDER_EXPORTS)
+    posted_sessions = _table_property(schema.POSTED_SESSIONS)
 
     def __init__(
         self,
         spark: SparkSession,
         read: Callable[[str], DataFrame],
         read_days: Callable[[str, Column], DataFrame] | None = None,
+        whole_files: Collection[str] = (),
     ):
         apply_scale_settings(spark)
         self.spark = spark
         self.table = cache(read)
+        self.whole_files = frozenset(whole_files)
         self._read_days = read_days or (lambda name, _: self.table(name))
 
     @classmethod
     def of(cls, spark: SparkSession, **tables: DataFrame) -> "Shop":
         """A shop made of the caller's DataFrames. Tables that are not given are empty."""
-        return cls(spark, lambda name: tables[name] if name in tables else no_rows(spark, schema.TABLES[name].ddl))
+        return cls(spark, lambda name: tables[name] if name in tables else no_rows(spark, _READABLE[name].ddl))
 
     def with_tables(self, **tables: DataFrame) -> "Shop":
         """The same shop with some tables replaced."""
@@ -69,6 +83,7 @@ class Shop:
             self.spark,
             lambda name: tables[name] if name in tables else self.table(name),
             lambda name, days: tables[name] if name in tables else self._read_days(name, days),
+            self.whole_files - tables.keys(),
         )
 
     def on_days(self, name: str, first: str, last: str) -> DataFrame:
@@ -76,6 +91,20 @@ class Shop:
         rows, time = self._read_days(name, F.expr(f"{DAY} BETWEEN {first} AND {last}")), F.col(DATED_BY[name])
         return rows.where((time >= midnight(first)) & (time < midnight(f"date_add({last}, 1)")))
 
+    def unread(self, name: str, read_before: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """A table without the files that were read before and have not changed, and the `FILE_VERSIONS` read by then.
+
+        A table that is not made of `whole_files` comes whole.
+        """
+        rows = self.table(name)
+        if name not in self.whole_files or not (paths := rows.inputFiles()):
+            return rows, read_before
+        listed = self.spark.read.load(list(map(unquote, paths)), "binaryFile")
+        files = listed.selectExpr("path", "length", "modificationTime AS modified_at")
+        # Spark holds the names of all of a scan's files on the driver anyway.
+        new = [file.path for file in files.join(read_before, files.columns, "anti").collect()]
+        return self.spark.read.schema(rows.schema).parquet(*new) if new else rows.limit(0), files
+
     @property
     def sku_products(self) -> DataFrame:
         """The product of every sku."""
@@ -117,12 +146,17 @@ def open_shop(spark: SparkSession, source: Source) -> Shop:
     warehouse = Store(spark, source)
     if warehouse.exists():
         read = partial(_read_from_warehouse, warehouse)
-        return Shop(spark, read, read)
-    return Shop(spark, partial(read_table, spark, source))
+        return Shop(spark, read, read, [table.name for table in schema.RELATIONAL])
+    return Shop(spark, partial(_read_from_exports, spark, source), whole_files=schema.TABLES)
+
+
+def _read_from_exports(spark: SparkSession, folder: str | PathLike, name: str) -> DataFrame:
+    return read_table(spark, folder, name) if name in schema.TABLES else no_rows(spark, _READABLE[name].ddl)
 
 
 def _read_from_warehouse(warehouse: Store, name: str, days: Column | None = None) -> DataFrame:
-    if name == schema.SPECS.name and warehouse.has(COLLECTION):
+    table = _READABLE[name]
+    if table is schema.SPECS and warehouse.has(COLLECTION):
         return read_as_specs(warehouse)
-    read = warehouse.read_or_empty if name == schema.INCOMING_ROWS.name else warehouse.read
-    return read(name, schema.TABLES[name].ddl, days=days)
+    read = warehouse.read_or_empty if table in (*schema.FEEDS, schema.POSTED_SESSIONS) else warehouse.read
+    return read(name, table.ddl, days=days)

@@ -5,6 +5,7 @@ exists. So each write goes to a new subfolder, and counts once the marker of its
 
     target/orders/00000003-1f0c9a52-booking/part-*.parquet
     target/event_log/00000003-1f0c9a52-booking.by-day/stored_day=2025-03-01/part-*.parquet
+    target/stock/00000003-1f0c9a52-booking/key_part=7of32/part-*.parquet
     target/_contents/00000003-1f0c9a52-booking.json    the subfolders of every table after this commit
     target/_commits/00000003-1f0c9a52-booking          one empty marker for all tables written
 
@@ -14,16 +15,19 @@ Nothing is renamed or removed, which also suits object stores. A folder takes on
 
 import json
 import re
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.session import side_by_side
+from tillhouse.sources.buckets import Buckets
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.scratch import scratch_path
 
@@ -31,6 +35,8 @@ COMMITS, CONTENTS = "_commits", "_contents"
 # Rows that have this date column are stored in one folder per day, and read back without it.
 DAY = "stored_day"
 BY_DAY = ".by-day"
+# Likewise for this column, but each of its folders is listed as a part of the table.
+PART = "key_part"
 FORMAT_OPTIONS = {
     "parquet": {},
     "text": {},
@@ -68,10 +74,18 @@ class Store:
         """The subfolders that make up a table now, oldest first. Any tool can read them."""
         return [f"{self.folder.path}/{part}" for part in self._version().contents.get(table, [])]
 
+    def partitions(self, table: str) -> list[str]:
+        """The `paths`, with those that are stored by day divided into their days."""
+        parts = self._version().contents.get(table, [])
+        return [f"{self.folder.path}/{own}" for part in parts for own in _days_of(self.folder, part)]
+
     def superseded(self, table: str) -> list[str]:
         """A table's other subfolders, from older versions and stopped runs. They are safe to expire between runs."""
-        parts = (f"{self.folder.path}/{table}/{part}" for part in self.folder.names_in(table) if part[:8].isdigit())
-        return sorted(set(parts) - set(self.paths(table)))
+        current = set(self._version().contents.get(table, []))
+        partly_current = {part.rpartition("/")[0] for part in current}
+        writes = (f"{table}/{name}" for name in self.folder.names_in(table) if name[:8].isdigit())
+        parts = (_partitions_in(self.folder, write) if write in partly_current else [write] for write in writes)
+        return sorted(f"{self.folder.path}/{part}" for own in parts for part in own if part not in current)
 
     def has(self, table: str) -> bool:
         return bool(self.paths(table))
@@ -97,9 +111,18 @@ class Store:
         paths = self.paths(table)
         return _load(self.spark, paths, schema, "parquet", days) if paths else no_rows(self.spark, schema)
 
+    def read_some(self, paths: Collection[str], schema: StructType | str) -> DataFrame:
+        """The rows in some of a table's `paths` or `partitions`. No other folder is even listed."""
+        return _load(self.spark, list(paths), schema, "parquet") if paths else no_rows(self.spark, schema)
+
+    def become_only_writer(self) -> None:
+        """Look for the last commit now, and from here on see only this object's own commits."""
+        self._known = None
+        self._known = self._version()
+
     @contextmanager
     def as_only_writer(self) -> Iterator[None]:
-        """Look for the last commit once. Reads and commits in the block then cost the same after any history."""
+        """Look for the last commit once, instead of for every read and commit in the block."""
         is_outermost, self._known = self._known is None, self._version()
         try:
             yield
@@ -141,8 +164,11 @@ class Commit:
         self.name = f"{number:08d}-{uuid4().hex[:8]}-{label}"
         self.contents = dict(contents)
 
-    def replace(self, table: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
-        return self._write(table, rows, [], file_format)
+    def replace(
+        self, table: str, rows: DataFrame, file_format: str = "parquet", options: Mapping[str, object] | None = None
+    ) -> DataFrame:
+        """`options` go to Spark's writer."""
+        return self._write(table, rows, [], file_format, **options or {})
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables that don't depend on each other, side by side."""
@@ -151,6 +177,21 @@ class Commit:
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         return self._write(table, rows, self.contents.get(table, []), "parquet")
 
+    def append_in_buckets(self, table: str, rows: DataFrame, buckets: Buckets) -> None:
+        """Append rows so that they are read back divided by the buckets' key."""
+        buckets.write(rows, self._add_part(table, self.contents.get(table, []), buckets.suffix))
+
+    def replace_in_buckets(self, table: str, rows: DataFrame, buckets: Buckets) -> None:
+        buckets.write(rows, self._add_part(table, [], buckets.suffix))
+
+    def exchange(self, table: str, paths: Collection[str], rows: DataFrame) -> DataFrame:
+        """Replace only some of a table's `paths` or `partitions` by the rows. All other files stay."""
+        folder = self.store.folder
+        old = {path.removeprefix(f"{folder.path}/") for path in paths}
+        divided = {part.rpartition("/")[0] for part in old}
+        parts = (_days_of(folder, part) if part in divided else [part] for part in self.contents.get(table, []))
+        return self._write(table, rows, [part for own in parts for part in own if part not in old], "parquet")
+
     def new_path(self, table: str) -> str:
         """Where something that saves itself, such as a model, replaces a table."""
         return self._add_part(table, [], "")
@@ -159,19 +200,40 @@ class Commit:
         self.contents[table] = [*kept, f"{table}/{self.name}{suffix}"]
         return f"{self.store.folder.path}/{self.contents[table][-1]}"
 
-    def _write(self, table: str, rows: DataFrame, kept: list[str], file_format: str) -> DataFrame:
-        is_by_day = DAY in rows.columns
-        path = self._add_part(table, kept, BY_DAY if is_by_day else "")
-        rows.write.save(path, file_format, partitionBy=DAY if is_by_day else None, **FORMAT_OPTIONS[file_format])
-        return _load(self.store.spark, [path], (rows.drop(DAY) if is_by_day else rows).schema, file_format)
+    def _write(self, table: str, rows: DataFrame, kept: list[str], file_format: str, **options: object) -> DataFrame:
+        column = next((name for name in (DAY, PART) if name in rows.columns), None)
+        path, stored = self._add_part(table, kept, BY_DAY if column == DAY else ""), rows.drop(column or DAY)
+        rows.write.save(path, file_format, partitionBy=column, **FORMAT_OPTIONS[file_format], **options)
+        if column == PART:
+            if parts := kept + _partitions_in(self.store.folder, self.contents[table][-1]):
+                self.contents[table] = parts
+            else:
+                no_rows(self.store.spark, stored.schema).write.parquet(path, "append")
+        return _load(self.store.spark, [path], stored.schema, file_format).drop(PART)
+
+
+def _partitions_in(folder: Folder, part: str) -> list[str]:
+    return [f"{part}/{name}" for name in folder.names_in(part) if "=" in name]
+
+
+def _days_of(folder: Folder, part: str) -> list[str]:
+    return _partitions_in(folder, part) if part.endswith(BY_DAY) else [part]
 
 
 def _load(
     spark: SparkSession, paths: list[str], schema: StructType | str | None, file_format: str, days: Column | None = None
 ) -> DataFrame:
-    parts, options = [], FORMAT_OPTIONS[file_format]
-    if whole := [path for path in paths if not path.endswith(BY_DAY)]:
-        parts.append(spark.read.load(whole, file_format, schema, **options))
+    options, by_buckets = FORMAT_OPTIONS[file_format], defaultdict(list)
+    for path in paths:
+        by_buckets[Buckets.of_folder(path)].append(path)
+    parts = [buckets.read(spark, own, schema) for buckets, own in by_buckets.items() if buckets]
+    if whole := [path for path in by_buckets[None] if not path.endswith(BY_DAY)]:
+        rows = spark.read.load(whole, file_format, schema, **options)
+        if days is not None and any(f"/{DAY}=" in path for path in whole):
+            # A day that is named directly gives no day column, but Spark also skips files by their path.
+            day = F.regexp_extract("_metadata.file_path", f"/{DAY}=([^/]+)/[^/]+$", 1)
+            rows = rows.withColumn(DAY, day.try_cast("date")).where(days | F.isnull(DAY)).drop(DAY)
+        parts.append(rows)
     if by_day := [path for path in paths if path.endswith(BY_DAY)]:
         # The option lets one scan take the days of several subfolders. Without any rows there is no day column.
         rows = spark.read.load(by_day, file_format, schema, ignoreInvalidPartitionPaths=True, **options)
