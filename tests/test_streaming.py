@@ -9,15 +9,17 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import add_file, assert_same, at, physical_plan, rows_of, run_sql, settings, sorted_rows
+from tests.support import add_file, assert_same, at, physical_plan, rows_of, run_sql, settings, sorted_rows, unreadable
 from tillhouse import Store
 from tillhouse.cli import find_jobs
+from tillhouse.plans.loading.history import daily_history_load
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.keyed import IDS_PER_RANGE
 from tillhouse.sources.schema import TABLES
-from tillhouse.sources.shop import BATCH_BYTES_SETTING
+from tillhouse.sources.shop import BATCH_BYTES_SETTING, stream_table
 from tillhouse.sources.store import COMMITS
 from tillhouse.statements import statement
-from tillhouse.streaming.carts import OPEN_CARTS, stream_carts
+from tillhouse.streaming.carts import CartJob, stream_carts
 from tillhouse.streaming.commerce import match_payments
 
 JOBS = find_jobs()
@@ -81,13 +83,21 @@ def test_lateness_batches_and_crashes_change_nothing(spark, messy_shop, tmp_path
         crash(after_the_commit=False)
         assert_same(run(), run_sql(messy_shop, statement(name)))
 
-    assert len(list(Path(target, "_commits").glob("[0-9]*batch*"))) == 4
+    # The carts have further batches without any rows, in which their timers fire.
+    n_batches = len(list(Path(tmp_path, "checkpoint", "commits").glob("[0-9]*")))
+    assert len(list(Path(target, "_commits").glob("[0-9]*batch*"))) == n_batches
+    assert n_batches in ((5, 6) if name == "stream_carts" else (4,))
     if name in QUARANTINES:
         table, query = QUARANTINES[name]
         expected = run_sql(messy_shop, query)
         assert_same(Store(spark, target).read(table).select(*expected.column_names), expected)
 
 
+def open_carts(spark, shop, target):
+    job = CartJob(stream_table(spark, shop, "event_log"), stream_table(spark, shop, "shop_sessions"), target)
+    return sorted_rows(job.open_carts(), "session_id")
+
+
 def test_a_cart_is_held_until_it_closes_and_corrected_by_a_late_event(spark, shop_of, target):
     shop = shop_of(shop_sessions=[{"expires_at": at(f"2025-03-01T{hour}:00")} for hour in (11, 11, 23)])
 
@@ -105,7 +115,7 @@ def test_a_cart_is_held_until_it_closes_and_corrected_by_a_late_event(spark, sho
         ]
         add_file(Path(shop), "event_log", rows)
         closed = sorted_rows(stream_carts(spark, shop, target, close_all=False), "cart_id", "status", "skus")
-        return closed, sorted_rows(Store(spark, target).read(OPEN_CARTS), "session_id")
+        return closed, open_carts(spark, shop, target)
 
     first, second = (1, "converted", ["A"]), (2, "abandoned", ["A"])
     morning = (1, 1, "cart_add", "10:00"), (2, 1, "checkout", "10:10"), (3, 2, "cart_add", "10:20")
@@ -118,7 +128,7 @@ def test_a_cart_is_held_until_it_closes_and_corrected_by_a_late_event(spark, sho
     assert after((8, 3, "cart_add", "22:03"))[0][-1] == (4, "converted", ["A"])
 
     assert stream_carts(spark, shop, target).count() == 4
-    assert rows_of(Store(spark, target).read(OPEN_CARTS)) == []
+    assert open_carts(spark, shop, target) == []
 
 
 @pytest.mark.parametrize("close_all", [False, True])
@@ -134,7 +144,7 @@ def test_a_cart_waits_for_a_session_that_is_exported_days_late(spark, shop_of, t
     assert rows_of(stream_carts(spark, shop, target, close_all=close_all)) == []
     add_file(Path(shop), "shop_sessions", [{"session_id": 2}])
     assert rows_of(stream_carts(spark, shop, target, close_all=close_all), "cart_id", "status") == [(2, "converted")]
-    assert rows_of(Store(spark, target).read(OPEN_CARTS)) == []
+    assert open_carts(spark, shop, target) == []
 
 
 @pytest.mark.parametrize(
@@ -146,14 +156,55 @@ def test_a_batch_reads_nothing_of_users_and_days_that_it_does_not_touch(spark, s
 
     shop = shop_of(product_variants=[{"sku": "A"}], event_log=view(1))
     JOBS[name](spark, shop, target)
-    stored = {file: file.read_bytes() for file in Path(target, table).rglob("part-*")}
-    for file in stored:
-        file.write_text("damage made up for the test")
     add_file(Path(shop), "event_log", view(2))
-    JOBS[name](spark, shop, target)
-    for file, content in stored.items():
-        file.write_bytes(content)
-    assert stored and JOBS[name](spark, shop, target).count() == 2
+    with unreadable(Path(target, table)):
+        JOBS[name](spark, shop, target)
+    assert JOBS[name](spark, shop, target).count() == 2
+
+
+def test_the_log_drops_a_late_repeat_without_opening_an_earlier_part(spark, shop_of, target):
+    ingest, days = JOBS["event_log_stream_ingest"], {1: "2025-03-01", 2: "2035-03-01", 3: "2025-03-01"}
+    first, second, third = ({"event_id": number, "created_at": at(day)} for number, day in days.items())
+    shop = shop_of(event_log=[first, second])
+    ingest(spark, shop, target)
+    add_file(Path(shop), "event_log", [first, third, {"event_id": 4}])
+    with unreadable(Path(target, "event_log")):
+        stored = ingest(spark, shop, target)
+    assert sorted_rows(stored, "event_id") == [(1,), (2,), (3,), (4,)]
+    folders = Counter(path.rpartition("=")[2] for path in Store(spark, target).partitions("event_log"))
+    assert folders == Counter([*days.values(), "__HIVE_DEFAULT_PARTITION__"])
+
+
+def test_the_log_goes_on_from_a_batch_load_but_not_from_another_checkpoint(spark, shop_of, tmp_path, target):
+    shop = shop_of(event_log=[{}, {}])
+    daily_history_load(spark, shop, target)
+    add_file(Path(shop), "event_log", [{"event_id": 3}])
+    assert sorted_rows(JOBS["event_log_stream_ingest"](spark, shop, target), "event_id") == [(1,), (2,), (3,)]
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        JOBS["event_log_stream_ingest"](spark, shop, target, str(tmp_path / "other"))
+
+
+def test_a_batch_touches_only_the_carts_that_change_or_expire(spark, shop_of, target):
+    def add(event_id, session_id, clock):
+        own = {"event_id": event_id, "session_id": session_id, "created_at": at(f"2025-03-01T{clock}")}
+        return own | {"event_type": "cart_add", "sku": "A", "metadata_json": '{"qty":1}'}
+
+    resting, expiring = range(1, 41), 5 * IDS_PER_RANGE
+    sessions = [{"session_id": number, "expires_at": at("2025-03-02")} for number in resting]
+    shop = shop_of(
+        shop_sessions=[*sessions, {"session_id": expiring, "expires_at": at("2025-03-01T11:00")}],
+        event_log=[add(number, number, "10:00") for number in (*resting, expiring)],
+    )
+    job = CartJob(stream_table(spark, shop, "event_log"), stream_table(spark, shop, "shop_sessions"), target)
+    assert job.run().isEmpty()
+
+    add_file(Path(shop), "event_log", [add(100 + number, 1, "11:00") for number in range(3000)])
+    with unreadable(*Path(target, "cart_events").glob("*/key_part=0of*")):
+        query = job.start()
+        query.awaitTermination()
+    states = [batch.stateOperators[0] for batch in query.recentProgress]
+    assert [(state.numRowsUpdated, state.numRowsTotal) for state in states] == [(1, 41), (0, 40)]
+    assert rows_of(job.result(), "cart_id", "status") == [(expiring, "abandoned")]
 
 
 def test_an_order_with_most_of_the_payments_is_split(spark):

@@ -1,17 +1,18 @@
 """Loads that give the warehouse a shape: history by day, and a snapshot without orphans."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.utc import utc_date
-from tillhouse.operators.relational import union_all
+from tillhouse.operators.relational import union_all, unseen
 from tillhouse.plans.quality.checks import check_orphans
 from tillhouse.session import side_by_side
 from tillhouse.sources import schema
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.shop import DATED_BY, Shop, Source, laid_out, open_shop
-from tillhouse.sources.store import open_store
-from tillhouse.streaming.runner import unseen
+from tillhouse.sources.store import Store, open_store
 
 
 def daily_history_load(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -20,14 +21,8 @@ def daily_history_load(spark: SparkSession, source: Source, target: str | None =
     Nothing is refused, and undated rows lie under a null day. A row whose id is stored already is
     skipped, and stored files are never touched, so deliveries may repeat and come in any order.
     """
-    shop, warehouse = open_shop(spark, source), open_store(spark, target)
-    with warehouse.commit("history") as commit:
-
-        def add(name: str) -> None:
-            commit.append(name, laid_out(unseen(shop.table(name), schema.TABLES[name].key, warehouse, name), name))
-
-        side_by_side(spark, add, DATED_BY)
-
+    warehouse = open_store(spark, target)
+    add_to_history(open_shop(spark, source), warehouse, DATED_BY)
     stored = union_all(
         warehouse.read(name, schema.TABLES[name].ddl).selectExpr(
             f"'{name}' AS table_name", f"{schema.TABLES[name].key} AS id", "user_id", f"{time} AS at"
@@ -44,6 +39,18 @@ def daily_history_load(spark: SparkSession, source: Source, target: str | None =
     )
 
 
+def add_to_history(shop: Shop, warehouse: Store, names: Iterable[str]) -> None:
+    """Append, in one commit and by day, the rows of the named tables whose id is not stored yet."""
+    with warehouse.commit("history") as commit:
+
+        def add(name: str) -> None:
+            table, rows = schema.TABLES[name], shop.table(name)
+            new = unseen(rows, warehouse.read(name, table.ddl), table.key) if warehouse.has(name) else rows
+            commit.append(name, laid_out(new.distinct(), name))
+
+        side_by_side(shop.spark, add, names)
+
+
 def consistent_snapshot_run(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Make `target` a warehouse in which every foreign key holds, and list the rows that had to be set aside.
 

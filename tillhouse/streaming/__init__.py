@@ -2,9 +2,10 @@
 
 Each takes the `source` folder, a `target` folder and a `checkpoint` folder. It works through what
 has arrived, stops, and returns its table; started again, it goes on from there. With `every`,
-such as "30 seconds", it keeps running instead.
+such as "30 seconds", it keeps running instead. The jobs on the event log can also be built on a
+stream of the caller's, and started without waiting for them; see `runner.StreamJob` and `group`.
 
 The shop's feeds put no bound on lateness, so no job drops rows behind a watermark: row order,
-batch boundaries and restarts never change a result. Spark's state store holds only state with
-one row per user or sku. What grows with the events is kept in files.
+batch boundaries and restarts never change a result. Spark's state store holds the ids that were
+seen, the open carts, and aggregates by user or sku. What a late row may need is kept in files.
 """

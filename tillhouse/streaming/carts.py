@@ -1,36 +1,75 @@
 """Carts that are held while their session runs, and handed over when it closes.
 
-Removes don't commute with adds, so a late event can change any line of a cart. The cart events
-are therefore appended to a journal, and a cart is replayed from there when it closes, with the
-batch operators. The live state is the table `open_carts`: one small row per cart, freed at
-hand-over. An event for a cart that was handed over opens it again, and the stored cart is
-corrected. A cart whose session has not been exported yet waits, however long that takes.
+The live state is a few numbers and a timer per open session in Spark's state store, freed at
+hand-over; see `cart_timers`. Removes don't commute with adds, so a late event can change any line
+of a cart. Sessions and cart events are therefore also appended to a journal by ranges of session
+ids. A batch replays from there just the carts that are due, with the batch operators, and opens
+only their ranges. An event after the hand-over makes its cart due again, however late it is, and
+so does a session that is exported after its events.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.utc import SECONDS_PER_DAY, plus_seconds
 from tillhouse.operators import carts
 from tillhouse.operators.relational import union_all
-from tillhouse.sources.schema import EVENTS
+from tillhouse.sources.keyed import Layout
+from tillhouse.sources.schema import EVENTS, SESSIONS
 from tillhouse.sources.scratch import materialize, materialize_with
-from tillhouse.sources.shop import open_shop, stream_table
-from tillhouse.sources.store import Commit, no_rows, open_store
-from tillhouse.streaming.runner import run_stream, stored_near
-from tillhouse.streaming.tables import UpsertTable
+from tillhouse.sources.shop import stream_table
+from tillhouse.sources.store import Commit, open_store
+from tillhouse.streaming.cart_timers import due_sessions, watched_sessions
+from tillhouse.streaming.runner import StreamJob
+from tillhouse.streaming.tables import Journal, UpsertTable
 
-JOURNAL, CLOCK, OPEN_CARTS, CLOSED_CARTS = "cart_events", "cart_clock", "open_carts", "closed_carts"
+JOURNAL, CLOSED_CARTS = "cart_events", "closed_carts"
 
-# How long a cart is held after its last event if its session has no end.
-IDLE_SECONDS = 2 * SECONDS_PER_DAY
-
-_CLOCK = "created_at timestamp"
-_OPEN_CARTS = "session_id bigint, has_checkout boolean, last_event_at timestamp"
 _CLOSED_CARTS = """cart_id bigint, user_id bigint, status string, skus array<string>, quantities array<bigint>,
                    closed_at timestamp"""
 
 
+class CartJob(StreamJob):
+    """The job of `stream_carts` on any two streams with the columns of the event log and of the sessions."""
+
+    def __init__(self, events: DataFrame, sessions: DataFrame, target: str | None, checkpoint: str | None = None):
+        store = open_store(events.sparkSession, target)
+        exported = sessions.select("session_id", "user_id", "created_at", "expires_at")
+        arriving = union_all([carts.cart_activity(events), exported])
+        self._journal = Journal(store, JOURNAL, arriving.schema, Layout.by_range("session_id"))
+        self._closed = UpsertTable(store, CLOSED_CARTS, _CLOSED_CARTS, ["cart_id"], Layout.by_range("cart_id"))
+        rows = union_all([arriving, due_sessions(arriving).selectExpr("session_id", "true AS is_due")])
+        super().__init__(CLOSED_CARTS, rows, store, self._take, self._closed.read, checkpoint)
+
+    def open_carts(self) -> DataFrame:
+        """The `session_id` and `last_event_at` of the carts that the state holds and that are not stored yet."""
+        held = watched_sessions(self.store.spark, self.checkpoint).where("has_events = 1")
+        unstored = held.join(self.result().selectExpr("cart_id AS session_id"), "session_id", "anti")
+        return unstored.selectExpr("session_id", "timestamp_millis(last_active_ms) AS last_event_at")
+
+    def close_all(self) -> None:
+        """Once the stream has ended, also store the carts of the sessions that are still running."""
+        running = watched_sessions(self.store.spark, self.checkpoint).where("is_exported = 1").select("session_id")
+        running, n_running = materialize_with(running, "running-sessions", "count(*)")
+        if n_running:
+            with self.store.commit("close") as commit:
+                self._hand_over(commit, running)
+
+    def _take(self, batch: DataFrame, commit: Commit) -> None:
+        batch, any_due = materialize_with(batch, "cart-batch", "bool_or(is_due)")
+        arrived = batch.where("is_due IS NULL").drop("is_due")
+        self._journal.add(commit, arrived)
+        if any_due:
+            self._hand_over(commit, batch.where("is_due").select("session_id"), arrived)
+
+    def _hand_over(self, commit: Commit, due: DataFrame, *arrived: DataFrame) -> None:
+        history = union_all([self._journal.near(due), *arrived]).join(due, "session_id", "semi")
+        history = materialize(history, "due-carts")
+        lines = carts.replay(history.where("event_type IS NOT NULL"), history.where("event_type IS NULL")).lines
+        # A late checkout from before a cart's first add means that there never was a cart.
+        maybe_stored = history.where("event_type = 'cart_add'").selectExpr("session_id AS cart_id").distinct()
+        self._closed.upsert(commit, _closed_carts(lines), covering=maybe_stored)
+
+
 def stream_carts(
     spark: SparkSession,
     source: str,
@@ -43,55 +82,11 @@ def stream_carts(
 
     With `close_all`, the end of the stream also closes the sessions that are still running.
     """
-    store = open_store(spark, target)
-    closed = UpsertTable(store, CLOSED_CARTS, _CLOSED_CARTS, ["cart_id"])
-    activity = carts.cart_activity(stream_table(spark, source, EVENTS.name))
-
-    def held_after(arrived: DataFrame, clock: DataFrame) -> DataFrame:
-        # Opened anew each time, to see the sessions exported meanwhile.
-        sessions = open_shop(spark, source).sessions
-        return _held_carts(store.read_or_empty(OPEN_CARTS, _OPEN_CARTS), arrived, sessions, clock)
-
-    def hand_over(commit: Commit, held: DataFrame, *arrived: DataFrame) -> None:
-        closing = held.where("is_closing")
-        journal = union_all([stored_near(store, JOURNAL, activity.schema, closing, "session_id"), *arrived])
-        history = materialize(journal.join(closing, "session_id", "semi"), "closing-carts")
-        # A late checkout from before a cart's first add means that there never was a cart.
-        maybe_stored = history.where("event_type = 'cart_add'").selectExpr("session_id AS cart_id").distinct()
-        closed.upsert(commit, _closed_carts(carts.replay(history, closing).lines), covering=maybe_stored)
-        commit.replace(OPEN_CARTS, held.where("NOT is_closing").select("session_id", "has_checkout", "last_event_at"))
-
-    def hold(batch: DataFrame, commit: Commit) -> None:
-        arrived = commit.append(JOURNAL, batch)
-        times = store.read_or_empty(CLOCK, _CLOCK).unionByName(arrived.select("created_at"))
-        clock = commit.replace(CLOCK, times.selectExpr("max(created_at) AS created_at"))
-        hand_over(commit, materialize(held_after(arrived, clock), "held"), arrived)
-
-    run_stream(activity, hold, store, CLOSED_CARTS, checkpoint, every)
-
-    # Sessions may have been exported without any new event to start a batch.
-    if store.has(OPEN_CARTS):
-        held = held_after(no_rows(spark, activity.schema), store.read(CLOCK, _CLOCK))
-        if close_all:
-            held = held.withColumn("is_closing", F.expr("user_id IS NOT NULL"))
-        held, any_closing = materialize_with(held, "held", "bool_or(is_closing)")
-        if any_closing:
-            with store.commit("close") as commit:
-                hand_over(commit, held)
-    return closed.read()
-
-
-def _held_carts(still_open: DataFrame, arrived: DataFrame, sessions: DataFrame, clock: DataFrame) -> DataFrame:
-    """The carts that were open or got new events, with their session's user and end, and whether each `is_closing`."""
-    touched = arrived.selectExpr("session_id", "event_type = 'checkout' AS has_checkout", "created_at AS last_event_at")
-    return (
-        still_open.unionByName(touched)
-        .groupBy("session_id")
-        .agg(F.expr("bool_or(has_checkout) AS has_checkout"), F.expr("max(last_event_at) AS last_event_at"))
-        .join(sessions.select("session_id", "user_id", "expires_at"), "session_id", "left")
-        .withColumn("is_over", F.coalesce("expires_at", plus_seconds("last_event_at", IDLE_SECONDS)) <= clock.scalar())
-        .selectExpr("* EXCEPT (is_over)", "user_id IS NOT NULL AND (is_over OR has_checkout) AS is_closing")
-    )
+    job = CartJob(*(stream_table(spark, source, table.name) for table in (EVENTS, SESSIONS)), target, checkpoint)
+    job.run(every)
+    if close_all:
+        job.close_all()
+    return job.result()
 
 
 def _closed_carts(lines: DataFrame) -> DataFrame:

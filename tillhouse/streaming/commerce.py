@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions.utc import plus_seconds
 from tillhouse.operators import changes
 from tillhouse.operators.relational import union_all
+from tillhouse.sources.keyed import Layout
 from tillhouse.sources.schema import INCOMING_ROWS, ORDER_ITEMS, ORDERS, PAYMENTS
 from tillhouse.sources.shop import open_shop, stream_table
 from tillhouse.sources.store import Commit, open_store
-from tillhouse.streaming.runner import maintain_aggregate, run_stream, stored_near, unseen
-from tillhouse.streaming.tables import MergedTable, UpsertTable
+from tillhouse.streaming.runner import StreamJob, aggregate_job
+from tillhouse.streaming.tables import Journal, MergedTable, UpsertTable
 
 _PAYMENT_MATCHES = """order_id bigint, order_date timestamp, total_amount decimal(10,2), n_payments bigint,
                       paid_amount decimal(20,2), first_paid_at timestamp, overdue boolean"""
@@ -43,7 +44,7 @@ def stream_low_stock(
         )
         .selectExpr("*", f"qty_left < {int(threshold)} AS is_low")
     )
-    stored = maintain_aggregate(levels, ["sku"], open_store(spark, target), "low_stock", checkpoint, every)
+    stored = aggregate_job("low_stock", levels, ["sku"], open_store(spark, target), checkpoint).run(every)
     return stored.where("is_low").drop("is_low")
 
 
@@ -57,11 +58,11 @@ def stream_order_payment_match(
 ) -> DataFrame:
     """Match arriving payments to arriving orders, and flag the orders not paid in full within `minutes`.
 
-    Either side may come first, by any margin. Both go to a journal, and every order that a
-    batch touches is matched anew.
+    Either side may come first, by any margin. Both go to a journal by ranges of order ids, and every
+    order that a batch touches is matched anew from its own range.
     """
-    store, journal = open_store(spark, target), "orders_and_payments"
-    matches = UpsertTable(store, "payment_matches", _PAYMENT_MATCHES, ["order_id"])
+    store, layout = open_store(spark, target), Layout.by_range("order_id")
+    matches = UpsertTable(store, "payment_matches", _PAYMENT_MATCHES, ["order_id"], layout)
     orders = stream_table(spark, source, ORDERS.name).where("order_date IS NOT NULL")
     payments = stream_table(spark, source, PAYMENTS.name).where("status != 'declined' AND created_at IS NOT NULL")
     both = union_all(
@@ -70,15 +71,14 @@ def stream_order_payment_match(
             payments.selectExpr("order_id", "created_at AS paid_at", "amount"),
         ]
     )
+    journal = Journal(store, "orders_and_payments", both.schema, layout)
 
     def match(batch: DataFrame, commit: Commit) -> None:
-        arrived = commit.append(journal, batch)
-        earlier = stored_near(store, journal, arrived.schema, arrived, "order_id")
-        history = arrived.unionByName(earlier.join(arrived.select("order_id").distinct(), "order_id", "semi"))
-        matches.upsert(commit, match_payments(history, minutes))
+        earlier = journal.near(batch).join(batch.select("order_id").distinct(), "order_id", "semi")
+        matches.upsert(commit, match_payments(batch.unionByName(earlier), minutes))
+        journal.add(commit, batch)
 
-    run_stream(both, match, store, "payment_matches", checkpoint, every)
-    return matches.read()
+    return StreamJob("payment_matches", both, store, match, matches.read, checkpoint).run(every)
 
 
 def match_payments(history: DataFrame, minutes: int) -> DataFrame:
@@ -108,7 +108,8 @@ def stream_variant_upsert(
 
     Each stored row remembers when its change was sent, so a late older change never wins.
     """
-    store, quarantine = open_store(spark, target), "quarantine/live_variants"
+    store, refused_rows = open_store(spark, target), "row_id bigint, sent_at timestamp, row_json string, error string"
+    quarantine = Journal(store, "quarantine/live_variants", refused_rows, Layout.by_range("row_id"))
     variants = MergedTable(store, "live_variants", _LIVE_VARIANTS, lambda rows: changes.last_changes(rows, "sku"))
     if not store.has(variants.name):
         with store.commit("seed") as commit:
@@ -118,7 +119,9 @@ def stream_variant_upsert(
     def merge(batch: DataFrame, commit: Commit) -> None:
         checked = changes.variant_rows(batch)
         variants.add(commit, changes.last_changes(changes.accepted_rows(checked), "sku"))
-        commit.append(quarantine, unseen(changes.refused_rows(checked), "row_id", store, quarantine))
+        refused = changes.refused_rows(checked)
+        quarantine.add(commit, refused.join(quarantine.near(batch), "row_id", "anti"))
 
-    run_stream(stream_table(spark, source, INCOMING_ROWS.name), merge, store, variants.name, checkpoint, every)
-    return variants.read().drop("sent_at").withColumnRenamed("row_id", "last_row_id")
+    incoming = stream_table(spark, source, INCOMING_ROWS.name)
+    stored = StreamJob(variants.name, incoming, store, merge, variants.read, checkpoint).run(every)
+    return stored.drop("sent_at").withColumnRenamed("row_id", "last_row_id")

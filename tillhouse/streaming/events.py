@@ -1,4 +1,4 @@
-"""Streams over the event log."""
+"""Streams over the event log. Each `…_job` takes any stream with the log's columns, and is not started yet."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,13 +7,15 @@ from tillhouse.functions.json_text import members
 from tillhouse.functions.utc import utc_date
 from tillhouse.operators import events, graph
 from tillhouse.operators.ordered import top_per_group
+from tillhouse.operators.relational import unseen
 from tillhouse.operators.rules import breaks
+from tillhouse.sources.keyed import MAX_RANGES, Layout
 from tillhouse.sources.schema import EVENTS
-from tillhouse.sources.scratch import materialize
-from tillhouse.sources.shop import open_shop, stream_table
-from tillhouse.sources.store import DAY, Commit, open_store
-from tillhouse.streaming.runner import maintain_aggregate, run_stream, unseen
-from tillhouse.streaming.tables import MergedTable, UpsertTable
+from tillhouse.sources.scratch import materialize, materialize_with
+from tillhouse.sources.shop import Source, open_shop, stream_table
+from tillhouse.sources.store import Commit, open_store
+from tillhouse.streaming.runner import StreamJob, aggregate_job
+from tillhouse.streaming.tables import Journal, MergedTable, UpsertTable
 
 _VIEW_LISTS = "user_id bigint, views array<struct<created_at: timestamp, event_id: bigint, sku: string>>"
 _VIEW_SPANS = """user_id bigint, product_id bigint,
@@ -22,69 +24,84 @@ _DAILY_VIEWS = "view_date date, product_id bigint, n_views bigint"
 _TRENDING = "view_date date, position int, product_id bigint, n_views bigint"
 
 
-def event_log_stream_ingest(
-    spark: SparkSession, source: str, target: str | None = None, checkpoint: str | None = None, every: str | None = None
-) -> DataFrame:
-    """Append arriving events to the stored log, each exactly once however often and late it is delivered.
+def event_log_job(log: DataFrame, target: str | None, checkpoint: str | None = None) -> StreamJob:
+    """The job of `event_log_stream_ingest`.
 
-    Events of an unknown type, or whose metadata is no JSON object, go to the quarantine. The log
-    itself is the record of what was seen, so there is no state that would have to expire.
+    The state store keeps every id, with no watermark, so a batch looks nothing up in the stored log.
+    Only ids no higher than those that a batch job had loaded into the target are also looked for there.
     """
-    store, quarantine = open_store(spark, target), f"quarantine/{EVENTS.name}"
-    payload = "coalesce(metadata_json, '{}')"
+    store, name, payload = open_store(log.sparkSession, target), "ingest", "coalesce(metadata_json, '{}')"
+    loaded_paths = [path for path in store.paths(EVENTS.name) if f"-{name}." not in path.removeprefix(store.folder.path)]
+    loaded = store.read_some(loaded_paths, "event_id bigint")
+    last_loaded = loaded.agg(F.max("event_id")).first()[0] if loaded_paths else None
+    stored = Journal(store, EVENTS.name, EVENTS.ddl, fixed=loaded_paths)
+    quarantine = Journal(store, f"quarantine/{EVENTS.name}", f"{EVENTS.ddl}, refusal string")
     refusal = F.when(F.expr(breaks(EVENTS, "allowed_values")), "bad_event_type").when(
         members(payload).isNull(), "bad_metadata"
     )
 
     def append(batch: DataFrame, commit: Commit) -> None:
-        refused = materialize(batch.withColumn("refusal", refusal).where("refusal IS NOT NULL").distinct(), "refused")
-        accepted = unseen(batch, "event_id", store, EVENTS.name).join(refused, "event_id", "anti")
-        filled = accepted.withColumn("metadata_json", F.expr(payload))
-        commit.append(EVENTS.name, filled.sortWithinPartitions("event_id"))
-        commit.append(quarantine, unseen(refused, "event_id", store, quarantine))
+        checked, lowest = materialize_with(batch.withColumn("refusal", refusal), "events", "min(event_id)")
+        accepted = checked.where("refusal IS NULL").drop("refusal").withColumn("metadata_json", F.expr(payload))
+        if None not in (lowest, last_loaded) and lowest <= last_loaded:
+            accepted = unseen(accepted, loaded, "event_id")
+        stored.add(commit, accepted)
+        quarantine.add(commit, checked.where("refusal IS NOT NULL"))
 
-    run_stream(stream_table(spark, source, EVENTS.name), append, store, "ingest", checkpoint, every)
-    return store.read_or_empty(EVENTS.name, EVENTS.ddl)
+    firsts = log.select(*EVENTS.columns).dropDuplicates(["event_id"])
+    return StreamJob(name, firsts, store, append, lambda: store.read_or_empty(EVENTS.name, EVENTS.ddl), checkpoint)
 
 
-def stream_user_presence(
+def event_log_stream_ingest(
     spark: SparkSession, source: str, target: str | None = None, checkpoint: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep every user's last activity, session and device current. A late older event never wins."""
-    presence = events.presence(stream_table(spark, source, EVENTS.name))
-    return maintain_aggregate(presence, ["user_id"], open_store(spark, target), "user_presence", checkpoint, every)
+    """Append arriving events to the stored log by UTC day, each exactly once however often and late it is delivered.
 
+    Events of an unknown type, or whose metadata is no JSON object, go to the quarantine.
+    """
+    return event_log_job(stream_table(spark, source, EVENTS.name), target, checkpoint).run(every)
 
-def stream_viewed_edges(
+
+def user_presence_job(log: DataFrame, target: str | None, checkpoint: str | None = None) -> StreamJob:
+    """The job of `stream_user_presence`."""
+    store = open_store(log.sparkSession, target)
+    return aggregate_job("user_presence", events.presence(log), ["user_id"], store, checkpoint)
+
+
+def stream_user_presence(
     spark: SparkSession, source: str, target: str | None = None, checkpoint: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the graph's VIEWED edges current, by the same rules as the batch build.
+    """Keep every user's last activity, session and device current. A late older event never wins."""
+    return user_presence_job(stream_table(spark, source, EVENTS.name), target, checkpoint).run(every)
+
+
+def viewed_edges_job(log: DataFrame, source: Source, target: str | None, checkpoint: str | None = None) -> StreamJob:
+    """The job of `stream_viewed_edges`, which finds the accounts and the catalogue in `source`.
 
     Edges are nearly as many as views, too many for the state store or to look up for each batch.
     But an edge that knows the ids of its first and last event can be merged in any order.
     """
-    store = open_store(spark, target)
+    store = open_store(log.sparkSession, target)
     edges = MergedTable(store, "viewed_edges", _VIEW_SPANS, graph.merge_view_spans)
 
     def merge(batch: DataFrame, commit: Commit) -> None:
-        shop = open_shop(spark, source)
+        shop = open_shop(store.spark, source)
         of_product = graph.of_product_edges(shop.variants, shop.products)
         edges.add(commit, graph.merge_view_spans(graph.single_view_spans(batch, shop.users, of_product)))
 
-    views = stream_table(spark, source, EVENTS.name).where("event_type = 'view'").drop("metadata_json")
-    run_stream(views, merge, store, edges.name, checkpoint, every)
-    return graph.spans_as_edges(edges.read())
+    views = log.where("event_type = 'view'").drop("metadata_json")
+    return StreamJob(edges.name, views, store, merge, lambda: graph.spans_as_edges(edges.read()), checkpoint)
 
 
-def stream_recent_views(
-    spark: SparkSession,
-    source: str,
-    target: str | None = None,
-    checkpoint: str | None = None,
-    every: str | None = None,
-    n: int = 5,
+def stream_viewed_edges(
+    spark: SparkSession, source: str, target: str | None = None, checkpoint: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep every user's `n` latest viewed skus current.
+    """Keep the graph's VIEWED edges current, by the same rules as the batch build."""
+    return viewed_edges_job(stream_table(spark, source, EVENTS.name), source, target, checkpoint).run(every)
+
+
+def recent_views_job(log: DataFrame, target: str | None, checkpoint: str | None = None, n: int = 5) -> StreamJob:
+    """The job of `stream_recent_views`.
 
     The newest of all views are among the newest of each batch, and such lists merge in any order.
     So a batch adds its own users' lists and reads nobody's.
@@ -97,11 +114,27 @@ def stream_recent_views(
     def merge(lists: DataFrame) -> DataFrame:
         return listed(lists.selectExpr("user_id", "inline(views)"))
 
-    store = open_store(spark, target)
+    def add(batch: DataFrame, commit: Commit) -> None:
+        lists.add(commit, listed(batch))
+
+    def result() -> DataFrame:
+        return lists.read().selectExpr("user_id", "views.sku AS skus", "views[0].created_at AS last_viewed_at")
+
+    store = open_store(log.sparkSession, target)
     lists = MergedTable(store, "latest_views", _VIEW_LISTS, merge)
-    views = events.listed_views(stream_table(spark, source, EVENTS.name))
-    run_stream(views, lambda batch, commit: lists.add(commit, listed(batch)), store, lists.name, checkpoint, every)
-    return lists.read().selectExpr("user_id", "views.sku AS skus", "views[0].created_at AS last_viewed_at")
+    return StreamJob(lists.name, events.listed_views(log), store, add, result, checkpoint)
+
+
+def stream_recent_views(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    checkpoint: str | None = None,
+    every: str | None = None,
+    n: int = 5,
+) -> DataFrame:
+    """Keep every user's `n` latest viewed skus current."""
+    return recent_views_job(stream_table(spark, source, EVENTS.name), target, checkpoint, n).run(every)
 
 
 def stream_trending_products(
@@ -113,16 +146,14 @@ def stream_trending_products(
     k: int = 10,
 ) -> DataFrame:
     """Keep each day's `k` most viewed products current. A late view counts on its own day, and only once."""
-    store = open_store(spark, target)
-    daily = UpsertTable(store, "daily_views", _DAILY_VIEWS, ["view_date", "product_id"], day="view_date")
+    store, by_day = open_store(spark, target), Layout("unix_date(view_date)", MAX_RANGES, width=1)
+    daily = UpsertTable(store, "daily_views", _DAILY_VIEWS, ["view_date", "product_id"], by_day)
     trending = UpsertTable(store, "trending_products", _TRENDING, ["view_date", "position"])
 
     def refresh(batch: DataFrame, commit: Commit) -> None:
-        fresh = commit.append("counted_views", unseen(batch, "event_id", store, "counted_views"))
-        known = fresh.join(open_shop(spark, source).sku_products, "sku")
-        added = known.selectExpr(*daily.keys, "1L AS n_views", "true AS has_changed")
-        touched_days = fresh.selectExpr("collect_set(unix_date(view_date))").first()[0]
-        earlier = daily.read(days=F.unix_date(DAY).isin(touched_days))
+        fresh = materialize(batch.groupBy("view_date", "sku").agg(F.expr("count(*) AS n_views")), "views")
+        added = fresh.join(open_shop(spark, source).sku_products, "sku").withColumn("has_changed", F.lit(True))
+        earlier = daily.read(among=fresh.select("view_date").distinct())
         counts = (
             added.unionByName(earlier, allowMissingColumns=True)
             .groupBy(*daily.keys)
@@ -136,6 +167,6 @@ def stream_trending_products(
         stream_table(spark, source, EVENTS.name)
         .where("event_type = 'view' AND created_at IS NOT NULL AND sku IS NOT NULL")
         .select("event_id", "sku", utc_date("created_at").alias("view_date"))
+        .dropDuplicates(["event_id"])
     )
-    run_stream(views, refresh, store, "trending_products", checkpoint, every)
-    return trending.read()
+    return StreamJob("trending_products", views, store, refresh, trending.read, checkpoint).run(every)

@@ -1,70 +1,84 @@
 """Running a stream into a store, so that every micro-batch takes effect exactly once."""
 
 from collections.abc import Callable, Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.session import apply_scale_settings
 from tillhouse.sources.scratch import short_lived_scratch
-from tillhouse.sources.store import Commit, Store, no_rows
+from tillhouse.sources.store import Commit, Store
 from tillhouse.streaming.tables import UpsertTable
 
 BatchHandler = Callable[[DataFrame, Commit], None]
 
 
-def run_stream(
-    stream: DataFrame, handle: BatchHandler, store: Store, name: str, checkpoint: str | None, every: str | None
-) -> None:
-    """Give each micro-batch of new or changed rows to `handle`, with a commit for all that it writes.
+class StreamJob:
+    """A stream whose micro-batches of new or changed `rows` go to `handle`, each with a commit for all that it writes.
 
-    After a failure Spark delivers the last batch again. The commit is labelled with the batch,
-    so one that was already stored is recognised, and one that was not has left nothing visible.
-    Only a restart delivers a batch again, so the earlier commits are listed at the start alone.
+    `result` reads the job's table as of its last commit, also while the stream runs. The checkpoint
+    holds what the job has seen, so it belongs to the store: by default it lies inside, and a store
+    that was written with another one is refused.
     """
-    stored_before = set(store.labels())
 
-    def store_once(batch: DataFrame, batch_id: int) -> None:
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        label = f"{query_id}-batch{batch_id}"
-        if label in stored_before:
-            # A stateful query saves its state only when the batch is computed.
-            batch.write.format("noop").mode("append").save()
-            return
-        with short_lived_scratch(store.spark), store.commit(label) as commit:
-            handle(batch, commit)
-
-    writer = stream.writeStream.outputMode("update").foreachBatch(store_once)
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with store.as_only_writer():
-        query = writer.start(checkpointLocation=str(checkpoint or f"{store.folder.path}/_checkpoints/{name}"))
+    def __init__(
+        self,
+        name: str,
+        rows: DataFrame,
+        store: Store,
+        handle: BatchHandler,
+        result: Callable[[], DataFrame],
+        checkpoint: str | None = None,
+    ):
+        self.name, self.store, self.result = name, store, result
+        self.query_name = f"{name} into {store.folder.path}"
+        self.checkpoint = str(checkpoint or f"{store.folder.path}/_checkpoints/{name}")
+        self._rows, self._handle = rows, handle
+        # A batch can outlive the `stop` of its query by a moment.
+        self._writing = Lock()
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Start or resume the stream and return at once. Without `every` it ends when it has taken what has arrived.
+
+        After a failure Spark delivers the last batch again. The commit is labelled with the batch,
+        so one that was already stored is recognised, and one that was not has left nothing visible.
+        Only a restart delivers a batch again, so the earlier commits are listed at the start alone.
+        """
+        apply_scale_settings(self.store.spark)
+        with self._writing:
+            self.store.become_only_writer()
+            last = next((label for label in reversed(self.store.labels()) if label.startswith(f"{self.name}.")), None)
+
+        def store_once(batch: DataFrame, batch_id: int) -> None:
+            query = f"{self.name}.{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+            if last and not last.startswith(query):
+                raise ValueError(f"{self.store.folder.path} was written with another checkpoint than {self.checkpoint}")
+            if (label := f"{query}-batch{batch_id}") == last:
+                # A stateful query saves its state only when the batch is computed.
+                batch.write.format("noop").mode("append").save()
+                return
+            with self._writing, short_lived_scratch(self.store.spark), self.store.commit(label) as commit:
+                self._handle(batch, commit)
+
+        writer = self._rows.writeStream.queryName(self.query_name).outputMode("update").foreachBatch(store_once)
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        return writer.start(checkpointLocation=self.checkpoint)
+
+    def run(self, every: str | None = None) -> DataFrame:
+        """Start the stream, wait until it ends or is stopped, and return the result."""
+        query = self.start(every)
         try:
             query.awaitTermination()
         finally:
             query.stop()
+        with self._writing:
+            return self.result()
 
 
-def maintain_aggregate(
-    aggregate: DataFrame, keys: Sequence[str], store: Store, name: str, checkpoint: str | None, every: str | None
-) -> DataFrame:
-    """Upsert the rows of a streaming aggregate that each batch changes into a table, and return that table."""
+def aggregate_job(
+    name: str, aggregate: DataFrame, keys: Sequence[str], store: Store, checkpoint: str | None = None
+) -> StreamJob:
+    """Upsert the rows of a streaming aggregate that each batch changes into the table `name`."""
     table = UpsertTable(store, name, ", ".join(map(" ".join, aggregate.dtypes)), keys)
-    run_stream(aggregate, lambda changed, commit: table.upsert(commit, changed), store, name, checkpoint, every)
-    return table.read()
-
-
-def stored_near(store: Store, table: str, schema: StructType | str, rows: DataFrame, key: str) -> DataFrame:
-    """The rows of an appended table whose `key` lies in the range that `rows` span.
-
-    Ids are handed out in sequence, so a batch spans a narrow range, and Parquet's statistics let
-    the scan skip the rest of the history. A very late row only widens the range.
-    """
-    if not store.has(table):
-        return no_rows(store.spark, schema)
-    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
-    return store.read(table, schema).where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-
-
-def unseen(rows: DataFrame, key: str, store: Store, table: str) -> DataFrame:
-    """The rows, once each, whose `key` is not yet in an appended table."""
-    return rows.distinct().join(stored_near(store, table, f"{key} bigint", rows, key), key, "anti")
+    return StreamJob(name, aggregate, store, lambda rows, commit: table.upsert(commit, rows), table.read, checkpoint)

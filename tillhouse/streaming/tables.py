@@ -1,51 +1,89 @@
-"""Tables with one row per key, which a batch changes at the cost of its own rows alone.
+"""Tables that a batch changes at the cost of its own rows, however long the stream has run.
 
-A batch's rows are appended, and the rows of a key are merged on reading. Now and then the
-merged table is written out, so that a reader never has more than `MAX_PARTS` parts to merge.
+A batch appends its rows. Once a partition has `MAX_PARTS` parts, the next batch folds them into
+one with its own, so that neither a reader nor the list of parts grows with the number of batches.
 """
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillhouse.sources.store import DAY, Commit, Store
+from tillhouse.sources.keyed import Layout
+from tillhouse.sources.shop import laid_out
+from tillhouse.sources.store import PART, Commit, Store
 
 MAX_PARTS = 32
+SMALL_PART_BYTES = 256 << 20
+
+
+class Journal:
+    """A table that only grows. Only small parts are folded, so a fold has a bounded cost.
+
+    Without a `layout` it is laid out like the warehouse table of its name. The `fixed` paths are never folded.
+    """
+
+    def __init__(
+        self, store: Store, name: str, schema: StructType | str, layout: Layout | None = None, fixed: Iterable[str] = ()
+    ):
+        self.store, self.name, self.schema, self.layout, self._fixed = store, name, schema, layout, set(fixed)
+        self._size = cache(lambda path: store.folder.size(path.removeprefix(f"{store.folder.path}/")))
+
+    def add(self, commit: Commit, rows: DataFrame) -> None:
+        crowded = _crowded(path for path in self.store.paths(self.name) if path not in self._fixed)
+        folded = _crowded(path for path in crowded if self._size(path) < SMALL_PART_BYTES)
+        if folded:
+            rows = rows.unionByName(self.store.read_some(folded, self.schema))
+        commit.exchange(self.name, folded, self.layout.arrange(rows) if self.layout else laid_out(rows, self.name))
+
+    def near(self, keys: DataFrame) -> DataFrame:
+        """All rows of the layout's `keys`, and few others: only their partitions are opened, and read in their span."""
+        key, paths = self.layout.key, self.store.paths(self.name)
+        if not paths:
+            return self.store.read_some([], self.schema)
+        partitions, lowest, highest = keys.agg(F.collect_set(self.layout.partition), F.min(key), F.max(key)).first()
+        rows = self.store.read_some(self.layout.folders(paths, set(partitions)), self.schema)
+        return rows.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
 
 
 class MergedTable:
     """A table in which `merge` folds the rows of each key into one, in whatever order they came.
 
-    If `day` names a date that is part of the key, the table is stored by it.
+    With a `layout`, each partition is folded on its own, and one that no batch touches is never written again.
     """
 
     def __init__(
-        self, store: Store, name: str, ddl: str, merge: Callable[[DataFrame], DataFrame], day: str | None = None
+        self, store: Store, name: str, ddl: str, merge: Callable[[DataFrame], DataFrame], layout: Layout | None = None
     ):
-        self.store, self.name, self.ddl, self.merge, self.day = store, name, ddl, merge, day
+        self.store, self.name, self.ddl, self.merge, self.layout = store, name, ddl, merge, layout
 
     def add(self, commit: Commit, rows: DataFrame) -> None:
         """Merge in rows that have distinct keys."""
-        write = commit.append
-        if len(self.store.paths(self.name)) >= MAX_PARTS:
-            write, rows = commit.replace, self.merge(rows.unionByName(self.store.read(self.name, self.ddl)))
-        write(self.name, rows.withColumn(DAY, F.col(self.day)).hint("rebalance", DAY) if self.day else rows)
-
-    def read(self, among: DataFrame | None = None, days: Column | None = None) -> DataFrame:
-        """The whole table, or only the keys that match a row of `among`, on the days that meet a condition on `DAY`."""
-        rows = self.store.read_or_empty(self.name, self.ddl, days)
+        if folded := _crowded(self.store.paths(self.name)):
+            rows = self.merge(rows.unionByName(self.store.read_some(folded, self.ddl)))
+        commit.exchange(self.name, folded, self.layout.arrange(rows) if self.layout else rows)
+
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The whole table, or only the rows that match a row of `among`, from their partitions alone."""
+        paths = self.store.paths(self.name)
+        if among is not None and self.layout and paths:
+            paths = self.layout.folders(paths, self.layout.partitions_of(among))
+        rows = self.store.read_some(paths, self.ddl)
         if among is not None:
             rows = rows.join(among, among.columns, "semi").select(*rows.columns)
-        return self.merge(rows) if len(self.store.paths(self.name)) > 1 else rows
+        return self.merge(rows) if len(paths) > 1 else rows
 
 
 class UpsertTable:
     """A table in which the row that was written last for a key counts."""
 
-    def __init__(self, store: Store, name: str, ddl: str, keys: Sequence[str], day: str | None = None):
+    def __init__(self, store: Store, name: str, ddl: str, keys: Sequence[str], layout: Layout | None = None):
         self.keys = list(keys)
-        self._versions = MergedTable(store, name, f"{ddl}, is_deleted boolean, commit_number bigint", self._newest, day)
+        versions = f"{ddl}, is_deleted boolean, commit_number bigint"
+        self._versions = MergedTable(store, name, versions, self._newest, layout)
 
     def upsert(self, commit: Commit, rows: DataFrame, covering: DataFrame | None = None) -> None:
         """Insert or overwrite one row per key, and delete those of the `covering` keys that have none."""
@@ -54,9 +92,17 @@ class UpsertTable:
             rows = rows.join(covering, self.keys, "full").fillna(True, "is_deleted")
         self._versions.add(commit, rows.selectExpr("*", f"{commit.number}L AS commit_number"))
 
-    def read(self, among: DataFrame | None = None, days: Column | None = None) -> DataFrame:
+    def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows, narrowed as in `MergedTable.read`."""
-        return self._versions.read(among, days).where("NOT is_deleted").drop("is_deleted", "commit_number")
+        return self._versions.read(among).where("NOT is_deleted").drop("is_deleted", "commit_number")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(F.expr("max_by(struct(*), commit_number) AS newest")).select("newest.*")
+
+
+def _crowded(paths: Iterable[str]) -> list[str]:
+    """The parts of the partitions that have `MAX_PARTS`. A table that is not divided by key is one partition."""
+    partitions = defaultdict(list)
+    for path in paths:
+        partitions[path.partition(f"/{PART}=")[2]].append(path)
+    return [path for parts in partitions.values() if len(parts) >= MAX_PARTS for path in parts]
