@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.utc import instant
 from tillhouse.sources.schema import NOW, Field, Table
 
-# The aggregate that says how many rows an `upsert` changed.
-COUNT_CHANGED = "count_if(action != 'unchanged')"
-
 
 def conform(rows: DataFrame, table: Table, now: datetime, keep: Sequence[str] = ()) -> DataFrame:
     """Give rows the table's columns and types. Absent columns take their default; explicit nulls stay.
@@ -29,6 +26,20 @@ def conform(rows: DataFrame, table: Table, now: datetime, keep: Sequence[str] =
     return rows.select(*map(value, table.fields), *keep)
 
 
+def update(current: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The table with the columns that one change per key has overwritten, in their own types. Nothing is inserted.
+
+    Unlike an `upsert`'s full join, this one lets Spark broadcast the changes while they are few.
+    """
+    settable = [column for column in changes.columns if column != key]
+    paired = current.join(changes.select(key, F.struct(*settable).alias("_change")), key, "left")
+    values = {
+        column: F.expr(f"if(_change IS NULL, {column}, _change.{column})").cast(current.schema[column].dataType)
+        for column in settable
+    }
+    return paired.withColumns(values).select(*current.columns)
+
+
 def upsert(current: DataFrame, changes: DataFrame, keys: Sequence[str], now: datetime | None = None) -> DataFrame:
     """The table after inserting or overwriting one change per key, with an `action` column.
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators import changes, graph
 from tillhouse.operators.events import lowest_events
-from tillhouse.operators.merge import COUNT_CHANGED, upsert
 from tillhouse.operators.relational import count_rows, union_all
 from tillhouse.operators.rules import fail_on_rows, repeated_values
 from tillhouse.session import side_by_side
-from tillhouse.sources.scratch import materialize, materialize_with
+from tillhouse.sources.keyed import KeyedTable, Layout
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.shop import Shop, Source, open_shop
 from tillhouse.sources.store import Commit, open_store
 
@@ -147,19 +147,20 @@ def graph_build(
     return count_rows(stored, "name").select("name", kind.alias("kind"), "n_rows")
 
 
-def graph_customer_merge(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def graph_customer_merge(
+    spark: SparkSession, source: Source, target: str | None = None, partitions: int | None = None
+) -> DataFrame:
     """Merge each account's last incoming change into the stored Customer vertices, and say what happened to each.
 
-    Without stored vertices it starts from the users. If nothing differs, the table is not written again.
+    Without stored vertices it starts from the users. The vertices are divided into `partitions` by the
+    hash of their key, and only those in which one differs are written again.
     """
     shop, store = open_shop(spark, source), open_store(spark, target)
     last = graph.customer_vertices(changes.last_changes(changes.account_changes(shop.incoming_rows), "user_id"))
-    is_stored = store.has("Customer")
-    current = store.read("Customer", last.schema) if is_stored else graph_customer_vertices(spark, shop)
-    merged, n_changed = materialize_with(upsert(current, last, ["user_id"]), "customers", COUNT_CHANGED)
-    if n_changed or not is_stored:
-        store.replace("Customer", merged.drop("action"))
-    return merged
+    customers = KeyedTable(store, "Customer", last.schema, Layout.by_hash("user_id", store, "Customer", partitions))
+    seed = None if store.has("Customer") else graph_customer_vertices(spark, shop)
+    with store.commit("customers") as commit:
+        return customers.upsert(commit, last, seed=seed)
 
 
 def _require_unique_keys(vertices: dict[str, DataFrame]) -> None:

@@ -9,7 +9,7 @@ from tillhouse.defaults import RUN_TIME
 from tillhouse.functions.json_text import object_text
 from tillhouse.operators import changes
 from tillhouse.operators.folding import unfold_exports
-from tillhouse.operators.merge import COUNT_CHANGED, conform, upsert
+from tillhouse.operators.merge import conform
 from tillhouse.operators.relational import count_rows, tally, union_all
 from tillhouse.operators.rules import one_row_per_key, with_refusal
 from tillhouse.operators.specs import current_specs, newest_specs
@@ -17,7 +17,8 @@ from tillhouse.session import side_by_side
 from tillhouse.sources import schema
 from tillhouse.sources.documents import COLLECTION, as_documents, read_documents, read_export, write_documents
 from tillhouse.sources.dumps import read_dump
-from tillhouse.sources.scratch import materialize, materialize_with
+from tillhouse.sources.keyed import KeyedTable, Layout
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.shop import Source, laid_out, open_shop
 from tillhouse.sources.store import Store, no_rows, open_store
 
@@ -168,22 +169,22 @@ def variant_rows_conform(
 
 
 def variant_upsert(
-    spark: SparkSession, source: Source, target: str | None = None, now: datetime = RUN_TIME
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    now: datetime = RUN_TIME,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Merge the last incoming change of each sku into the stored catalogue, and say what happened to every row.
 
-    The first run starts from the source's variants. If nothing differs, the stored table is not written again.
+    The first run starts from the source's variants, and divides them into `partitions` by the hash of
+    their sku. A later one joins only the partitions with a change, and writes only those that differ.
     """
     shop, store, table = open_shop(spark, source), open_store(spark, target), schema.VARIANTS
-    is_stored = store.has(table.name)
-    current = store.read(table.name, table.ddl) if is_stored else shop.variants
+    catalogue = KeyedTable(store, table.name, table.ddl, Layout.by_hash("sku", store, table.name, partitions))
     checked = changes.variant_rows(shop.incoming_rows)
     last = changes.last_changes(changes.accepted_rows(checked), "sku").select("sku", *changes.VARIANT_VALUES)
-    merged, n_changed = materialize_with(upsert(current, last, ["sku"], now), "variants", COUNT_CHANGED)
-
-    tables = {f"quarantine/{table.name}": changes.refused_rows(checked)}
-    if n_changed or not is_stored:
-        tables[table.name] = merged.drop("action")
     with store.commit("upsert") as commit:
-        commit.replace_all(tables)
+        commit.replace(f"quarantine/{table.name}", changes.refused_rows(checked))
+        merged = catalogue.upsert(commit, last, now, seed=None if store.has(table.name) else shop.variants)
     return merged.drop("qty_reserved")
