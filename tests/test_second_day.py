@@ -7,7 +7,18 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from tests.support import add_file, assert_same, at, frame, physical_plan, rows_of, run_sql, settings, sorted_rows
+from tests.support import (
+    add_file,
+    assert_same,
+    at,
+    frame,
+    physical_plan,
+    rows_of,
+    run_sql,
+    settings,
+    sorted_rows,
+    unreadable,
+)
 from tillhouse import Store, open_shop
 from tillhouse.plans.back_office.increments import book_closed_sessions
 from tillhouse.plans.back_office.jobs import returns_settlement, shop_full_run
@@ -17,6 +28,7 @@ from tillhouse.plans.customers.activity import last_viewed
 from tillhouse.plans.customers.purchases import order_history, returned_items
 from tillhouse.plans.loading.history import consistent_snapshot_run, daily_history_load
 from tillhouse.plans.loading.jobs import shop_initial_load
+from tillhouse.sources.keyed import IDS_PER_RANGE
 from tillhouse.sources.schema import ADDRESS_FIELDS, RELATIONAL
 from tillhouse.statements import statement
 
@@ -75,6 +87,20 @@ def test_increments_book_each_session_once_at_the_prices_and_stock_of_their_day(
     assert store.read("ended_cart").isEmpty() and store.read("payment_transactions").count() == 3
 
 
+def test_an_increment_reads_no_old_event_file_and_no_untouched_cart(spark, shop_of, target):
+    old, new = 1, 3 * IDS_PER_RANGE
+    shop = shop_of(
+        shop_sessions=[{"session_id": session, "expires_at": at("2025-03-02")} for session in (old, new)],
+        product_variants=[{"sku": "A", "qty_available": 5}],
+        event_log=purchase(old, "2025-03-01", 1)[:1] + purchase(new, "2025-03-01", 2)[:1],
+    )
+    assert book_closed_sessions(spark, shop, target).isEmpty()
+    with unreadable(Path(shop, "event_log.parquet"), *Path(target).glob("*/*/key_part=0of*")):
+        add_file(Path(shop), "event_log", purchase(new, "2025-03-01", 2)[1:])
+        assert rows_of(book_closed_sessions(spark, shop, target), "order_id", "units") == [(new, 2)]
+    assert rows_of(Store(spark, target).read("ended_cart"), "cart_id") == [(old,)]
+
+
 def test_posted_rows_reach_the_reports_and_are_not_posted_again(spark, shop_of, target):
     # The account is made up for the test.
     signup = json.dumps({"email": "new@example.test", "password_hash": "made-up", "address": {"zip": "007"}})
@@ -92,7 +118,11 @@ def test_posted_rows_reach_the_reports_and_are_not_posted_again(spark, shop_of,
     refused = sorted_rows(store.read("quarantine/shop_orders"), "session_id", "refusal")
     assert refused == [(1, "incomplete_payment"), (2, "incomplete_address")]
 
+    posted = {name: store.read(name).toArrow() for name in ("carts", "shop_orders", "product_variants")}
     assert rows_of(shop_posting_run(spark, target, target)) == []
+    assert rows_of(shop_posting_run(spark, open_shop(spark, target), target)) == []
+    for name, rows in posted.items():
+        assert_same(store.read(name), rows)
     assert rows_of(order_history(spark, target), "order_id", "payment_status", "quantity") == [(71, "captured", 2)]
     assert sorted_rows(open_shop(spark, target).users.select("user_id", "address.zip")) == [(1, "x"), (2, "007")]
     assert_declared_types(store)

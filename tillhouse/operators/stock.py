@@ -99,10 +99,16 @@ def units_per_sku(lines: DataFrame) -> DataFrame:
 
 def after_selling(variants: DataFrame, sold: DataFrame) -> DataFrame:
     """The variants with their `qty_available` lowered by `sold` lines that the stock covered."""
-    left = F.expr("int(qty_available - coalesce(quantity, 0))")
+    left = F.expr("qty_available - coalesce(quantity, 0)").cast(variants.schema["qty_available"].dataType)
     return variants.join(units_per_sku(sold), "sku", "left").withColumn("qty_available", left).drop("quantity")
 
 
+def after_receiving(levels: DataFrame, received: DataFrame) -> DataFrame:
+    """The levels raised by `received` rows, and then to zero at least. Other skus keep theirs, even a null one."""
+    raised = F.expr("if(quantity IS NULL, qty_available, greatest(coalesce(qty_available, 0) + quantity, 0))")
+    return levels.join(units_per_sku(received), "sku", "left").withColumn("qty_available", raised).drop("quantity")
+
+
 def balance(variants: DataFrame, sold: DataFrame, restocked: DataFrame) -> DataFrame:
     """Closing stock of every variant with a stock record, from `sold` and `restocked` rows of sku and quantity.
 

@@ -13,15 +13,18 @@ class Booking:
     """The steps of booking a shop's events. A step runs when it is first needed, and only once.
 
     `is_due` may narrow the carts by their `checkout_ts` and their session's `expires_at`.
+    `activity` replaces the `cart_activity` of the whole event log.
     """
 
-    def __init__(self, shop: Shop, is_due: Column | str = "true"):
-        self.shop, self.is_due = shop, is_due
+    def __init__(self, shop: Shop, is_due: Column | str = "true", activity: DataFrame | None = None):
+        self.shop, self.is_due, self._activity = shop, is_due, activity
 
     @cached_property
     def replay(self) -> carts.Replay:
         """The event log is by far the largest table, so its few cart events are set aside in one scan."""
-        return carts.replay(materialize(carts.cart_activity(self.shop.events), "cart-activity"), self.shop.sessions)
+        if self._activity is None:
+            self._activity = materialize(carts.cart_activity(self.shop.events), "cart-activity")
+        return carts.replay(self._activity, self.shop.sessions)
 
     @cached_property
     def cart_lines(self) -> DataFrame:

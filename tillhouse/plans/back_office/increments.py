@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.utc import instant
-from tillhouse.operators import stock
+from tillhouse.operators import carts, stock
+from tillhouse.operators.relational import unseen
 from tillhouse.plans.back_office.booking import Booking
 from tillhouse.session import side_by_side
-from tillhouse.sources.shop import Source, open_shop
-from tillhouse.sources.store import open_store
+from tillhouse.sources.keyed import KeyedTable, Layout
+from tillhouse.sources.schema import EVENTS
+from tillhouse.sources.scratch import materialize
+from tillhouse.sources.shop import FILE_VERSIONS, Shop, Source, open_shop
+from tillhouse.sources.store import Store, open_store
 
 LABEL, TAKEN, STOCK = "increment", "sessions_taken", "stock"
+FILES_READ, UNTAKEN_EVENTS, WAITING = "event_files_read", "untaken_cart_events", "sessions_waiting"
+
+_SESSION_IDS = "session_id bigint"
 
 
 def book_closed_sessions(
@@ -27,36 +34,54 @@ def book_closed_sessions(
 
     Sessions that ended without a checkout are not taken, as one may still arrive. Their carts are
     kept current in `ended_cart` and `ended_cart_items`.
+
+    A run reads only the event files that are new. It replays only the sessions that these touch, and
+    those that were waiting for their time or their export, from the cart events that it keeps for them.
     """
     shop, store = open_shop(spark, source), open_store(spark, target)
     run_number = store.labels().count(LABEL) + 1
-    left = store.read_or_empty(STOCK, "sku string, qty_available int").toDF("sku", "qty_left")
-    untaken = shop.with_tables(
-        event_log=shop.events.join(store.read_or_empty(TAKEN, "session_id bigint"), "session_id", "anti"),
-        product_variants=shop.variants.join(left, "sku", "left").selectExpr(
-            "sku", "price", "coalesce(qty_left, qty_available) AS qty_available"
-        ),
-    )
-    booking = Booking(untaken, F.coalesce("checkout_ts", "expires_at") < instant(cutoff) if cutoff else "true")
+    unread, files = shop.unread(EVENTS.name, store.read_or_empty(FILES_READ, FILE_VERSIONS))
+    arrived = materialize(carts.cart_activity(unread), "cart-activity")
+    if store.has(TAKEN):
+        arrived = unseen(arrived, store.read(TAKEN, _SESSION_IDS), "session_id")
+    touched = arrived.select("session_id").union(store.read_or_empty(WAITING, _SESSION_IDS)).distinct()
+    touched = materialize(touched, "touched-sessions")
+    kept_events = KeyedTable(store, UNTAKEN_EVENTS, arrived.schema, Layout.by_range("session_id"))
+    activity = kept_events.near(touched).join(touched, "session_id", "semi").unionByName(arrived)
+    activity = materialize(activity.distinct(), "cart-history") if store.has(UNTAKEN_EVENTS) else arrived
 
-    appended = booking.tables()
+    levels = stock_levels(shop, store)
+    is_due = F.coalesce("checkout_ts", "expires_at") < instant(cutoff) if cutoff else F.lit(True)
+    stocked = shop.with_tables(product_variants=shop.variants.select("sku", "price").join(levels, "sku"))
+    booking = Booking(stocked, is_due, activity)
+    booked = booking.tables()
     taken = booking.cart_lines.where("checkout_ts IS NOT NULL").select("cart_id").distinct()
-    # A sku that has left the catalogue keeps its stock, in case it returns.
-    levels = untaken.variants.drop("price").union(left.join(shop.variants, "sku", "anti"))
-    replaced = {STOCK: stock.after_selling(levels, appended["order_items"])}
-    for name in ("cart", "cart_items"):
-        replaced[f"ended_{name}"] = appended[name].join(taken, "cart_id", "anti")
-        appended[name] = appended[name].join(taken, "cart_id", "semi")
-    appended[TAKEN] = taken.toDF("session_id")
+    not_due = booking.replay.lines.where(~is_due.eqNullSafe(True)).selectExpr("cart_id AS session_id")
 
-    with store.commit(LABEL) as commit:
+    def append(name: str, rows: DataFrame) -> None:
+        commit.append(name, rows.withColumn("run_number", F.lit(run_number)))
 
-        def write(name: str) -> DataFrame:
-            if name in replaced:
-                return commit.replace(name, replaced[name])
-            return commit.append(name, appended[name].withColumn("run_number", F.lit(run_number)))
+    def write_booked(name: str) -> None:
+        rows = booked[name]
+        if name in ("cart", "cart_items"):
+            ended = KeyedTable(store, f"ended_{name}", rows.schema, Layout.by_range("cart_id"))
+            ended.replace_keys(commit, touched.toDF("cart_id"), rows.join(taken, "cart_id", "anti"))
+            rows = rows.join(taken, "cart_id", "semi")
+        append(name, rows)
 
-        side_by_side(spark, write, [*appended, *replaced])
+    records = {
+        TAKEN: lambda: append(TAKEN, taken.toDF("session_id")),
+        STOCK: lambda: commit.replace(STOCK, stock.after_selling(levels, booked["order_items"])),
+        FILES_READ: lambda: commit.replace(FILES_READ, files),
+        WAITING: lambda: commit.replace(
+            WAITING, touched.join(shop.sessions, "session_id", "anti").union(not_due).distinct()
+        ),
+        UNTAKEN_EVENTS: lambda: kept_events.replace_keys(
+            commit, touched, activity.join(taken.toDF("session_id"), "session_id", "anti")
+        ),
+    }
+    with store.commit(LABEL) as commit:
+        side_by_side(spark, lambda name: records[name]() if name in records else write_booked(name), [*booked, *records])
 
     sizes = store.read("order_items").groupBy("order_id")
     return (
@@ -67,3 +92,9 @@ def book_closed_sessions(
             *("subtotal_amount", "tax_amount", "shipping_fee", "total_amount"),
         )
     )
+
+
+def stock_levels(shop: Shop, store: Store) -> DataFrame:
+    """Each `sku`'s `qty_available` after the last run, or its opening stock. One that left the catalogue keeps its own."""
+    left = store.read_or_empty(STOCK, "sku string, qty_available bigint").toDF("sku", "qty_left")
+    return shop.variants.join(left, "sku", "full").selectExpr("sku", "coalesce(qty_left, qty_available) AS qty_available")

@@ -19,6 +19,7 @@ from tillhouse.sources.schema import (
     ORDER_ITEMS,
     ORDERS,
     PAYMENTS,
+    POSTED_SESSIONS,
     RELATIONAL,
     SPECS,
     USERS,
@@ -27,9 +28,7 @@ from tillhouse.sources.schema import (
 )
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.shop import Shop, Source, laid_out, open_shop
-from tillhouse.sources.store import Store, no_rows, open_store
-
-POSTED_SESSIONS = "posted_sessions"
+from tillhouse.sources.store import open_store
 
 
 def shop_posting_run(
@@ -42,8 +41,8 @@ def shop_posting_run(
     payment are held back with it. All tables are replaced in one commit, so a rerun gives the same
     ids. The warehouse records its posted sessions, and can itself be the source of a later run.
     """
-    shop, ddl = open_shop(spark, source), "session_id bigint"
-    done = no_rows(spark, ddl) if source is shop else Store(spark, source).read_or_empty(POSTED_SESSIONS, ddl)
+    shop = open_shop(spark, source)
+    done = shop.posted_sessions
     booked = Booking(shop.with_tables(shop_sessions=shop.sessions.join(done, "session_id", "anti"))).tables()
     orders = materialize(_checked_orders(booked), "checked-orders")
     held_back = orders.where("refusal IS NOT NULL")
@@ -55,7 +54,7 @@ def shop_posting_run(
     tables = {table.name: shop.table(table.name) for table in (*RELATIONAL, SPECS)}
     tables |= {table.name: tables[table.name].unionByName(conform(rows, table, now)) for table, rows in posted.items()}
     tables[VARIANTS.name] = stock.after_selling(shop.variants, posted[ORDER_ITEMS])
-    tables[POSTED_SESSIONS] = done.union(posted[CARTS].select("session_id"))
+    tables[POSTED_SESSIONS.name] = done.union(posted[CARTS].select("session_id"))
     tables[f"quarantine/{ORDERS.name}"] = held_back
     tables[f"quarantine/{USERS.name}"] = changes.refused_rows(signups)
     with open_store(spark, target).commit("posting") as commit:
