@@ -27,15 +27,18 @@ def bought_together(
     keyword_skus = graph.of_product_edges(shop.variants, shop.products.where(names_any(keywords)))
     with_keyword = shop.order_items.join(keyword_skus, "sku", "semi").select("order_id").distinct()
     keyword_orders = shop.orders.join(with_keyword, "order_id", "semi").join(shop.users, "user_id", "semi")
-    best = (
+    others = (
         shop.order_items.join(keyword_orders, "order_id", "semi")
         .join(shop.variants.where(graph.ACTIVE), "sku")
         .join(graph.product_vertices(shop.products).where(~names_any(keywords)), "product_id")
-        .groupBy("name")
-        .agg(F.expr("count(DISTINCT order_id) AS cnt"))
-        .orderBy(F.desc("cnt"), "name")
-        .limit(k)
     )
+    return most_ordered_names(others, k)
+
+
+def most_ordered_names(lines: DataFrame, k: int) -> DataFrame:
+    """From rows with an `order_id` and a product's `name`, the `k` names in the most orders, with their `position`."""
+    counts = lines.groupBy("name").agg(F.expr("count(DISTINCT order_id) AS cnt"))
+    best = counts.orderBy(F.desc("cnt"), "name").limit(k)
     listed = best.selectExpr("sort_array(collect_list(struct(-cnt, name, cnt))) AS best")
     return listed.selectExpr("posexplode(best)").selectExpr("col.name", "col.cnt", "pos + 1 AS position")
 
