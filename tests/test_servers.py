@@ -4,6 +4,7 @@ import json
 import re
 import sys
 import time
+from datetime import timedelta
 from functools import partial
 from itertools import accumulate
 from pathlib import Path
@@ -190,3 +191,21 @@ def test_extract_reads_in_parallel_and_folds_the_tables(spark, tmp_path, target)
     assert sorted_rows(shop.carts.select("cart_id", "cart_items.sku")) == [(1, ["B", "A"]), (2, [])]
     assert rows_of(shop.orders.select("order_date", "shipments.courier")) == [(march, ["Post"])]
     assert rows_of(shop.return_items, "order_id", "status") == [(1, "received")]
+
+
+def test_outlying_keys_leave_the_connections_evenly_loaded(spark, tmp_path):
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    url, options = f"jdbc:derby:memory:{uuid4().hex};create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    ids = [-(2**63), *range(600), *range(10**9, 10**9 + 398), 2**63 - 1]
+    times = [None, at("1971-01-01"), *(at("2025-03-01") + timedelta(seconds=number / 4) for number in range(998))]
+    contents = {
+        "order_items": [(number, 1, "A", 1) for number in ids],
+        "inventory": [(f"S{number}", 1, 1, moment) for number, moment in enumerate(times)],
+    }
+    for name, rows in contents.items():
+        table = frame(rows, DATABASE_TABLES[name].ddl)
+        table.toDF(*map(str.upper, table.columns)).coalesce(1).write.jdbc(url, name, properties=options)
+        read = Database(url, options, connections=4).read(spark, name)
+        sizes = rows_of(read.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
+        assert len(sizes) == 4 and all(200 < size < 300 for (size,) in sizes)
+        assert sorted_rows(read) == sorted_rows(table)
