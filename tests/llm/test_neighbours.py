@@ -47,13 +47,15 @@ def test_recall_with_unequal_norms_and_one_vector_in_a_third_of_the_rows(spark):
     assert sorted(rows_of(found, "query_id", "rank")) == [row[:2] for row in expected]
 
 
-def test_odd_rows_take_no_part(spark):
+def test_odd_rows_take_no_part_and_each_length_is_searched(spark):
     usable = [(1, [1, 0]), (2, [1, 0]), (2, [1, 0]), (3, [-1, 0]), (3, [-2, 5]), (4, [1, 1])]
-    odd = [None, [], [0, 0], [1, None], [nan, 1], [1, -inf], [1, 2, 3]]
+    usable += [(5, [1, 2, 3]), (6, [0, 0, 2]), (7, [5])]
+    odd = [None, [], [0, 0], [1, None], [nan, 1], [1, -inf]]
     rows = with_clashing_columns(table([*usable, (None, [9, 9]), *enumerate(odd, 10)]), "vector", "score")
     assert sorted(rows_of(nearest_neighbours(rows, rows.where("vec_id NOT IN (2, 3)")))) == [
         *[(1, 1, 2, 1.0), (1, 2, 4, 1.0), (1, 3, 3, -1.0)],
         *[(4, 1, 1, 1.0), (4, 2, 2, 1.0), (4, 3, 3, -1.0)],
+        *[(5, 1, 6, 6.0), (6, 1, 5, 6.0)],
     ]
 
 

@@ -16,7 +16,7 @@ from tillhouse.llm.centroids import MAX_RATIO, Centroids
 from tillhouse.llm.corpus import distilled, drawn, in_tasks
 from tillhouse.operators.ordered import top_per_group
 from tillhouse.operators.relational import join_summary, union_all
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialize_with
 
 # Neighbouring lists travel together, so that a vector or query is sent once for all of them.
 LISTS_PER_BUNDLE = 16
@@ -48,17 +48,17 @@ def nearest_neighbours(
     `target_recall` against brute force over all vectors. A query that finds fewer than `k` is
     answered by brute force, too.
 
-    Rows take no part if their id is null, or their vector is null, zero, holds a null or non-finite
-    number, or is not of the commonest length. Of rows with one id, the greatest vector counts.
-    Without vectors or queries the result is empty.
+    Rows take no part if their id is null, or their vector is null, zero, or holds a null or non-finite
+    number. Only vectors of one length have an inner product, so each length is searched on its own.
+    Of rows with one id, the greatest vector counts. Other columns are dropped. Without vectors or
+    queries the result is empty.
     """
     spark = vectors.sparkSession
 
-    def search() -> DataFrame:
-        candidates, asked = _taking_part(vectors, queries, k)
+    def search(candidates: DataFrame, asked: DataFrame) -> DataFrame:
         norm = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))"
         n_vectors, width, largest = candidates.selectExpr("count(*)", "max(size(vector))", f"max({norm})").first()
-        if not n_vectors or asked.isEmpty():
+        if not n_vectors:
             return spark.createDataFrame([], _RESULT)
 
         sample = _matrix(drawn(candidates, "id", max(max_sample_values // width, 1)).toArrow()["vector"])
@@ -75,12 +75,12 @@ def nearest_neighbours(
             return found
         return found.join(is_full.toDF("query_id"), "query_id").union(_brute_force(candidates, short, k))
 
-    return distilled(spark, "neighbours", search)
+    return distilled(spark, "neighbours", lambda: _for_each_length(search, vectors, queries, k))
 
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """What `nearest_neighbours` approximates, by scoring blocks of the queries against all vectors."""
-    return _brute_force(*_taking_part(vectors, queries, k), k)
+    return _for_each_length(lambda candidates, asked: _brute_force(candidates, asked, k), vectors, queries, k)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -89,21 +89,24 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return hits.selectExpr("coalesce(avg(coalesce(hit, 0)), 1D)").first()[0]
 
 
-def _taking_part(vectors: DataFrame, queries: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
-    """The candidates and queries as `id` and `vector`. Of equal vectors only the lowest k + 1 ids can be an answer."""
+def _for_each_length(
+    search: Callable[[DataFrame, DataFrame], DataFrame], vectors: DataFrame, queries: DataFrame, k: int
+) -> DataFrame:
+    """Search each length's candidates for its queries, both given as `id` and `vector`.
+
+    Of equal vectors only the lowest k + 1 ids can be an answer.
+    """
 
     def usable(rows: DataFrame) -> DataFrame:
         return rows.selectExpr("bigint(vec_id) AS id", "embedding AS vector").where(
             "id IS NOT NULL AND exists(vector, x -> x != 0) AND forall(vector, x -> abs(x) < double('inf'))"
         )
 
-    commonest = usable(vectors).agg(F.mode(F.size("vector"), deterministic=True)).first()[0]
-    candidates, asked = (
-        usable(rows).where(F.size("vector") == F.lit(commonest)).groupBy("id").agg(F.max("vector").alias("vector"))
-        for rows in (vectors, queries)
-    )
-    candidates = top_per_group(candidates, ["vector"], "id", k + 1).select("id", "vector")
-    return materialize(candidates, "candidates"), materialize(asked, "queries")
+    candidates, asked = (usable(rows).groupBy("id").agg(F.max("vector").alias("vector")) for rows in (vectors, queries))
+    candidates = materialize(top_per_group(candidates, ["vector"], "id", k + 1).select("id", "vector"), "candidates")
+    asked, lengths = materialize_with(asked, "queries", "collect_set(size(vector))")
+    found = [search(*(rows.where(F.size("vector") == length) for rows in (candidates, asked))) for length in lengths]
+    return union_all(found) if found else vectors.sparkSession.createDataFrame([], _RESULT)
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
