@@ -52,17 +52,17 @@ def test_stored_fingerprints_are_compared_without_their_texts(spark):
     ]
 
 
-def test_a_revised_paragraph_counts_once_and_as_half_shared(spark):
+def test_a_revised_paragraph_is_counted_once_and_gives_no_likeness(spark):
     first, second, other = (prose(seed, 30) for seed in range(3))
     expected = {
-        (first, f"{first} é"): (1, 0.5),
-        (first, f"漢 {first}"): (1, 0.5),
-        (first, f"{first[:90]}!{first[90:]}"): (1, 0.5),
+        (first, f"{first} é"): (1, 0.0),
+        (first, f"漢 {first}"): (1, 0.0),
+        (first, f"{first[:90]}!{first[90:]}"): (1, 0.0),
         (first, f"({first})"): (0, 0.0),
         (first, other): (0, 0.0),
-        (first, f"{first} a\n{first} b"): (1, 0.25),
-        (f"{first}\n{second}", f"{first}\n{second} more"): (1, 0.75),
-        (f"{first}\n{second}", f"{first}.\n{second}.\n{other}"): (2, 1 / 3),
+        (first, f"{first} a\n{first} b"): (1, 0.0),
+        (f"{first}\n{second}", f"{first}\n{second} more"): (1, 1 / 3),
+        (f"{first}\n{second}", f"{first}.\n{second}.\n{other}"): (2, 0.0),
     }
     compared = with_changes(versions(expected), "old", "new", "changes")
     stored = with_fingerprint(with_fingerprint(versions(expected), "old", "old"), "new", "new")

@@ -14,7 +14,6 @@ A paragraph is a line that is not blank. Everything here works within a row, wit
 """
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,8 +71,7 @@ def fingerprint_changes(old: Column, new: Column) -> Column:
     - `is_complete`: whether peeling emptied the difference; if not, the lists are only a part
     - `removed` and `added`: the sorted digests, `xxhash64(paragraph)`, that only one version has
     - `n_revised`: how many distinct openings occur on both of those lists; or closings, if they are more
-    - `likeness`: the share of all their distinct paragraphs that both have, where a revised one counts
-      once and as half shared; 1 if there are none
+    - `likeness`: the share of all their distinct paragraphs that both have whole; 1 if there are none
     - `n_cells`: the size of the sketches
     """
 
@@ -193,18 +191,15 @@ def _sorted_out(peeled: Column) -> Column:
 
 
 def _changes(sketches: Column) -> Column:
-    def report(found: Column, n_revised: Column) -> Column:
+    def report(found: Column) -> Column:
         n_old = F.aggregate(sketches[0]["n"], F.lit(0.0), lambda total, n: total + n) / N_ROWS
-        n_shared, n_all = n_old - F.size(found["removed"]) + n_revised / 2, n_old + F.size(found["added"]) - n_revised
+        n_shared, n_all = n_old - F.size(found["removed"]), n_old + F.size(found["added"])
         return F.struct(
             found["is_complete"].alias("is_complete"),
             *(F.sort_array(found[side]["digest"]).alias(side) for side in ("removed", "added")),
-            n_revised.alias("n_revised"),
+            _n_revised(found["removed"], found["added"]).alias("n_revised"),
             F.when(found["is_complete"], F.coalesce(F.try_divide(n_shared, n_all), F.lit(1.0))).alias("likeness"),
             F.size(sketches[0]).alias("n_cells"),
         )
 
-    def counted(found: Column) -> Column:
-        return let(_n_revised(found["removed"], found["added"]), partial(report, found))
-
-    return let(let(_peeled(_minus(sketches[0], sketches[1])), _sorted_out), counted)
+    return let(let(_peeled(_minus(sketches[0], sketches[1])), _sorted_out), report)
