@@ -1,6 +1,10 @@
 from collections import Counter
+from random import Random
 from string import ascii_lowercase
 
+import pytest
+
+from tests.llm.plain_templates import templates_of
 from tests.llm.samples import keeps_clashing_columns, with_clashing_columns
 from tests.support import frame, rows_of
 from tillhouse.llm.url_templates import judge_urls
@@ -54,3 +58,22 @@ def test_rules_and_odd_urls(spark):
 
 def test_an_empty_table(spark):
     assert judge_urls(pages([]), RULES).collect() == []
+
+
+def test_templates_and_purities_are_those_of_a_plain_tree(spark):
+    draw = Random(0)
+
+    def page():
+        part = draw.choice([*"abcdef"] * 8 + WORDS[:20])
+        rest = [draw.choice(["p", "q", str(draw.randrange(99)), draw.choice(WORDS)]) for _ in range(draw.randrange(3))]
+        is_bad = draw.random() < (0.9 if part in "ab" else 0.4 if "p" in rest else 0.05)
+        return draw.choice(["a.test", "b.test"]), "/".join(["", part, *rest]), draw.choice([is_bad] * 3 + [None])
+
+    rows = [page() for _ in range(1500)]
+    expected = templates_of(rows)
+    judged = judge_urls(pages([(f"http://{host}{path}", is_bad) for host, path, is_bad in rows]))
+    found = rows_of(judged, "host", "path", "template", "purity", "verdict")
+    for host, path, template, purity, verdict in found:
+        assert (template, pytest.approx(purity)) == expected[host, path]
+        assert verdict == ("block" if purity >= 0.7 else "allow")
+    assert len(found) == len(rows) and {row[-1] for row in found} == {"allow", "block"}

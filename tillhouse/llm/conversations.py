@@ -231,7 +231,7 @@ def _applied(label: str, state: int, kind: str) -> tuple[list[tuple[str, str | N
 
 @cache
 def _step(kind: str) -> Step:
-    """The arcs of one turn. Two insertions before it would lead in a circle, and one before a deletion can follow it."""
+    """The arcs of one turn. Two insertions before it never pay, and one before a deletion can as well follow it."""
     is_last = kind.endswith("$")
     labels = [own + closing for own in ("D", "IK", "IR", "K", "R") for closing in ("", "I", "II")[: 1 + 2 * is_last]]
     step = [[] for _ in STATES]

@@ -40,6 +40,7 @@ def near_duplicate_classes(
     A null text, or one without words, has no shingles and links to nothing. Repeated rows link to
     each other. Rows with a null or shared id are documents like any other, and a class without any
     id has a null `component_id`. Texts are read whole, and an empty table gives an empty table.
+    Other columns stay, but those with the name of an added one are overwritten.
     """
     return unpacked(
         _keyed(docs).join(_stored_classes(docs, threshold, n_words, count_links, task_load), "digest"),

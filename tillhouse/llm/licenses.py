@@ -43,7 +43,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     - `score`: the highest priority of a standing labelled match, in hundredths; 0 without one
 
     Every row is scanned on its own and whole, whatever its id and length, with no shuffle. A null
-    text is empty and has no words or matches. An empty table gives an empty table.
+    text is empty and has no words or matches. An empty table gives an empty table. Other columns stay,
+    but those with the name of an added one, such as `labels` or `score`, are overwritten.
     """
     rules = tuple(rules)
 

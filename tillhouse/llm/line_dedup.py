@@ -32,7 +32,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1) -> DataFrame:
 
     A null or empty text is unchanged, and an empty table gives an empty table. Repeated rows are one
     document and all get its result. Different texts under one id, or without one, are ordered by a
-    hash of the text. A longer repeated run costs one more round per doubling of its length.
+    hash of the text. A longer repeated run costs one more round per doubling of its length. Other
+    columns stay, but a caller's `n_removed_lines` is overwritten.
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")

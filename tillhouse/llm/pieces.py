@@ -24,7 +24,8 @@ def encode_pieces(docs: DataFrame, model_path: str, add_end: bool = True, round_
     space that the model adds and the end id. `round_trip` also adds the ids' `decoded` text.
 
     Every row is encoded on its own and whole, whatever its id and length, with no shuffle. A null
-    text is empty and gives only the end id. An empty table gives an empty table.
+    text is empty and gives only the end id. An empty table gives an empty table. Other columns stay,
+    but those with the name of an added one are overwritten.
     """
     model = _shared_model(docs, model_path)
 
@@ -38,7 +39,10 @@ def encode_pieces(docs: DataFrame, model_path: str, add_end: bool = True, round_
 
 
 def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
-    """Add the text that the `ids` stand for as `decoded`. A null list is empty, and null ids are skipped."""
+    """Add the text that the `ids` stand for as `decoded`, overwriting a column of that name.
+
+    A null list is empty, and null ids are skipped. An empty table gives an empty table.
+    """
     model = _shared_model(rows, model_path)
     ids = F.coalesce(F.array_compact("ids"), F.array())
     return with_computed(rows, ids, lambda lists: [_codec(model.value).decode(lists)], "decoded string")

@@ -3,12 +3,15 @@
 Where plain SQL can state a report, the .sql file of its name does.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.byte_bpe import encode_byte_pairs
 from tillhouse.llm.collocations import mine_collocations
 from tillhouse.llm.corpus import read_table, tokenizer_file
+from tillhouse.llm.fingerprints import with_changes, with_fingerprint
 from tillhouse.llm.jaccard_join import near_duplicate_classes
 from tillhouse.llm.licenses import labels_of, scan_licenses
 from tillhouse.llm.line_dedup import remove_repeated_lines
@@ -18,12 +21,36 @@ from tillhouse.llm.pieces import encode_pieces
 from tillhouse.llm.substring_dedup import remove_repeated_substrings
 from tillhouse.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 from tillhouse.llm.toxicity_model import ToxicityModel
+from tillhouse.llm.url_templates import judge_urls
 
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
+def version_report(versions: DataFrame) -> DataFrame:
+    """Per `doc_id`: the fingerprints of its `text` and its `edited` one, and its likeness to that and `next_text`."""
+    compared = (
+        with_fingerprint(versions)
+        .transform(with_fingerprint, "edited", "edited_fingerprint")
+        .transform(with_changes, "text", "edited", "to_edited")
+        .transform(with_changes, "text", "next_text", "to_next")
+    )
+    return compared.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        "fingerprint",
+        "edited_fingerprint",
+        F.col("to_edited.likeness").alias("near_edited"),
+        F.col("to_next.likeness").alias("near_next"),
+        F.size("to_edited.removed").alias("n_paragraphs_removed"),
+        F.size("to_edited.added").alias("n_paragraphs_added"),
+        F.col("to_edited.n_revised").alias("n_paragraphs_revised"),
+        F.col("to_edited.n_cells").alias("n_cells_needed"),
+    )
+
+
 def is_held_out() -> Column:
     """Marks the third of the documents whose labels are kept for judging the toxicity model."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
@@ -76,6 +103,11 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packing_plan(read_table(spark, sf_dir, "documents"))
 
 
+def url_report(pages: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    """Per `page_id`: the verdict of the longest fitting rule, or else of the path template learnt from `is_bad`."""
+    return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict", "template", "purity")
+
+
 def near_duplicate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its number of distinct five-word shingles, and its class at a Jaccard similarity of 0.8."""
     return near_duplicate_classes(read_table(spark, sf_dir, "documents")).select("doc_id", "n_shingles", "component_id")

@@ -64,7 +64,7 @@ def remove_repeated_substrings(docs: DataFrame, width: int = 200, fan_out: int =
 
     Repeated rows are copies of each other. Rows with a null or shared id are documents like any
     other. A null text counts as empty and stays null, and an empty table gives an empty table.
-    Texts of any length are read in steps.
+    Texts of any length are read in steps. A caller's columns of the names above are overwritten.
 
     A task sends to at most `fan_out` others; more ranges are reached by merging in several levels.
     """

@@ -51,7 +51,8 @@ def judge_urls(
 
     A null URL, or one without "://", has an empty host and path, and is judged with the others of
     that kind. Repeated rows all count and all stay. Without labels everything is allowed but for the
-    rules. Paths may have any depth, and an empty table gives an empty table.
+    rules. Paths may have any depth, and an empty table gives an empty table. Other columns stay, but
+    those with the name of an added one, such as `host`, are overwritten.
     """
     url = F.coalesce(F.col("url"), F.lit(""))
     parsed = pages.select(
