@@ -298,7 +298,8 @@ def _later_rows(dice: _Dice, tables: dict[str, list[dict]]) -> dict[str, list[di
 
     def delivery(number: int) -> dict:
         quantity = dice.pick(None, -1, 0, 1, 2, 2, 70, 2**31 - 1)
-        return {"delivery_id": number, "sku": dice.or_null(dice.sku()), "quantity": quantity, "received_at": dice.time()}
+        sku = dice.or_null(dice.sku())
+        return {"delivery_id": number, "sku": sku, "quantity": quantity, "received_at": dice.time()}
 
     def export(number: int) -> dict:
         arrived_at = dice.or_null(at("2025-10-12") + timedelta(seconds=dice.pick(-1, -1, 0, 1)))

@@ -73,8 +73,9 @@ def test_an_export_rewrites_only_its_days_and_an_older_one_undoes_nothing(spark,
     assert_same(store.read("shop_orders"), open_shop(spark, shop).orders)
     apply_order_exports(spark, shop, target)
 
-    add_file(Path(shop), "order_exports", [export(9, 2, "placed", days[0], "2025-10-01"), export(8, 6, "paid", None, None)])
-    expected = [(1, "paid", None), (2, "shipped", 2), (3, "paid", None), (4, "paid", None), (5, None, 3), (6, "paid", 8)]
+    late = [export(9, 2, "placed", days[0], "2025-10-01"), export(8, 6, "paid", None, None)]
+    add_file(Path(shop), "order_exports", late)
+    expected = sorted([(2, "shipped", 2), (5, None, 3), (6, "paid", 8), *((n, "paid", None) for n in (1, 3, 4))])
     assert sorted_rows(apply_order_exports(spark, shop, target), "order_id", "status", "last_export_id") == expected
     folders = store.partitions("shop_orders")
     daily_history_load(spark, shop, target)
@@ -122,7 +123,7 @@ def test_refunds_reach_orders_payments_and_reports_once(spark, shop_of, target):
         *((3, "partially_refunded", "partially_refunded"), (4, "delivered", "captured")),
     ]
     for name, stamped in {"return_items": [2, 3], "payment_transactions": [1]}.items():
-        rows = store.read(name)
-        assert sorted_rows(rows.dropna(subset="updated_at"), rows.columns[0], "updated_at") == [(n, RUN_TIME) for n in stamped]
+        rows = store.read(name).dropna(subset="updated_at")
+        assert sorted_rows(rows, rows.columns[0], "updated_at") == [(number, RUN_TIME) for number in stamped]
     for name in ("return_items", "payment_transactions", "shop_orders"):
         assert store.read(name).dtypes == open_shop(spark, shop).table(name).dtypes

@@ -3,7 +3,17 @@
 import json
 from pathlib import Path
 
-from tests.support import add_file, assert_same, frame, physical_plan, rows_of, run_sql, settings, sorted_rows, unreadable
+from tests.support import (
+    add_file,
+    assert_same,
+    frame,
+    physical_plan,
+    rows_of,
+    run_sql,
+    settings,
+    sorted_rows,
+    unreadable,
+)
 from tests.test_second_day import read_with_duckdb
 from tillhouse import Store, open_shop
 from tillhouse.defaults import RUN_TIME

@@ -1,6 +1,7 @@
 """Booking day after day: each run takes only what the runs before it have left."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,7 +70,8 @@ def book_closed_sessions(
             rows = rows.join(taken, "cart_id", "semi")
         append(name, rows)
 
-    records = {
+    writes = {
+        **{name: partial(write_booked, name) for name in booked},
         TAKEN: lambda: append(TAKEN, taken.toDF("session_id")),
         STOCK: lambda: commit.replace(STOCK, stock.after_selling(levels, booked["order_items"])),
         FILES_READ: lambda: commit.replace(FILES_READ, files),
@@ -81,7 +83,7 @@ def book_closed_sessions(
         ),
     }
     with store.commit(LABEL) as commit:
-        side_by_side(spark, lambda name: records[name]() if name in records else write_booked(name), [*booked, *records])
+        side_by_side(spark, lambda name: writes[name](), writes)
 
     sizes = store.read("order_items").groupBy("order_id")
     return (
@@ -95,6 +97,7 @@ def book_closed_sessions(
 
 
 def stock_levels(shop: Shop, store: Store) -> DataFrame:
-    """Each `sku`'s `qty_available` after the last run, or its opening stock. One that left the catalogue keeps its own."""
+    """Each `sku`'s `qty_available` after the last run, or its opening stock; also of those that left the catalogue."""
     left = store.read_or_empty(STOCK, "sku string, qty_available bigint").toDF("sku", "qty_left")
-    return shop.variants.join(left, "sku", "full").selectExpr("sku", "coalesce(qty_left, qty_available) AS qty_available")
+    levels = shop.variants.join(left, "sku", "full")
+    return levels.selectExpr("sku", "coalesce(qty_left, qty_available) AS qty_available")

@@ -61,7 +61,8 @@ def refund_posting_run(
         .join(stored[ORDERS.name], "order_id")
         .join(n_payments, ["order_id", "status"], "left")
         .selectExpr(
-            "return_item_id", "return_id", "order_id", *_AMOUNTS, "status AS order_status", "nvl(count, 0) AS n_payments"
+            *("return_item_id", "return_id", "order_id", *_AMOUNTS),
+            *("status AS order_status", "coalesce(count, 0) AS n_payments"),
         )
     )
 
@@ -81,7 +82,8 @@ def _due_lines(shop: Shop) -> DataFrame:
         .withColumns({amount: F.coalesce(f"settled.{amount}", amount) for amount in _AMOUNTS})
         .join(shop.orders.selectExpr("order_id", "true AS has_order"), "order_id", "left")
         .join(lines, ["order_id", "order_item_id"], "left")
-        .select("return_item_id", "return_id", "order_id", "order_item_id", "quantity", *_AMOUNTS, refusal.alias("refusal"))
+        .withColumn("refusal", refusal)
+        .select("return_item_id", "return_id", "order_id", "order_item_id", "quantity", *_AMOUNTS, "refusal")
     )
 
 

@@ -66,8 +66,8 @@ def stock_replenishment(
         "qty_delivered": "kind = 'delivery'",
         "qty_restocked": "kind = 'return'",
     }
-    movements = union_all([store.read("order_items"), store.read(APPLIED, _RECEIPTS)]).groupBy("sku")
-    movements = movements.agg(*(F.expr(f"sum(quantity) FILTER (WHERE {own}) AS {name}") for name, own in totals.items()))
+    sums = (F.expr(f"sum(quantity) FILTER (WHERE {own}) AS {name}") for name, own in totals.items())
+    movements = union_all([store.read("order_items"), store.read(APPLIED, _RECEIPTS)]).groupBy("sku").agg(*sums)
     return (
         shop.variants.selectExpr("sku", "qty_available AS qty_opening")
         .join(levels[0].withColumnRenamed("qty_available", "qty_before_run_2"), "sku")

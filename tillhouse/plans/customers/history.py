@@ -79,12 +79,10 @@ def customer_history_store(
         write(BORROWED_LINES, lines.where(f"NOT line_owner <=> {OWNER}").drop("line_owner"), n_rows=1)
 
     figures = union_all(
-        rows.selectExpr(
-            f"'{table.name}' AS table_name", f"{OWNER} AS user_id", f"{table.key} AS id", f"{CONTROL_TOTALS[table]} AS n"
-        )
+        rows.selectExpr(f"'{table.name}' AS table_name", OWNER, f"{table.key} AS id", f"{CONTROL_TOTALS[table]} AS n")
         for table, rows in stored.items()
     )
-    return figures.groupBy("table_name", "user_id").agg(
+    return figures.groupBy("table_name", F.col(OWNER).alias("user_id")).agg(
         F.expr("count(*) AS n_rows"),
         F.expr("min(id) AS min_id"),
         F.expr("max(id) AS max_id"),

@@ -58,7 +58,8 @@ class Layout(NamedTuple):
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """The rows as they are written: few sorted files for each partition, and several tasks for a large one."""
-        return rows.withColumn(PART, self.partition).hint("rebalance", PART).sortWithinPartitions(PART, F.expr(self.key))
+        divided = rows.withColumn(PART, self.partition).hint("rebalance", PART)
+        return divided.sortWithinPartitions(PART, F.expr(self.key))
 
     @property
     def _suffix(self) -> str:
@@ -66,7 +67,7 @@ class Layout(NamedTuple):
 
 
 class KeyedTable:
-    """A table of plain current rows in a `Layout`. One that was stored in another way is divided by its first change."""
+    """A table of plain current rows in a `Layout`. One that was stored otherwise is divided by its first change."""
 
     def __init__(self, store: Store, name: str, schema: StructType | str, layout: Layout):
         self.store, self.name, self.schema, self.layout = store, name, schema, layout

@@ -31,7 +31,8 @@ def event_log_job(log: DataFrame, target: str | None, checkpoint: str | None = N
     Only ids no higher than those that a batch job had loaded into the target are also looked for there.
     """
     store, name, payload = open_store(log.sparkSession, target), "ingest", "coalesce(metadata_json, '{}')"
-    loaded_paths = [path for path in store.paths(EVENTS.name) if f"-{name}." not in path.removeprefix(store.folder.path)]
+    paths = store.paths(EVENTS.name)
+    loaded_paths = [path for path in paths if f"-{name}." not in path.removeprefix(store.folder.path)]
     loaded = store.read_some(loaded_paths, "event_id bigint")
     last_loaded = loaded.agg(F.max("event_id")).first()[0] if loaded_paths else None
     stored = Journal(store, EVENTS.name, EVENTS.ddl, fixed=loaded_paths)

@@ -148,7 +148,9 @@ def start_event_streams(
     return StreamGroup(log.sparkSession, jobs, target, every).start()
 
 
-def event_streams_run(spark: SparkSession, source: str, target: str | None = None, every: str | None = None) -> DataFrame:
+def event_streams_run(
+    spark: SparkSession, source: str, target: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the event log, recent views, carts, presence and VIEWED edges current, and report rows and a total for each.
 
     A job that fails stops no other; the failures are raised once all have ended. Then the sessions
