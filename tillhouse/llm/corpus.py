@@ -14,6 +14,7 @@ from tillhouse.session import apply_scale_settings
 from tillhouse.sources.scratch import scratch_path, short_lived_scratch
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -97,7 +98,13 @@ def drawn(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
 
 
 def in_tasks(rows: DataFrame, task: Task, schema: str | StructType) -> DataFrame:
-    """`mapInArrow`, for a task that imports this package. On a cluster, ship the package with --py-files."""
+    """`mapInArrow`, for a task that imports this package. On a cluster, ship the package with --py-files.
+
+    A batch is held several times over outside the heap on its way to Python. So unless the session's
+    owner has chosen a size, batches are no larger than a task works on at a time.
+    """
+    if rows.sparkSession.conf.get(ARROW_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(ARROW_BYTES_SETTING, BATCH_BYTES * 7 // 8)
     context = rows.sparkSession.sparkContext
     root = str(Path(__file__).parents[2])
     paths = context.environment.get("PYTHONPATH", "").split(os.pathsep)
