@@ -46,7 +46,7 @@ def test_ten_changed_skus_rewrite_only_their_partitions(spark, shop_of, target):
 
     expected = upsert(open_shop(spark, shop).variants, changes, ["sku"], RUN_TIME)
     assert_same(merged, expected.drop("qty_reserved"))
-    assert_same(read_with_duckdb(target, "product_variants").drop("key_part"), expected.drop("action"))
+    assert_same(read_with_duckdb(target, "product_variants"), expected.drop("action"))
     assert before - set(store.paths("product_variants")) == concerned == set(store.superseded("product_variants"))
     assert len(concerned) <= 10 and len(store.paths("product_variants")) == 30
 

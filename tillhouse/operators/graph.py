@@ -133,9 +133,13 @@ def searched_edges(events: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def purchased_edges(order_items: DataFrame, orders: DataFrame, users: DataFrame, variants: DataFrame) -> DataFrame:
-    """One edge per order line, whatever became of the order."""
+    """One edge per order line, whatever became of the order.
+
+    Spark would move semi-joins ahead of the join on the order, which in the order book needs no shuffle.
+    """
     lines = order_items.join(orders.select("order_id", "user_id", "order_date"), "order_id")
-    return _between_customers_and_variants(lines, users, variants).select(
+    known = lines.join(variants.where(ACTIVE).select("sku"), "sku").join(users.select("user_id"), "user_id")
+    return known.select(
         "order_item_id", "user_id", "sku", iso_text("order_date").alias("ts"), F.expr("quantity AS qty"), "order_id"
     )
 
