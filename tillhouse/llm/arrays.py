@@ -1,5 +1,7 @@
 """NumPy and Arrow helpers for the code that runs inside tasks."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -28,6 +30,16 @@ def bounded_batches(
             yield batch.slice(start, length)
 
 
+def release_memory() -> None:
+    """Give the system back what Arrow's pool and the C allocator hold on to after it was freed.
+
+    Spark reuses its Python workers, so each would otherwise stay as large as its largest task made it.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def grouped_rows(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[Iterator[dict[str, Any]]]:
     """The runs of rows with equal `keys` in sorted batches. Lists of numbers come as NumPy arrays."""
 

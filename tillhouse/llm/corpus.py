@@ -2,15 +2,14 @@
 
 import os
 from collections.abc import Callable, Iterator, Sequence
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.arrays import BATCH_BYTES, bounded_batches
-from tillhouse.session import apply_scale_settings
+from tillhouse.llm.arrays import BATCH_BYTES, bounded_batches, release_memory
+from tillhouse.session import apply_scale_settings, share_package
 from tillhouse.sources.scratch import scratch_path, short_lived_scratch
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -105,12 +104,13 @@ def in_tasks(rows: DataFrame, task: Task, schema: str | StructType) -> DataFrame
     """
     if rows.sparkSession.conf.get(ARROW_BYTES_SETTING, None) is None:
         rows.sparkSession.conf.set(ARROW_BYTES_SETTING, BATCH_BYTES * 7 // 8)
-    context = rows.sparkSession.sparkContext
-    root = str(Path(__file__).parents[2])
-    paths = context.environment.get("PYTHONPATH", "").split(os.pathsep)
-    if context.master.partition("[")[0] == "local" and root not in paths:
-        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, root]))
-    return rows.mapInArrow(task, schema)
+    share_package(rows.sparkSession)
+
+    def tidy_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        release_memory()
+
+    return rows.mapInArrow(tidy_task, schema)
 
 
 def with_computed(

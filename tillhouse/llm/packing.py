@@ -4,7 +4,7 @@ import os
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 from math import ceil
 from pathlib import Path
 
@@ -20,9 +20,6 @@ from tillhouse.operators.ordered import with_row_number
 from tillhouse.operators.relational import union_all
 from tillhouse.sources.scratch import materialize
 
-# Larger batches repeat more of their words.
-TOKENIZER_BATCH_BYTES = 20 << 20
-
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
     """Encode each text, append `end_id`, and cut what is longer than `capacity` into pieces of that length.
@@ -35,8 +32,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, "text", TOKENIZER_BATCH_BYTES):
-            ids, offsets = _encoder(definition.value).encode(batch["text"])
+        # A task has one core. The encoder ends with the task, as a worker that kept it would stay 200 MB larger.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encoder = WordEncoder(definition.value)
+        for batch in bounded_batches(batches, "text"):
+            ids, offsets = encoder.encode(batch["text"])
             ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
             offsets = offsets + np.arange(len(offsets))
             n_pieces = -(-np.diff(offsets) // capacity)
@@ -56,13 +56,6 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end
     return in_tasks(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> WordEncoder:
-    # A task has one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return WordEncoder(definition)
-
-
 def pack_best_fit(
     items: DataFrame, capacity: int = 4096, full_share: float = 0.99, group_items: int = 8192, fan_in: int = 16
 ) -> DataFrame:

@@ -9,12 +9,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.arrays import release_memory
 from tillhouse.llm.corpus import drawn, in_tasks, unpacked, whole_text, with_computed
 from tillhouse.llm.toxicity_model import ToxicityModel, train
 from tillhouse.operators.ordered import first_per_group
 from tillhouse.sources.scratch import materialize
 
 THRESHOLD = 0.7
+# Scoring takes some twenty times a batch's size in memory, and larger batches are no faster.
+SCORING_BATCH_BYTES = 1 << 20
 
 
 def fit_toxicity(
@@ -47,8 +50,10 @@ def _train_on(max_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             labels[row["text"]] |= row["toxic"]
         elif (n_bytes := len(row["text"].encode())) <= max_bytes:
             labels[row["text"]], max_bytes = row["toxic"], max_bytes - n_bytes
-    model = train(pa.array(list(labels), pa.string()), np.array(list(labels.values()), bool))
-    yield pa.record_batch({"model": [pickle.dumps(model)]})
+    texts, are_toxic = pa.array(list(labels), pa.string()), np.array(list(labels.values()), bool)
+    labels.clear()
+    release_memory()
+    yield pa.record_batch({"model": [pickle.dumps(train(texts, are_toxic))]})
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -64,7 +69,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(texts: pa.Array) -> list[pa.Array]:
         return [pa.array(column) for column in shared.value.score(texts)]
 
-    return with_computed(docs, F.make_valid_utf8(whole_text()), score, "score double, first_word long")
+    texts = F.make_valid_utf8(whole_text())
+    return with_computed(docs, texts, score, "score double, first_word long", SCORING_BATCH_BYTES)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
