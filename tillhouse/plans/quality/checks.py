@@ -50,7 +50,7 @@ def check_unique(spark: SparkSession, source: Source, strict: bool = False, keys
     shop = open_shop(spark, source)
     columns = {
         name: shop.table(table.name).selectExpr(values)
-        for table in schema.TABLES.values()
+        for table in (*schema.RELATIONAL, schema.SPECS)
         for name, field, values in table.all_fields()
         if field.unique or keys and field is table.fields[0]
     }
