@@ -7,6 +7,7 @@ checkpoint folder, so a lost executor costs at most the steps since the last wri
 
 from collections.abc import Sequence
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,18 @@ from tillhouse.sources.scratch import materialize, materialize_with
 STEPS_PER_WRITE = 5
 
 
+class Hubs(NamedTuple):
+    """Dense parts of a graph, whose links are never listed.
+
+    `members` gives each `vertex` at most one `hub`, which is named by its lowest member, and a `size`.
+    A row of `links` (src, dst, weight) links every member of one hub to every other member of a second,
+    with that weight times both sizes. They come in both directions, and every hub links to itself.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
 def both_ways(links: DataFrame) -> DataFrame:
     """Each link of `src` and `dst` in both directions."""
     return links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
@@ -102,19 +115,42 @@ def connected_components(vertices: DataFrame, links: DataFrame, key: str) -> Dat
         links = relabel(links, roots, "src", "dst")
 
 
-def nearest_seeds(links: DataFrame, seeds: DataFrame) -> DataFrame:
+def merge_hubs(links: DataFrame, hubs: Hubs, max_partners: int) -> tuple[DataFrame, DataFrame]:
+    """A plain graph with the weight of the links and the hubs: each member `vertex`'s `root` in it, and its links.
+
+    A hub that gives its members more than `max_partners` neighbours becomes one vertex. The members
+    of the others stay apart, with their links written out.
+    """
+    counts = hubs.members.groupBy(F.expr("hub AS dst")).count()
+    partners = join_summary(hubs.links, counts, ["dst"]).groupBy(F.expr("src AS hub")).agg(F.expr("sum(count) AS n"))
+    root = F.expr(f"if(n > {int(max_partners)}, hub, vertex)")
+    members = materialize(join_summary(hubs.members, partners, ["hub"]).withColumn("root", root), "hub-roots")
+    parts = members.groupBy("hub", "root").agg(F.expr("sum(size) AS size"), F.expr("sum(size * size) AS squares"))
+    between = hubs.links
+    for end, name in ("src", "a"), ("dst", "b"):
+        named = parts.selectExpr(f"hub AS {end}", f"struct(root, size, squares) AS {name}")
+        between = join_summary(between, named, [end])
+    between = between.selectExpr("a.root", "b.root", "weight * (a.size * b.size - if(a.root = b.root, a.squares, 0))")
+    roots = members.select("vertex", "root")
+    merged = relabel(links.select("src", "dst", "weight"), roots, "src", "dst").union(between).where("weight > 0")
+    return roots, merged.groupBy("src", "dst").agg(F.expr("sum(weight) AS weight"))
+
+
+def nearest_seeds(links: DataFrame, seeds: DataFrame, hubs: Hubs | None = None) -> DataFrame:
     """For each `vertex` that directed links (src, dst) reach from the seeds: the `hops` and the lowest nearest `seed`.
 
     The links must come in both directions. A neighbour of the frontier is then either new or in
     the last two frontiers, so the search never has to consult all visited vertices. Every few hops,
-    the links that lead to visited ones are dropped.
+    the links that lead to visited ones are dropped. A step through the `hubs` is one hop, too.
     """
     links = materialize(links.select("src", "dst"), "reach-links")
     frontiers = [materialize(seeds.toDF("vertex").selectExpr("vertex", "0 AS hops", "vertex AS seed"), "frontier")]
     for hops in count(1):
+        offers = links.join(frontiers[-1].withColumnRenamed("vertex", "src"), "src").selectExpr("dst AS vertex", "seed")
+        if hubs:
+            offers = offers.union(_offers_through(hubs, frontiers[-1]))
         reached = (
-            links.join(frontiers[-1].withColumnRenamed("vertex", "src"), "src")
-            .groupBy(F.expr("dst AS vertex"))
+            offers.groupBy("vertex")
             .agg(F.expr(f"{hops} AS hops"), F.expr("min(seed) AS seed"))
             .join(union_all(frontiers[-2:]), "vertex", "anti")
         )
@@ -125,3 +161,11 @@ def nearest_seeds(links: DataFrame, seeds: DataFrame) -> DataFrame:
         if hops % STEPS_PER_WRITE == 0:
             visited = union_all(frontiers[-STEPS_PER_WRITE - 1 :]).selectExpr("vertex AS dst")
             links = materialize(links.join(visited, "dst", "anti"), "reach-links")
+
+
+def _offers_through(hubs: Hubs, frontier: DataFrame) -> DataFrame:
+    """Each `vertex` that a hub links to the frontier, once, with the lowest `seed` on offer."""
+    lowest = F.expr("min(seed) AS seed")
+    entered = frontier.join(hubs.members, "vertex").groupBy(F.expr("hub AS src")).agg(lowest)
+    reached = join_summary(hubs.links, entered, ["src"]).groupBy(F.expr("dst AS hub")).agg(lowest)
+    return join_summary(hubs.members, reached, ["hub"]).select("vertex", "seed")
