@@ -5,7 +5,9 @@ import numpy as np
 from tests.llm.samples import with_clashing_columns
 from tests.support import frame, rows_of
 from tillhouse.llm.centroids import Centroids
-from tillhouse.llm.neighbours import exact_neighbours, nearest_neighbours, recall
+from tillhouse.llm.corpus import drawn
+from tillhouse.llm.neighbours import CALIBRATION_QUERIES, exact_neighbours, nearest_neighbours, recall
+from tillhouse.llm.posting_lists import PostingLists
 
 
 def table(rows):
@@ -47,6 +49,38 @@ def test_recall_with_unequal_norms_and_one_vector_in_a_third_of_the_rows(spark):
     assert sorted(rows_of(found, "query_id", "rank")) == [row[:2] for row in expected]
 
 
+def on_a_sphere(n_vectors: int):
+    vectors = np.random.default_rng(1).normal(size=(n_vectors, 4))
+    return table(enumerate((vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).tolist()))
+
+
+def test_lists_outgrow_the_sample_while_a_query_reads_no_more_of_them(spark):
+    n_read = []
+    for n_vectors in 4000, 32_000:
+        rows = on_a_sphere(n_vectors).toDF("id", "vector")
+        index = PostingLists(rows, list_size=32, sample_rows=200, largest_norm=1.001)
+        sizes = index.postings.groupBy("region", index.postings.lists[0]).count().toArrow()["count"].to_pylist()
+        assert sum(sizes) == n_vectors
+        assert 24 < np.mean(sizes) <= 33 and max(sizes) < 4 * 32
+        n_read.append(index.probes(rows.where("id < 200"), ratio=3).count() / 200)
+    assert 1 <= n_read[1] < 1.5 * n_read[0]
+
+
+def test_recall_through_several_levels_for_queries_outside_the_calibration(spark):
+    rows = table(enumerate(clustered(9000).tolist()))
+    queries = rows.where("vec_id % 15 = 0")
+    others = queries.join(drawn(queries, "vec_id", CALIBRATION_QUERIES), "vec_id", "anti")
+    found = nearest_neighbours(rows, queries, 10, list_size=32, max_sample_values=16 * 320)
+    assert others.count() == 400
+    assert recall(found, exact_neighbours(rows, others, 10)) >= 0.9
+
+
+def test_vectors_that_no_centroids_tell_apart_are_all_posted(spark):
+    rows = frame([(number, [1.0, number * 1e-14]) for number in range(600)], "id long, vector array<double>")
+    index = PostingLists(rows, list_size=8, sample_rows=32, largest_norm=1.0)
+    assert sorted(rows_of(index.postings, "id", "vector")) == sorted(rows_of(rows))
+
+
 def test_odd_rows_take_no_part_and_each_length_is_searched(spark):
     usable = [(1, [1, 0]), (2, [1, 0]), (2, [1, 0]), (3, [-1, 0]), (3, [-2, 5]), (4, [1, 1])]
     usable += [(5, [1, 2, 3]), (6, [0, 0, 2]), (7, [5])]

@@ -70,6 +70,10 @@ class Centroids:
                 found = np.setdiff1d(self._neighbours[seen[opening]], seen)
             yield seen[distances <= ratio * distances.min()]
 
+    def distances(self, query: np.ndarray, lists: np.ndarray) -> np.ndarray:
+        """The squared distances of one query from some lists' centroids."""
+        return _distances(self.points[lists, :-1], _unit(query[None])[0])
+
     def _lifted(self, vectors: np.ndarray) -> np.ndarray:
         scaled = vectors / self._largest_norm
         return np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))]).astype(np.float32)

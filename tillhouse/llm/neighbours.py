@@ -1,9 +1,7 @@
 """Approximate nearest neighbours by inner product, through balanced posting lists."""
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.arrays import bounded_batches, grouped_rows, list_array, offsets_of
-from tillhouse.llm.centroids import MAX_RATIO, Centroids
+from tillhouse.llm.arrays import grouped_rows, list_array, offsets_of
 from tillhouse.llm.corpus import distilled, drawn, in_tasks
+from tillhouse.llm.posting_lists import PostingLists
 from tillhouse.operators.ordered import top_per_group
 from tillhouse.operators.relational import join_summary, union_all
 from tillhouse.sources.scratch import materialize, materialize_with
@@ -25,7 +23,8 @@ BLOCK_QUERIES = 4096
 CALIBRATION_QUERIES = 200
 
 _RESULT = "query_id long, rank int, vec_id long, score double"
-_CALIBRATION_STEPS = 10
+# The graphs are walked in single precision.
+_ROUNDING_MARGIN = 1.001
 
 
 def nearest_neighbours(
@@ -41,12 +40,12 @@ def nearest_neighbours(
     Both tables have a `vec_id` and an `embedding`, and a query never finds its own id. Scores are
     exact, in double precision, and ties go to the smaller id.
 
-    Centroids for lists of about `list_size` are fitted on a sample of at most `max_sample_values`
-    numbers, with eight vectors or more each. Every vector is then posted to its nearest list, and
-    to those on whose boundary it lies. A query reads all lists within some ratio of its nearest
-    centroid's distance. That ratio is the least with which a few hundred of the queries reach
-    `target_recall` against brute force over all vectors. A query that finds fewer than `k` is
-    answered by brute force, too.
+    There is a list for about every `list_size` vectors, however many they are. Centroids are fitted
+    region by region, each on a sample of at most `max_sample_values` numbers; see `PostingLists`.
+    Every vector is posted to its nearest list, and to those on whose boundary it lies. A query reads
+    all lists within some ratio of its nearest centroid's distance. That ratio is the least with which
+    a few hundred of the queries reach `target_recall` against brute force over all vectors. A query
+    that finds fewer than `k` is answered by brute force, too.
 
     Rows take no part if their id is null, or their vector is null, zero, or holds a null or non-finite
     number. Only vectors of one length have an inner product, so each length is searched on its own.
@@ -61,12 +60,10 @@ def nearest_neighbours(
         if not n_vectors:
             return spark.createDataFrame([], _RESULT)
 
-        sample = _matrix(drawn(candidates, "id", max(max_sample_values // width, 1)).toArrow()["vector"])
-        centroids = Centroids(sample, max(min(ceil(n_vectors / list_size), len(sample) // 8), 1), largest)
-        ratio = _calibrated_ratio(centroids, candidates, asked, k, target_recall)
-        shared = spark.sparkContext.broadcast(centroids)
-        postings = _bundled(candidates, lambda some: shared.value.assign(some))
-        probes = _bundled(asked, lambda some: shared.value.probe(some, ratio))
+        index = PostingLists(candidates, list_size, max(max_sample_values // width, 1), largest)
+        ratio = _calibrated_ratio(index, candidates, asked, k, target_recall)
+        postings = _bundled(index.postings.selectExpr("id", "region", "explode(lists) AS list"), candidates)
+        probes = _bundled(index.probes(asked, ratio), asked)
         found = materialize(_scan(postings, probes, k), "neighbours-found")
 
         is_full = found.where(F.col("rank") == k).selectExpr("query_id AS id")
@@ -109,45 +106,24 @@ def _for_each_length(
     return union_all(found) if found else vectors.sparkSession.createDataFrame([], _RESULT)
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.stack(vectors.to_numpy(zero_copy_only=False)).astype(np.float64)
-
-
-def _calibrated_ratio(centroids: Centroids, candidates: DataFrame, asked: DataFrame, k: int, target: float) -> float:
+def _calibrated_ratio(index: PostingLists, candidates: DataFrame, asked: DataFrame, k: int, target: float) -> float:
     """The least pruning ratio at which enough of the true neighbours of some queries lie in lists that they read."""
     distinct = materialize(asked.groupBy("vector").agg(F.min("id").alias("id")).select("id", "vector"), "distinct")
     trial = materialize(drawn(distinct, "id", CALIBRATION_QUERIES), "trial-queries")
-    # At most k rows for each trial query.
+    # At most k rows for each trial query, and a few lists for each of those.
     exact = materialize(_brute_force(candidates, trial, k), "trial-neighbours").selectExpr("query_id", "vec_id AS id")
-    truth, queries = candidates.join(F.broadcast(exact), "id").toArrow(), trial.toArrow()
-    if not len(truth):
-        return 1.0
-    homes = list(zip(truth["query_id"].to_pylist(), centroids.assign(_matrix(truth["vector"]))))
-
-    def recall_at(ratio: float) -> float:
-        read = dict(zip(queries["id"].to_pylist(), map(set, centroids.probe(_matrix(queries["vector"]), ratio))))
-        return np.mean([not read[query].isdisjoint(lists) for query, lists in homes])
-
-    low, high = 1e-3, MAX_RATIO
-    for _ in range(_CALIBRATION_STEPS):
-        excess = (low * high) ** 0.5
-        low, high = (low, excess) if recall_at(1 + excess) >= target else (excess, high)
-    return 1 + high
-
-
-def _bundled(rows: DataFrame, choose: Callable[[np.ndarray], Iterable[np.ndarray]]) -> DataFrame:
-    """Each row once per `bundle` in which lists are chosen for it, with those `lists` as bits."""
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, "vector", 1 << 15):
-            bits = defaultdict(int)
-            for row, lists in enumerate(choose(_matrix(batch["vector"]))):
-                for number in lists.tolist():
-                    bits[row, number // LISTS_PER_BUNDLE] |= 1 << number % LISTS_PER_BUNDLE
-            owners, bundles = map(pa.array, zip(*bits))
-            yield batch.take(owners).append_column("bundle", bundles).append_column("lists", pa.array(bits.values()))
-
-    return in_tasks(rows, task, StructType([*rows.schema, *StructType.fromDDL("bundle long, lists long")]))
+    homes = index.postings.join(F.broadcast(exact), "id")
+    homes = homes.selectExpr("query_id AS id", "id AS neighbour", "region", "explode(lists) AS list")
+    reached = index.probes(trial).join(F.broadcast(homes), ["id", "region", "list"])
+    needed = reached.groupBy("id", "neighbour").agg(F.min("needed").alias("needed")).toArrow()["needed"]
+    return _ROUNDING_MARGIN * float(np.quantile(needed, target, method="higher") if len(needed) else 1)
+
+
+def _bundled(chosen: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each row once per `bundle` in which a `list` is chosen for its id, with those `lists` as bits."""
+    bundle = F.expr(f"xxhash64(region, list div {LISTS_PER_BUNDLE}) AS bundle")
+    bits = F.expr(f"bit_or(shiftleft(1L, int(list % {LISTS_PER_BUNDLE}))) AS lists")
+    return rows.join(chosen.groupBy("id", bundle).agg(bits), "id")
 
 
 def _brute_force(candidates: DataFrame, asked: DataFrame, k: int) -> DataFrame:
