@@ -10,9 +10,10 @@ from hypothesis import strategies as st
 
 from tests.llm.samples import ODD_TEXTS, documents, keeps_clashing_columns, prose, with_clashing_columns
 from tests.support import frame, rows_of
+from tillhouse.llm import metric_join
 from tillhouse.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
 from tillhouse.llm.metric_join import join_sets
-from tillhouse.llm.voronoi import join_region, regions_of
+from tillhouse.llm.voronoi import join_region, lowest_connected, regions_of
 
 
 def brute_force(rows):
@@ -82,6 +83,25 @@ def test_a_large_group_of_near_copies_is_not_compared_with_itself(spark):
     assert links.count() == 600 and links.select("dst").distinct().count() == 1
 
 
+@pytest.mark.parametrize("n_texts", [2000, 8000])
+def test_filled_in_templates_cost_rows_in_proportion(spark, monkeypatch, n_texts):
+    """Ten slots of five shingles in 296, with eight values each. Texts link if four slots agree."""
+    slots = np.random.default_rng(0).integers(8, size=(n_texts, 10))
+    # Some pairs have values that nothing else has.
+    slots[:20, :7] = 8 + np.arange(20)[:, None] // 2
+    varying = 1000 + (100 * slots + np.arange(10)).repeat(5, axis=1) * 5 + np.arange(50) % 5
+    rows = [(node, 0, 1, [*range(246), *sorted(own)]) for node, own in enumerate(varying.tolist())]
+    sets = frame(rows, "node long, region long, copies long, shingles array<long>")
+    sent, joined = [], metric_join._joined
+    monkeypatch.setattr(metric_join, "_joined", lambda tiles, limit: sent.append(tiles.count()) or joined(tiles, limit))
+    found = np.array(rows_of(join_sets(sets, Fraction(4, 5), task_load=512, count_links=False), "src", "dst")).T
+
+    values = np.eye(18, dtype=np.float32)[slots].reshape(n_texts, -1)
+    expected = lowest_connected(n_texts, np.argwhere(values @ values.T >= 4).T)
+    assert len(set(expected)) == 11 and np.array_equal(lowest_connected(n_texts, found), expected)
+    assert sum(sent) < 3.5 * n_texts
+
+
 ODD_ROWS = [
     *enumerate(ODD_TEXTS),
     (30, "A"),

@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import grouped_rows
 from tillhouse.llm.corpus import in_tasks, shuffle_partitions
 from tillhouse.llm.voronoi import NO_PROGRESS, choose_pivots, join_region, lowest_connected, regions_of
+from tillhouse.operators.networks import connected_components
 from tillhouse.operators.ordered import top_per_group
-from tillhouse.operators.relational import union_all
+from tillhouse.operators.relational import join_summary, union_all
 from tillhouse.sources.scratch import materialize, materialize_with
 
 # A set weighs one for every so many shingles.
 SHINGLES_PER_LOAD = 2048
 MAX_DEPTH = 40
+# How often a crowded region is dealt into cells before its tiles meet.
+N_DEALS = 2
 
 # The lowest two guest bits tell apart the two tiles that meet in a task.
 _TILE_BITS = 2
@@ -31,19 +34,57 @@ def join_sets(sets: DataFrame, threshold: Fraction, task_load: int, count_links:
 
     Returns rows of (`src`, `dst`, `n_links`) that connect exactly what the links connect, at most
     one per set and task. With `count_links`, the `n_links` of a `src` add up to the copies of all
-    its partners. Without, sets that link to the same pivot are known to be connected and are not
-    compared, which keeps the work on a huge group of near copies in proportion to its size.
+    its partners. Without, sets that are already known to be connected are not compared, which
+    keeps the work on a huge class of near copies or filled-in templates in proportion to its size.
     """
     members = _settled_regions(sets, threshold, task_load)
+    if not count_links:
+        members = _with_largest_class_tied(members, threshold, task_load)
     is_tied = F.lit(not count_links) & (F.col("total") > task_load) & F.col("linked_pivot").isNotNull()
-    tiles = _tile_pairs(members, task_load, count_links)
+    joined = _joined(_tile_pairs(members, task_load, count_links), threshold)
+    return joined.union(members.where(is_tied).select("node", "linked_pivot", F.lit(0)))
+
+
+def _joined(tiles: DataFrame, threshold: Fraction) -> DataFrame:
     cell = ["region", "low_tile", "high_tile"]
-    joined = in_tasks(
+    return in_tasks(
         tiles.repartition(*cell).sortWithinPartitions(*cell, "node"),
         partial(_join_cells, threshold),
         "src long, dst long, n_links long",
     )
-    return joined.union(members.where(is_tied).select("node", "linked_pivot", F.lit(0)))
+
+
+def _with_largest_class_tied(members: DataFrame, threshold: Fraction, task_load: int) -> DataFrame:
+    """Where many sets do not link to their region's pivot, tie those of its largest known class instead.
+
+    Such a region is dealt at random into cells that are each joined on their own, at linear cost.
+    Where links are plentiful, the few that are found so connect nearly all its sets, and only the
+    rest still has to meet everything.
+    """
+    is_crowded = F.col("untied") > task_load
+    crowded = members.where(is_crowded)
+    if crowded.isEmpty():
+        return members
+    dealt = crowded.withColumn("deal", F.expr(f"explode(sequence(1, {N_DEALS}))")).selectExpr(
+        "region",
+        "deal AS low_tile",
+        f"pmod(xxhash64(node, deal), ceil(total / {task_load})) AS high_tile",
+        "0L AS guest",
+        "node",
+        "copies",
+        "shingles",
+    )
+    links = _joined(dealt, threshold).select("src", "dst").union(crowded.select("node", "linked_pivot"))
+    classed = materialize(connected_components(crowded.select("region", "node", "load"), links, "node"), "dealt")
+    loads = classed.groupBy("region", "component").agg(F.sum("load").alias("load"))
+    largest = loads.groupBy("region").agg(F.expr("max(struct(load, component)) AS largest"))
+    tied = join_summary(crowded.join(classed.drop("load"), ["region", "node"]), largest, ["region"]).withColumns(
+        {
+            "linked_pivot": F.expr("if(component = largest.component, component, NULL)"),
+            "untied": F.expr("total - largest.load"),
+        }
+    )
+    return members.where(~is_crowded).unionByName(materialize(tied.select(*members.columns), "tied-members"))
 
 
 def _settled_regions(sets: DataFrame, threshold: Fraction, task_load: int) -> DataFrame:
