@@ -5,25 +5,30 @@ user's rows then lie in one partition of each table. Within it the files are sor
 Parquet's statistics and Bloom filters skip the other row groups.
 """
 
+from collections import Counter
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.relational import one_row, union_all
+from tillhouse.operators.relational import one_row, tally, union_all, unseen, within_span
 from tillhouse.plans.customers.activity import last_viewed, search_terms_by_daypart
 from tillhouse.plans.customers.purchases import avg_days_between_orders, order_history, returned_items
 from tillhouse.session import side_by_side
+from tillhouse.sources.arrivals import Arrivals
 from tillhouse.sources.keyed import Layout
 from tillhouse.sources.schema import EVENTS, ORDER_ITEMS, ORDERS, PAYMENTS, RETURN_ITEMS, Table
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.shop import Shop, Source, open_shop
 from tillhouse.sources.store import Store, open_store
 
+BUILD_LABEL, APPEND_LABEL = "customers", "history_append"
 OWNER = "owner_id"
 # Copies of the few lines that a return of another owner names, filed under that owner.
 BORROWED_LINES = "borrowed_order_items"
 ROWS_PER_PARTITION = 4_000_000
 MAX_PARTITIONS = 16_384
+MAX_FOLDERS = 16
 ROW_GROUP_BYTES = 8 << 20
 
 # The stored tables, each with the figure that is totalled to check it.
@@ -51,36 +56,86 @@ def customer_history_store(
     """
     shop = open_shop(spark, source)
     owners = shop.orders.selectExpr("order_id", f"user_id AS {OWNER}")
-    options = {
-        "parquet.block.size": row_group_bytes,
-        f"parquet.bloom.filter.enabled#{OWNER}": True,
-        # No row takes less than this many bytes, and a filter is left out where a column has a dictionary.
-        f"parquet.bloom.filter.expected.ndv#{OWNER}": row_group_bytes // 32,
-        f"parquet.enable.dictionary#{OWNER}": False,
-    }
-
-    with open_store(spark, target).commit("customers") as commit:
+    with open_store(spark, target).commit(BUILD_LABEL) as commit:
 
         def write(name: str, rows: DataFrame, n_rows: int) -> DataFrame:
             layout = Layout(OWNER, min(max(ceil(n_rows / rows_per_partition), 1), MAX_PARTITIONS))
-            return commit.replace(name, layout.arrange(rows), options=options)
+            return commit.replace(name, layout.arrange(rows), options=_file_options(row_group_bytes))
 
         def store(table: Table) -> DataFrame:
             rows = shop.table(table.name)
-            if "user_id" in table.columns:
-                owned = (rows.distinct() if table.redelivered else rows).withColumn(OWNER, F.col("user_id"))
-            else:
-                owned = rows.join(owners, "order_id", "left")
-            return write(table.name, owned.select(*table.columns, OWNER), rows.count())
+            return write(table.name, _owned(table, rows, owners), rows.count())
 
         stored = side_by_side(spark, store, CONTROL_TOTALS)
-        named = stored[RETURN_ITEMS].select("order_item_id", OWNER).distinct()
-        lines = stored[ORDER_ITEMS].withColumnRenamed(OWNER, "line_owner").join(named, "order_item_id")
-        write(BORROWED_LINES, lines.where(f"NOT line_owner <=> {OWNER}").drop("line_owner"), n_rows=1)
+        write(BORROWED_LINES, _borrowed(stored[ORDER_ITEMS], stored[RETURN_ITEMS]), n_rows=1)
+    return describe_history(spark, commit.store.folder.path)
+
 
+def append_customer_history(
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    max_folders: int = MAX_FOLDERS,
+    row_group_bytes: int = ROW_GROUP_BYTES,
+) -> DataFrame:
+    """Add the source's new rows to a stored history in one commit, and count them for each table.
+
+    The source may hold all rows or only a day's. Files that an earlier run read are skipped, and so
+    are rows with a stored id, even if they have changed. A line, payment or return that came before
+    its order is refiled under its owner once the order is there. A partition gains a folder with
+    each run, and is written anew when it has `max_folders`; all other files stay. The number of
+    partitions is that of the last `customer_history_store`.
+    """
+    shop, store = open_shop(spark, source), _open_history(spark, target)
+    stored, options = _stored_tables(store), _file_options(row_group_bytes)
+    with store.commit(APPEND_LABEL) as commit:
+        arrivals = Arrivals(shop, commit, APPEND_LABEL, rebuild=BUILD_LABEL)
+
+        def new_rows(table: Table) -> DataFrame:
+            rows = unseen(arrivals.take(table), stored[table], table.key)
+            return materialize(rows.select(*table.columns), "new-history")
+
+        new = side_by_side(spark, new_rows, CONTROL_TOTALS)
+        new_owners = new[ORDERS].selectExpr("order_id", f"user_id AS {OWNER}")
+
+        def add(table: Table) -> DataFrame:
+            """Store a table's new and refiled rows, and return them."""
+            layout, paths = Layout.by_hash(OWNER, store, table.name), store.paths(table.name)
+            n_folders = Counter(path.rpartition("=")[2] for path in paths if layout.divides(path))
+            rewritten = {partition for partition, count in n_folders.items() if count >= max_folders}
+            owners, refiled = new_owners, stored[table].limit(0)
+            if "user_id" not in table.columns:
+                owners = within_span(stored[ORDERS], new[table], "order_id").select(*owners.columns).union(owners)
+                ownerless = layout.partitions_of(one_row(spark).selectExpr(f"bigint(NULL) AS {OWNER}"))
+                orphans = store.read_some(layout.folders(paths, ownerless), refiled.schema).where(F.isnull(OWNER))
+                refiled = orphans.drop(OWNER).join(new_owners, "order_id").select(*refiled.columns)
+                rewritten |= set() if refiled.isEmpty() else ownerless
+            folders, added = layout.folders(paths, rewritten), _owned(table, new[table], owners)
+            kept = store.read_some(folders, refiled.schema).join(refiled, table.key, "anti")
+            commit.exchange(table.name, folders, layout.arrange(union_all([added, refiled, kept])), options)
+            return added.withColumn("is_new", F.lit(True)).union(refiled.withColumn("is_new", F.lit(False)))
+
+        changed = side_by_side(spark, add, CONTROL_TOTALS)
+        touched = union_all(changed[table].select("order_item_id") for table in (ORDER_ITEMS, RETURN_ITEMS))
+        touched = materialize(touched.distinct(), "touched-lines")
+
+        def of_touched_lines(table: Table) -> DataFrame:
+            earlier = within_span(stored[table], touched, "order_item_id").join(touched, "order_item_id", "semi")
+            return changed[table].drop("is_new").unionByName(earlier.join(changed[table], table.key, "anti"))
+
+        borrowed = store.read(BORROWED_LINES, stored[ORDER_ITEMS].schema).join(touched, "order_item_id", "anti")
+        borrowed = borrowed.unionByName(_borrowed(of_touched_lines(ORDER_ITEMS), of_touched_lines(RETURN_ITEMS)))
+        commit.replace(BORROWED_LINES, Layout(OWNER, 1).arrange(borrowed), options=options)
+
+    counts = "bigint(is_new) AS n_added", "bigint(NOT is_new) AS n_refiled"
+    return tally({table.name: rows.selectExpr(*counts) for table, rows in changed.items()}, "table_name")
+
+
+def describe_history(spark: SparkSession, history: str) -> DataFrame:
+    """Per table of a stored history and owner: the number of rows, the range of their ids, and a control total."""
     figures = union_all(
         rows.selectExpr(f"'{table.name}' AS table_name", OWNER, f"{table.key} AS id", f"{CONTROL_TOTALS[table]} AS n")
-        for table, rows in stored.items()
+        for table, rows in _stored_tables(_open_history(spark, history)).items()
     )
     return figures.groupBy("table_name", F.col(OWNER).alias("user_id")).agg(
         F.expr("count(*) AS n_rows"),
@@ -92,15 +147,13 @@ def customer_history_store(
 
 def open_customer(spark: SparkSession, history: str, source: Source, user_id: int) -> Shop:
     """A shop with only one user's rows from the stored `history`, and the accounts and catalogue of `source`."""
-    store = Store(spark, history)
+    store = _open_history(spark, history)
     tables = {table.name: table for table in CONTROL_TOTALS} | {BORROWED_LINES: ORDER_ITEMS}
     with store.as_only_writer():
         layouts = {name: Layout.by_hash(OWNER, store, name) for name in tables}
         user = one_row(spark).select(F.lit(user_id).cast("bigint").alias(OWNER))
         partitions = user.select(*(layout.partition.alias(name) for name, layout in layouts.items())).first()
         folders = {name: layout.folders(store.paths(name), [partitions[name]]) for name, layout in layouts.items()}
-    if not store.has(BORROWED_LINES):
-        raise FileNotFoundError(f"No history of customers in {history}")
     own = {
         name: store.read_some(folders[name], f"{table.ddl}, {OWNER} bigint").where(F.col(OWNER) == user_id).drop(OWNER)
         for name, table in tables.items()
@@ -123,3 +176,40 @@ def customer_report(
     if report not in reports:
         raise ValueError(f"{report} is none of the reports {', '.join(reports)}")
     return reports[report]
+
+
+def _open_history(spark: SparkSession, history: str) -> Store:
+    store = Store(spark, history)
+    if not store.has(BORROWED_LINES):
+        raise FileNotFoundError(f"No history of customers in {history}")
+    return store
+
+
+def _stored_tables(store: Store) -> dict[Table, DataFrame]:
+    with store.as_only_writer():
+        return {table: store.read(table.name, f"{table.ddl}, {OWNER} bigint") for table in CONTROL_TOTALS}
+
+
+def _owned(table: Table, rows: DataFrame, owners: DataFrame) -> DataFrame:
+    """A table's rows with their user as owner, or else with that of their order."""
+    if "user_id" in table.columns:
+        owned = (rows.distinct() if table.redelivered else rows).withColumn(OWNER, F.col("user_id"))
+    else:
+        owned = rows.join(owners, "order_id", "left")
+    return owned.select(*table.columns, OWNER)
+
+
+def _borrowed(lines: DataFrame, returns: DataFrame) -> DataFrame:
+    named = returns.select("order_item_id", OWNER).distinct()
+    paired = lines.withColumnRenamed(OWNER, "line_owner").join(named, "order_item_id")
+    return paired.where(f"NOT line_owner <=> {OWNER}").drop("line_owner")
+
+
+def _file_options(row_group_bytes: int) -> dict[str, object]:
+    return {
+        "parquet.block.size": row_group_bytes,
+        f"parquet.bloom.filter.enabled#{OWNER}": True,
+        # No row takes less than this many bytes, and a filter is left out where a column has a dictionary.
+        f"parquet.bloom.filter.expected.ndv#{OWNER}": row_group_bytes // 32,
+        f"parquet.enable.dictionary#{OWNER}": False,
+    }

@@ -15,6 +15,8 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.sources.shop import Shop, Source, open_shop
 from tillhouse.sources.store import Commit, open_store
 
+BUILD_LABEL = "graph"
+
 
 def graph_customer_vertices(spark: SparkSession, source: Source) -> DataFrame:
     """The Customer vertices: every user's names, city and state."""
@@ -140,7 +142,7 @@ def graph_build(
     shop = open_shop(spark, source)
     if event_limit:
         shop = shop.with_tables(event_log=lowest_events(shop.events, event_limit).drop("position"))
-    with open_store(spark, target).commit("graph") as commit:
+    with open_store(spark, target).commit(BUILD_LABEL) as commit:
         stored = write_graph(shop, commit, enrich)
         _require_unique_keys({label: stored[label] for label in graph.VERTEX_KEYS})
     kind = F.when(F.col("name").isin(*graph.VERTEX_KEYS), "vertex").otherwise("edge")

@@ -184,13 +184,16 @@ class Commit:
     def replace_in_buckets(self, table: str, rows: DataFrame, buckets: Buckets) -> None:
         buckets.write(rows, self._add_part(table, [], buckets.suffix))
 
-    def exchange(self, table: str, paths: Collection[str], rows: DataFrame) -> DataFrame:
+    def exchange(
+        self, table: str, paths: Collection[str], rows: DataFrame, options: Mapping[str, object] | None = None
+    ) -> DataFrame:
         """Replace only some of a table's `paths` or `partitions` by the rows. All other files stay."""
         folder = self.store.folder
         old = {path.removeprefix(f"{folder.path}/") for path in paths}
         divided = {part.rpartition("/")[0] for part in old}
         parts = (_days_of(folder, part) if part in divided else [part] for part in self.contents.get(table, []))
-        return self._write(table, rows, [part for own in parts for part in own if part not in old], "parquet")
+        kept = [part for own in parts for part in own if part not in old]
+        return self._write(table, rows, kept, "parquet", **options or {})
 
     def new_path(self, table: str) -> str:
         """Where something that saves itself, such as a model, replaces a table."""
