@@ -7,7 +7,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse.llm.arrays import grouped_rows, list_array, offsets_of
 from tillhouse.llm.corpus import distilled, drawn, in_tasks

@@ -29,6 +29,8 @@ ROWS_PER_PART = 4096
 UNDIVIDED_SHARE = 0.9
 
 _ROWS_PER_STEP = 512
+# Always zero. Spark would fold a literal out of the joins on it, and leave them without a key.
+_ROOT = "id & 0L AS region"
 _LEVEL = "region long, size long, n_centroids long, is_last boolean, centroids binary"
 _ROUTE = "region long, size long, is_last boolean, lists array<long>, distances array<double>"
 
@@ -45,7 +47,7 @@ class PostingLists:
 
     def __init__(self, vectors: DataFrame, list_size: int, sample_rows: int, largest_norm: float):
         fit = partial(_fit, list_size, sample_rows, largest_norm)
-        rows = vectors.selectExpr("id", "vector", "0L AS region", "bigint(NULL) AS parent_size")
+        rows = vectors.selectExpr("id", "vector", _ROOT, "bigint(NULL) AS parent_size")
         self._levels, posted, is_finished = [], [], False
         while not is_finished:
             level = in_tasks(_samples(rows, sample_rows), fit, _LEVEL)
@@ -64,7 +66,7 @@ class PostingLists:
         A query enters the regions within `ratio` of the nearest one of their level, and reads the
         lists within `ratio` of the nearest one of all. By default that is every list.
         """
-        entered, found = queries.selectExpr("id", "0L AS region", "1D AS needed"), []
+        entered, found = queries.selectExpr("id", _ROOT, "1D AS needed"), []
         for level in self._levels:
             walked = _routed(entered.join(queries, "id"), level, partial(_walked, ratio)).drop("vector")
             walked = materialize(walked.join(entered, ["id", "region"]), "walks").selectExpr(
