@@ -81,6 +81,15 @@ def test_one_users_reports_see_all_deliveries_in_few_folders(spark, delivered):
     assert max(map(partitions.count, partitions)) <= 2
 
 
+def test_a_waiting_line_that_is_delivered_again_gives_one_edge(spark, shop_of, target):
+    rows = dict.fromkeys(("shop_users", "products", "shop_orders", "order_items", "return_items"), [{}])
+    shop = open_shop(spark, shop_of(**rows, product_variants=[{"sku": "x", "status": "active"}]))
+    early = shop.with_tables(order_items=shop.order_items, return_items=shop.return_items)
+    extend_graph(spark, early.with_tables(shop_orders=shop.orders.limit(0)), target)
+    added = dict(rows_of(extend_graph(spark, shop, target), "name", "n_added"))
+    assert {name: count for name, count in added.items() if count} == {"PURCHASED": 1, "RETURNED": 1}
+
+
 def test_only_a_stored_history_can_be_appended_to(spark, empty_shop, target):
     with pytest.raises(FileNotFoundError):
         append_customer_history(spark, empty_shop, target)

@@ -41,7 +41,8 @@ def extend_graph(spark: SparkSession, source: Source, target: str | None = None,
         arrivals = Arrivals(shop, commit, LABEL, rebuild=BUILD_LABEL)
 
         def take(table: Table) -> DataFrame:
-            return arrivals.take(table).union(arrivals.kept(f"waiting_{table.name}", table.ddl))
+            new, waiting = arrivals.take(table), arrivals.kept(f"waiting_{table.name}", table.ddl)
+            return new.unionByName(waiting if table.redelivered else waiting.join(new, table.key, "anti"))
 
         events, lines, returns = side_by_side(spark, take, [EVENTS, ORDER_ITEMS, RETURN_ITEMS]).values()
         orders = within_span(shop.orders, lines.select("order_id").union(returns.select("order_id")), "order_id")
