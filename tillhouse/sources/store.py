@@ -160,7 +160,7 @@ class Commit:
 
     def __init__(self, store: Store, number: int, label: str, contents: Mapping[str, list[str]]):
         self.store = store
-        self.number = number
+        self.number, self.label = number, label
         self.name = f"{number:08d}-{uuid4().hex[:8]}-{label}"
         self.contents = dict(contents)
 
@@ -195,6 +195,10 @@ class Commit:
         kept = [part for own in parts for part in own if part not in old]
         return self._write(table, rows, kept, "parquet", **options or {})
 
+    def withdraw(self, table: str) -> None:
+        """Take a table off the contents. Its files stay, as superseded ones."""
+        self.contents.pop(table, None)
+
     def new_path(self, table: str) -> str:
         """Where something that saves itself, such as a model, replaces a table."""
         return self._add_part(table, [], "")

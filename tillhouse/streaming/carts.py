@@ -31,14 +31,21 @@ _CLOSED_CARTS = """cart_id bigint, user_id bigint, status string, skus array<str
 class CartJob(StreamJob):
     """The job of `stream_carts` on any two streams with the columns of the event log and of the sessions."""
 
-    def __init__(self, events: DataFrame, sessions: DataFrame, target: str | None, checkpoint: str | None = None):
+    def __init__(
+        self,
+        events: DataFrame,
+        sessions: DataFrame,
+        target: str | None,
+        checkpoint: str | None = None,
+        take_over: bool = False,
+    ):
         store = open_store(events.sparkSession, target)
         exported = sessions.select("session_id", "user_id", "created_at", "expires_at")
         arriving = union_all([carts.cart_activity(events), exported])
         self._journal = Journal(store, JOURNAL, arriving.schema, Layout.by_range("session_id"))
         self._closed = UpsertTable(store, CLOSED_CARTS, _CLOSED_CARTS, ["cart_id"], Layout.by_range("cart_id"))
         rows = union_all([arriving, due_sessions(arriving).selectExpr("session_id", "true AS is_due")])
-        super().__init__(CLOSED_CARTS, rows, store, self._take, self._closed.read, checkpoint)
+        super().__init__(CLOSED_CARTS, rows, store, self._take, self._closed.read, checkpoint, take_over)
 
     def open_carts(self) -> DataFrame:
         """The `session_id` and `last_event_at` of the carts that the state holds and that are not stored yet."""
@@ -64,7 +71,9 @@ class CartJob(StreamJob):
     def _hand_over(self, commit: Commit, due: DataFrame, *arrived: DataFrame) -> None:
         history = union_all([self._journal.near(due), *arrived]).join(due, "session_id", "semi")
         history = materialize(history, "due-carts")
-        lines = carts.replay(history.where("event_type IS NOT NULL"), history.where("event_type IS NULL")).lines
+        # After a take-over the journal has sessions twice, as it has events at any time.
+        sessions = materialize(history.where("event_type IS NULL").distinct(), "due-sessions")
+        lines = carts.replay(history.where("event_type IS NOT NULL"), sessions).lines
         # A late checkout from before a cart's first add means that there never was a cart.
         maybe_stored = history.where("event_type = 'cart_add'").selectExpr("session_id AS cart_id").distinct()
         self._closed.upsert(commit, _closed_carts(lines), covering=maybe_stored)
@@ -77,12 +86,17 @@ def stream_carts(
     checkpoint: str | None = None,
     every: str | None = None,
     close_all: bool = True,
+    take_over: bool = False,
 ) -> DataFrame:
     """Store each session's cart at its checkout, or once events have passed the session's end. Stock is not checked.
 
     With `close_all`, the end of the stream also closes the sessions that are still running.
+
+    If the checkpoint is lost, name a new one and `take_over`. The stored carts stay, and the timers
+    are set anew from the source, which must still have the files of the sessions that were open.
     """
-    job = CartJob(*(stream_table(spark, source, table.name) for table in (EVENTS, SESSIONS)), target, checkpoint)
+    streams = (stream_table(spark, source, table.name) for table in (EVENTS, SESSIONS))
+    job = CartJob(*streams, target, checkpoint, take_over)
     job.run(every)
     if close_all:
         job.close_all()

@@ -1,5 +1,7 @@
 """Streams over the event log. Each `…_job` takes any stream with the log's columns, and is not started yet."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,6 @@ from tillhouse.functions.json_text import members
 from tillhouse.functions.utc import utc_date
 from tillhouse.operators import events, graph
 from tillhouse.operators.ordered import top_per_group
-from tillhouse.operators.relational import unseen
 from tillhouse.operators.rules import breaks
 from tillhouse.sources.keyed import MAX_RANGES, Layout
 from tillhouse.sources.schema import EVENTS
@@ -15,7 +16,7 @@ from tillhouse.sources.scratch import materialize, materialize_with
 from tillhouse.sources.shop import Source, open_shop, stream_table
 from tillhouse.sources.store import Commit, open_store
 from tillhouse.streaming.runner import StreamJob, aggregate_job
-from tillhouse.streaming.tables import Journal, MergedTable, UpsertTable
+from tillhouse.streaming.tables import DistinctJournal, MergedTable, UpsertTable
 
 _VIEW_LISTS = "user_id bigint, views array<struct<created_at: timestamp, event_id: bigint, sku: string>>"
 _VIEW_SPANS = """user_id bigint, product_id bigint,
@@ -24,19 +25,17 @@ _DAILY_VIEWS = "view_date date, product_id bigint, n_views bigint"
 _TRENDING = "view_date date, position int, product_id bigint, n_views bigint"
 
 
-def event_log_job(log: DataFrame, target: str | None, checkpoint: str | None = None) -> StreamJob:
+def event_log_job(
+    log: DataFrame, target: str | None, checkpoint: str | None = None, take_over: bool = False
+) -> StreamJob:
     """The job of `event_log_stream_ingest`.
 
     The state store keeps every id, with no watermark, so a batch looks nothing up in the stored log.
-    Only ids no higher than those that a batch job had loaded into the target are also looked for there.
+    Only ids no higher than those that another writer had put into the target are also looked for there.
     """
-    store, name, payload = open_store(log.sparkSession, target), "ingest", "coalesce(metadata_json, '{}')"
-    paths = store.paths(EVENTS.name)
-    loaded_paths = [path for path in paths if f"-{name}." not in path.removeprefix(store.folder.path)]
-    loaded = store.read_some(loaded_paths, "event_id bigint")
-    last_loaded = loaded.agg(F.max("event_id")).first()[0] if loaded_paths else None
-    stored = Journal(store, EVENTS.name, EVENTS.ddl, fixed=loaded_paths)
-    quarantine = Journal(store, f"quarantine/{EVENTS.name}", f"{EVENTS.ddl}, refusal string")
+    store, payload = open_store(log.sparkSession, target), "coalesce(metadata_json, '{}')"
+    stored = DistinctJournal(store, EVENTS.name, EVENTS.ddl, EVENTS.key)
+    quarantine = DistinctJournal(store, f"quarantine/{EVENTS.name}", f"{EVENTS.ddl}, refusal string", EVENTS.key)
     refusal = F.when(F.expr(breaks(EVENTS, "allowed_values")), "bad_event_type").when(
         members(payload).isNull(), "bad_metadata"
     )
@@ -44,23 +43,29 @@ def event_log_job(log: DataFrame, target: str | None, checkpoint: str | None = N
     def append(batch: DataFrame, commit: Commit) -> None:
         checked, lowest = materialize_with(batch.withColumn("refusal", refusal), "events", "min(event_id)")
         accepted = checked.where("refusal IS NULL").drop("refusal").withColumn("metadata_json", F.expr(payload))
-        if None not in (lowest, last_loaded) and lowest <= last_loaded:
-            accepted = unseen(accepted, loaded, "event_id")
-        stored.add(commit, accepted)
-        quarantine.add(commit, checked.where("refusal IS NOT NULL"))
+        stored.add(commit, accepted, lowest)
+        quarantine.add(commit, checked.where("refusal IS NOT NULL"), lowest)
 
     firsts = log.select(*EVENTS.columns).dropDuplicates(["event_id"])
-    return StreamJob(name, firsts, store, append, lambda: store.read_or_empty(EVENTS.name, EVENTS.ddl), checkpoint)
+    result = partial(store.read_or_empty, EVENTS.name, EVENTS.ddl)
+    return StreamJob("ingest", firsts, store, append, result, checkpoint, take_over)
 
 
 def event_log_stream_ingest(
-    spark: SparkSession, source: str, target: str | None = None, checkpoint: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    checkpoint: str | None = None,
+    every: str | None = None,
+    take_over: bool = False,
 ) -> DataFrame:
     """Append arriving events to the stored log by UTC day, each exactly once however often and late it is delivered.
 
-    Events of an unknown type, or whose metadata is no JSON object, go to the quarantine.
+    Events of an unknown type, or whose metadata is no JSON object, go to the quarantine. If the
+    checkpoint is lost, name a new one and `take_over`: the source is read again, and no event that
+    the log or the quarantine holds is stored twice. The source need not have its old files any more.
     """
-    return event_log_job(stream_table(spark, source, EVENTS.name), target, checkpoint).run(every)
+    return event_log_job(stream_table(spark, source, EVENTS.name), target, checkpoint, take_over).run(every)
 
 
 def user_presence_job(log: DataFrame, target: str | None, checkpoint: str | None = None) -> StreamJob:

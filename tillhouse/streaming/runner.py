@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.session import apply_scale_settings
 from tillhouse.sources.scratch import short_lived_scratch
 from tillhouse.sources.store import Commit, Store
-from tillhouse.streaming.tables import UpsertTable
+from tillhouse.streaming.tables import BATCH, UpsertTable, writer_of
 
 BatchHandler = Callable[[DataFrame, Commit], None]
 
@@ -19,7 +19,8 @@ class StreamJob:
 
     `result` reads the job's table as of its last commit, also while the stream runs. The checkpoint
     holds what the job has seen, so it belongs to the store: by default it lies inside, and a store
-    that was written with another one is refused.
+    that was written with another one is refused. Only a job whose `handle` can take rows a second
+    time may `take_over` such a store.
     """
 
     def __init__(
@@ -30,11 +31,12 @@ class StreamJob:
         handle: BatchHandler,
         result: Callable[[], DataFrame],
         checkpoint: str | None = None,
+        take_over: bool = False,
     ):
         self.name, self.store, self.result = name, store, result
         self.query_name = f"{name} into {store.folder.path}"
         self.checkpoint = str(checkpoint or f"{store.folder.path}/_checkpoints/{name}")
-        self._rows, self._handle = rows, handle
+        self._rows, self._handle, self._take_over = rows, handle, take_over
         # A batch can outlive the `stop` of its query by a moment.
         self._writing = Lock()
 
@@ -48,13 +50,15 @@ class StreamJob:
         apply_scale_settings(self.store.spark)
         with self._writing:
             self.store.become_only_writer()
-            last = next((label for label in reversed(self.store.labels()) if label.startswith(f"{self.name}.")), None)
+            labels = [label for label in self.store.labels() if label.startswith(f"{self.name}.")]
+        last_writer = writer_of(labels[-1]) if labels else None
+        last_of = {writer_of(label): label for label in labels}
 
         def store_once(batch: DataFrame, batch_id: int) -> None:
             query = f"{self.name}.{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}"
-            if last and not last.startswith(query):
+            if last_writer not in (None, query) and not self._take_over:
                 raise ValueError(f"{self.store.folder.path} was written with another checkpoint than {self.checkpoint}")
-            if (label := f"{query}-batch{batch_id}") == last:
+            if (label := f"{query}{BATCH}{batch_id}") == last_of.get(query):
                 # A stateful query saves its state only when the batch is computed.
                 batch.write.format("noop").mode("append").save()
                 return

@@ -6,18 +6,26 @@ one with its own, so that neither a reader nor the list of parts grows with the
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
-from functools import cache
+from functools import cache, lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.relational import unseen
 from tillhouse.sources.keyed import Layout
 from tillhouse.sources.shop import laid_out
 from tillhouse.sources.store import PART, Commit, Store
 
 MAX_PARTS = 32
 SMALL_PART_BYTES = 256 << 20
+# In the label of a stream's commit, this stands between the query and the number of the batch.
+BATCH = "-batch"
+
+
+def writer_of(label: str) -> str:
+    """The query that made a commit. It stays the same over restarts from one checkpoint."""
+    return label.rpartition(BATCH)[0]
 
 
 class Journal:
@@ -49,6 +57,32 @@ class Journal:
         return rows.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
 
 
+class DistinctJournal:
+    """A `Journal` with each `key` once, for a stream whose state has already dropped its own repeats.
+
+    The state knows nothing of what a batch job or another checkpoint has stored. So those parts are
+    kept apart and are searched, but only for a batch whose keys reach down to their highest one.
+    """
+
+    def __init__(self, store: Store, name: str, schema: str, key: str):
+        self.store, self.name, self.schema, self.key = store, name, schema, key
+        self._beside = lru_cache(maxsize=1)(self._open_beside)
+
+    def add(self, commit: Commit, rows: DataFrame, lowest: int | None) -> None:
+        """Append those `rows` that no other writer has stored. None has a key below `lowest`."""
+        own, root = f"-{writer_of(commit.label)}{BATCH}", self.store.folder.path
+        others = tuple(path for path in self.store.paths(self.name) if own not in path.removeprefix(root))
+        journal, inherited, highest = self._beside(others)
+        if None not in (lowest, highest) and lowest <= highest:
+            rows = unseen(rows, inherited, self.key)
+        journal.add(commit, rows)
+
+    def _open_beside(self, others: tuple[str, ...]) -> tuple[Journal, DataFrame, int | None]:
+        inherited = self.store.read_some(others, self.schema).select(self.key)
+        highest = inherited.agg(F.max(self.key)).first()[0] if others else None
+        return Journal(self.store, self.name, self.schema, fixed=others), inherited, highest
+
+
 class MergedTable:
     """A table in which `merge` folds the rows of each key into one, in whatever order they came.
 
