@@ -16,6 +16,7 @@ from tillhouse.plans.customers.purchases import order_history, returned_items
 from tillhouse.plans.loading.history import daily_history_load
 from tillhouse.plans.loading.order_sync import apply_order_exports
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.keyed import IDS_PER_RANGE
 
 
 def stopped_before_its_commit(monkeypatch, job, *arguments):
@@ -127,3 +128,24 @@ def test_refunds_reach_orders_payments_and_reports_once(spark, shop_of, target):
         assert sorted_rows(rows, rows.columns[0], "updated_at") == [(number, RUN_TIME) for number in stamped]
     for name in ("return_items", "payment_transactions", "shop_orders"):
         assert store.read(name).dtypes == open_shop(spark, shop).table(name).dtypes
+
+
+def test_a_refund_in_the_warehouse_rewrites_only_its_day_and_its_ranges(spark, shop_of, target):
+    ids, store = {1: "2025-03-01", 3 * IDS_PER_RANGE: "2025-03-02"}, Store(spark, target)
+    old, new = ({"return_item_id": n, "return_id": n, "order_id": n, "order_item_id": n} for n in ids)
+    shop = shop_of(
+        shop_orders=[{"order_id": n, "status": "delivered", "order_date": at(day)} for n, day in ids.items()],
+        order_items=[{"order_item_id": n, "order_id": n} for n in ids],
+        payment_transactions=[{"payment_txn_id": n, "order_id": n, "status": "captured"} for n in ids],
+        return_items=[old | {"status": "received"}],
+    )
+    refund_posting_run(spark, shop, target)
+    with store.commit() as commit:
+        delivery = shop_of(return_items=[new | {"status": "received"}])
+        commit.append("return_items", open_shop(spark, delivery).return_items)
+
+    before = {name: store.partitions(name) for name in ("shop_orders", "payment_transactions", "return_items")}
+    assert rows_of(refund_posting_run(spark, target, target), "order_id", "n_payments") == [(new["order_id"], 1)]
+    for name, (untouched, rewritten) in before.items():
+        assert untouched in store.partitions(name) and rewritten not in store.partitions(name)
+        assert rows_of(store.read(name), "status") == [("refunded",)] * 2

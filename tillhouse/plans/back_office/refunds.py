@@ -9,12 +9,15 @@ from tillhouse.defaults import RUN_TIME
 from tillhouse.functions.utc import instant
 from tillhouse.operators import orders
 from tillhouse.operators.merge import update
-from tillhouse.operators.relational import join_summary
+from tillhouse.operators.relational import join_summary, within_span
 from tillhouse.operators.rules import fit_as_money
-from tillhouse.sources.schema import ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, RETURN_ITEMS, VARIANTS
-from tillhouse.sources.scratch import materialize
+from tillhouse.plans.loading.order_sync import replace_orders
+from tillhouse.session import side_by_side
+from tillhouse.sources.keyed import KeyedTable, Layout
+from tillhouse.sources.schema import ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, RETURN_ITEMS, VARIANTS, Table
+from tillhouse.sources.scratch import materialize, materialize_with
 from tillhouse.sources.shop import Shop, Source, laid_out, open_shop
-from tillhouse.sources.store import open_store
+from tillhouse.sources.store import Commit, open_store
 
 HELD_BACK = "quarantine/refunds"
 
@@ -32,6 +35,7 @@ def refund_posting_run(
 
     `target` becomes a warehouse of these tables, with the order lines and the catalogue, in one
     commit. It can itself be the source of a later run, which finds nothing to refund again.
+    Such a run writes only the days of its orders, and the ranges of ids of its lines and payments.
     """
     shop, store = open_shop(spark, source), open_store(spark, target)
     due = materialize(_due_lines(shop), "due-returns")
@@ -42,17 +46,21 @@ def refund_posting_run(
     refunds = posted.selectExpr("return_item_id", *_AMOUNTS, "'refunded' AS status", "NULL AS fee_rate")
     payments = shop.payments.where("status IN ('captured', 'partially_refunded')").join(statuses, "order_id")
     payments = payments.where("status != order_status").selectExpr("payment_txn_id", "order_status AS status")
-    tables = {
-        RETURN_ITEMS.name: update(shop.return_items, refunds.withColumn("updated_at", instant(now)), "return_item_id"),
-        ORDERS.name: update(shop.orders, statuses.withColumnRenamed("order_status", "status"), "order_id"),
-        PAYMENTS.name: update(shop.payments, payments.withColumn("updated_at", instant(now)), "payment_txn_id"),
-        HELD_BACK: join_summary(due.drop("refusal"), held_back, ["return_id"]),
+    changes = {
+        RETURN_ITEMS: refunds.withColumn("updated_at", instant(now)),
+        ORDERS: statuses.withColumnRenamed("order_status", "status"),
+        PAYMENTS: payments.withColumn("updated_at", instant(now)),
     }
-    if str(source).rstrip("/") != store.folder.path:
-        tables |= {table.name: shop.table(table.name) for table in (ORDER_ITEMS, VARIANTS, PRODUCTS)}
+    tables = {HELD_BACK: join_summary(due.drop("refusal"), held_back, ["return_id"])}
     with store.commit("refunds") as commit:
-        stored = commit.replace_all({name: laid_out(rows, name) for name, rows in tables.items()})
+        if str(source).rstrip("/") == store.folder.path:
+            side_by_side(spark, lambda table: _change_in_place(commit, table, changes[table]), changes)
+        else:
+            tables |= {table.name: _changed_copy(shop, table, rows) for table, rows in changes.items()}
+            tables |= {table.name: shop.table(table.name) for table in (ORDER_ITEMS, VARIANTS, PRODUCTS)}
+        commit.replace_all(tables)
 
+    stored = {table.name: store.read(table.name, table.ddl) for table in changes}
     n_payments = stored[PAYMENTS.name].join(statuses, "order_id", "semi").groupBy("order_id", "status").count()
     return (
         stored[RETURN_ITEMS.name]
@@ -67,6 +75,24 @@ def refund_posting_run(
     )
 
 
+def _changed_copy(shop: Shop, table: Table, changes: DataFrame) -> DataFrame:
+    """A whole table after the changes, divided so that later ones can leave most of it alone."""
+    rows = update(shop.table(table.name), changes, table.key)
+    return laid_out(rows, table.name) if table is ORDERS else Layout.by_range(table.key).arrange(rows)
+
+
+def _change_in_place(commit: Commit, table: Table, changes: DataFrame) -> None:
+    changes, n_changes = materialize_with(changes, "refund-changes", "count(*)")
+    if not n_changes:
+        return
+    before = within_span(commit.store.read(table.name, table.ddl), changes, table.key).join(changes, table.key, "semi")
+    rows = materialize(update(before, changes, table.key), "refunded-rows")
+    if table is ORDERS:
+        replace_orders(commit, rows)
+    else:
+        KeyedTable(commit.store, table.name, table.ddl, Layout.by_range(table.key)).replace_keys(commit, rows, rows)
+
+
 def _due_lines(shop: Shop) -> DataFrame:
     """The received lines with the amounts that they would get, and the `refusal` that holds one back, if any."""
     received = shop.return_items.where("status = 'received'")

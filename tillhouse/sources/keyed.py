@@ -104,11 +104,17 @@ class KeyedTable:
         return merged.unionByName(others.withColumn("action", F.lit("unchanged")))
 
     def replace_keys(self, commit: Commit, keys: DataFrame, rows: DataFrame) -> None:
-        """Delete all rows of the `keys` and add `rows`, of which each of these keys may have any number."""
-        paths = self.store.paths(self.name)
-        concerned = self.layout.folders(paths, self.layout.partitions_of(keys)) if self._is_divided() else paths
+        """Delete all rows of the `keys` and add `rows`, of which each of these keys may have any number.
+
+        Parts that were appended undivided are merged into their partitions on the way. No other partition is written.
+        """
+        paths, key = self.store.paths(self.name), self.layout.key
+        concerned = [path for path in paths if not self.layout.divides(path)]
+        if concerned != paths:
+            partitions = self.layout.partitions_of(keys.select(key).union(self._read(concerned).select(key)))
+            concerned = self.layout.folders(paths, partitions)
         current = self._read(concerned)
-        kept = current.join(keys, self.layout.key, "anti").select(*current.columns)
+        kept = current.join(keys, key, "anti").select(*current.columns)
         commit.exchange(self.name, concerned, self.layout.arrange(kept.unionByName(rows)))
 
     def _is_divided(self) -> bool:
