@@ -6,6 +6,7 @@ Parquet's statistics and Bloom filters skip the other row groups.
 """
 
 from collections import Counter
+from collections.abc import Mapping
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +15,14 @@ from pyspark.sql import functions as F
 from tillhouse.operators.relational import one_row, tally, union_all, unseen, within_span
 from tillhouse.plans.customers.activity import last_viewed, search_terms_by_daypart
 from tillhouse.plans.customers.purchases import avg_days_between_orders, order_history, returned_items
+from tillhouse.plans.loading.order_sync import VERSIONS
 from tillhouse.session import side_by_side
 from tillhouse.sources.arrivals import Arrivals
 from tillhouse.sources.keyed import Layout
 from tillhouse.sources.schema import EVENTS, ORDER_ITEMS, ORDERS, PAYMENTS, RETURN_ITEMS, Table
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.shop import Shop, Source, open_shop
-from tillhouse.sources.store import Store, open_store
+from tillhouse.sources.store import Commit, Store, open_store
 
 BUILD_LABEL, APPEND_LABEL = "customers", "history_append"
 OWNER = "owner_id"
@@ -60,7 +62,7 @@ def customer_history_store(
 
         def write(name: str, rows: DataFrame, n_rows: int) -> DataFrame:
             layout = Layout(OWNER, min(max(ceil(n_rows / rows_per_partition), 1), MAX_PARTITIONS))
-            return commit.replace(name, layout.arrange(rows), options=_file_options(row_group_bytes))
+            return commit.replace(name, layout.arrange(rows), options=file_options(row_group_bytes))
 
         def store(table: Table) -> DataFrame:
             rows = shop.table(table.name)
@@ -68,6 +70,8 @@ def customer_history_store(
 
         stored = side_by_side(spark, store, CONTROL_TOTALS)
         write(BORROWED_LINES, _borrowed(stored[ORDER_ITEMS], stored[RETURN_ITEMS]), n_rows=1)
+        # The orders are the source's again, so no export counts as applied.
+        commit.withdraw(VERSIONS)
     return describe_history(spark, commit.store.folder.path)
 
 
@@ -86,8 +90,8 @@ def append_customer_history(
     each run, and is written anew when it has `max_folders`; all other files stay. The number of
     partitions is that of the last `customer_history_store`.
     """
-    shop, store = open_shop(spark, source), _open_history(spark, target)
-    stored, options = _stored_tables(store), _file_options(row_group_bytes)
+    shop, store = open_shop(spark, source), open_history(spark, target)
+    stored, options = stored_tables(store), file_options(row_group_bytes)
     with store.commit(APPEND_LABEL) as commit:
         arrivals = Arrivals(shop, commit, APPEND_LABEL, rebuild=BUILD_LABEL)
 
@@ -116,16 +120,7 @@ def append_customer_history(
             return added.withColumn("is_new", F.lit(True)).union(refiled.withColumn("is_new", F.lit(False)))
 
         changed = side_by_side(spark, add, CONTROL_TOTALS)
-        touched = union_all(changed[table].select("order_item_id") for table in (ORDER_ITEMS, RETURN_ITEMS))
-        touched = materialize(touched.distinct(), "touched-lines")
-
-        def of_touched_lines(table: Table) -> DataFrame:
-            earlier = within_span(stored[table], touched, "order_item_id").join(touched, "order_item_id", "semi")
-            return changed[table].drop("is_new").unionByName(earlier.join(changed[table], table.key, "anti"))
-
-        borrowed = store.read(BORROWED_LINES, stored[ORDER_ITEMS].schema).join(touched, "order_item_id", "anti")
-        borrowed = borrowed.unionByName(_borrowed(of_touched_lines(ORDER_ITEMS), of_touched_lines(RETURN_ITEMS)))
-        commit.replace(BORROWED_LINES, Layout(OWNER, 1).arrange(borrowed), options=options)
+        refresh_borrowed(commit, {table: rows.drop("is_new") for table, rows in changed.items()}, options)
 
     counts = "bigint(is_new) AS n_added", "bigint(NOT is_new) AS n_refiled"
     return tally({table.name: rows.selectExpr(*counts) for table, rows in changed.items()}, "table_name")
@@ -135,7 +130,7 @@ def describe_history(spark: SparkSession, history: str) -> DataFrame:
     """Per table of a stored history and owner: the number of rows, the range of their ids, and a control total."""
     figures = union_all(
         rows.selectExpr(f"'{table.name}' AS table_name", OWNER, f"{table.key} AS id", f"{CONTROL_TOTALS[table]} AS n")
-        for table, rows in _stored_tables(_open_history(spark, history)).items()
+        for table, rows in stored_tables(open_history(spark, history)).items()
     )
     return figures.groupBy("table_name", F.col(OWNER).alias("user_id")).agg(
         F.expr("count(*) AS n_rows"),
@@ -147,7 +142,7 @@ def describe_history(spark: SparkSession, history: str) -> DataFrame:
 
 def open_customer(spark: SparkSession, history: str, source: Source, user_id: int) -> Shop:
     """A shop with only one user's rows from the stored `history`, and the accounts and catalogue of `source`."""
-    store = _open_history(spark, history)
+    store = open_history(spark, history)
     tables = {table.name: table for table in CONTROL_TOTALS} | {BORROWED_LINES: ORDER_ITEMS}
     with store.as_only_writer():
         layouts = {name: Layout.by_hash(OWNER, store, name) for name in tables}
@@ -178,14 +173,31 @@ def customer_report(
     return reports[report]
 
 
-def _open_history(spark: SparkSession, history: str) -> Store:
+def refresh_borrowed(commit: Commit, changed: Mapping[Table, DataFrame], options: Mapping[str, object]) -> None:
+    """Bring the borrowed lines up to date with the lines and returns that the commit adds or refiles."""
+    store, stored = commit.store, stored_tables(commit.store)
+    touched = union_all(changed[table].select("order_item_id") for table in (ORDER_ITEMS, RETURN_ITEMS))
+    touched = materialize(touched.distinct(), "touched-lines")
+
+    def of_touched_lines(table: Table) -> DataFrame:
+        earlier = within_span(stored[table], touched, "order_item_id").join(touched, "order_item_id", "semi")
+        return changed[table].unionByName(earlier.join(changed[table], table.key, "anti"))
+
+    borrowed = store.read(BORROWED_LINES, stored[ORDER_ITEMS].schema).join(touched, "order_item_id", "anti")
+    borrowed = borrowed.unionByName(_borrowed(of_touched_lines(ORDER_ITEMS), of_touched_lines(RETURN_ITEMS)))
+    commit.replace(BORROWED_LINES, Layout(OWNER, 1).arrange(borrowed), options=options)
+
+
+def open_history(spark: SparkSession, history: str) -> Store:
+    """The store that `customer_history_store` wrote."""
     store = Store(spark, history)
     if not store.has(BORROWED_LINES):
         raise FileNotFoundError(f"No history of customers in {history}")
     return store
 
 
-def _stored_tables(store: Store) -> dict[Table, DataFrame]:
+def stored_tables(store: Store) -> dict[Table, DataFrame]:
+    """The tables of a history, with their owners."""
     with store.as_only_writer():
         return {table: store.read(table.name, f"{table.ddl}, {OWNER} bigint") for table in CONTROL_TOTALS}
 
@@ -205,7 +217,8 @@ def _borrowed(lines: DataFrame, returns: DataFrame) -> DataFrame:
     return paired.where(f"NOT line_owner <=> {OWNER}").drop("line_owner")
 
 
-def _file_options(row_group_bytes: int) -> dict[str, object]:
+def file_options(row_group_bytes: int) -> dict[str, object]:
+    """What makes Parquet write small row groups, each with a Bloom filter of its owners."""
     return {
         "parquet.block.size": row_group_bytes,
         f"parquet.bloom.filter.enabled#{OWNER}": True,

@@ -13,7 +13,7 @@ from tillhouse.plans.loading.history import add_to_history
 from tillhouse.sources.keyed import KeyedTable, Layout
 from tillhouse.sources.schema import ORDERS
 from tillhouse.sources.scratch import materialize_with
-from tillhouse.sources.shop import Source, laid_out, open_shop
+from tillhouse.sources.shop import Shop, Source, laid_out, open_shop
 from tillhouse.sources.store import DAY, Commit, Store, open_store
 
 VERSIONS = "order_versions"
@@ -32,22 +32,11 @@ def apply_order_exports(
     time, where none is oldest, and then the greatest id. It replaces the whole order or inserts it.
     The table `order_versions` remembers it, so a late older export, or a rerun, changes nothing.
     """
-    exports, warehouse = open_shop(spark, source).order_exports, open_store(spark, target)
-    if cutoff:
-        exports = exports.where(F.col("arrived_at") < instant(cutoff))
-    versions = KeyedTable(warehouse, VERSIONS, _VERSIONS, Layout.by_range("order_id"))
-    applied = versions.near(exports).selectExpr("order_id", "struct(exported_at, export_id) AS applied")
-    winners = (
-        first_per_group(exports, ["order_id"], "exported_at DESC NULLS LAST, export_id DESC")
-        .join(applied, "order_id", "left")
-        .where("applied IS NULL OR struct(exported_at, export_id) > applied")
-    )
-    winners, n_winners = materialize_with(winners, "winning-exports", "count(*)")
-    if n_winners:
+    warehouse = open_store(spark, target)
+    if (winners := newer_exports(warehouse, arrived_exports(open_shop(spark, source), cutoff))) is not None:
         with warehouse.commit("order-sync") as commit:
-            replace_orders(commit, winners.select(*ORDERS.columns))
-            versions.replace_keys(commit, winners, winners.select("order_id", "exported_at", "export_id"))
-    return _stored_orders(warehouse)
+            replace_orders(commit, noted_as_applied(commit, winners))
+    return stored_orders(warehouse)
 
 
 def order_status_sync(
@@ -60,6 +49,29 @@ def order_status_sync(
     return apply_order_exports(spark, shop, warehouse.folder.path)
 
 
+def arrived_exports(shop: Shop, cutoff: datetime | None) -> DataFrame:
+    """The exports that arrived before `cutoff`, or all."""
+    return shop.order_exports.where(F.col("arrived_at") < instant(cutoff)) if cutoff else shop.order_exports
+
+
+def newer_exports(store: Store, exports: DataFrame) -> DataFrame | None:
+    """Each order's newest export, if it is newer than the last one that the store has taken. None if there is none."""
+    applied = _versions(store).near(exports).selectExpr("order_id", "struct(exported_at, export_id) AS applied")
+    winners = (
+        first_per_group(exports, ["order_id"], "exported_at DESC NULLS LAST, export_id DESC")
+        .join(applied, "order_id", "left")
+        .where("applied IS NULL OR struct(exported_at, export_id) > applied")
+    )
+    winners, n_winners = materialize_with(winners, "winning-exports", "count(*)")
+    return winners if n_winners else None
+
+
+def noted_as_applied(commit: Commit, winners: DataFrame) -> DataFrame:
+    """Note that the commit takes these `newer_exports`, and return them as orders."""
+    _versions(commit.store).replace_keys(commit, winners, winners.select("order_id", "exported_at", "export_id"))
+    return winners.select(*ORDERS.columns)
+
+
 def replace_orders(commit: Commit, orders: DataFrame) -> None:
     """Overwrite or insert whole orders. Only the days that they lay on, and those that they lie on now, are written."""
     warehouse = commit.store
@@ -72,7 +84,8 @@ def replace_orders(commit: Commit, orders: DataFrame) -> None:
     commit.exchange(ORDERS.name, concerned, laid_out(kept.unionByName(orders), ORDERS.name))
 
 
-def _stored_orders(warehouse: Store) -> DataFrame:
+def stored_orders(warehouse: Store) -> DataFrame:
+    """All orders with their day, their last export and a summary of their shipments."""
     orders = warehouse.read_or_empty(ORDERS.name, ORDERS.ddl)
     return orders.join(warehouse.read_or_empty(VERSIONS, _VERSIONS), "order_id", "left").select(
         "order_id",
@@ -82,3 +95,7 @@ def _stored_orders(warehouse: Store) -> DataFrame:
         F.expr("coalesce(array_size(shipments), 0) AS n_shipments"),
         F.array_max("shipments.delivered_at").alias("last_delivered_at"),
     )
+
+
+def _versions(store: Store) -> KeyedTable:
+    return KeyedTable(store, VERSIONS, _VERSIONS, Layout.by_range("order_id"))
