@@ -26,8 +26,10 @@ JOBS = find_jobs()
 FEEDS = {
     "event_log_stream_ingest": ["event_log"],
     "stream_carts": ["event_log"],
+    "stream_customer_orders": ["order_exports"],
     "stream_low_stock": ["order_items"],
     "stream_order_payment_match": ["shop_orders", "payment_transactions"],
+    "stream_order_status": ["order_exports"],
     "stream_recent_views": ["event_log"],
     "stream_trending_products": ["event_log"],
     "stream_user_presence": ["event_log"],
