@@ -85,6 +85,14 @@ def test_odd_rows_and_long_conversations_in_blocks_of_any_size(spark, block_turn
         assert_reported_as_in_plain_python(conversations, block_turns=block_turns)
 
 
+@pytest.mark.parametrize("batch_rows", [1, 3])
+def test_a_report_is_the_same_wherever_batches_cut_its_conversation(spark, batch_rows):
+    deleted = [(number, "user", " ") for number in range(4)]
+    sound = [(4, "user", "\nHi!"), (5, "assistant", "Héllo."), (6, "user", None), (7, "user", "So?")]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        assert_reported_as_in_plain_python({None: deleted + sound, 1: deleted, 2: [], 3: sound})
+
+
 def test_edits_say_what_became_of_each_turn(spark):
     rows = [(0, "system", "Be brief."), (1, "user", "Hi!"), (1, "user", "Hi!"), (2, "assistant", "Hel")]
     rows += [(5, "user", "So?"), (6, "tool", "Fine."), (7, "user", "Bye.")]

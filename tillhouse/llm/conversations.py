@@ -14,15 +14,18 @@ from collections.abc import Iterator
 from functools import cache, lru_cache
 from hashlib import sha256
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.llm.arrays import binary_array, flat_bytes
 from tillhouse.llm.auction import Arc, Auction, Step, as_one_step
 from tillhouse.llm.corpus import digest, in_tasks, is_filled, unpacked, whole_text, with_computed
 from tillhouse.operators.ordered import with_previous, with_row_number
-from tillhouse.operators.relational import join_summary, union_all
+from tillhouse.operators.relational import join_summary
 from tillhouse.session import apply_scale_settings
 from tillhouse.sources.scratch import materialize, materialize_with
 
@@ -89,15 +92,17 @@ def repair_report(edits: DataFrame, conversations: DataFrame | None = None) -> D
     also if they have no turns, with zeros and the digest of nothing.
     """
     counts = [F.col("gap"), *(F.col("fault") == fault for fault in FAULTS), F.col("is_illegal"), F.col("cost")]
+    line = F.when(F.col("edit") != "D", F.concat(F.lit("\n"), "role", F.lit(":"), "text"))
     rows = edits.select(
         "conv_id",
         "step",
         "edit",
-        F.when(F.col("edit") != "D", F.concat("role", F.lit(":"), "text").cast("binary")).alias("line"),
-        F.array(*(F.coalesce(count.cast("long"), F.lit(0)) for count in counts)).alias("counts"),
+        F.coalesce(line, F.lit("")).cast("binary").alias("line"),
+        *(F.coalesce(count.cast("long"), F.lit(0)).alias(name) for name, count in zip(_COUNTS, counts)),
     )
     if conversations is not None:
-        rows = union_all([rows, conversations.select("conv_id").distinct()])
+        nothing = "0L", "''", "X''", *(f"0L AS {name}" for name in _COUNTS)
+        rows = rows.union(conversations.select("conv_id").distinct().selectExpr("conv_id", *nothing))
     added = f"{', '.join(f'{name} long' for name in _COUNTS)}, audit string, repaired_sha256 string"
     schema = StructType([rows.schema["conv_id"], *StructType.fromDDL(added)])
     return in_tasks(rows.repartition("conv_id").sortWithinPartitions("conv_id", "step"), _summarize, schema)
@@ -253,9 +258,12 @@ def _edits_of_block(problem: str) -> list[list[tuple[str, str | None, int]]]:
 
 
 def _edits_of_turns(problems: pa.Array) -> list[pa.Array]:
-    parts = (problem.split(" ", 1) for problem in problems.to_pylist())
+    """Equal problems are solved, and their edits converted, once per batch."""
+    coded = problems.dictionary_encode()
+    parts = (problem.split(" ", 1) for problem in coded.dictionary.to_pylist())
     edit = pa.struct({"edit": pa.string(), "due_role": pa.string(), "cost": pa.int64()})
-    return [pa.array([_edits_of_block(block)[int(offset)] for offset, block in parts], pa.list_(edit))]
+    edits = pa.array([_edits_of_block(block)[int(offset)] for offset, block in parts], pa.list_(edit))
+    return [edits.take(coded.indices)]
 
 
 def _steps_of_shapes(shapes: pa.Array) -> list[pa.Array]:
@@ -283,14 +291,14 @@ class _Summary:
 
     def __init__(self, conv_id: object):
         self.conv_id = conv_id
-        self._counts, self._audit, self._digest, self._separator = [0] * len(_COUNTS), bytearray(), sha256(), b""
+        self._counts, self._audit, self._digest, self._has_lines = [0] * len(_COUNTS), bytearray(), sha256(), False
 
-    def add(self, edit: str, line: bytes | None, counts: list[int]) -> None:
+    def add(self, audit: bytes, lines: bytes, counts: list[int]) -> None:
+        """Take the next run of edits. Each of its `lines` starts with a line break, which the very first one loses."""
         self._counts = [total + count for total, count in zip(self._counts, counts)]
-        self._audit += edit.encode()
-        if line is not None:
-            self._digest.update(self._separator + line)
-            self._separator = b"\n"
+        self._audit += audit
+        self._digest.update(lines if self._has_lines else lines[1:])
+        self._has_lines |= bool(lines)
 
     def values(self) -> tuple:
         return self.conv_id, *self._counts, self._audit.decode(), self._digest.hexdigest()
@@ -304,13 +312,21 @@ def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     summaries = []
     for batch in batches:
-        for conv_id, *edit in zip(*(batch[name].to_pylist() for name in ("conv_id", "edit", "line", "counts"))):
+        edges = np.append(0, pc.run_end_encode(batch["conv_id"]).run_ends.to_numpy())
+        audits, lines = (_joined(batch[name], edges) for name in ("edit", "line"))
+        counts = np.column_stack([np.add.reduceat(batch[name].to_numpy(), edges[:-1]) for name in _COUNTS])
+        for conv_id, *run in zip(batch["conv_id"].take(edges[:-1]).to_pylist(), audits, lines, counts.tolist()):
             if not summaries or summaries[-1].conv_id != conv_id:
                 summaries.append(_Summary(conv_id))
-            if edit[0] is not None:
-                summaries[-1].add(*edit)
+            summaries[-1].add(*run)
         if len(summaries) > 1:
             yield as_batch(summaries[:-1])
             del summaries[:-1]
     if summaries:
         yield as_batch(summaries)
+
+
+def _joined(values: pa.Array, edges: np.ndarray) -> list[bytes]:
+    """The values between consecutive edges, end to end."""
+    data, offsets = flat_bytes(values)
+    return binary_array(data, offsets[edges]).to_pylist()
