@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.samples import ODD_TEXTS, documents, keeps_clashing_columns, with_clashing_columns
 from tests.support import frame, rows_of, settings
+from tillhouse.llm import suffix_array
 from tillhouse.llm.corpus import document_key
 from tillhouse.llm.line_dedup import remove_repeated_lines
 from tillhouse.llm.queries import documents_without_repeated_lines
@@ -33,7 +34,9 @@ def assert_like_brute_force(docs, min_lines):
     return result
 
 
-def test_ranks_and_common_prefixes_are_those_of_sorting(spark):
+@pytest.mark.parametrize("small_class", [4, suffix_array.SMALL_CLASS])
+def test_ranks_and_common_prefixes_are_those_of_sorting(spark, monkeypatch, small_class):
+    monkeypatch.setattr(suffix_array, "SMALL_CLASS", small_class)
     draw = Random(1)
     lists = [[draw.randrange(3) for _ in range(draw.randint(1, 12))] for _ in range(40)]
     lists += [[0] * 23 + [1], [0] * 23 + [2], [0] * 16, [0] * 16]

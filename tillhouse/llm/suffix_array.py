@@ -13,6 +13,8 @@ from tillhouse.sources.scratch import materialize, materialize_with
 _END = -1
 # Scans over large classes and the whole array are sliced finely, so that they use all tasks at any size.
 SLICE_ROWS = 8
+# The most suffixes of one rank that meet in a task. It changes no result.
+SMALL_CLASS = 512
 
 
 def ranked_suffixes(sequences: DataFrame) -> DataFrame:
@@ -22,32 +24,52 @@ def ranked_suffixes(sequences: DataFrame) -> DataFrame:
     equal ones tie), and the `ranks` that it had by its first 1, 2, 4, ... symbols.
 
     A round orders each class of equal rank by the rank of the suffix as far ahead as ranks then
-    reach. Ranks only move within their class, so a sequence whose suffixes are all told apart leaves
-    the loop. No class is gathered: its members are counted, and a large one is summed in slices.
+    reach. Ranks only move within their class, so a suffix that is told apart is not sorted again, and
+    a sequence leaves the loop with its last such suffix. Each round also learns the sizes of the next
+    one's classes. Only those of up to `SMALL_CLASS` members are gathered; the others are counted.
     """
-    active = sequences.selectExpr("sequence", "size(symbols) AS size", "posexplode(symbols) AS (start, ahead)")
-    active = active.selectExpr(
+    suffixes = sequences.selectExpr("sequence", "size(symbols) AS size", "posexplode(symbols) AS (start, ahead)")
+    suffixes = suffixes.selectExpr(
         "sequence", "start", "size - start AS length", "0L AS rank", "cast(array() AS array<long>) AS ranks", "ahead"
     )
-    own, finished = Window.partitionBy("sequence"), []
+    own, parts, finished = Window.partitionBy("sequence").orderBy("start"), [_refined_by_counting(suffixes)], []
+    whole = own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     for reach in (2**level for level in count()):
-        classes = active.groupBy("rank", "ahead").agg(F.count("*").alias("n_equal"))
-        classes = with_total_before(classes, ["rank"], ["ahead"], "n_equal", "n_smaller", SLICE_ROWS)
-        refined = active.join(classes, ["rank", "ahead"]).withColumn("rank", F.expr("rank + n_smaller"))
-        refined = refined.select(
+        n_tied = F.expr(f"if(length >= {reach}, n_tied, 1)")
+        refined = union_all(parts).select(
             "sequence",
             "start",
             "length",
             "rank",
             F.array_append("ranks", F.col("rank")).alias("ranks"),
-            F.lead("rank", reach, _END).over(own.orderBy("start")).alias("ahead"),
-            F.expr(f"bool_or(n_equal > 1 AND length >= {reach})").over(own).alias("is_open"),
+            F.lead("rank", reach, _END).over(own).alias("ahead"),
+            n_tied.alias("n_tied"),
+            (F.max(n_tied).over(whole) > 1).alias("is_open"),
         )
-        refined, any_open = materialize_with(refined, "suffix-ranks", "bool_or(is_open)")
+        refined, largest = materialize_with(refined, "suffix-ranks", "coalesce(max(n_tied), 1)")
         finished.append(refined.where("NOT is_open"))
-        if not any_open:
-            return union_all(finished).drop("ahead", "is_open")
-        active = refined.where("is_open")
+        if largest == 1:
+            # Every later step would otherwise scan the tables of all rounds.
+            return materialize(union_all(finished).drop("ahead", "n_tied", "is_open"), "suffix-array")
+        small = refined.where(f"n_tied BETWEEN 2 AND {SMALL_CLASS}")
+        parts = [refined.where("is_open AND n_tied = 1"), _refined_by_sorting(small)]
+        if largest > SMALL_CLASS:
+            parts.append(_refined_by_counting(refined.where(f"n_tied > {SMALL_CLASS}")))
+
+
+def _refined_by_sorting(tied: DataFrame) -> DataFrame:
+    """Each suffix's new `rank` by what lies `ahead`, and the `n_tied` that share it. One shuffle, for small classes."""
+    in_class = Window.partitionBy("rank").orderBy("ahead")
+    n_tied = F.count("*").over(in_class.rangeBetween(Window.currentRow, Window.currentRow))
+    return tied.withColumns({"rank": F.col("rank") + F.rank().over(in_class) - 1, "n_tied": n_tied})
+
+
+def _refined_by_counting(tied: DataFrame) -> DataFrame:
+    """The same for classes of any size: equal members are counted where they lie, and the counts summed in slices."""
+    classes = materialize(tied.groupBy("rank", "ahead").agg(F.count("*").alias("n_tied")), "suffix-counts")
+    classes = with_total_before(classes, ["rank"], ["ahead"], "n_tied", "n_smaller", SLICE_ROWS)
+    refined = tied.drop("n_tied").join(classes, ["rank", "ahead"])
+    return refined.withColumn("rank", F.expr("rank + n_smaller")).drop("n_smaller")
 
 
 def common_prefixes(suffixes: DataFrame) -> DataFrame:
