@@ -102,6 +102,17 @@ def test_filled_in_templates_cost_rows_in_proportion(spark, monkeypatch, n_texts
     assert sum(sent) < 3.5 * n_texts
 
 
+def test_the_tiles_of_a_crowded_region_are_shuffled_in_waves(spark, monkeypatch):
+    rows = [(node, 0, 1, [*range(node // 2 * 10, node // 2 * 10 + 10)]) for node in range(200)]
+    sets = frame(rows, "node long, region long, copies long, shingles array<long>")
+    sent, joined = [], metric_join._joined
+    monkeypatch.setattr(metric_join, "MIN_WAVE_SHINGLES", 10_000, raising=False)
+    monkeypatch.setattr(metric_join, "_joined", lambda tiles, limit: sent.append(tiles.count()) or joined(tiles, limit))
+    links = join_sets(sets, Fraction(4, 5), task_load=16, count_links=True)
+    assert sorted(rows_of(links)) == [(node, node // 2 * 2, 1) for node in range(200)]
+    assert max(sent) < 1500 < sum(sent)
+
+
 ODD_ROWS = [
     *enumerate(ODD_TEXTS),
     (30, "A"),

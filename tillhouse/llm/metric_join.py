@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import count
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,12 @@ SHINGLES_PER_LOAD = 2048
 MAX_DEPTH = 40
 # How often a crowded region is dealt into cells before its tiles meet.
 N_DEALS = 2
+# One wave of tiles holds this many times the shingles of all members, or the least number if that is more.
+WAVE_SHARE, MIN_WAVE_SHINGLES = 1.25, 1 << 24
 
 # The lowest two guest bits tell apart the two tiles that meet in a task.
 _TILE_BITS = 2
+_CELL = ("region", "low_tile", "high_tile")
 _PLACED_NUMBERS = ("region", "part", "node", "copies", "guest", "linked_pivot", "total")
 
 
@@ -41,14 +45,24 @@ def join_sets(sets: DataFrame, threshold: Fraction, task_load: int, count_links:
     if not count_links:
         members = _with_largest_class_tied(members, threshold, task_load)
     is_tied = F.lit(not count_links) & (F.col("total") > task_load) & F.col("linked_pivot").isNotNull()
-    joined = _joined(_tile_pairs(members, task_load, count_links), threshold)
+    joined = _joined_in_waves(members, _tile_pairs(members, task_load, count_links), threshold)
     return joined.union(members.where(is_tied).select("node", "linked_pivot", F.lit(0)))
 
 
+def _joined_in_waves(members: DataFrame, tiles: DataFrame, threshold: Fraction) -> DataFrame:
+    """Tiles repeat the members of a crowded region many times. So only some cells are shuffled at a time."""
+    n_held, n_sent = (rows.selectExpr("coalesce(sum(size), 0)").first()[0] for rows in (members, tiles))
+    n_waves = ceil(n_sent / max(WAVE_SHARE * n_held, MIN_WAVE_SHINGLES))
+    if n_waves <= 1:
+        return _joined(tiles, threshold)
+    wave = F.pmod(F.xxhash64(*_CELL), F.lit(n_waves))
+    return union_all(materialize(_joined(tiles.where(wave == own), threshold), "tile-links") for own in range(n_waves))
+
+
 def _joined(tiles: DataFrame, threshold: Fraction) -> DataFrame:
-    cell = ["region", "low_tile", "high_tile"]
+    # A cell's work is out of proportion to its bytes, by which Spark would merge the tasks.
     return in_tasks(
-        tiles.repartition(*cell).sortWithinPartitions(*cell, "node"),
+        tiles.repartition(shuffle_partitions(tiles.sparkSession), *_CELL).sortWithinPartitions(*_CELL, "node"),
         partial(_join_cells, threshold),
         "src long, dst long, n_links long",
     )
@@ -93,7 +107,7 @@ def _settled_regions(sets: DataFrame, threshold: Fraction, task_load: int) -> Da
     members = sets.selectExpr("*", "0L AS guest", "cast(NULL AS long) AS linked_pivot", "double('inf') AS parent_load")
     settled = []
     for depth in count():
-        members = materialize(members.withColumn("load", load), "region-members")
+        members = materialize(members.withColumns({"load": load, "size": F.size("shingles")}), "region-members")
         loads = members.groupBy("region").agg(
             F.expr("sum(load) AS total"),
             F.expr("sum(if(linked_pivot IS NULL, load, 0)) AS untied"),
@@ -180,13 +194,14 @@ def _tile_pairs(members: DataFrame, task_load: int, count_links: bool) -> DataFr
             "guest | CASE WHEN tile < other THEN 1 WHEN tile > other THEN 2 ELSE 0 END AS guest",
             "node",
             "copies",
+            "size",
             "shingles",
         )
     )
 
 
 def _join_cells(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in map(list, grouped_rows(batches, "region", "low_tile", "high_tile")):
+    for rows in map(list, grouped_rows(batches, *_CELL)):
         nodes, copies, guests = np.array([(row["node"], row["copies"], row["guest"]) for row in rows]).T
         if found := list(join_region([row["shingles"] for row in rows], guests, threshold)):
             links = np.hstack(found)
