@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.samples import ODD_TEXTS, documents, keeps_clashing_columns, prose, with_clashing_columns
 from tests.support import frame, rows_of
-from tillhouse.llm import metric_join
+from tillhouse.llm import jaccard_join, metric_join
 from tillhouse.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
 from tillhouse.llm.metric_join import join_sets
 from tillhouse.llm.voronoi import join_region, lowest_connected, regions_of
@@ -113,6 +113,20 @@ def test_the_tiles_of_a_crowded_region_are_shuffled_in_waves(spark, monkeypatch)
     assert max(sent) < 1500 < sum(sent)
 
 
+def test_texts_that_only_quote_each_other_share_no_region(spark, monkeypatch):
+    texts = [f"{prose(seed, 40)} {prose(seed + 1, 40)}" for seed in range(100)]
+    # The sketches of these two have different widths.
+    texts += [prose(200, 66), prose(200, 70)]
+    joined = []
+    monkeypatch.setattr(jaccard_join, "MIN_PASS_SHINGLES", 3000, raising=False)
+    monkeypatch.setattr(
+        jaccard_join, "join_sets", lambda sets, *more: joined.extend(rows_of(sets, "region")) or join_sets(sets, *more)
+    )
+    result = near_duplicate_classes(documents(spark, texts), count_links=True).drop("text")
+    assert sorted(rows_of(result)) == brute_force(list(enumerate(texts)))
+    assert list(Counter(joined).values()) == [2]
+
+
 ODD_ROWS = [
     *enumerate(ODD_TEXTS),
     (30, "A"),

@@ -9,15 +9,17 @@ leave. The islands are the first regions of `metric_join`.
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.llm.arrays import bounded_batches, list_array, offsets_of
 from tillhouse.llm.corpus import digest, distilled, document_key, in_tasks, is_filled, unpacked, whole_text
+from tillhouse.llm.islands import islands, least_overlap
 from tillhouse.llm.metric_join import join_sets
 from tillhouse.llm.voronoi import shingle_sets
 from tillhouse.operators.networks import connected_components
@@ -25,6 +27,9 @@ from tillhouse.operators.ordered import first_per_group
 from tillhouse.operators.relational import join_summary
 from tillhouse.sources.scratch import materialize
 
+MAX_PASSES = 8
+MIN_PASS_SHINGLES = 1 << 23
+
 
 def near_duplicate_classes(
     docs: DataFrame, threshold: float = 0.8, n_words: int = 5, count_links: bool = False, task_load: int = 512
@@ -74,7 +79,7 @@ def _stored_classes(docs: DataFrame, threshold: float, n_words: int, count_links
         # Copies are thinned out before the shuffle, so that a huge group of them fills no task.
         suspects = first_per_group(texts, ["digest"], "digest").join(nodes.where("may_link"), "digest")
         sets = materialize(_shingled(suspects.select("node", "copies", "text"), n_words), "shingle-sets")
-        links = join_sets(sets.join(_islands(sets, exact), "node"), exact, task_load, count_links)
+        links = join_sets(sets.join(islands(sets, exact, _n_passes(nodes)), "node"), exact, task_load, count_links)
         return _classes(nodes, materialize(links, "jaccard-links"))
 
     return distilled(docs.sparkSession, "jaccard-classes", classes)
@@ -94,9 +99,10 @@ def _shingle_batches(n_words: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         yield batch.drop_columns("text").append_column("shingles", shingles).append_column("size", pa.array(sizes))
 
 
-def _least_overlap(size: Column, threshold: Fraction) -> Column:
-    """The fewest shingles that a set shares with a partner, and so also the partner's least size."""
-    return F.call_function("div", size * threshold.numerator - 1 + threshold.denominator, F.lit(threshold.denominator))
+def _n_passes(nodes: DataFrame) -> int:
+    """Into how many shares the suspects' shingles are cut, so that the shuffle of one is smaller than the corpus."""
+    n_all, n_suspect = nodes.selectExpr("sum(size)", "sum(size) FILTER (WHERE may_link)").first()
+    return ceil(n_suspect / max(n_all / MAX_PASSES, MIN_PASS_SHINGLES)) if n_suspect else 1
 
 
 def _distinct_texts(texts: DataFrame, threshold: Fraction, n_words: int) -> DataFrame:
@@ -108,10 +114,10 @@ def _distinct_texts(texts: DataFrame, threshold: Fraction, n_words: int) -> Data
     """
 
     def margin(size: Column) -> Column:
-        return F.ceil(_least_overlap(size, threshold) / 8)
+        return F.ceil(least_overlap(size, threshold) / 8)
 
     size = F.col("size")
-    head_size = size - _least_overlap(size, threshold) + margin(size)
+    head_size = size - least_overlap(size, threshold) + margin(size)
     nodes = (
         _shingled(texts, n_words)
         .withColumn("head", F.slice("shingles", 1, head_size.cast("int")))
@@ -132,32 +138,10 @@ def _distinct_texts(texts: DataFrame, threshold: Fraction, n_words: int) -> Data
         .count()
     )
     n_shared = head_size - F.coalesce("count", F.lit(0))
-    may_link = (size > 0) & (n_shared >= margin(_least_overlap(size, threshold)))
+    may_link = (size > 0) & (n_shared >= margin(least_overlap(size, threshold)))
     return nodes.join(n_private, "node", "left").withColumn("may_link", may_link).drop("head", "count")
 
 
-def _islands(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The `region` of each `node` that can have a partner, such that partners have the same.
-
-    With all shingles in order of rarity, the first one that two partners share is followed in both
-    sets by the rest of their overlap. Each set is tied to the lowest holder of every shingle for
-    which that can be so. Boilerplate comes last in this order, and ties only texts that are little else.
-    """
-    postings = sets.select("node", "size", F.explode("shingles").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.count("*").alias("n_holders"), F.min("node").alias("leader"))
-    from_commonest = Window.partitionBy("node").orderBy(F.desc("n_holders"), F.desc("leader"))
-    ties = (
-        join_summary(postings, shared.where("n_holders > 1"), ["shingle"])
-        .groupBy("node", "size", "n_holders", "leader")
-        .count()
-        .withColumn("n_from_here", F.sum("count").over(from_commonest))
-        .where(F.col("n_from_here") >= _least_overlap(F.col("size"), threshold))
-        .selectExpr("node AS src", "leader AS dst")
-    )
-    ties = materialize(ties.distinct(), "island-ties")
-    return connected_components(ties.selectExpr("src AS node").distinct(), ties, "node").toDF("node", "region")
-
-
 def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Per text `digest`: its `size` and `n_links`, and its class's `component_id` and `keeper`."""
     members = materialize(connected_components(nodes, links.select("src", "dst"), "node"), "jaccard-members")
