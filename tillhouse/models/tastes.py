@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.utc import instant
-from tillhouse.operators.networks import spread, with_degrees
+from tillhouse.operators.networks import with_degrees
 from tillhouse.operators.ordered import top_per_group, with_row_number
 from tillhouse.operators.relational import union_all
+from tillhouse.operators.round_trips import round_trip
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.shop import Shop, Source, open_shop
 from tillhouse.sources.store import open_store
@@ -122,9 +123,9 @@ def _embeddings(met: DataFrame, dimensions: int, seed: int) -> DataFrame:
     vectors = links.select("product_id").distinct().selectExpr(
         "product_id", *(f"xxhash64(product_id, {int(seed)}, '{name}') / pow(2, 63) AS {name}" for name in columns)
     )
+    via_users = round_trip(links, "product_id", "user_id", len(columns))
     for _ in range(POWER_STEPS):
-        tastes = spread(vectors, links, "product_id", "user_id", "weight")
-        vectors = materialize(spread(tastes, links, "user_id", "product_id", "weight"), "vectors")
+        vectors = materialize(via_users(vectors), "vectors")
 
     axes = (
         " + ".join(f"{name} * {weight}D" for name, weight in zip(columns, axis, strict=True))
