@@ -3,7 +3,8 @@ from math import inf, nan
 import numpy as np
 
 from tests.llm.samples import with_clashing_columns
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, settings
+from tillhouse.llm import neighbours
 from tillhouse.llm.centroids import Centroids
 from tillhouse.llm.corpus import drawn
 from tillhouse.llm.neighbours import CALIBRATION_QUERIES, exact_neighbours, nearest_neighbours, recall
@@ -81,6 +82,26 @@ def test_vectors_that_no_centroids_tell_apart_are_all_posted(spark):
     assert sorted(rows_of(index.postings, "id", "vector")) == sorted(rows_of(rows))
 
 
+def test_a_region_is_fitted_once_although_spark_splits_its_join(spark):
+    vector = "transform(sequence(1, 16), at -> float(hash(id, at) / 2e9)) AS vector"
+    rows = spark.range(2000, numPartitions=4).selectExpr("id", vector)
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    with settings(spark, scaled_down):
+        index = PostingLists(rows, list_size=64, sample_rows=2000, largest_norm=5.0)
+        assert sorted(rows_of(index.postings, "id")) == [(number,) for number in range(2000)]
+
+
+def test_a_query_is_sent_once_for_hundreds_of_neighbouring_lists(spark):
+    chosen = spark.range(200).selectExpr("1L AS id", "0L AS region", "id AS list")
+    sent = neighbours._bundled(chosen, frame([(1, [1.0])], "id long, vector array<float>"))
+    assert rows_of(sent, "lists") == [([-1, -1, -1, 255],)]
+
+
 def test_odd_rows_take_no_part_and_each_length_is_searched(spark):
     usable = [(1, [1, 0]), (2, [1, 0]), (2, [1, 0]), (3, [-1, 0]), (3, [-2, 5]), (4, [1, 1])]
     usable += [(5, [1, 2, 3]), (6, [0, 0, 2]), (7, [5])]

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import product
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -9,21 +11,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import grouped_rows, list_array, offsets_of
-from tillhouse.llm.corpus import distilled, drawn, in_tasks
+from tillhouse.llm.corpus import distilled, drawn, in_tasks, shuffle_partitions
 from tillhouse.llm.posting_lists import PostingLists
 from tillhouse.operators.ordered import top_per_group
 from tillhouse.operators.relational import join_summary, union_all
 from tillhouse.sources.scratch import materialize, materialize_with
 
 # Neighbouring lists travel together, so that a vector or query is sent once for all of them.
-LISTS_PER_BUNDLE = 16
-SHARD_POSTINGS = 4096
-BLOCK_QUERIES = 4096
+LISTS_PER_BUNDLE = 256
+# A cell has about so many vectors and as many queries, or fewer if these would hold more numbers than given here.
+CELL_ROWS, CELL_VALUES = 1 << 15, 1 << 21
 CALIBRATION_QUERIES = 200
 
 _RESULT = "query_id long, rank int, vec_id long, score double"
 # The graphs are walked in single precision.
 _ROUNDING_MARGIN = 1.001
+_VALUES_PER_STEP = 1 << 17
 
 
 def nearest_neighbours(
@@ -121,21 +124,23 @@ def _calibrated_ratio(index: PostingLists, candidates: DataFrame, asked: DataFra
 def _bundled(chosen: DataFrame, rows: DataFrame) -> DataFrame:
     """Each row once per `bundle` in which a `list` is chosen for its id, with those `lists` as bits."""
     bundle = F.expr(f"xxhash64(region, list div {LISTS_PER_BUNDLE}) AS bundle")
-    bits = F.expr(f"bit_or(shiftleft(1L, int(list % {LISTS_PER_BUNDLE}))) AS lists")
-    return rows.join(chosen.groupBy("id", bundle).agg(bits), "id")
+    word, bit = f"list % {LISTS_PER_BUNDLE} div 64", "shiftleft(1L, int(list % 64))"
+    bits = F.array(*(F.expr(f"bit_or(if({word} = {own}, {bit}, 0))") for own in range(LISTS_PER_BUNDLE // 64)))
+    return rows.join(chosen.groupBy("id", bundle).agg(bits.alias("lists")), "id")
 
 
 def _brute_force(candidates: DataFrame, asked: DataFrame, k: int) -> DataFrame:
-    return _scan(*(rows.selectExpr("*", "0L AS bundle", "1L AS lists") for rows in (candidates, asked)), k)
+    return _scan(*(rows.selectExpr("*", "0L AS bundle", "array(1L) AS lists") for rows in (candidates, asked)), k)
 
 
 def _scan(postings: DataFrame, probes: DataFrame, k: int) -> DataFrame:
     """Score the probes against the postings of their lists. A bundle of any size is cut into bounded cells."""
     sides = [postings.withColumn("asks", F.lit(False)), probes.withColumn("asks", F.lit(True))]
     rows = materialize(union_all(sides), "posting-lists")
+    cell_rows = f"least({CELL_ROWS}, ceil({CELL_VALUES} / max(size(vector))))"
     sizes = rows.groupBy("bundle").agg(
-        F.expr(f"ceil(count_if(NOT asks) / {SHARD_POSTINGS}) AS n_shards"),
-        F.expr(f"ceil(count_if(asks) / {BLOCK_QUERIES}) AS n_blocks"),
+        F.expr(f"ceil(count_if(NOT asks) / {cell_rows}) AS n_shards"),
+        F.expr(f"ceil(count_if(asks) / {cell_rows}) AS n_blocks"),
     )
     own = "pmod(xxhash64(id), if(asks, n_blocks, n_shards))"
     cells = (
@@ -145,36 +150,71 @@ def _scan(postings: DataFrame, probes: DataFrame, k: int) -> DataFrame:
     )
     cell = ["bundle", "shard", "block"]
     best = in_tasks(
-        cells.repartition(*cell).sortWithinPartitions(*cell),
+        cells.repartition(shuffle_partitions(rows.sparkSession), *cell).sortWithinPartitions(*cell, "id"),
         partial(_best_in_cells, k),
         "query_id long, ids array<long>, scores array<double>",
     )
     return in_tasks(best.repartition("query_id").sortWithinPartitions("query_id"), partial(_best_of_all, k), _RESULT)
 
 
+class _Leaders:
+    """The `k` best vectors that each query of a cell has met so far. The vectors are in order of their ids."""
+
+    def __init__(self, k: int, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray):
+        self._k, self._query_ids, self._queries, self._ids, self._vectors = k, query_ids, queries, ids, vectors
+        self._places, self._scores = np.full((len(queries), k), len(ids)), np.full((len(queries), k), -np.inf)
+        # A matrix product rounds differently from cell to cell, so the leaders are summed again in a fixed order.
+        self._tolerances = 1e-12 * np.abs(queries) @ np.abs(vectors).max(axis=0)
+
+    def meet(self, readers: np.ndarray, members: np.ndarray) -> None:
+        """Score the queries at the places `readers` against the vectors at the places `members`."""
+        k, floors = self._k, self._scores[readers, -1]
+        estimates = self._queries[readers] @ self._vectors[members].T
+        if len(members) > k and (is_open := floors == -np.inf).any():
+            floors[is_open] = np.partition(estimates[is_open], -k - 1)[:, -k - 1]
+        rows, columns = divmod(np.flatnonzero(estimates >= (floors - self._tolerances[readers])[:, None]), len(members))
+        step = max(_VALUES_PER_STEP // max(self._vectors.shape[1], k), 1)
+        for start in range(0, len(rows), step):
+            self._admit(readers[rows[start : start + step]], members[columns[start : start + step]])
+
+    def _admit(self, askers: np.ndarray, places: np.ndarray) -> None:
+        is_new = (self._ids[places] != self._query_ids[askers]) & (self._places[askers] != places[:, None]).all(axis=1)
+        askers, places = askers[is_new], places[is_new]
+        scores = (self._vectors[places] * self._queries[askers]).cumsum(axis=1)[:, -1]
+        order = np.lexsort((places, -scores, askers))
+        askers, places, scores = askers[order], places[order], scores[order]
+        known = self._scores[askers]
+        is_ahead = (known > scores[:, None]) | (known == scores[:, None]) & (self._places[askers] < places[:, None])
+        changed, firsts, rows = np.unique(askers, return_index=True, return_inverse=True)
+        slots = rows * self._k + is_ahead.sum(axis=1)
+        kept = (np.arange(len(changed)) * self._k + firsts)[:, None] + np.arange(self._k)
+        for table, values in (self._places, places), (self._scores, scores):
+            table[changed] = np.insert(table[changed], slots, values)[kept]
+
+    def as_batch(self) -> pa.RecordBatch:
+        is_found = self._places < len(self._ids)
+        offsets = offsets_of(is_found.sum(axis=1))
+        columns = (list_array(found, offsets) for found in (self._ids[self._places[is_found]], self._scores[is_found]))
+        return pa.record_batch([pa.array(self._query_ids), *columns], ["query_id", "ids", "scores"])
+
+
 def _best_in_cells(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in map(list, grouped_rows(batches, "bundle", "shard", "block")):
         ids, lists, asks = (np.array([row[name] for row in rows]) for name in ("id", "lists", "asks"))
         if asks.all() or not asks.any():
             continue
         vectors = np.array([row["vector"] for row in rows], np.float64)
-        queries, posted, posted_ids = vectors[asks], vectors[~asks], ids[~asks]
-        estimates = np.full((len(queries), len(posted)), -np.inf)
-        for bit in range(LISTS_PER_BUNDLE):
-            readers, members = (np.flatnonzero(lists[side] >> bit & 1) for side in (asks, ~asks))
-            estimates[np.ix_(readers, members)] = queries[readers] @ posted[members].T
+        leaders = _Leaders(k, ids[asks], vectors[asks], ids[~asks], vectors[~asks])
+        for words, bit in product(zip(lists[asks].T, lists[~asks].T), range(64)):
+            readers, members = (np.flatnonzero(word >> bit & 1) for word in words)
+            for some_members in _in_steps(members, isqrt(_VALUES_PER_STEP)):
+                for some_readers in _in_steps(readers, _VALUES_PER_STEP // len(some_members)):
+                    leaders.meet(some_readers, some_members)
+        yield leaders.as_batch()
 
-        # A matrix product rounds differently from cell to cell, so the leaders are summed again in a fixed order.
-        tolerances = 1e-12 * np.abs(queries) @ np.abs(posted).max(axis=0)
-        best = []
-        for query_id, query, row, tolerance in zip(ids[asks], queries, estimates, tolerances):
-            leaders = np.flatnonzero((row > -np.inf) & (posted_ids != query_id))
-            if len(leaders) > k:
-                leaders = leaders[row[leaders] >= np.partition(row[leaders], -k)[-k] - tolerance]
-            best.append(_top(posted_ids[leaders], (posted[leaders] * query).cumsum(axis=1)[:, -1], k))
-        offsets = offsets_of([len(found) for found, _ in best])
-        columns = (list_array(np.concatenate(parts), offsets) for parts in zip(*best))
-        yield pa.record_batch([pa.array(ids[asks]), *columns], ["query_id", "ids", "scores"])
+
+def _in_steps(places: np.ndarray, step: int) -> Iterator[np.ndarray]:
+    return (places[start : start + step] for start in range(0, len(places), step))
 
 
 def _best_of_all(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -92,7 +92,9 @@ def _samples(rows: DataFrame, sample_rows: int) -> DataFrame:
     sizes = rows.groupBy("region").agg(F.count("*").alias("size"), F.min("id").alias("lowest"))
     sized = join_summary(rows, sizes, ["region"]).withColumn("lot", F.xxhash64("id", "region"))
     some = sized.where(f"pmod(lot, size) < {2 * sample_rows} OR id = lowest")
-    return some.repartition(shuffle_partitions(rows.sparkSession), "region").sortWithinPartitions("region", "lot")
+    # Spark would drop a shuffle by the join's own key as needless, and then still split the join's large regions.
+    together = some.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64("region"))
+    return together.sortWithinPartitions("region", "lot")
 
 
 def _fit(
