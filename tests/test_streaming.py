@@ -209,6 +209,24 @@ def test_a_batch_touches_only_the_carts_that_change_or_expire(spark, shop_of, ta
     assert rows_of(job.result(), "cart_id", "status") == [(expiring, "abandoned")]
 
 
+def test_many_open_sessions_share_few_states_and_still_close_one_by_one(spark, shop_of, target):
+    def add(session_id, clock):
+        own = {"event_id": session_id, "session_id": session_id, "created_at": at(f"2025-03-01T{clock}")}
+        return own | {"event_type": "cart_add", "sku": "A", "metadata_json": '{"qty":1}'}
+
+    numbers = range(1, 9001)
+    shop = shop_of(
+        shop_sessions=[{"expires_at": at(f"2025-03-01T{11 if number % 2 else 23}:00")} for number in numbers],
+        event_log=[add(number, "12:00" if number == 2 else "10:00") for number in numbers],
+    )
+    job = CartJob(stream_table(spark, shop, "event_log"), stream_table(spark, shop, "shop_sessions"), target)
+    query = job.start()
+    query.awaitTermination()
+    assert max(batch.stateOperators[0].numRowsTotal for batch in query.recentProgress) < len(numbers) / 2
+    assert sorted_rows(job.result(), "cart_id") == [(number,) for number in numbers[::2]]
+    assert sorted_rows(job.open_carts(), "session_id") == [(number,) for number in numbers[1::2]]
+
+
 def test_an_order_with_most_of_the_payments_is_split(spark):
     history = spark.range(200_000, numPartitions=8).selectExpr(
         "if(id < 1000, id, 7) AS order_id",

@@ -2,11 +2,15 @@
 
 The state of a session is five numbers, each the maximum over its rows. So the rows of a busy
 session are summed up where they are read, and only a few of them meet in one task.
+
+A call into Python costs as much as the work on thousands of sessions. So the state is keyed by shards
+of the sessions: a shard lists its open sessions, and has one timer, for the first of them to end.
 """
 
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +24,14 @@ from tillhouse.sources.store import no_rows
 
 # How long a cart is held after its last event if its session's end is not known.
 IDLE_MS = 2 * SECONDS_PER_DAY * 1000
+# A prime, so that ids with any stride fill the shards evenly. A checkpoint holds for one number of shards only.
+N_SHARDS = 4093
 
 _UNKNOWN = -(2**62)
 
 
 class Watch(NamedTuple):
-    """What is known of an open session. The first three are 0 or 1."""
+    """What is known of an open session, or of many in arrays. The first three are 0 or 1."""
 
     is_exported: int
     has_events: int
@@ -34,7 +40,8 @@ class Watch(NamedTuple):
     last_active_ms: int
 
 
-_WATCH = ", ".join(f"{name} bigint" for name in Watch._fields)
+_FIELDS = ("session_id", *Watch._fields)
+_SHARD = ", ".join(f"{name} array<bigint>" for name in _FIELDS)
 
 
 def due_sessions(rows: DataFrame) -> DataFrame:
@@ -56,20 +63,23 @@ def due_sessions(rows: DataFrame) -> DataFrame:
     # clock and goes no further, while the other has no time and is therefore never late.
     copies = "explode(array(timestamp_millis(has_events * last_active_ms), NULL)) AS clock"
     return (
-        watches.mapInArrow(_sum_up, watches.schema)
-        .selectExpr("session_id", f"array({', '.join(Watch._fields)}) AS watch", copies)
+        watches.where("session_id IS NOT NULL")
+        .mapInArrow(_sum_up, watches.schema)
+        .selectExpr(f"pmod(session_id, {N_SHARDS}) AS shard", f"array({', '.join(_FIELDS)}) AS watch", copies)
         .withWatermark("clock", "0 seconds")
         .where("clock IS NULL")
-        .groupBy("session_id")
-        .applyInPandasWithState(_watch, "session_id bigint", _WATCH, "update", GroupStateTimeout.EventTimeTimeout)
+        .groupBy("shard")
+        .applyInPandasWithState(_watch, "due array<bigint>", _SHARD, "update", GroupStateTimeout.EventTimeTimeout)
+        .selectExpr("explode(due) AS session_id")
     )
 
 
 def watched_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The state after the last finished batch: each `session_id` with the fields of its `Watch`."""
     if not any(map(str.isdigit, Folder(spark, checkpoint).names_in("commits"))):
-        return no_rows(spark, f"session_id bigint, {_WATCH}")
-    return spark.read.load(checkpoint, "statestore").select("key.session_id", "value.groupState.*")
+        return no_rows(spark, ", ".join(f"{name} bigint" for name in _FIELDS))
+    shards = spark.read.load(checkpoint, "statestore").select("value.groupState.*")
+    return shards.select(F.inline(F.arrays_zip(*_FIELDS)))
 
 
 def _sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,19 +90,24 @@ def _sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _watch(key: tuple[int], arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        is_over, is_due = True, True
-    else:
-        known = [values for rows in arrived for values in rows["watch"].to_numpy()]
-        watch = Watch(*(int(max(values)) for values in zip(*known, state.getOption or known[0])))
-        clock_ms = state.getCurrentWatermarkMs()
-        end_ms = watch.last_active_ms + IDLE_MS if watch.expires_ms == _UNKNOWN else watch.expires_ms
-        is_over = end_ms <= clock_ms or watch.is_exported and watch.has_checkout
-        is_due = is_over or not watch.is_exported
-    if is_over:
+    """Merge a shard's new rows, if any, into its open sessions. Free those that are over, and list those due."""
+    held = np.array(state.getOption or [], np.int64).reshape(len(_FIELDS), -1).T
+    has_news = np.zeros(len(held), bool)
+    for rows in () if state.hasTimedOut else arrived:
+        merged = np.concatenate([held.ravel(), *rows["watch"].to_numpy()]).reshape(-1, len(_FIELDS))
+        order = np.argsort(merged[:, 0])
+        _, firsts = np.unique(merged[order, 0], return_index=True)
+        held = np.maximum.reduceat(merged[order], firsts)
+        has_news = np.logical_or.reduceat(np.append(has_news, np.ones(len(rows), bool))[order], firsts)
+
+    ids, watch = held[:, 0], Watch(*held.T[1:])
+    end_ms = np.where(watch.expires_ms == _UNKNOWN, watch.last_active_ms + IDLE_MS, watch.expires_ms)
+    is_over = (end_ms <= state.getCurrentWatermarkMs()) | (watch.is_exported & watch.has_checkout == 1)
+    is_due = is_over | has_news & (watch.is_exported == 0)
+    if is_over.all():
         state.remove()
     else:
-        state.update(watch)
-        state.setTimeoutTimestamp(max(end_ms - 1, 1))
-    if is_due:
-        yield pd.DataFrame({"session_id": key})
+        state.update(tuple(held[~is_over].T.tolist()))
+        state.setTimeoutTimestamp(max(int(end_ms[~is_over].min()) - 1, 1))
+    if is_due.any():
+        yield pd.DataFrame({"due": [ids[is_due]]})
