@@ -6,6 +6,7 @@ from tests.support import add_file, at, sorted_rows
 from tillhouse import Store
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.shop import stream_table
+from tillhouse.streaming.cart_timers import watched_sessions
 from tillhouse.streaming.group import FAILURES, start_event_streams
 
 LOG, VIEWS, PRESENCE = "event_log_stream_ingest", "stream_recent_views", "stream_user_presence"
@@ -48,3 +49,13 @@ def test_jobs_stop_fail_and_resume_on_their_own(spark, shop_of, target, monkeypa
     batches = sorted_rows(group.progress(), "job_name", "batch_id", "n_input_rows", "n_state_rows")
     assert [batch[:2] for batch in batches] == [(name, number) for name in sorted(group.jobs) for number in (0, 1)]
     assert batches[:2] == [(LOG, 0, 1, 1), (LOG, 1, 2, 2)]
+
+
+def test_the_carts_state_does_not_grow_by_a_row_per_session(spark, shop_of, target):
+    shop = shop_of(shop_sessions=[{"expires_at": at("2025-03-01")}] * 9000)
+    streams = stream_table(spark, shop, "event_log"), stream_table(spark, shop, "shop_sessions")
+    with start_event_streams(*streams, shop, target) as group:
+        group.wait()
+    assert not group.failures()
+    assert watched_sessions(spark, group.jobs["stream_carts"].checkpoint).count() == 9000
+    assert max(sorted_rows(group.progress(), "n_state_updates")) < (4500,)
