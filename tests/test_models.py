@@ -10,12 +10,13 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tests.support import at, rows_of, run_sql, sorted_rows
+from tests.support import at, physical_plan, rows_of, run_sql, sorted_rows
 from tillhouse import Shop, Store, open_shop
 from tillhouse.models.demand import demand_forecast, reorder_suggestions
 from tillhouse.models.propensity import cart_conversion_model, repeat_purchase_model, return_risk_model
 from tillhouse.models.segments import MEASURES, customer_segments
 from tillhouse.models.tastes import product_graph_embeddings, product_recommendations
+from tillhouse.sources.scratch import materialize
 
 SCORED = {
     cart_conversion_model: """SELECT cart_id, status = 'converted' FROM carts
@@ -178,6 +179,25 @@ def test_recommendations_for_users_who_have_seen_nearly_everything(spark, odd_sh
     checked_recommendations(spark, odd_shop)
 
 
+def test_recommendations_are_learned_without_a_vector_per_contact(spark, shop_of, monkeypatch):
+    views = [
+        {"user_id": user, "sku": str(product), "created_at": at("2025-05-01")}
+        for user in range(40)
+        for product in range(user % 2, 30, 2)
+    ]
+    shop = shop_of(product_variants=[{"sku": str(id_), "product_id": id_} for id_ in range(30)], event_log=views)
+    plans = {}
+
+    def recorded(rows, label):
+        plans[label] = physical_plan(rows)
+        return materialize(rows, label)
+
+    monkeypatch.setattr("tillhouse.operators.round_trips.MIN_LINKS", 1)
+    monkeypatch.setattr("tillhouse.models.tastes.materialize", recorded)
+    checked_recommendations(spark, shop)
+    assert "hashpartitioning(user_id" not in plans["vectors"] and "FlatMapCoGroupsInArrow" in plans["vectors"]
+
+
 def test_embeddings_put_products_with_one_audience_together(spark, shop_of):
     dice = Random(1)
     views = [

@@ -1,13 +1,14 @@
 import numpy as np
 import pytest
 
-from tests.support import frame, sorted_rows
+from tests.support import frame, physical_plan, sorted_rows
 from tillhouse.operators.round_trips import round_trip
 
 
 @pytest.mark.parametrize("block_values", [400, 1 << 20], ids=["with a hub", "without"])
 def test_a_round_trip_multiplies_by_the_links_and_their_transpose(spark, monkeypatch, block_values):
     monkeypatch.setattr("tillhouse.operators.round_trips.BLOCK_VALUES", block_values)
+    monkeypatch.setattr("tillhouse.operators.round_trips.MIN_LINKS", 1)
     random = np.random.default_rng(0)
     weights, values = random.random((60, 30)) * (random.random((60, 30)) < 0.1), random.normal(size=(30, 2))
     weights[0] = 0.5
@@ -16,3 +17,9 @@ def test_a_round_trip_multiplies_by_the_links_and_their_transpose(spark, monkeyp
     via_users = round_trip(frame(rows, "user_id long, product long, weight double"), "product", "user_id", 2)
     expected = np.column_stack([np.arange(30), weights.T @ weights @ values])
     assert np.allclose(sorted_rows(via_users(vectors)), expected, rtol=1e-12, atol=1e-12)
+
+
+def test_a_small_graph_needs_no_blocks(spark):
+    via_users = round_trip(frame([(1, 7, 2.0)], "user_id long, product long, weight double"), "product", "user_id", 1)
+    returned = via_users(frame([(7, 3.0)], "product long, a double"))
+    assert sorted_rows(returned) == [(7, 12.0)] and "InArrow" not in physical_plan(returned)

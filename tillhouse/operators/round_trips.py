@@ -1,6 +1,7 @@
 """Vectors that travel from one side of a bipartite graph to the other and back, without a message per link."""
 
 from collections.abc import Callable
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -17,6 +18,8 @@ from tillhouse.sources.scratch import materialize, materialize_with
 BLOCK_VALUES = 48 << 20
 # A vertex with more than this share of a block's links is a hub.
 HUB_SHARE = 1 / 16
+# Fewer links than this are served one by one, which costs less than setting up blocks.
+MIN_LINKS = 1 << 18
 
 
 def round_trip(links: DataFrame, home: str, via: str, n_values: int) -> Callable[[DataFrame], DataFrame]:
@@ -26,10 +29,12 @@ def round_trip(links: DataFrame, home: str, via: str, n_values: int) -> Callable
     dealt into blocks with all their links, so their vectors never leave a task, and a `home` vertex
     sends and receives one vector per block. Hubs would overfill a block, and are served link by link.
     """
+    if (n_links := links.count()) < MIN_LINKS:
+        return partial(_link_by_link, links, home, via)
     spark, block_links = links.sparkSession, max(BLOCK_VALUES // n_values, 1)
     share_package(spark)
     links = links.selectExpr(f"{home} AS home", f"{via} AS via", "weight")
-    n_blocks = max(ceil(links.count() / block_links), spark.sparkContext.defaultParallelism)
+    n_blocks = max(ceil(n_links / block_links), spark.sparkContext.defaultParallelism)
     hubs = links.groupBy("via").count().where(F.col("count") > HUB_SHARE * block_links).select("via")
     hubs, n_hubs = materialize_with(hubs, "hubs", "count(*)")
     if n_hubs:
@@ -45,13 +50,16 @@ def round_trip(links: DataFrame, home: str, via: str, n_values: int) -> Callable
         left, right = (rows.repartitionById(n_blocks, "block").groupBy("block") for rows in (blocks, sent))
         returned = left.cogroup(right).applyInArrow(_through_block, vectors.schema)
         if n_hubs:
-            at_hubs = spread(vectors, hub_links, "home", "via", "weight")
-            returned = returned.union(spread(at_hubs, hub_links, "via", "home", "weight"))
+            returned = returned.union(_link_by_link(hub_links, "home", "via", vectors))
         return returned.groupBy(F.col("home").alias(home)).agg(*(F.sum(column).alias(column) for column in columns))
 
     return travelled
 
 
+def _link_by_link(links: DataFrame, home: str, via: str, vectors: DataFrame) -> DataFrame:
+    return spread(spread(vectors, links, home, via, "weight"), links, via, home, "weight")
+
+
 def _through_block(links: pa.Table, vectors: pa.Table) -> pa.Table:
     homes = pc.index_in(links["home"], vectors["home"]).to_numpy().astype(np.intp)
     vias = links["via"].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.intp)
