@@ -56,6 +56,11 @@ def members(text: str) -> Column:
     )
 
 
+def is_object(text: str) -> Column:
+    """Whether a text has `members`. A single plain one is recognised without cutting it out."""
+    return F.when(F.expr(f"{text} RLIKE r'{_ONE_PLAIN_MEMBER}'"), True).otherwise(members(text).isNotNull())
+
+
 def typed_members(text: str) -> Column:
     """The `members` as a list of `name`, `value` and JSON `type`. Of two with the same name the last counts."""
     # With all string values emptied, a value's first character tells its type.

@@ -26,13 +26,17 @@ class Replay:
     checkouts: DataFrame
 
 
-def cart_activity(events: DataFrame) -> DataFrame:
-    """The events that can change a cart, with the quantity of an add. Only checkouts keep their metadata."""
-    relevant = events.where(
+def cart_events(events: DataFrame) -> DataFrame:
+    """The events that can change a cart."""
+    return events.where(
         """session_id IS NOT NULL AND created_at IS NOT NULL
            AND (event_type = 'checkout' OR event_type IN ('cart_add', 'cart_remove') AND sku IS NOT NULL)"""
     )
-    adds_parsed = with_members(relevant, "if(event_type = 'cart_add', metadata_json, NULL)")
+
+
+def cart_activity(events: DataFrame) -> DataFrame:
+    """The `cart_events` with the quantity of an add. Only checkouts keep their metadata."""
+    adds_parsed = with_members(cart_events(events), "if(event_type = 'cart_add', metadata_json, NULL)")
     return adds_parsed.select(
         "session_id",
         "created_at",

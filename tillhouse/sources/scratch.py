@@ -50,19 +50,24 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             _block_folder.reset(token)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once and cut their lineage.
 
     Unlike `checkpoint()`, a written table lets later steps prune columns and gives the planner
     its true size; estimates carried through the joins of a loop grow without bound.
+
+    The table is read back in the session `spark`, if given. A batch of a stateful stream needs that:
+    its own session has no adaptive execution, so it neither rebalances rows nor splits a skewed join.
     """
     path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
-def materialize_with(rows: DataFrame, label: str, measure: str) -> tuple[DataFrame, Any]:
+def materialize_with(
+    rows: DataFrame, label: str, measure: str, spark: SparkSession | None = None
+) -> tuple[DataFrame, Any]:
     """Materialize `rows` and take one SQL aggregate of them, such as a loop's stop test."""
-    stored = materialize(rows, label)
+    stored = materialize(rows, label, spark)
     # An Observation would save this scan, but in Spark 4.1 it leaves the session unusable for Spark ML.
     return stored, stored.selectExpr(measure).collect()[0][0]

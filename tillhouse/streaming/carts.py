@@ -44,7 +44,8 @@ class CartJob(StreamJob):
         arriving = union_all([carts.cart_activity(events), exported])
         self._journal = Journal(store, JOURNAL, arriving.schema, Layout.by_range("session_id"))
         self._closed = UpsertTable(store, CLOSED_CARTS, _CLOSED_CARTS, ["cart_id"], Layout.by_range("cart_id"))
-        rows = union_all([arriving, due_sessions(arriving).selectExpr("session_id", "true AS is_due")])
+        unparsed = union_all([carts.cart_events(events).select("session_id", "event_type", "created_at"), exported])
+        rows = union_all([arriving, due_sessions(unparsed).selectExpr("session_id", "true AS is_due")])
         super().__init__(CLOSED_CARTS, rows, store, self._take, self._closed.read, checkpoint, take_over)
 
     def open_carts(self) -> DataFrame:
@@ -62,7 +63,7 @@ class CartJob(StreamJob):
                 self._hand_over(commit, running)
 
     def _take(self, batch: DataFrame, commit: Commit) -> None:
-        batch, any_due = materialize_with(batch, "cart-batch", "bool_or(is_due)")
+        batch, any_due = materialize_with(batch, "cart-batch", "bool_or(is_due)", self.store.spark)
         arrived = batch.where("is_due IS NULL").drop("is_due")
         self._journal.add(commit, arrived)
         if any_due:

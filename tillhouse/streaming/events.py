@@ -5,10 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.json_text import members
+from tillhouse.functions.json_text import is_object
 from tillhouse.functions.utc import utc_date
 from tillhouse.operators import events, graph
 from tillhouse.operators.ordered import top_per_group
+from tillhouse.operators.relational import union_all
 from tillhouse.operators.rules import breaks
 from tillhouse.sources.keyed import MAX_RANGES, Layout
 from tillhouse.sources.schema import EVENTS
@@ -16,6 +17,7 @@ from tillhouse.sources.scratch import materialize, materialize_with
 from tillhouse.sources.shop import Source, open_shop, stream_table
 from tillhouse.sources.store import Commit, open_store
 from tillhouse.streaming.runner import StreamJob, aggregate_job
+from tillhouse.streaming.seen_ids import first_deliveries, repeated_ids
 from tillhouse.streaming.tables import DistinctJournal, MergedTable, UpsertTable
 
 _VIEW_LISTS = "user_id bigint, views array<struct<created_at: timestamp, event_id: bigint, sku: string>>"
@@ -37,18 +39,20 @@ def event_log_job(
     stored = DistinctJournal(store, EVENTS.name, EVENTS.ddl, EVENTS.key)
     quarantine = DistinctJournal(store, f"quarantine/{EVENTS.name}", f"{EVENTS.ddl}, refusal string", EVENTS.key)
     refusal = F.when(F.expr(breaks(EVENTS, "allowed_values")), "bad_event_type").when(
-        members(payload).isNull(), "bad_metadata"
+        ~is_object(payload), "bad_metadata"
     )
 
     def append(batch: DataFrame, commit: Commit) -> None:
-        checked, lowest = materialize_with(batch.withColumn("refusal", refusal), "events", "min(event_id)")
-        accepted = checked.where("refusal IS NULL").drop("refusal").withColumn("metadata_json", F.expr(payload))
-        stored.add(commit, accepted, lowest)
-        quarantine.add(commit, checked.where("refusal IS NOT NULL"), lowest)
-
-    firsts = log.select(*EVENTS.columns).dropDuplicates(["event_id"])
+        checked, lowest = materialize_with(batch, "events", "min(event_id)", store.spark)
+        repeats = materialize(checked.where("is_new IS NOT NULL").select("repeated_id", "is_new"), "repeats")
+        arrived = checked.where("is_new IS NULL").drop(*repeats.columns)
+        accepted = arrived.where("refusal IS NULL").drop("refusal").withColumn("metadata_json", F.expr(payload))
+        stored.add(commit, first_deliveries(accepted, EVENTS.key, repeats), lowest)
+        quarantine.add(commit, first_deliveries(arrived.where("refusal IS NOT NULL"), EVENTS.key, repeats), lowest)
+
+    rows = union_all([log.select(*EVENTS.columns, refusal.alias("refusal")), repeated_ids(log, EVENTS.key)])
     result = partial(store.read_or_empty, EVENTS.name, EVENTS.ddl)
-    return StreamJob("ingest", firsts, store, append, result, checkpoint, take_over)
+    return StreamJob("ingest", rows, store, append, result, checkpoint, take_over, n_scans=2)
 
 
 def event_log_stream_ingest(

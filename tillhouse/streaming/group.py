@@ -93,7 +93,7 @@ class _Recorder(StreamingQueryListener):
     """Writes down what Spark reports of a group's queries. Those of others in the session are ignored."""
 
     def __init__(self, folder: Folder, jobs: Mapping[str, StreamJob]):
-        self.folder = folder
+        self.folder, self._jobs = folder, dict(jobs)
         self._names = {job.query_name: name for name, job in jobs.items()}
         self._runs: dict[UUID, tuple[str, Event]] = {}
 
@@ -109,7 +109,7 @@ class _Recorder(StreamingQueryListener):
                 "job_name": name,
                 "batch_id": batch.batchId,
                 "started_at": batch.timestamp,
-                "n_input_rows": batch.numInputRows,
+                "n_input_rows": batch.numInputRows // self._jobs[name].n_scans,
                 "duration_ms": batch.batchDuration,
                 "n_state_rows": sum(state.numRowsTotal for state in batch.stateOperators),
                 "n_state_updates": sum(state.numRowsUpdated for state in batch.stateOperators),

@@ -21,6 +21,8 @@ class StreamJob:
     holds what the job has seen, so it belongs to the store: by default it lies inside, and a store
     that was written with another one is refused. Only a job whose `handle` can take rows a second
     time may `take_over` such a store.
+
+    If `rows` scan their source several times, Spark counts each input row that often. `n_scans` tells how often.
     """
 
     def __init__(
@@ -32,8 +34,9 @@ class StreamJob:
         result: Callable[[], DataFrame],
         checkpoint: str | None = None,
         take_over: bool = False,
+        n_scans: int = 1,
     ):
-        self.name, self.store, self.result = name, store, result
+        self.name, self.store, self.result, self.n_scans = name, store, result, n_scans
         self.query_name = f"{name} into {store.folder.path}"
         self.checkpoint = str(checkpoint or f"{store.folder.path}/_checkpoints/{name}")
         self._rows, self._handle, self._take_over = rows, handle, take_over
